@@ -78,7 +78,7 @@ def label_with_own_function(
 
 LABEL_WITH_OWN_FUNCTION_SQL = f"""
     SELECT recall_number, CASE WHEN reason_for_recall IS NULL THEN 'missing' ELSE coalesce((
-        SELECT arg_min(germ, nullif(instr(lower(reason_for_recall), germ), 0))
+        SELECT arg_min(germ, nullif(instr({sql.LOWER_REASON}, germ), 0))
         FROM unnest({list(HAZARD_KEYWORDS["pathogen"])}) AS germs(germ)), 'none') END AS label
     FROM silver_recalls"""
 
@@ -90,10 +90,10 @@ def label_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LABEL_WITH_UDF_SQL = f"SELECT recall_number, hazard_category AS label FROM {sql.SILVER}"
 
-_DECISIONS_SQL = """(
+_DECISIONS_SQL = f"""(
     SELECT recall_number, rule_set, category, rule_id, keyword
     FROM silver_recalls
-    JOIN hazard_rules ON keyword != '' AND contains(lower(reason_for_recall), lower(keyword))
+    JOIN hazard_rules ON keyword != '' AND contains({sql.LOWER_REASON}, {sql.lower("keyword")})
     QUALIFY row_number() OVER (PARTITION BY recall_number, rule_set ORDER BY priority, rule_id) = 1)
     """
 
@@ -137,7 +137,7 @@ KEYWORD_HIT_COUNTS_SQL = f"""
     WITH hits AS (
         SELECT *, count(*) OVER (PARTITION BY recall_number) AS keywords
         FROM (VALUES {_KEYWORDS}) AS rules(keyword, category)
-        LEFT JOIN {sql.SILVER} ON contains(lower(reason_for_recall), keyword))
+        LEFT JOIN {sql.SILVER} ON contains({sql.LOWER_REASON}, keyword))
     SELECT keyword, category, count(recall_number) AS hits,
         count(recall_number) FILTER (keywords = 1) AS sole_hits,
         count(recall_number) FILTER (hazard_category != category) AS outranked
@@ -165,7 +165,7 @@ def unlabelled_reason_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 UNLABELLED_REASON_PHRASES_SQL = f"""
     WITH texts AS (
         SELECT recall_number, hazard_category, unnest([1, 2, 3]) AS n,
-            regexp_extract_all(lower(reason_for_recall), '[a-z]+') AS words
+            regexp_extract_all({sql.LOWER_REASON}, '[a-z]+') AS words
         FROM {sql.SILVER}),
     uses AS (
         SELECT DISTINCT recall_number, hazard_category,

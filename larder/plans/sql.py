@@ -40,9 +40,14 @@ def merged(copies: str) -> str:
         UNION ALL SELECT {RECORD} FROM silver_recalls ANTI JOIN {copies} USING (recall_number))"""
 
 
+def lower(text: str) -> str:
+    """Lower case by the full Unicode mapping, in which a capital dotted I keeps its dot."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
 def mentions(category: str) -> str:
     """Whether the reason holds a keyword of the category."""
-    tests = [f"contains(lower(reason_for_recall), '{word}')" for word in HAZARD_KEYWORDS[category]]
+    tests = [f"contains({LOWER_REASON}, '{word}')" for word in HAZARD_KEYWORDS[category]]
     return f"coalesce({' OR '.join(tests)}, false)"
 
 
@@ -58,6 +63,7 @@ def lags(recalls: str) -> str:
         WHERE report_date IS NOT NULL AND {PLAUSIBLE_START})"""
 
 
+LOWER_REASON = lower("reason_for_recall")
 PLAUSIBLE_START = f"recall_initiation_date BETWEEN DATE '2004-01-01' AND {TODAY}"
 SILVER = labelled("silver_recalls")
 LAGS = lags(SILVER)
