@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.batch_keys import backfilled_year, daily_window, is_batch
-from larder.functions.dates import HISTORY_START, SECONDS_PER_DAY, ReportWindow, to_day
+from larder.functions.dates import HISTORY_START, SECONDS_PER_DAY, to_day
 
 # The daily fetch runs at this UTC hour.
 FETCH_HOUR = 12
@@ -22,13 +22,12 @@ _HALVINGS = 9
 def records_per_day(feed: DataFrame) -> DataFrame:
     """``records`` per valid report ``day``. Only the distinct date texts are parsed."""
     counts = feed.groupBy("report_date").agg(F.count("*").alias("records"))
-    day = F.explode(F.array_compact(F.array(to_day(F.col("report_date")))))
-    return counts.select(day.alias("day"), "records")
+    return _with_parsed(counts, day=to_day(F.col("report_date"))).select("day", "records").dropna()
 
 
 def records_per_window(windows: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``source_records`` to distinct ``(window_start, window_end)`` pairs of days."""
-    days = windows.withColumn("day", F.explode(F.sequence("window_start", "window_end")))
+    days = windows.withColumn("day", F.explode_outer(F.sequence("window_start", "window_end")))
     return (
         days.join(records_per_day(feed), "day", "left")
         .groupBy("window_start", "window_end")
@@ -62,7 +61,6 @@ def split_windows(feed: DataFrame, today: date, caps: Sequence[int]) -> DataFram
     Every day lies in a fixed chain of ever smaller windows. So all windows are sized in one
     aggregation, and a window is final when its parent is too large and it is not, or is one day.
     """
-    history = feed.where(ReportWindow.years(HISTORY_START.year, today.year).matches())
     day = F.col("day")
 
     def window(start: Column, end: Column) -> Column:
@@ -77,7 +75,8 @@ def split_windows(feed: DataFrame, today: date, caps: Sequence[int]) -> DataFram
     year = window(F.trunc(day, "year"), F.make_date(F.year(day), F.lit(12), F.lit(31)))
     chain = F.aggregate(F.array_repeat(F.lit(0), _HALVINGS), F.array(year), halve)
     windows = (
-        records_per_day(history)
+        records_per_day(feed)
+        .where(F.year(day).between(HISTORY_START.year, today.year))
         .withColumn("chain", chain)
         .select("*", F.posexplode("chain").alias("depth", "window"))
         .groupBy(F.get("chain", F.col("depth") - 1).alias("parent"), "window")
@@ -125,11 +124,10 @@ def uncovered_days(copies: DataFrame, feed: DataFrame, today: date) -> DataFrame
     """Stretches of report days, up to yesterday, that no daily batch has asked for."""
     start, end = daily_window(F.col("batch_key"))
     spans = (
-        copies.select("batch_key")
-        .distinct()
-        .groupBy(start.alias("start"))
-        .agg(F.max(end).alias("end"))
+        _with_parsed(copies.select("batch_key").distinct(), start=start, end=end)
         .where(F.col("start") <= F.col("end"))
+        .groupBy("start")
+        .agg(F.max("end").alias("end"))
     )
     by_start = Window.orderBy("start")
     gaps = spans.select(
@@ -142,3 +140,9 @@ def uncovered_days(copies: DataFrame, feed: DataFrame, today: date) -> DataFrame
         (F.datediff("window_end", "window_start") + 1).alias("days"),
         "source_records",
     )
+
+
+def _with_parsed(distinct_rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, which keeps Spark from parsing before the aggregation."""
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return distinct_rows.select("*", F.inline(F.array(fields)))

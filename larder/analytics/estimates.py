@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import has_lag, lag_days, to_day
 
-# HyperLogLog with 2 ** 15 registers has a standard error of 0.6 %.
-HLL_PRECISION = 15
+# A theta sketch keeps the 2 ** 14 smallest hashes. Its standard error is 0.8 %, and its estimate
+# depends neither on the order of the rows nor on their repeats.
+THETA_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 # Tracking this many items keeps every count within 0.05 % of all rows.
@@ -25,7 +26,7 @@ def distinct_counts(copies: DataFrame) -> DataFrame:
     def sketch(column: str) -> Column:
         # The sketch ignores empty strings but not their hash.
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_agg(hashed, HLL_PRECISION)
+        return F.theta_sketch_agg(hashed, THETA_PRECISION)
 
     reported = F.col("report_date")
     period = F.when(to_day(reported).isNotNull(), reported.substr(1, 4)).otherwise("unknown")
@@ -37,10 +38,10 @@ def distinct_counts(copies: DataFrame) -> DataFrame:
     overall = periods.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.hll_union_agg("recalls").alias("recalls"),
-        F.hll_union_agg("firms").alias("firms"),
+        F.theta_union_agg("recalls", THETA_PRECISION).alias("recalls"),
+        F.theta_union_agg("firms", THETA_PRECISION).alias("firms"),
     )
-    estimates = {name: F.hll_sketch_estimate(name) for name in ("recalls", "firms")}
+    estimates = {name: F.theta_sketch_estimate(name) for name in ("recalls", "firms")}
     return periods.unionByName(overall).withColumns(estimates)
 
 
@@ -75,7 +76,8 @@ def frequent_firms(copies: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(recalling_firm, {tracked})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because an ungrouped merge fails in tasks that hold no sketch.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("records").alias("total_records"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

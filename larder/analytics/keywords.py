@@ -18,15 +18,14 @@ def keyword_hits(silver: DataFrame, rules: KeywordRules = HAZARD_KEYWORDS) -> Da
     Recalls are counted per combination of keywords first, which leaves only a handful of rows.
     """
     entries = [(word, name) for name, keywords in rules.items() for word in keywords]
-    lowered = F.lower(REASON)
-    found = F.array(*(F.contains(lowered, F.lit(word)) for word, _ in entries))
+    found = F.array(*(F.lower(REASON).contains(word) for word, _ in entries))
     combinations = silver.groupBy(found.alias("found")).count()
 
     categories = constant([name for _, name in entries], "array<string>")
     label = F.element_at(categories, F.array_position("found", True).cast("int"))
     is_sole = F.size(F.array_remove("found", False)) == 1
     counts = (
-        combinations.select("*", F.posexplode("found").alias("entry", "is_hit"))
+        combinations.select("*", F.posexplode_outer("found").alias("entry", "is_hit"))
         .where("is_hit")
         .groupBy("entry")
         .agg(

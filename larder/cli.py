@@ -80,7 +80,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the raw batches that have not been processed yet into the keyed table."""
     table = live_silver(BronzeFolder(spark, args.bronze), Warehouse(spark, args.warehouse))
     if args.every:
-        table.start(args.every).awaitTermination()
+        table.keep_current(args.every)
     else:
         table.catch_up()
 

@@ -12,9 +12,8 @@ def words(text: Column | str, min_length: int = 1) -> Column:
 
 def phrases(word_array: str, max_words: int) -> Column:
     """The distinct runs of one to ``max_words`` consecutive words in an array column."""
-
-    def of_length(length: int) -> Column:
-        starts = F.slice(word_array, 1, F.greatest(F.size(word_array) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: F.concat_ws(" ", F.slice(word_array, i + 1, length)))
-
-    return F.array_distinct(F.concat(word_array, *map(of_length, range(2, max_words + 1))))
+    runs = [F.col(word_array)]
+    for start in range(2, max_words + 1):
+        following = F.slice(word_array, start, F.size(word_array))
+        runs.append(F.zip_with(runs[-1], following, lambda run, word: F.concat(run, F.lit(" "), word)))
+    return F.array_except(F.concat(*runs), F.array(F.lit(None)))

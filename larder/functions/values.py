@@ -11,7 +11,7 @@ def digest(*columns: Column | str) -> Column:
 
     Shuffling it in place of long texts keeps comparisons and grouping narrow.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return never_null(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), b"")
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -19,6 +19,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def never_null(value: Column, filler: object) -> Column:
+    """Declare a costly value non-null, so that a join on it does not compute it again to check."""
+    return F.coalesce(value, F.lit(filler))
+
+
 def non_empty(column: str) -> Column:
     """The text of a column, with the empty string turned into null."""
     return F.when(F.col(column) != "", F.col(column))

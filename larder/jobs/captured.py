@@ -9,13 +9,12 @@ from larder.analytics.fetches import outcomes
 from larder.errors import FetchError, MissingLocationError
 from larder.functions.batch_keys import SUFFIX, day_prefix
 from larder.functions.fetches import run_day, run_label, run_time
-from larder.operators.pages import PAGING_LIMIT, placed_pages
-from larder.operators.skew import lookup_join
+from larder.operators.pages import PAGING_LIMIT, first_page_meta, placed_pages
 from larder.runtime import materialize
 from larder.schema import KEY, record_type
 from larder.sources.envelopes import open_envelopes
 from larder.sources.folders import Folder
-from larder.sources.objects import scan_objects, write_objects
+from larder.sources.objects import list_objects, read_objects, write_objects
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +65,8 @@ def _batch_files(runs: DataFrame, pages: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "results")))
     named = runs.select("run_id", _folder().alias("folder"), _file_name().alias("file_name"))
     files = (
-        lookup_join(placed_pages(pages), named, ["run_id"], spread_by="offset")
+        placed_pages(pages, named.join(first_page_meta(pages), "run_id"))
+        .where(F.col("folder").isNotNull())
         .groupBy("run_id", part, "folder", "file_name", "declared", "last_updated")
         .agg(F.flatten(in_order["results"]).alias("results"))
     )
@@ -89,7 +89,8 @@ def _file_name() -> Column:
 
 
 def _stored_counts(buckets: Folder) -> DataFrame:
-    files = scan_objects(buckets.spark.read, buckets, "", SUFFIX)
+    # Deal out the buckets, and then their day folders.
+    files = read_objects(list_objects(buckets, "", SUFFIX, fan_out=(1, 5)), buckets)
     run_id = F.regexp_extract("object_key", r"/(-?[0-9]+)_[0-9]+/[^/]+\z", 1).try_cast("bigint")
     return (
         open_envelopes(files, record_type([KEY]))

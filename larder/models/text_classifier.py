@@ -1,4 +1,4 @@
-"""A sparse logistic regression on the words and word pairs of text columns."""
+"""A sparse logistic regression on the words of text columns."""
 
 import math
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import phrases, words
+from larder.functions.text import words
 
-# The model has one weight per label and hashed term, so both numbers are bounded.
+# The model has one weight per label and hashed word, so both numbers are bounded.
 MAX_LABELS = 100
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 18
+MIN_FEATURE_BITS, MAX_FEATURE_BITS = 13, 18
 PASSES = 15
 
 
@@ -40,14 +40,22 @@ class TextClassifier:
             return cls(columns, labels, None)
 
         total = sum(sizes.values())
-        bits = min(max(total.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+        # A vocabulary grows roughly with the square root of the amount of text.
+        bits = min(max(total.bit_length() // 2 + 6, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
         training = _with_features(examples, columns, 1 << bits).select(
             "features", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
         )
-        # The lasso drops terms whose tie to the label is within noise, which shrinks as 1/sqrt(n).
+        # The lasso drops words whose tie to the label is within noise, which shrinks as 1/sqrt(n).
         penalty = min(0.02, 1 / math.sqrt(total))
-        learner = LogisticRegression(maxIter=PASSES, regParam=penalty, elasticNetParam=1.0)
-        return cls(columns, labels, learner.fit(training))
+        # Multinomial even for two labels: Spark 4.1 cannot send a binomial model to its tasks once
+        # the session has used an Observation, as every load does.
+        learner = LogisticRegression(
+            family="multinomial", maxIter=PASSES, regParam=penalty, elasticNetParam=1.0
+        )
+        try:
+            return cls(columns, labels, learner.fit(training.persist()))
+        finally:
+            training.unpersist()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``predicted``, and a map of all labels' ``probabilities``."""
@@ -68,7 +76,7 @@ class TextClassifier:
 
 
 def _with_features(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
-    text = F.upper(F.concat_ws(" ", *columns))
-    terms = rows.withColumn("words", words(text)).withColumn("terms", phrases("words", 2))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
-    return hasher.transform(terms)
+    # Through upper case first, so that letters such as the sharp s fold like their capitals.
+    text = F.concat_ws(" ", *map(F.upper, columns))
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True)
+    return hasher.transform(rows.withColumn("words", words(text, min_length=2)))

@@ -13,7 +13,7 @@ from larder.schema import REASON
 _NO_THEME = -1
 
 
-def unlabelled_themes(silver: DataFrame, max_themes: int = 20, top_words: int = 5) -> DataFrame:
+def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int = 5) -> DataFrame:
     """Cluster the ``other`` reasons by their telling words, with spherical k-means.
 
     Returns one row per ``topic``, numbered from 1 by size: its commonest ``top_words``, its
@@ -21,16 +21,15 @@ def unlabelled_themes(silver: DataFrame, max_themes: int = 20, top_words: int =
     of them as an ``example``. Topic 0 holds the reasons without a telling word, so nothing is lost.
     """
     reasons = materialize(telling_words(silver, min_percent_other=75, min_reasons=3))
-    assigned = materialize(_with_cluster(reasons, max_themes))
-    uses = (
-        assigned.withColumn("word", F.explode("words"))
-        .groupBy("cluster", "word")
-        .agg(F.count("*").alias("reasons"))
-    )
+    assigned = _with_cluster(reasons, max_themes)
+    uses = assigned.withColumn("word", F.explode("words")).groupBy("cluster", "word").count()
+    # A word that is much rarer than the theme's first is an accident, such as the name of a site.
+    is_typical = F.col("count") * 4 > F.max("count").over(Window.partitionBy("cluster"))
     names = (
-        top_per_group(uses, ["cluster"], [F.desc("reasons"), "word"], top_words)
+        top_per_group(uses, ["cluster"], [F.desc("count"), "word"], top_words)
+        .withColumn("entry", F.when(is_typical, F.struct("place", "word")))
         .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+        .agg(F.sort_array(F.collect_list("entry"))["word"].alias("top_words"))
     )
     themes = assigned.groupBy("cluster").agg(
         F.sum("recalls").alias("recalls"),

@@ -19,7 +19,7 @@ from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 
 # The number of edges that one task holds in memory.
-EDGES_PER_TASK = 200_000
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) -> DataFrame:
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     joined = lookup_join(rows, lookup, [column], spread_by, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _nominations(edges: DataFrame, tasks: int, seed: int) -> DataFrame:

@@ -85,11 +85,14 @@ def _inline_decisions(rules: list[Row]) -> Column:
         f"array<array<struct<needle string, decision {_DECISION_TYPE}>>>",
     )
 
-    def decide(members: Column) -> Column:
-        matching = F.filter(members, lambda rule: F.contains("lowered", rule["needle"]))
-        return F.get(matching, 0)["decision"]
+    def decide(text: Column) -> Column:
+        def first_match(members: Column) -> Column:
+            return F.get(F.filter(members, lambda rule: text.contains(rule["needle"])), 0)
 
-    return F.array_compact(F.transform(sets, decide))
+        return F.array_compact(F.transform(sets, first_match))["decision"]
+
+    # As the argument of a lambda, the text is lower-cased once instead of once per rule.
+    return F.get(F.transform(F.array("lowered"), decide), 0)
 
 
 def _joined_decisions(rows: DataFrame, row_id: str, rules: DataFrame) -> DataFrame:

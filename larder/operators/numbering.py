@@ -9,53 +9,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.values import constant
+from larder.functions.values import constant, never_null
+from larder.runtime import shuffle_partitions
 
 # The size that slices aim for, and the number beyond which they grow instead of multiplying.
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 65_536
 
 
-def even_slices(rows: DataFrame, order: str, row_count: int) -> Column:
-    """A slice number that never falls as the numeric or text column ``order`` rises.
+def with_position(rows: DataFrame, group: Sequence[str], order: str, row_count: int) -> DataFrame:
+    """``with_offset`` for rows of size 1, which numbers each group from 0.
 
-    The cut points are sampled from the rows, so slices are of similar size however the values
-    are spread. They are fixed before use, which makes a retried task slice its rows the same way.
+    ``order`` is a numeric or text column, and ``row_count`` the number of rows in all groups.
     """
-    wanted = min(row_count // ROWS_PER_SLICE, MAX_SLICES)
-    if not wanted:
-        return F.lit(0)
-    sample = rows.select(order).sample(wanted / row_count, seed=0)
-    values = [row[order] for row in sample.orderBy(order).limit(2 * MAX_SLICES).collect()]
-    cuts = constant(values, f"array<{rows.schema[order].dataType.simpleString()}>")
-    halvings = constant([1 << bit for bit in range(len(values).bit_length())][::-1], "array<int>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_below = F.try_element_at(cuts, passed + step) <= F.col(order)
-        return F.when(is_below, passed + step).otherwise(passed)
-
-    return F.aggregate(halvings, F.lit(0), advance)
+    if row_count > ROWS_PER_SLICE:
+        return with_offset(rows, group, order, _even_slices(rows, order, row_count), F.lit(1))
+    position = _total_before(F.lit(1), [*group, "slice"], order)
+    return rows.withColumn("slice", F.lit(0)).withColumn("offset", position)
 
 
 def with_offset(
-    rows: DataFrame, group: Sequence[str], order: str, slices: Column, size: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    slices: Column,
+    size: Column,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``offset``: the total ``size`` of the group's rows that come earlier by ``order``.
 
-    With a size of 1 that is the row's position from 0. ``slices`` must not fall as ``order``
-    rises. It is kept as ``slice``, because grouping by it next needs no further shuffle.
+    ``slices`` must not fall as ``order`` rises. It is kept as ``slice``, because grouping by it
+    next needs no further shuffle. The columns of ``details``, which has at most one row per group,
+    are added on the way: joined per slice, they never make a large group a hot key.
     """
-
-    def total_before(value: Column, partition: Sequence[str], by: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(by)
-        return F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - value
-
     sliced = rows.withColumn("slice", slices)
     slice_key = [*group, "slice"]
     starts = (
         sliced.groupBy(*slice_key)
         .agg(F.sum(size).alias("slice_size"))
-        .select(*slice_key, total_before(F.col("slice_size"), group, "slice").alias("start"))
+        .select(*slice_key, _total_before(F.col("slice_size"), group, "slice").alias("start"))
     )
-    offset = F.col("start") + total_before(size, slice_key, order)
+    if details is not None:
+        starts = starts.join(details, list(group), "left")
+    offset = F.col("start") + _total_before(size, slice_key, order)
     return sliced.join(starts, slice_key).withColumn("offset", offset).drop("start")
+
+
+def _total_before(value: Column, partition: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*partition).orderBy(order)
+    return F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+
+def _even_slices(rows: DataFrame, order: str, row_count: int) -> Column:
+    """The number of cut points at or below a row's ``order``, found by binary search.
+
+    The cut points are sampled from the rows, so slices are of similar size however the values
+    are spread. They are fixed before use, which makes a retried task slice its rows the same way.
+    """
+    # Many slices per task even out the luck of the sample.
+    at_least = 16 * shuffle_partitions(rows.sparkSession)
+    wanted = min(max(row_count // ROWS_PER_SLICE, at_least), MAX_SLICES)
+    sample = rows.select(order).sample(min(wanted / row_count, 1.0), seed=0)
+    values = [row[order] for row in sample.orderBy(order).limit(2 * MAX_SLICES).collect()]
+    cuts = constant(values, f"array<{rows.schema[order].dataType.simpleString()}>")
+    halvings = constant([1 << bit for bit in range(len(values).bit_length())][::-1], "array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_below = F.try_element_at(cuts, passed + step) <= F.col(order)
+        return F.when(is_below, passed + step).otherwise(passed)
+
+    return never_null(F.aggregate(halvings, F.lit(0), advance), 0)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from larder.operators.latest import last_per_key
 from larder.operators.numbering import with_offset
-from larder.operators.skew import lookup_join
 from larder.schema import KEY
 
 # The source cannot page beyond this many records of one request.
 PAGING_LIMIT = 25_000
 HTTP_OK = 200
 HTTP_NO_MATCH = 404
+# A run is put in order in slices of at most 2 ** SLICE_BITS offsets.
+SLICE_BITS = 16
 
 
 def page_size() -> Column:
@@ -49,21 +50,23 @@ def run_totals(pages: DataFrame) -> DataFrame:
     )
 
 
-def placed_pages(pages: DataFrame) -> DataFrame:
-    """The used pages that hold records, with their ``offset`` and their run's first-page meta.
+def placed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``results`` of the used pages, with their ``offset`` and any columns of their run.
 
-    All of that is worked out on page sizes alone; the records join in once, by the unique page id.
+    Offsets are worked out on page sizes alone; the records join in once, by the unique page id.
     """
     sizes = used_pages(pages, page_size().alias("size")).where(F.col("size") > 0)
-    placed = with_offset(sizes, ["run_id"], "skip", F.shiftright("skip", 18), F.col("size"))
-    described = lookup_join(placed, first_page_meta(pages), ["run_id"], "page_id", "left")
-    return described.join(pages.select("page_id", "results"), "page_id").select(
-        "run_id", "offset", "declared", "last_updated", "results"
+    slices = F.shiftright("skip", SLICE_BITS)
+    placed = with_offset(sizes, ["run_id"], "skip", slices, F.col("size"), details=runs)
+    return placed.join(pages.select("page_id", "results"), "page_id").select(
+        *runs.columns, "offset", "results"
     )
 
 
 def assembled_records(pages: DataFrame) -> DataFrame:
     """Each run's records in offset order, numbered from 0. Repeated and keyless ones stay."""
-    records = placed_pages(pages).select("*", F.posexplode("results").alias("index", "record"))
+    placed = placed_pages(pages, first_page_meta(pages))
     pos = (F.col("offset") + F.col("index")).alias("pos")
-    return records.select("run_id", pos, "declared", "last_updated", "record.*")
+    return placed.select("*", F.posexplode("results").alias("index", "record")).select(
+        "run_id", pos, "declared", "last_updated", "record.*"
+    )

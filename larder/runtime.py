@@ -55,17 +55,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets a join broadcast these rows."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Use ``value`` for a SQL setting inside the block, unless the session sets its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, str(value))
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, keep Spark from starting a task for every few small files or folders.
+
+    A setting that the session has made for itself is left alone.
+    """
+    tuning = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    unset = [name for name in tuning if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, tuning[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from larder.errors import MissingLocationError
 from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key
 from larder.functions.values import constant
-from larder.operators.numbering import even_slices, with_offset
+from larder.operators.numbering import with_position
 from larder.schema import LINEAGE, RECORD_FIELDS, SOURCE_FIELDS
 from larder.sources import objects
 from larder.sources.envelopes import unpack_records
 from larder.sources.folders import Folder
-from larder.sources.tables import BYTES_PER_ARRIVAL
+from larder.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class BronzeFolder:
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of every batch that a load reads. No file is opened."""
         landed = self.landed_batches()
-        delivered = _not_replaced(objects.list_objects(self.root, PREFIX, SUFFIX), landed)
+        delivered = self._delivered(landed)
         if not landed:
             return delivered
         parts = self.spark.read.load(
@@ -93,7 +93,7 @@ class BronzeFolder:
     def scan(self, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
         """All batches as the rows of ``unpack_records``: records, and notes on files without."""
         landed = self.landed_batches()
-        delivered = _not_replaced(objects.read_objects(self.root, PREFIX, SUFFIX), landed)
+        delivered = objects.read_objects(self._delivered(landed), self.root)
         return unpack_records(_as_delivered(delivered).unionByName(self._pages(landed)), fields)
 
     def read_landed(
@@ -107,19 +107,14 @@ class BronzeFolder:
 
         Add ``overlooked`` to see the files that a stream cannot.
         """
-        Folder(self.spark, f"{self.root.path}/{PREFIX}").create()
-        limit = {"maxBytesPerTrigger": BYTES_PER_ARRIVAL}
-        delivered = objects.scan_objects(
-            self.spark.readStream.options(**limit), self.root, PREFIX, SUFFIX
-        )
-        lines = self.spark.readStream.options(**limit).text(
-            self._landings.create().path, recursiveFileLookup=True
-        )
+        delivered = objects.stream_objects(self.root, PREFIX, SUFFIX)
+        lines = file_stream(self.spark).text(self._landings.create().path, recursiveFileLookup=True)
         return _as_delivered(delivered).unionByName(_as_pages(lines))
 
     def overlooked(self) -> DataFrame:
         """The empty and hidden files that ``arrivals`` leaves out, with the same columns."""
-        return _as_delivered(objects.read_overlooked_objects(self.root, PREFIX, SUFFIX))
+        listing = objects.unstreamable(self._delivered())
+        return _as_delivered(objects.read_objects(listing, self.root))
 
     def land(
         self, records: DataFrame, order: str, label: Column, ingest_date: date
@@ -156,6 +151,11 @@ class BronzeFolder:
         """The last step of a landing: show one written batch to readers."""
         self._landings.publish(batch.folder)
 
+    def _delivered(self, replaced_by: Sequence[LandedBatch] = ()) -> DataFrame:
+        # Deal out the day folders, and then their entries, so that a busy day is split as well.
+        listing = objects.list_objects(self.root, PREFIX, SUFFIX, fan_out=(3, 1))
+        return listing.where(~F.col("object_key").isin([batch.key for batch in replaced_by]))
+
     def _paths(self, batches: Sequence[LandedBatch]) -> list[str]:
         return [f"{self._landings.path}/{batch.folder}" for batch in batches]
 
@@ -165,9 +165,8 @@ class BronzeFolder:
 
 def _paged(labelled: DataFrame, order: str, totals: dict[str, int], last_updated: date) -> DataFrame:
     """Envelopes of at most a page of records each, which know their offset in the batch."""
-    slices = even_slices(labelled, order, sum(totals.values()))
     pages = (
-        with_offset(labelled, ["label"], order, slices, size=F.lit(1))
+        with_position(labelled, ["label"], order, sum(totals.values()))
         .groupBy("label", "slice", F.floor(F.col("offset") / PAGE_SIZE))
         .agg(
             F.min("offset").alias("skip"),
@@ -182,10 +181,6 @@ def _paged(labelled: DataFrame, order: str, totals: dict[str, int], last_updated
     return pages.select("label", meta.alias("meta"), F.col("members.record").alias("results"))
 
 
-def _not_replaced(delivered: DataFrame, landed: Sequence[LandedBatch]) -> DataFrame:
-    return delivered.where(~F.col("object_key").isin([batch.key for batch in landed]))
-
-
 def _as_delivered(files: DataFrame) -> DataFrame:
     return files.select(F.col("object_key").alias("batch_key"), F.lit("").alias("landing"), "body")
 

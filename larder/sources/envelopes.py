@@ -83,18 +83,16 @@ def unpack_records(bodies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     )
 
 
-def keyless_records(records: DataFrame) -> DataFrame:
-    """Quarantine rows for the delivered records that have no recall number."""
-    return records.where(F.col(KEY).isNull() & F.col("pos").isNotNull()).select(
+def rejects(unpacked: DataFrame) -> DataFrame:
+    """Quarantine rows for the unreadable bodies and keyless records of ``unpack_records``."""
+    is_record = F.col("pos").isNotNull()
+    return unpacked.where(F.isnull(KEY) & (is_record | (F.col("verdict") != OK))).select(
         *LINEAGE,
-        F.lit(MISSING_KEY).alias("reason"),
-        F.to_json(F.struct(*RECORD_FIELDS)).alias("content"),
+        F.when(is_record, MISSING_KEY).otherwise(F.col("verdict")).alias("reason"),
+        F.coalesce("unreadable_body", F.to_json(F.struct(*RECORD_FIELDS))).alias("content"),
     )
 
 
-def rejects(unpacked: DataFrame) -> DataFrame:
-    """Quarantine rows for the unreadable bodies and keyless records of ``unpack_records``."""
-    unreadable = unpacked.where(F.col("verdict") != OK).select(
-        *LINEAGE, F.col("verdict").alias("reason"), F.col("unreadable_body").alias("content")
-    )
-    return unreadable.unionByName(keyless_records(unpacked))
+def keyless_records(copies: DataFrame) -> DataFrame:
+    """Quarantine rows for the flat records that have no recall number."""
+    return rejects(copies.withColumns({"verdict": F.lit(OK), "unreadable_body": F.lit(None)}))

@@ -1,67 +1,70 @@
 """A bucket of named objects as a DataFrame of ``object_key`` and ``body``.
 
-Spark's file reader carries the data. It passes over empty files and hidden names without a word,
-though, and its writer cannot name a file. Those gaps are closed by tasks that use Arrow's file
-systems (local, HDFS, S3, GCS and Azure), so no object is lost and no listing is collected.
+Spark's file reader holds the whole listing on one machine and passes over empty files and hidden
+names without a word, and its writer cannot name a file. So here tasks list, read and write the
+objects, through Arrow's file systems (local, HDFS, S3, GCS and Azure). They only move bytes:
+everything is parsed in the JVM.
 """
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
 import pandas as pd
 import pyarrow.fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from larder.runtime import default_setting, shuffle_partitions
+from larder.runtime import shuffle_partitions, tuned_for_small_files
 from larder.sources.folders import Folder
+from larder.sources.tables import file_stream
 
 # Keys that Spark's file reader hides or cannot open.
 _AWKWARD_KEY = r"(\A|/)[_.]|\._COPYING_/|:[^/]*\z"
-# The folder levels that each stage of a listing opens: year, month and day, then one day's
-# entries, then all that is left. Work is dealt out again between stages, which splits a busy day.
-_LISTING_STAGES = (3, 1, None)
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, is_folder boolean"
+# A task holds about this many bytes of files at a time, or one larger file.
+_BYTES_PER_BATCH = 16 * 1024**2
 
 
-def list_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
-    """``object_key`` and ``size_bytes`` of each file below the folder ``prefix``, at any depth."""
+def list_objects(bucket: Folder, prefix: str, suffix: str, fan_out: Sequence[int]) -> DataFrame:
+    """``object_key`` and ``size_bytes`` of each file below the folder ``prefix``, at any depth.
+
+    ``fan_out`` says how many folder levels each stage opens before the folders that it found are
+    dealt out to all tasks again. A last stage opens whatever is left.
+    """
     tasks = shuffle_partitions(bucket.spark)
     entries = bucket.spark.range(1, numPartitions=1).select(
         F.lit(prefix.rstrip("/")).alias("object_key"),
         F.col("id").alias("size_bytes"),
         F.lit(True).alias("is_folder"),
     )
-    for stage, levels in enumerate(_LISTING_STAGES):
+    for stage, levels in enumerate([*fan_out, None]):
         dealt = entries.repartition(tasks, "object_key") if stage else entries
         entries = dealt.mapInPandas(partial(_open_folders, bucket.path, levels), _ENTRY_SCHEMA)
     return entries.where(F.col("object_key").endswith(suffix)).drop("is_folder")
 
 
-def read_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
-    """The whole text of each file that ``list_objects`` lists."""
-    overlooked = read_overlooked_objects(bucket, prefix, suffix)
-    if not Folder(bucket.spark, f"{bucket.path}/{prefix}").exists():
-        return overlooked
-    return scan_objects(bucket.spark.read, bucket, prefix, suffix).unionByName(overlooked)
+def read_objects(listing: DataFrame, bucket: Folder) -> DataFrame:
+    """The whole text of each listed file."""
+    return (
+        listing.repartition(shuffle_partitions(bucket.spark), "object_key")
+        .mapInPandas(partial(_read_files, bucket.path), "object_key string, body binary")
+        .withColumn("body", F.col("body").cast("string"))
+    )
 
 
-def scan_objects(
-    reader: DataFrameReader | DataStreamReader, bucket: Folder, prefix: str, suffix: str
-) -> DataFrame:
-    """The objects that Spark's own batch or stream reader can see."""
-    with listing_in_few_tasks(bucket.spark):
+def stream_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
+    """A stream of the new files below the folder ``prefix``, except ``unstreamable`` ones."""
+    with tuned_for_small_files(bucket.spark):
         files = (
-            reader.format("binaryFile")
+            file_stream(bucket.spark)
+            .format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-            .load(f"{bucket.path}/{prefix}")
+            .load(Folder(bucket.spark, f"{bucket.path}/{prefix}").create().path)
         )
     key = F.substr("path", F.lit(len(bucket.path) + 2))
     return (
@@ -71,31 +74,20 @@ def scan_objects(
     )
 
 
-def read_overlooked_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
-    """The objects that ``scan_objects`` leaves out: empty ones and those with awkward keys."""
-    overlooked = (F.col("size_bytes") == 0) | F.col("object_key").rlike(_AWKWARD_KEY)
-    return (
-        list_objects(bucket, prefix, suffix)
-        .where(overlooked)
-        .mapInPandas(partial(_read_files, bucket.path), "object_key string, body binary")
-        .withColumn("body", F.col("body").cast("string"))
-    )
+def unstreamable(listing: DataFrame) -> DataFrame:
+    """The listed files that Spark's file stream cannot deliver: empty ones and awkward names."""
+    return listing.where((F.col("size_bytes") == 0) | F.col("object_key").rlike(_AWKWARD_KEY))
 
 
-def write_objects(objects: DataFrame, bucket: Folder) -> int:
-    """Store each ``body`` as the file that its ``object_key`` names, and count the files.
+def write_objects(objects: DataFrame, bucket: Folder) -> None:
+    """Store each ``body`` as the file that its ``object_key`` names.
 
     A file appears whole or not at all, and a retried task writes the same files again. A key
     that is not a plain relative path, and so could point outside the bucket, fails the job.
     """
     files = objects.select("object_key", F.col("body").cast("binary"))
-    return files.mapInPandas(partial(_write_files, bucket.path), "object_key string").count()
-
-
-def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Keep Spark from starting one task per folder when it lists many small folders."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_setting(spark, setting, shuffle_partitions(spark))
+    written = files.mapInPandas(partial(_write_files, bucket.path), "object_key string")
+    written.write.format("noop").mode("append").save()
 
 
 def _connect(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -131,10 +123,14 @@ def _open_folders(
 
 def _read_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     files, base = _connect(root)
+
+    def read(key: str) -> bytes:
+        with files.open_input_file(f"{base}/{key}") as file:
+            return file.read()
+
     for batch in batches:
-        for key in batch.object_key:
-            with files.open_input_file(f"{base}/{key}") as file:
-                yield pd.DataFrame({"object_key": [key], "body": [file.read()]})
+        for _, keys in batch.object_key.groupby(batch.size_bytes.cumsum() // _BYTES_PER_BATCH):
+            yield pd.DataFrame({"object_key": keys, "body": keys.map(read)})
 
 
 def _write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

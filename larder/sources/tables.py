@@ -1,6 +1,7 @@
 """The input tables: one ``<name>.parquet`` file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.functions.hazard import with_hazard
 from larder.schema import (
@@ -46,8 +47,12 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hazard(read_table(spark, data_dir, "silver_recalls"))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them in bounded steps and finds none too old."""
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_ARRIVAL, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, in which every new file is an arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_ARRIVAL)
     # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -57,9 +57,6 @@ class Table:
         return versions[-1:]
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
         paths = [f"{self.folder.path}/{version}" for version in versions]
         return self.spark.read.schema(self.schema).parquet(*paths)
 

@@ -4,9 +4,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from larder.sources.objects import listing_in_few_tasks
+from larder.runtime import tuned_for_small_files
 from larder.sources.versioned import KeyedTable
 
 
@@ -23,19 +22,19 @@ class LiveTable:
     read: Callable[[], DataFrame]
     checkpoint: str
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
-        """Keep the table current until the returned query is stopped."""
-        return self._start(processingTime=every)
+    def keep_current(self, every: str = "1 minute") -> None:
+        """Look for new input at an interval, until the query is stopped or fails."""
+        self._run(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        self._run(availableNow=True)
         return self.read()
 
-    def _start(self, **trigger: object) -> StreamingQuery:
+    def _run(self, **trigger: object) -> None:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        with listing_in_few_tasks(self.updates.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        with tuned_for_small_files(self.updates.sparkSession):
+            writer.trigger(**trigger).start(checkpointLocation=self.checkpoint).awaitTermination()
 
 
 def live_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> LiveTable:

@@ -52,7 +52,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_limits(monkeypatch):
+def tiny_limits(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for huge tables."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     monkeypatch.setattr(runs, "SLICE_BITS", 2)
@@ -60,6 +60,9 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(labelling, "MAX_INLINE_RULES", 1)
     monkeypatch.setattr(captured, "RECORDS_PER_FILE", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
