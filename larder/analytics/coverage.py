@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.batch_keys import backfilled_year, daily_window, is_batch
-from larder.functions.dates import HISTORY_START, SECONDS_PER_DAY, to_day
+from larder.functions.dates import HISTORY_START, to_day, utc_day
 
 # The daily fetch runs at this UTC hour.
 FETCH_HOUR = 12
@@ -47,12 +47,17 @@ def year_windows(feed: DataFrame, today: date) -> DataFrame:
     )
 
 
-def year_plan(feed: DataFrame, objects: DataFrame, today: date) -> DataFrame:
-    """``year_windows``, and whether each is ``pending``: no object is that year's backfill batch."""
+def loaded_years(objects: DataFrame) -> DataFrame:
+    """Each ``year`` that has a backfill batch among the objects. Daily batches never count."""
     key = F.col("object_key")
-    loaded = objects.where(is_batch(key)).groupBy(backfilled_year(key).alias("year")).count()
-    plan = year_windows(feed, today).join(loaded, "year", "left")
-    return plan.withColumn("pending", F.col("count").isNull()).drop("count")
+    years = objects.where(is_batch(key)).select(backfilled_year(key).alias("year"))
+    return years.dropna().distinct()
+
+
+def year_plan(feed: DataFrame, objects: DataFrame, today: date) -> DataFrame:
+    """``year_windows``, each ``pending`` unless it is one of the ``loaded_years``."""
+    loaded = loaded_years(objects).withColumn("pending", F.lit(False))
+    return year_windows(feed, today).join(loaded, "year", "left").fillna({"pending": True})
 
 
 def split_windows(feed: DataFrame, today: date, caps: Sequence[int]) -> DataFrame:
@@ -98,9 +103,9 @@ def lookback_yield(feed: DataFrame, lengths: Sequence[int] = (1, 7, 14, 30, 60))
     A record is in the window of the fetches 1 to L days after its report date, minus those that
     ran before it was published. That is arithmetic, so no fetch has to be played through.
     """
-    micros_after_fetch = F.unix_micros("published_at") - FETCH_HOUR * 3_600 * 10**6
-    first_fetch = F.ceil(micros_after_fetch / (SECONDS_PER_DAY * 10**6))
-    too_early = first_fetch - F.unix_date(to_day(F.col("report_date"))) - 1
+    shifted = F.timestamp_micros(F.unix_micros("published_at") - FETCH_HOUR * 3_600_000_000 - 1)
+    last_fetch_without_it = utc_day(shifted)
+    too_early = F.datediff(last_fetch_without_it, to_day(F.col("report_date")))
     delays = feed.groupBy(too_early.alias("too_early")).count()
 
     def measures(length: int) -> Column:
@@ -129,10 +134,10 @@ def uncovered_days(copies: DataFrame, feed: DataFrame, today: date) -> DataFrame
         .groupBy("start")
         .agg(F.max("end").alias("end"))
     )
-    by_start = Window.orderBy("start")
+    by_start, yesterday = Window.orderBy("start"), F.lit(today - timedelta(1))
     gaps = spans.select(
         (F.max("end").over(by_start) + 1).alias("window_start"),
-        F.least(F.lead("start").over(by_start) - 1, F.lit(today - timedelta(1))).alias("window_end"),
+        F.least(F.lead("start").over(by_start) - 1, yesterday).alias("window_end"),
     ).where(F.col("window_start") <= F.col("window_end"))
     return records_per_window(gaps, feed).select(
         F.col("window_start").alias("gap_start"),

@@ -1,6 +1,6 @@
 """Audits of the fetch log: what each run asked for, what it got and where it landed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.coverage import records_per_window
@@ -11,6 +11,9 @@ from larder.functions.values import non_empty
 from larder.operators.latest import last_per_key
 from larder.operators.pages import (
     HTTP_NO_MATCH,
+    HTTP_OK,
+    HTTP_RATE_LIMITED,
+    HTTP_SERVER_ERROR,
     PAGING_LIMIT,
     first_page_meta,
     run_totals,
@@ -38,7 +41,8 @@ def keys_of_runs(runs: DataFrame) -> DataFrame:
     )
     lands = F.col("batch_key").isNotNull() & non_empty("bucket").isNotNull()
     last_runs = last_per_key(named, ["bucket", "batch_key"], ["started_at", "run_id"])
-    return named.join(last_runs.select("run_id", F.lit(True).alias("last")), "run_id", "left").select(
+    marks = last_runs.select("run_id", F.lit(True).alias("last"))
+    return named.join(marks, "run_id", "left").select(
         "run_id", "label", "batch_key", (lands & F.col("last").isNull()).alias("replaced")
     )
 
@@ -99,3 +103,31 @@ def outcomes(runs: DataFrame, pages: DataFrame, limit: int = PAGING_LIMIT) -> Da
         .join(unmatched, "run_id", "left")
         .select(*runs.columns, outcome.alias("outcome"), declared, received.alias("received"))
     )
+
+
+def retry_yield(pages: DataFrame) -> DataFrame:
+    """Per kind of ``failure``: its responses, the requests it hit, and how many of those recovered.
+
+    A request is one offset of one run. It has recovered if it was answered after that failure.
+    """
+    status = F.col("http_status")
+    kind = (
+        F.when(status.isNull(), "network_error")
+        .when(status == HTTP_RATE_LIMITED, "rate_limited")
+        .when(status >= HTTP_SERVER_ERROR, "server_error")
+        .when(~status.isin(HTTP_OK, HTTP_NO_MATCH), "refused")
+    )
+    request = Window.partitionBy("run_id", "skip")
+    answered = F.max(F.when(F.isnull("failure"), F.col("last_page"))).over(request)
+    return (
+        pages.groupBy("run_id", "skip", kind.alias("failure"))
+        .agg(F.count("*").alias("responses"), F.max("page_id").alias("last_page"))
+        .withColumn("has_recovered", answered > F.col("last_page"))
+        .where(F.col("failure").isNotNull())
+        .groupBy("failure")
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.count("*").alias("requests"),
+            F.count_if("has_recovered").alias("recovered"),
+        )
+    )

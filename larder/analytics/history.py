@@ -35,7 +35,9 @@ def versions(copies: DataFrame) -> DataFrame:
     )
 
 
-def transitions(copies: DataFrame, fields: Sequence[str] = ("status", "classification")) -> DataFrame:
+def transitions(
+    copies: DataFrame, fields: Sequence[str] = ("status", "classification")
+) -> DataFrame:
     """How often each field moves from one value to another between consecutive copies."""
     moves = [
         F.struct(

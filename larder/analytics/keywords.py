@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.hazard import HAZARD_KEYWORDS, OTHER, KeywordRules
+from larder.functions.hazard import HAZARD_KEYWORDS, OTHER, KeywordRules, hazard_category
 from larder.functions.text import phrases, words
 from larder.functions.values import constant, digest
 from larder.operators.labelling import with_decisions
@@ -75,6 +75,25 @@ def rule_agreement(silver: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_accuracy(reviews: DataFrame, rules: KeywordRules = HAZARD_KEYWORDS) -> DataFrame:
+    """Per label, how far the keyword rules agree with reasons that were labelled by hand.
+
+    ``precision`` is the agreed share of what the rules label so, ``coverage`` of what people do.
+    """
+    pairs = reviews.groupBy(hazard_category(REASON, rules).alias("ruled"), "reviewed_label").count()
+    sides = F.stack(F.lit(2), "ruled", F.lit(True), "reviewed_label", F.lit(False))
+    is_ruled, agrees = F.col("is_ruled"), F.col("ruled") == F.col("reviewed_label")
+    counted = {"by_rules": is_ruled, "by_hand": ~is_ruled, "agreed": is_ruled & agrees}
+    sums = [F.sum(F.col("count") * test.cast("int")).alias(name) for name, test in counted.items()]
+    return (
+        pairs.select("*", sides.alias("label", "is_ruled"))
+        .groupBy("label")
+        .agg(*sums)
+        .withColumn("precision", F.try_divide("agreed", "by_rules"))
+        .withColumn("coverage", F.try_divide("agreed", "by_hand"))
+    )
+
+
 def distinct_reasons(silver: DataFrame) -> DataFrame:
     """Each reason text once, with its ``other_recalls`` and ``labelled_recalls``.
 

@@ -48,7 +48,10 @@ def all_checks(silver: DataFrame, today: date) -> DataFrame:
     Checks 1, 3, 5 and 6 share a single pass over the table.
     """
     totals = silver.agg(
-        *_freshness_measures(), _placeholder_measure(), *_null_date_measures(), *_lag_measures(today)
+        *_freshness_measures(),
+        _placeholder_measure(),
+        *_null_date_measures(),
+        *_lag_measures(today),
     )
     figures = F.array(
         _measure(1, "total_rows", value="total_rows"),

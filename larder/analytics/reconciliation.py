@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import ReportWindow
@@ -35,7 +35,7 @@ def field_changes(copies: DataFrame, silver: DataFrame) -> DataFrame:
     """Each field of a stored recall that merging the deliveries would change, old and new."""
     pairs = silver.alias("old").join(with_dates(newest_copies(copies)).alias("new"), KEY)
 
-    def change(name: str):
+    def change(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
         values = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("field"), *values))

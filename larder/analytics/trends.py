@@ -21,7 +21,8 @@ def lag_percentiles(
     group = Window.partitionBy("year", "classification")
     histogram = (
         silver.where(has_lag(today))
-        .groupBy(F.year("report_date").alias("year"), "classification", lag_days(today).alias("lag"))
+        .withColumns({"year": F.year("report_date"), "lag": lag_days(today)})
+        .groupBy("year", "classification", "lag")
         .count()
         .withColumn("up_to_here", F.sum("count").over(group.orderBy("lag")))
         .withColumn("total", F.sum("count").over(group))
@@ -83,7 +84,10 @@ def open_backlog(silver: DataFrame, today: date) -> DataFrame:
     by_month = Window.partitionBy("classification").orderBy("month")
     levels = (
         events.groupBy("classification", "month")
-        .agg(F.sum("sign").alias("recalls"), F.sum(F.col("sign") * F.col("start_day")).alias("days"))
+        .agg(
+            F.sum("sign").alias("recalls"),
+            F.sum(F.col("sign") * F.col("start_day")).alias("days"),
+        )
         .select(
             "classification",
             "month",

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.analytics.summaries import gold_previews
 from larder.errors import LarderError
 from larder.functions.dates import utc_clock
-from larder.jobs import checks, daily, gold, landing, silver
+from larder.jobs import checks, daily, gold, landing, remote, silver
 from larder.plans.catalog import named_queries
 from larder.session import build_session
 from larder.sources.bronze import BronzeFolder
+from larder.sources.paged_api import PagedApi
 from larder.sources.warehouse import Warehouse
 from larder.streaming.ingest import live_silver
 
@@ -22,10 +24,10 @@ log = logging.getLogger("larder")
 SHOWN_ROWS = 50
 
 _OPTIONS = {
-    "--feed": {"required": True, "help": "Parquet table of the records that the source serves"},
+    "--feed": {"required": True, "help": "the source: a Parquet table of its records, or its URL"},
     "--bronze": {"required": True, "help": "bucket or folder of the raw batches"},
     "--warehouse": {"required": True, "help": "folder of the silver and gold tables"},
-    "--now": {"type": datetime.fromisoformat, "help": "the job's clock (default: the present)"},
+    "--now": {"type": datetime.fromisoformat, "help": "the job's UTC clock (default: the present)"},
     "--report-date": {"help": "fetch this yyyyMMdd day instead of the last 14 days"},
     "--strict": {"action": "store_true", "help": "stop on bad input instead of quarantining it"},
     "--force": {"action": "store_true", "help": "fetch years again that are already loaded"},
@@ -38,7 +40,7 @@ _OPTIONS = {
 
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the latest records, refresh the keyed table, republish the summaries and check."""
-    feed, bronze = spark.read.parquet(args.feed), BronzeFolder(spark, args.bronze)
+    feed, bronze = _daily_feed(spark, args), BronzeFolder(spark, args.bronze)
     warehouse = Warehouse(spark, args.warehouse)
     report = daily.run_daily(feed, bronze, warehouse, args.now, args.report_date, args.strict)
     _show_batches(report)
@@ -47,14 +49,17 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the last 14 days, or one report date, as a raw batch."""
-    feed, bronze = spark.read.parquet(args.feed), BronzeFolder(spark, args.bronze)
+    feed, bronze = _daily_feed(spark, args), BronzeFolder(spark, args.bronze)
     landing.land_daily(feed, bronze, args.now, args.report_date)
 
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land history as one raw batch per year, skipping the years that are already there."""
-    feed, bronze = spark.read.parquet(args.feed), BronzeFolder(spark, args.bronze)
-    landing.backfill(feed, bronze, args.now, args.force)
+    bronze = BronzeFolder(spark, args.bronze)
+    if api := _api(args.feed):
+        remote.backfill_from_api(api, bronze, args.now, args.force)
+    else:
+        landing.backfill(spark.read.parquet(args.feed), bronze, args.now, args.force)
 
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,14 +71,14 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the six summary tables and preview them."""
     warehouse = Warehouse(spark, args.warehouse)
-    gold.publish(warehouse.stored_silver(), warehouse, utc_clock(args.now).date())
+    gold.publish(warehouse.stored_silver(), warehouse, args.now.date())
     _show(gold_previews(warehouse.gold()))
 
 
 def run_check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the seven quality checks on the keyed table."""
     stored = Warehouse(spark, args.warehouse).stored_silver()
-    _show(checks.run_checks(stored, utc_clock(args.now).date()).orderBy("check_no", "metric"))
+    _show(checks.run_checks(stored, args.now.date()).orderBy("check_no", "metric"))
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +90,12 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         table.catch_up()
 
 
+def run_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced table versions, for a retention rule to expire."""
+    for path in Warehouse(spark, args.warehouse).obsolete():
+        print(path)
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -94,26 +105,29 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+_LANDING_OPTIONS = ("--feed", "--bronze", "--now")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "daily": (run_daily, ["--feed", "--bronze", "--warehouse", "--report-date", "--strict", "--now"]),
-    "land": (run_land, ["--feed", "--bronze", "--report-date", "--now"]),
-    "backfill": (run_backfill, ["--feed", "--bronze", "--force", "--now"]),
+    "daily": (run_daily, [*_LANDING_OPTIONS, "--warehouse", "--report-date", "--strict"]),
+    "land": (run_land, [*_LANDING_OPTIONS, "--report-date"]),
+    "backfill": (run_backfill, [*_LANDING_OPTIONS, "--force"]),
     "refresh": (run_refresh, ["--bronze", "--warehouse", "--strict"]),
     "publish": (run_publish, ["--warehouse", "--now"]),
     "check": (run_check, ["--warehouse", "--now"]),
     "stream": (run_stream, ["--bronze", "--warehouse", "--every"]),
+    "obsolete": (run_obsolete, ["--warehouse"]),
     "query": (run_query, ["name", "--data", "--output"]),
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments, argparse.Namespace(now=None, report_date=None))
+    args.now = utc_clock(args.now)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         # A malformed date is refused before a session is started or a table is opened.
-        landing.daily_window(report_date=getattr(args, "report_date", None))
+        landing.daily_window(args.now, args.report_date)
         args.run(spark or build_session(), args)
     except LarderError as error:
         log.error("%s", error)
@@ -132,6 +146,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _api(feed: str) -> PagedApi | None:
+    is_url = feed.startswith(("http://", "https://"))
+    return PagedApi(feed, os.environ.get("LARDER_API_KEY")) if is_url else None
+
+
+def _daily_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if api := _api(args.feed):
+        return remote.fetch_feed(spark, api, landing.daily_window(args.now, args.report_date))
+    return spark.read.parquet(args.feed)
+
+
 def _show_batches(report: silver.LoadReport) -> None:
     _show(report.records_per_batch.orderBy("batch_key", ascending=False))
 

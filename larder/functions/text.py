@@ -12,8 +12,12 @@ def words(text: Column | str, min_length: int = 1) -> Column:
 
 def phrases(word_array: str, max_words: int) -> Column:
     """The distinct runs of one to ``max_words`` consecutive words in an array column."""
+
+    def extended(run: Column, word: Column) -> Column:
+        return F.concat(run, F.lit(" "), word)
+
     runs = [F.col(word_array)]
     for start in range(2, max_words + 1):
-        following = F.slice(word_array, start, F.size(word_array))
-        runs.append(F.zip_with(runs[-1], following, lambda run, word: F.concat(run, F.lit(" "), word)))
+        runs.append(F.zip_with(runs[-1], F.slice(word_array, start, F.size(word_array)), extended))
+    # A run that would pass the end of the text is null.
     return F.array_except(F.concat(*runs), F.array(F.lit(None)))

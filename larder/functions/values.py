@@ -14,6 +14,15 @@ def digest(*columns: Column | str) -> Column:
     return never_null(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), b"")
 
 
+def collect_in_order(value: str, order: str) -> Column:
+    """Aggregate a group of bounded size into an array, sorted by a whole-number column."""
+
+    def compare(first: Column, second: Column) -> Column:
+        return F.signum(first[order] - second[order]).cast("int")
+
+    return F.array_sort(F.collect_list(F.struct(order, value)), compare)[value]
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,6 +9,7 @@ from larder.analytics.fetches import outcomes
 from larder.errors import FetchError, MissingLocationError
 from larder.functions.batch_keys import SUFFIX, day_prefix
 from larder.functions.fetches import run_day, run_label, run_time
+from larder.functions.values import collect_in_order
 from larder.operators.pages import PAGING_LIMIT, first_page_meta, placed_pages
 from larder.runtime import materialize
 from larder.schema import KEY, record_type
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 # A landed run declares at most PAGING_LIMIT records, so it fits in one file. Only a surplus far
 # beyond that continues in further files, which keeps every file and every task bounded.
 RECORDS_PER_FILE = PAGING_LIMIT + 5_000
+# A longer bucket name would not fit in a folder name, so its hash stands in for it.
+_MAX_NAME_LENGTH = 200
 
 
 def land_captured_runs(
@@ -35,10 +38,7 @@ def land_captured_runs(
     if not destination:
         raise MissingLocationError("No destination is set: give the folder that holds the buckets.")
     report = materialize(outcomes(runs, pages))
-    if strict:
-        _refuse_bad_runs(report)
-    if mismatches := report.where(F.col("received") != F.col("declared")).count():
-        log.warning("%d runs did not receive as many records as the source declared", mismatches)
+    vet_outcomes(report, strict)
 
     buckets = Folder(runs.sparkSession, destination).create()
     is_landed = F.col("outcome") == "landed"
@@ -50,25 +50,27 @@ def land_captured_runs(
     )
 
 
-def _refuse_bad_runs(report: DataFrame) -> None:
-    run = report.where(F.col("outcome").isin("oversize", "failed")).orderBy("run_id").first()
-    if run:
+def vet_outcomes(report: DataFrame, strict: bool) -> None:
+    """Warn of runs whose records differ from their total; if strict, raise on an unusable one."""
+    unusable = report.where(F.col("outcome").isin("oversize", "failed"))
+    if strict and (run := unusable.orderBy("run_id").first()):
         advice = "ask for a smaller date range" if run.outcome == "oversize" else "fetch it again"
         raise FetchError(
-            f"Run {run.run_id} is {run.outcome} with {run.received} of {run.declared} records: "
-            f"{advice}."
+            f"Run {run.run_id} ended as {run.outcome} with {run.received} of {run.declared} "
+            f"records: {advice}."
         )
+    if mismatches := report.where(F.col("received") != F.col("declared")).count():
+        log.warning("%d runs did not receive as many records as the source declared", mismatches)
 
 
 def _batch_files(runs: DataFrame, pages: DataFrame) -> DataFrame:
     part = F.floor(F.col("offset") / RECORDS_PER_FILE).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "results")))
     named = runs.select("run_id", _folder().alias("folder"), _file_name().alias("file_name"))
     files = (
         placed_pages(pages, named.join(first_page_meta(pages), "run_id"))
         .where(F.col("folder").isNotNull())
         .groupBy("run_id", part, "folder", "file_name", "declared", "last_updated")
-        .agg(F.flatten(in_order["results"]).alias("results"))
+        .agg(F.flatten(collect_in_order("results", "offset")).alias("results"))
     )
     meta = F.struct("last_updated", F.struct(F.col("declared").alias("total")).alias("results"))
     envelope = F.struct(meta.alias("meta"), "results")
@@ -81,7 +83,9 @@ def _batch_files(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _folder() -> Column:
-    return F.concat(F.lit("bucket="), F.url_encode("bucket"), F.lit("/"), day_prefix(run_day()))
+    name = F.url_encode("bucket")
+    fitting = F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(F.sha2("bucket", 256))
+    return F.concat(F.lit("bucket="), fitting, F.lit("/"), day_prefix(run_day()))
 
 
 def _file_name() -> Column:

@@ -15,7 +15,7 @@ from larder.sources.warehouse import Warehouse
 def bronze_to_gold(
     bronze: BronzeFolder, warehouse: Warehouse, today: date, strict: bool = False
 ) -> LoadReport:
-    """Refresh the keyed table from all raw batches, then publish the summaries of its stored rows."""
+    """Refresh the keyed table from all raw batches, then summarize the stored table."""
     report = refresh(bronze, warehouse, strict)
     publish(warehouse.stored_silver(), warehouse, today)
     return report

@@ -4,16 +4,16 @@ The ``feed`` is what the source serves: raw text fields, and a unique ``feed_id`
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.analytics.coverage import year_plan, year_windows
+from larder.analytics.coverage import loaded_years, year_windows
 from larder.errors import InvalidDateError
 from larder.functions.batch_keys import daily_label, year_label
-from larder.functions.dates import ReportWindow, utc_clock
+from larder.functions.dates import HISTORY_START, ReportWindow, utc_clock
 from larder.sources.bronze import BronzeFolder, LandedBatch
 
 log = logging.getLogger(__name__)
@@ -82,18 +82,29 @@ def backfill(
     stop the finished years stay and the rest start over. ``force`` lands every year again.
     """
     today = utc_clock(now).date()
-    if force:
-        plan = year_windows(feed, today)
-    else:
-        plan = year_plan(feed, bronze.listing(), today).where("pending")
-    sizes = {row.year: row.source_records for row in plan.collect() if row.source_records}
+    pending = F.col("year").isin(pending_years(bronze, today, force))
+    plan = year_windows(feed, today).where(pending & (F.col("source_records") > 0))
+    sizes = dict(plan.select("year", "source_records").collect())
+    return [
+        batch
+        for years in _steps(sizes, records_per_step)
+        for batch in land_years(feed, bronze, years, today)
+    ]
 
+
+def pending_years(bronze: BronzeFolder, today: date, force: bool = False) -> list[int]:
+    """The years of history that have no backfill batch in the folder; all of them if forced."""
+    loaded = set() if force else {row.year for row in loaded_years(bronze.listing()).collect()}
+    return [year for year in range(HISTORY_START.year, today.year + 1) if year not in loaded]
+
+
+def land_years(
+    feed: DataFrame, bronze: BronzeFolder, years: Sequence[int], today: date
+) -> list[LandedBatch]:
+    """Land one batch for each of the given report years that has records."""
     year = F.substring("report_date", 1, 4)
-    landed = []
-    for years in _steps(sizes, records_per_step):
-        wanted = ReportWindow.years(years[0], years[-1]).matches() & year.isin(*map(str, years))
-        landed += bronze.land(_records(feed).where(wanted), "feed_id", year_label(year), today)
-    return landed
+    wanted = ReportWindow.years(min(years), max(years)).matches() & year.isin(*map(str, years))
+    return bronze.land(_records(feed).where(wanted), "feed_id", year_label(year), today)
 
 
 def _steps(sizes: Mapping[int, int], records_per_step: int) -> Iterator[list[int]]:

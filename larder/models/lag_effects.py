@@ -1,8 +1,8 @@
-"""An additive least-squares model of the disclosure lag: year effect + class effect + hazard effect.
+"""A least-squares model of the disclosure lag as year effect + class effect + hazard effect.
 
-Lags are reduced to one weighted mean per cell, which has the same least-squares fit. The class is
-free text with any number of values, so its effects are eliminated inside Spark by centring every
-class (the Frisch-Waugh-Lovell theorem). What is left is one equation per year and per hazard.
+Lags are reduced to one weighted mean per cell, which has the same fit. The classification is free
+text with any number of values, so its effects are eliminated inside Spark by centring each of them
+(the Frisch-Waugh-Lovell theorem). What is left to solve is one equation per year and per hazard.
 """
 
 from datetime import date

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import words
+from larder.runtime import scratch_folder
 
 # The model has one weight per label and hashed word, so both numbers are bounded.
 MAX_LABELS = 100
@@ -30,11 +31,12 @@ class TextClassifier:
     def fit(
         cls, examples: DataFrame, columns: Sequence[str], label: str, default: str
     ) -> "TextClassifier":
-        """Learn the non-null ``label``. Without examples, the classifier always says ``default``."""
+        """Learn the non-null ``label``; without examples, always predict ``default``.
+
+        Should there be more than ``MAX_LABELS`` labels, the rarest ones are never predicted.
+        """
         counts = examples.groupBy(label).count().orderBy(F.desc("count"), label)
-        sizes = dict(counts.limit(MAX_LABELS + 1).collect())
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values; it is not a category")
+        sizes = dict(counts.limit(MAX_LABELS).collect())
         labels = list(sizes) or [default]
         if len(labels) == 1:
             return cls(columns, labels, None)
@@ -42,20 +44,18 @@ class TextClassifier:
         total = sum(sizes.values())
         # A vocabulary grows roughly with the square root of the amount of text.
         bits = min(max(total.bit_length() // 2 + 6, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        training = _with_features(examples, columns, 1 << bits).select(
+        known = examples.where(F.col(label).isin(labels))
+        training = _with_features(known, columns, 1 << bits).select(
             "features", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
         )
         # The lasso drops words whose tie to the label is within noise, which shrinks as 1/sqrt(n).
         penalty = min(0.02, 1 / math.sqrt(total))
-        # Multinomial even for two labels: Spark 4.1 cannot send a binomial model to its tasks once
-        # the session has used an Observation, as every load does.
-        learner = LogisticRegression(
-            family="multinomial", maxIter=PASSES, regParam=penalty, elasticNetParam=1.0
-        )
+        learner = LogisticRegression(maxIter=PASSES, regParam=penalty, elasticNetParam=1.0)
         try:
-            return cls(columns, labels, learner.fit(training.persist()))
+            model = learner.fit(training.persist())
         finally:
             training.unpersist()
+        return cls(columns, labels, _portable(model, examples.sparkSession))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``predicted``, and a map of all labels' ``probabilities``."""
@@ -75,6 +75,15 @@ class TextClassifier:
         )
 
 
+def _portable(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Shed a two-label model's training summary, whose session Spark cannot always serialize."""
+    if model.numClasses > 2:
+        return model
+    path = f"{scratch_folder(spark, 'model').path}/model"
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _with_features(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
     # Through upper case first, so that letters such as the sharp s fold like their capitals.
     text = F.concat_ws(" ", *map(F.upper, columns))

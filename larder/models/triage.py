@@ -14,7 +14,7 @@ HOLD_OUT_EVERY = 5
 
 
 def suggest_hazards(reviews: DataFrame, silver: DataFrame) -> DataFrame:
-    """Learn from hand-labelled reasons; label the held-out ones and the recalls left as ``other``."""
+    """Learn from hand-labelled reasons; label the held-out ones and the ``other`` recalls."""
     is_held_out = F.col("review_id") % HOLD_OUT_EVERY == 0
     classifier = TextClassifier.fit(reviews.where(~is_held_out), [REASON], "reviewed_label", OTHER)
 

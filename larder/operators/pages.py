@@ -15,6 +15,8 @@ from larder.schema import KEY
 PAGING_LIMIT = 25_000
 HTTP_OK = 200
 HTTP_NO_MATCH = 404
+HTTP_RATE_LIMITED = 429
+HTTP_SERVER_ERROR = 500
 # A run is put in order in slices of at most 2 ** SLICE_BITS offsets.
 SLICE_BITS = 16
 

@@ -7,7 +7,7 @@ from larder.jobs.captured import land_captured_runs
 from larder.operators.pages import assembled_records
 from larder.plans import sql
 from larder.runtime import scratch_folder
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, read_tables
 
 _REQUESTS_SQL = f"""(
     SELECT *, make_timestamp(epoch_us(started_at)) AS clock,
@@ -22,7 +22,7 @@ _REQUESTS_SQL = f"""(
 
 def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report-date window of every fetch run, and how many source records fall in it."""
-    runs, feed = (read_table(spark, data_dir, name) for name in ("fetch_runs", "recall_feed"))
+    runs, feed = read_tables(spark, data_dir, "fetch_runs", "recall_feed")
     return fetches.windows_of_runs(runs, feed)
 
 
@@ -91,7 +91,7 @@ EXTRACT_COMPLETENESS_SQL = f"""
 
 def oversize_windows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The fetches whose window holds more records than the source can page through."""
-    runs, pages = (read_table(spark, data_dir, name) for name in ("fetch_runs", "fetch_pages"))
+    runs, pages = read_tables(spark, data_dir, "fetch_runs", "fetch_pages")
     return fetches.oversize_runs(runs, pages, strict=strict)
 
 
@@ -102,7 +102,7 @@ OVERSIZE_WINDOWS_SQL = f"""
 
 def paged_fetch_landing(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land each complete run's pages as one raw batch, and report the outcome of every run."""
-    runs, pages = (read_table(spark, data_dir, name) for name in ("fetch_runs", "fetch_pages"))
+    runs, pages = read_tables(spark, data_dir, "fetch_runs", "fetch_pages")
     return land_captured_runs(runs, pages, scratch_folder(spark, "buckets").path, strict)
 
 
@@ -121,3 +121,25 @@ PAGED_FETCH_LANDING_SQL = f"""
             ELSE 'landed' END AS outcome,
         declared, received, CASE WHEN outcome = 'landed' THEN received ELSE 0 END AS landed
     FROM runs"""
+
+
+def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of failed response occurs, and how often trying again helped."""
+    return fetches.retry_yield(read_table(spark, data_dir, "fetch_pages"))
+
+
+FETCH_RETRY_REPORT_SQL = """
+    WITH failures AS (
+        SELECT (run_id, skip) AS request,
+            CASE WHEN http_status IS NULL THEN 'network_error'
+                WHEN http_status = 429 THEN 'rate_limited'
+                WHEN http_status >= 500 THEN 'server_error' ELSE 'refused' END AS failure,
+            EXISTS (
+                FROM fetch_pages AS later
+                WHERE later.run_id = page.run_id AND later.skip = page.skip
+                    AND later.page_id > page.page_id AND later.http_status IN (200, 404)
+            ) AS has_recovered
+        FROM fetch_pages AS page WHERE (http_status IN (200, 404)) IS NOT TRUE)
+    SELECT failure, count(*) AS responses, count(DISTINCT request) AS requests,
+        count(DISTINCT request) FILTER (has_recovered) AS recovered
+    FROM failures GROUP BY failure"""

@@ -35,7 +35,8 @@ def firm_repeat_recalls(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 FIRM_REPEAT_RECALLS_SQL = f"""
     SELECT recall_number, recalling_firm, recall_initiation_date,
-        (recall_initiation_date - max(recall_initiation_date) OVER ever)::INT AS days_since_previous,
+        (recall_initiation_date - max(recall_initiation_date) OVER ever)::INT
+            AS days_since_previous,
         count(*) OVER prior_year AS prior_year_recalls,
         count(*) FILTER (classification = 'Class I') OVER prior_year AS prior_year_class_one
     FROM silver_recalls WHERE recalling_firm IS NOT NULL AND {sql.PLAUSIBLE_START}

@@ -17,7 +17,7 @@ from larder.operators.labelling import label_by_rules, label_with
 from larder.plans import sql
 from larder.plans.landing import REPORT_PERIOD, REPORT_WINDOW_SQL, report_window
 from larder.schema import KEY, REASON
-from larder.sources.tables import read_silver, read_table
+from larder.sources.tables import read_silver, read_table, read_tables
 
 
 def hazard_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def hazard_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FLAGS = ", ".join(f"{sql.mentions(name)} AS is_{name}" for name in HAZARD_KEYWORDS)
-HAZARD_CATEGORY_SQL = f"SELECT feed_id, {_FLAGS}, hazard_category FROM {sql.labelled('recall_feed')}"
+HAZARD_CATEGORY_SQL = f"""
+    SELECT feed_id, {_FLAGS}, hazard_category FROM {sql.labelled("recall_feed")}"""
 
 
 def _mentioning(spark: SparkSession, data_dir: str, hazard: str) -> DataFrame:
@@ -98,9 +99,11 @@ _DECISIONS_SQL = f"""(
     """
 
 
-def label_by_rule_table(spark: SparkSession, data_dir: str, rule_set: str = "proposed") -> DataFrame:
+def label_by_rule_table(
+    spark: SparkSession, data_dir: str, rule_set: str = "proposed"
+) -> DataFrame:
     """Relabel all stored recalls with one set of the rule table, showing the rule that decided."""
-    silver, rules = (read_table(spark, data_dir, name) for name in ("silver_recalls", "hazard_rules"))
+    silver, rules = read_tables(spark, data_dir, "silver_recalls", "hazard_rules")
     return label_by_rules(silver.select(KEY, REASON), REASON, KEY, rules, rule_set).drop(REASON)
 
 
@@ -125,6 +128,22 @@ RULE_PARITY_SQL = f"""
     FROM trials LEFT JOIN {_DECISIONS_SQL} USING (recall_number, rule_set) GROUP BY 1, 2, 3"""
 
 
+def hazard_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in rules measured against hand-labelled reasons: what they mislabel and miss."""
+    return keywords.rule_accuracy(read_table(spark, data_dir, "hazard_reviews"))
+
+
+HAZARD_RULE_ACCURACY_SQL = f"""
+    WITH cases AS (
+        SELECT *, unnest(list_distinct([hazard_category, reviewed_label])) AS label
+        FROM {sql.labelled("hazard_reviews")})
+    SELECT label, count(*) FILTER (hazard_category = label) AS by_rules,
+        count(*) FILTER (reviewed_label = label) AS by_hand,
+        count(*) FILTER (hazard_category = reviewed_label) AS agreed,
+        agreed / nullif(by_rules, 0) AS precision, agreed / nullif(by_hand, 0) AS coverage
+    FROM cases GROUP BY label"""
+
+
 def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hazard keyword contributes, and how often an earlier rule hides it."""
     return keywords.keyword_hits(read_table(spark, data_dir, "silver_recalls"))

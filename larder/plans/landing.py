@@ -14,7 +14,7 @@ from larder.operators.pages import PAGING_LIMIT
 from larder.plans import sql
 from larder.plans.snapshot import NOW, TODAY, empty_bronze, restored_bronze
 from larder.schema import KEY, RECORD_FIELDS
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, read_tables
 
 REPORT_PERIOD = ReportWindow(date(2026, 1, 1), date(2026, 9, 9))
 # Days as people ask for them: one is in the wrong format, and one is asked for twice.
@@ -110,7 +110,7 @@ BACKFILL_YEAR_WINDOWS_SQL = f"""
 
 def backfill_year_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Plan a history load without writing: each year's size, and whether it is still pending."""
-    feed, objects = (read_table(spark, data_dir, name) for name in ("recall_feed", "bronze_objects"))
+    feed, objects = read_tables(spark, data_dir, "recall_feed", "bronze_objects")
     return coverage.year_plan(feed, objects, today)
 
 
@@ -169,7 +169,10 @@ BACKFILL_FORCE_SQL = f"""
 
 
 def window_split_plan(
-    spark: SparkSession, data_dir: str, caps: Sequence[int] = (PAGING_LIMIT, 25), today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    caps: Sequence[int] = (PAGING_LIMIT, 25),
+    today: date = TODAY,
 ) -> DataFrame:
     """Split the backfill years into date ranges that stay within a paging limit."""
     return coverage.split_windows(read_table(spark, data_dir, "recall_feed"), today, caps)
@@ -183,7 +186,8 @@ WINDOW_SPLIT_PLAN_SQL = f"""
         UNION ALL
         SELECT cap, unnest([first, cut]), unnest([cut - 1, last])
         FROM (SELECT *, first + ceil((last - first + 1) / 2)::INT AS cut FROM windows)
-        WHERE first < last AND cap < (SELECT sum(n) FROM days WHERE reported BETWEEN first AND last))
+        WHERE first < last
+            AND cap < (SELECT sum(n) FROM days WHERE reported BETWEEN first AND last))
     SELECT cap, first AS window_start, last AS window_end, sum(n)::BIGINT AS records,
         records > cap AS oversize
     FROM windows JOIN days ON reported BETWEEN first AND last
@@ -209,7 +213,7 @@ LOOKBACK_COVERAGE_SQL = f"""
 
 def uncovered_report_days(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Stretches of report dates that no daily batch covered, and the source records in them."""
-    copies, feed = (read_table(spark, data_dir, name) for name in ("bronze_records", "recall_feed"))
+    copies, feed = read_tables(spark, data_dir, "bronze_records", "recall_feed")
     return coverage.uncovered_days(copies, feed, today)
 
 

@@ -9,7 +9,7 @@ from larder.jobs.checks import run_checks
 from larder.plans import sql
 from larder.plans.snapshot import TODAY
 from larder.schema import VALUE_FIELDS
-from larder.sources.tables import read_silver, read_table
+from larder.sources.tables import read_silver, read_table, read_tables
 
 
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +124,8 @@ DQ_DATE_FAULTS_SQL = " UNION ALL ".join(
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts through a load, from delivered records to the merged keyed table."""
-    return reconciliation.stage_counts(
-        read_table(spark, data_dir, "bronze_records"), read_table(spark, data_dir, "silver_recalls")
-    )
+    copies, silver = read_tables(spark, data_dir, "bronze_records", "silver_recalls")
+    return reconciliation.stage_counts(copies, silver)
 
 
 LOAD_COUNTS_SQL = " UNION ALL ".join(
@@ -135,9 +134,9 @@ LOAD_COUNTS_SQL = " UNION ALL ".join(
         "delivered": "bronze_records",
         "keyless": "bronze_records WHERE recall_number IS NULL",
         "unique_recalls": f"(SELECT DISTINCT recall_number FROM {sql.COPIES})",
-        "cleaned": sql.newest("bronze_records"),
+        "cleaned": sql.NEWEST,
         "silver_before": "silver_recalls",
-        "inserted": f"{sql.newest('bronze_records')} ANTI JOIN silver_recalls USING (recall_number)",
+        "inserted": f"{sql.NEWEST} ANTI JOIN silver_recalls USING (recall_number)",
         "silver_after": sql.merged("bronze_records"),
     }.items()
 )
@@ -145,9 +144,8 @@ LOAD_COUNTS_SQL = " UNION ALL ".join(
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, what the next merge will change in recalls that are already stored."""
-    return reconciliation.field_changes(
-        read_table(spark, data_dir, "bronze_records"), read_table(spark, data_dir, "silver_recalls")
-    )
+    copies, silver = read_tables(spark, data_dir, "bronze_records", "silver_recalls")
+    return reconciliation.field_changes(copies, silver)
 
 
 MERGE_CHANGE_FEED_SQL = f"""
@@ -155,7 +153,7 @@ MERGE_CHANGE_FEED_SQL = f"""
         FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_recalls)
         UNPIVOT INCLUDE NULLS (old_value FOR field IN ({sql.VALUES}))),
     new AS (
-        FROM (SELECT COLUMNS(*)::VARCHAR FROM {sql.typed(sql.newest("bronze_records"))})
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {sql.typed(sql.NEWEST)})
         UNPIVOT INCLUDE NULLS (new_value FOR field IN ({sql.VALUES})))
     SELECT recall_number, field, old_value, new_value
     FROM old JOIN new USING (recall_number, field) WHERE old_value IS DISTINCT FROM new_value"""
@@ -163,7 +161,7 @@ MERGE_CHANGE_FEED_SQL = f"""
 
 def source_reconciliation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The missed, changed and withdrawn recalls that the daily lookback never revisits."""
-    feed, silver = (read_table(spark, data_dir, name) for name in ("recall_feed", "silver_recalls"))
+    feed, silver = read_tables(spark, data_dir, "recall_feed", "silver_recalls")
     return reconciliation.source_findings(feed, silver, today)
 
 

@@ -74,7 +74,7 @@ def silver_first_load(spark: SparkSession, data_dir: str, strict: bool = False)
     return warehouse.stored_silver()
 
 
-SILVER_FIRST_LOAD_SQL = f"FROM {sql.labelled(sql.typed(sql.newest('bronze_records')))}"
+SILVER_FIRST_LOAD_SQL = f"FROM {sql.labelled(sql.typed(sql.NEWEST))}"
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ def restored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def restored_stores(spark: SparkSession, data_dir: str) -> tuple[BronzeFolder, Warehouse]:
     """``restored_bronze`` and ``restored_warehouse``, made side by side."""
     bronze, warehouse = run_together(
-        spark, partial(restored_bronze, spark, data_dir), partial(restored_warehouse, spark, data_dir)
+        spark,
+        partial(restored_bronze, spark, data_dir),
+        partial(restored_warehouse, spark, data_dir),
     )
     return bronze, warehouse

@@ -69,6 +69,7 @@ SILVER = labelled("silver_recalls")
 LAGS = lags(SILVER)
 DATED_FEED = f"(SELECT *, {day('report_date')} AS reported FROM recall_feed)"
 COPIES = "(SELECT DISTINCT * FROM bronze_records WHERE recall_number IS NOT NULL)"
+NEWEST = newest("bronze_records")
 
 IS_BATCH = "starts_with(object_key, 'bronze/food/') AND ends_with(object_key, '.json')"
 BATCHES = f"""(

@@ -29,7 +29,7 @@ def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_GOLD_COUNTS_SQL = f"""
     SELECT year(report_date)::INT AS year, classification, hazard_category, count(*) AS recall_count
-    FROM {sql.labelled(sql.typed(sql.newest("bronze_records")))}
+    FROM {sql.labelled(sql.typed(sql.NEWEST))}
     WHERE year IS NOT NULL GROUP BY ALL"""
 
 

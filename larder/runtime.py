@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
     folder = scratch_folder(rows.sparkSession, "stage")
     try:
         yield _written(rows, folder)

@@ -1,7 +1,5 @@
 """A session with the settings that suit these jobs. The library works with any other one, too."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +13,6 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "larder", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "larder", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with ``SETTINGS``, overridden by the given ones."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()

@@ -6,8 +6,9 @@ A batch is stored in one of two ways, and readers see no difference between them
 - *landed* by Spark, as JSON Lines files of page-sized envelopes that many tasks write at once,
   in ``<root>/bronze/landed/<landing>/ingest_date=<day>/label=<label>/``.
 
-A landed batch counts only once it is published, and from then on takes the place of every earlier
-batch with its key. So a stopped landing is invisible, and replacing a batch destroys nothing.
+A landed batch counts only once it has a receipt in ``<root>/bronze/receipts/``, and from then on
+takes the place of every earlier batch with its key. So a stopped landing is invisible, and
+replacing a batch destroys nothing.
 """
 
 import logging
@@ -21,19 +22,21 @@ from pyspark.sql import functions as F
 
 from larder.errors import MissingLocationError
 from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key
-from larder.functions.values import constant
+from larder.functions.values import collect_in_order, constant
 from larder.operators.numbering import with_position
-from larder.schema import LINEAGE, RECORD_FIELDS, SOURCE_FIELDS
+from larder.schema import LINEAGE, SOURCE_FIELDS
 from larder.sources import objects
 from larder.sources.envelopes import unpack_records
-from larder.sources.folders import Folder
-from larder.sources.tables import file_stream
+from larder.sources.folders import Folder, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 # The most records in one envelope of a landed batch, as in one response of the source.
 PAGE_SIZE = 1_000
 
+_LANDINGS = "bronze/landed"
+_RECEIPTS = "bronze/receipts/"
+_RECEIPT_NAME = r"([\w-]+)\.([\w-]+)\.([\w-]+)\.txt"
 _LANDED_FOLDER = r"([^/]+)/ingest_date=([^/]+)/label=([^/]+)"
 
 
@@ -45,6 +48,16 @@ class LandedBatch:
     ingest_date: str
     label: str
 
+    @classmethod
+    def of_receipt(cls, name: str) -> "LandedBatch":
+        """The batch whose ``receipt`` has this name."""
+        return cls(*re.fullmatch(_RECEIPT_NAME, name).groups())
+
+    @property
+    def receipt(self) -> str:
+        """The name of the file that publishes it. Later landings have greater names."""
+        return f"{self.landing}.{self.ingest_date}.{self.label}.txt"
+
     @property
     def key(self) -> str:
         """The batch key under which readers see it."""
@@ -64,7 +77,8 @@ class BronzeFolder:
             raise MissingLocationError("No bronze folder is set: give the path or URI of a bucket.")
         self.spark = spark
         self.root = Folder(spark, root)
-        self._landings = Folder(spark, f"{self.root.path}/bronze/landed")
+        self._landings = VersionedFolder(spark, f"{self.root.path}/{_LANDINGS}")
+        self._receipts = Folder(spark, f"{self.root.path}/{_RECEIPTS}")
 
     def restore(self, archive: DataFrame) -> int:
         """Put the ``object_key`` and ``body`` rows of an archived bucket back as files."""
@@ -72,10 +86,7 @@ class BronzeFolder:
 
     def landed_batches(self) -> list[LandedBatch]:
         """The published landed batches that none has replaced: a few per ingest day."""
-        published = (
-            LandedBatch(*re.fullmatch(_LANDED_FOLDER, folder).groups())
-            for folder in self._landings.published("*/ingest_date=*/label=*")
-        )
+        published = map(LandedBatch.of_receipt, self._receipts.names(_RECEIPT_NAME))
         return list({batch.key: batch for batch in published}.values())
 
     def listing(self) -> DataFrame:
@@ -90,11 +101,10 @@ class BronzeFolder:
         sizes = parts.groupBy(_landed_key().alias("object_key"))
         return delivered.unionByName(sizes.agg(F.sum("length").alias("size_bytes")))
 
-    def scan(self, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    def scan(self) -> DataFrame:
         """All batches as the rows of ``unpack_records``: records, and notes on files without."""
         landed = self.landed_batches()
-        delivered = objects.read_objects(self._delivered(landed), self.root)
-        return unpack_records(_as_delivered(delivered).unionByName(self._pages(landed)), fields)
+        return self._unpacked(self._delivered(landed), landed)
 
     def read_landed(
         self, batches: Sequence[LandedBatch], fields: Sequence[str] = SOURCE_FIELDS
@@ -103,18 +113,17 @@ class BronzeFolder:
         return unpack_records(self._pages(batches), fields).select(*LINEAGE, *fields)
 
     def arrivals(self) -> DataFrame:
-        """A stream of the ``batch_key``, ``landing`` and ``body`` of new files and pages.
-
-        Add ``overlooked`` to see the files that a stream cannot.
-        """
-        delivered = objects.stream_objects(self.root, PREFIX, SUFFIX)
-        lines = file_stream(self.spark).text(self._landings.create().path, recursiveFileLookup=True)
-        return _as_delivered(delivered).unionByName(_as_pages(lines))
-
-    def overlooked(self) -> DataFrame:
-        """The empty and hidden files that ``arrivals`` leaves out, with the same columns."""
-        listing = objects.unstreamable(self._delivered())
-        return _as_delivered(objects.read_objects(listing, self.root))
+        """A stream that announces each newly delivered file and each new receipt."""
+        delivered = objects.stream_listing(self.root, PREFIX, SUFFIX)
+        return delivered.unionByName(objects.stream_listing(self.root, _RECEIPTS, ".txt"))
+
+    def scan_arrived(self, announced: DataFrame) -> DataFrame:
+        """``scan`` for one micro-batch of ``arrivals``, plus the files that are never announced."""
+        is_receipt = F.col("object_key").startswith(_RECEIPTS)
+        receipts = announced.where(is_receipt).select(F.substring_index("object_key", "/", -1))
+        landed = [LandedBatch.of_receipt(name) for (name,) in receipts.collect()]
+        files = objects.unstreamable(self._delivered()).unionByName(announced.where(~is_receipt))
+        return self._unpacked(files, landed)
 
     def land(
         self, records: DataFrame, order: str, label: Column, ingest_date: date
@@ -124,8 +133,8 @@ class BronzeFolder:
         Every column but ``order``, which must be unique, is stored unchanged. Without records
         nothing is written. Labels name files, so they are few and made of word characters.
         """
-        fields = [name for name in records.columns if name != order]
-        labelled = records.select(label.alias("label"), order, F.struct(*fields).alias("record"))
+        record = F.struct("*").dropFields(order)
+        labelled = records.select(label.alias("label"), order, record.alias("record"))
         totals = dict(labelled.groupBy("label").count().collect())
         if not totals:
             return []
@@ -133,7 +142,7 @@ class BronzeFolder:
             raise ValueError(f"Batch labels hold only letters, digits, '_' and '-': got {unfit}")
 
         landing = self._landings.next_version()
-        pages = _paged(labelled, order, totals, last_updated=ingest_date)
+        pages = _paged(labelled, order, totals, ingest_date)
         self.write_pages(pages.withColumn("ingest_date", F.lit(ingest_date)), landing)
         batches = [LandedBatch(landing, ingest_date.isoformat(), name) for name in sorted(totals)]
         for batch in batches:
@@ -149,7 +158,7 @@ class BronzeFolder:
 
     def publish(self, batch: LandedBatch) -> None:
         """The last step of a landing: show one written batch to readers."""
-        self._landings.publish(batch.folder)
+        self._receipts.write_note(batch.receipt, f"{batch.key} is in {_LANDINGS}/{batch.folder}\n")
 
     def _delivered(self, replaced_by: Sequence[LandedBatch] = ()) -> DataFrame:
         # Deal out the day folders, and then their entries, so that a busy day is split as well.
@@ -160,37 +169,32 @@ class BronzeFolder:
         return [f"{self._landings.path}/{batch.folder}" for batch in batches]
 
     def _pages(self, batches: Sequence[LandedBatch]) -> DataFrame:
-        return _as_pages(self.spark.read.text(self._paths(batches), recursiveFileLookup=True))
+        return self.spark.read.text(self._paths(batches), recursiveFileLookup=True).select(
+            _landed_key().alias("batch_key"),
+            _folder_part(1).alias("landing"),
+            F.col("value").alias("body"),
+        )
+
+    def _unpacked(self, delivered: DataFrame, landed: Sequence[LandedBatch]) -> DataFrame:
+        files = objects.read_objects(delivered, self.root).select(
+            F.col("object_key").alias("batch_key"), F.lit("").alias("landing"), "body"
+        )
+        return unpack_records(files.unionByName(self._pages(landed)) if landed else files)
 
 
-def _paged(labelled: DataFrame, order: str, totals: dict[str, int], last_updated: date) -> DataFrame:
+def _paged(labelled: DataFrame, order: str, totals: dict[str, int], day: date) -> DataFrame:
     """Envelopes of at most a page of records each, which know their offset in the batch."""
     pages = (
         with_position(labelled, ["label"], order, sum(totals.values()))
         .groupBy("label", "slice", F.floor(F.col("offset") / PAGE_SIZE))
-        .agg(
-            F.min("offset").alias("skip"),
-            F.sort_array(F.collect_list(F.struct("offset", "record"))).alias("members"),
-        )
+        .agg(F.min("offset").alias("skip"), collect_in_order("record", "offset").alias("results"))
     )
     total = constant(totals, "map<string, bigint>")[F.col("label")]
     meta = F.struct(
-        F.lit(last_updated.isoformat()).alias("last_updated"),
+        F.lit(day.isoformat()).alias("last_updated"),
         F.struct("skip", total.alias("total")).alias("results"),
     )
-    return pages.select("label", meta.alias("meta"), F.col("members.record").alias("results"))
-
-
-def _as_delivered(files: DataFrame) -> DataFrame:
-    return files.select(F.col("object_key").alias("batch_key"), F.lit("").alias("landing"), "body")
-
-
-def _as_pages(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        _landed_key().alias("batch_key"),
-        _folder_part(1).alias("landing"),
-        F.col("value").alias("body"),
-    )
+    return pages.select("label", meta.alias("meta"), "results")
 
 
 def _landed_key() -> Column:

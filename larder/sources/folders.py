@@ -2,15 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# The empty file whose presence says that a folder is completely written.
-PUBLISHED = "_PUBLISHED"
+# The file whose presence says that a version is completely written.
+_PUBLISHED = "_PUBLISHED"
 
 
 class Folder:
-    """A folder's own bookkeeping: its subfolders and markers, never its data."""
+    """A folder's own bookkeeping: names and small notes, never its data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -19,44 +20,70 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._to_path(self.path))
-
     def create(self) -> "Folder":
         """Make the folder unless it is there already."""
-        self._files.mkdirs(self._to_path(self.path))
+        self._files.mkdirs(self._at())
         return self
 
+    def has(self, name: str) -> bool:
+        """Whether something exists at a relative path."""
+        return self._files.exists(self._at(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a regular expression in full."""
+        entries = self._files.listStatus(self._at()) if self.has("") else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if re.fullmatch(pattern, name))
+
+    def write_note(self, name: str, text: str) -> None:
+        """Store a small file so that it appears whole or not at all."""
+        draft = self._at(f".{uuid.uuid4().hex}.tmp")
+        stream = self._files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._at(name)):
+            raise OSError(f"Could not write {self.path}/{name}")
+
+    def _at(self, name: str = ""):
+        return self._to_path(f"{self.path}/{name}")
+
+
+class VersionedFolder(Folder):
+    """Numbered subfolders, each of which counts only once it is published."""
+
     def next_version(self) -> str:
         """A new subfolder name that sorts after all earlier ones, finished or not."""
-        numbers = [int(name[1:11]) for name in self._matches("v" + "[0-9]" * 10 + "-*")]
+        numbers = [int(name[1:11]) for name in self._versions()]
         return f"v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, name: str) -> None:
-        """Mark a subfolder as complete. Creating one empty file is atomic on every store."""
-        self._files.create(self._to_path(f"{self.path}/{name}/{PUBLISHED}")).close()
+    def publish(self, version: str) -> None:
+        """Mark a version as complete. Creating one empty file is atomic on every store."""
+        self._files.create(self._at(f"{version}/{_PUBLISHED}")).close()
+
+    def published(self, suffix: str = "") -> Iterator[str]:
+        """The complete versions with the given ending, newest first, checked as they are used."""
+        candidates = (name for name in reversed(self._versions()) if name.endswith(suffix))
+        return (name for name in candidates if self.has(f"{name}/{_PUBLISHED}"))
 
-    def published(self, pattern: str = "*") -> list[str]:
-        """The sorted relative names of the complete subfolders that match a glob pattern."""
-        markers = self._matches(f"{pattern}/{PUBLISHED}")
-        return [marker.removesuffix(f"/{PUBLISHED}") for marker in markers]
+    def paths_before(self, version: str) -> list[str]:
+        """The paths of all older versions, finished or not."""
+        return [f"{self.path}/{name}" for name in self._versions() if name < version]
 
-    def _matches(self, pattern: str) -> list[str]:
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._files.globStatus(self._to_path(f"{literal_path}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+    def _versions(self) -> list[str]:
+        return self.names(r"v[0-9]{10}-.*")
 
 
 class ScratchFolder(Folder):
-    """A subfolder with a new name, made here and removed at the latest when the application ends."""
+    """A subfolder with a new name, made here and removed when the application ends or sooner."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
-        self._files.deleteOnExit(self._to_path(self.path))
+        self._files.deleteOnExit(self._at())
 
     def discard(self) -> None:
         """Remove the folder now."""
-        self._files.delete(self._to_path(self.path), True)
-        self._files.cancelDeleteOnExit(self._to_path(self.path))
+        self._files.delete(self._at(), True)
+        self._files.cancelDeleteOnExit(self._at())

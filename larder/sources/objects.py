@@ -22,8 +22,8 @@ from larder.runtime import shuffle_partitions, tuned_for_small_files
 from larder.sources.folders import Folder
 from larder.sources.tables import file_stream
 
-# Keys that Spark's file reader hides or cannot open.
-_AWKWARD_KEY = r"(\A|/)[_.]|\._COPYING_/|:[^/]*\z"
+# Keys that Spark's file reader may take for temporary files.
+_HIDDEN_KEY = r"(\A|/)[_.]|\._COPYING_/"
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, is_folder boolean"
 # A task holds about this many bytes of files at a time, or one larger file.
 _BYTES_PER_BATCH = 16 * 1024**2
@@ -56,8 +56,8 @@ def read_objects(listing: DataFrame, bucket: Folder) -> DataFrame:
     )
 
 
-def stream_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
-    """A stream of the new files below the folder ``prefix``, except ``unstreamable`` ones."""
+def stream_listing(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
+    """``list_objects`` as a stream of new files, except ``unstreamable`` ones. None is opened."""
     with tuned_for_small_files(bucket.spark):
         files = (
             file_stream(bucket.spark)
@@ -67,16 +67,14 @@ def stream_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
             .load(Folder(bucket.spark, f"{bucket.path}/{prefix}").create().path)
         )
     key = F.substr("path", F.lit(len(bucket.path) + 2))
-    return (
-        files.where(~F.col("_metadata.file_name").contains(":"))
-        .where(~key.rlike(_AWKWARD_KEY))
-        .select(key.alias("object_key"), F.col("content").cast("string").alias("body"))
+    return files.where(~key.rlike(_HIDDEN_KEY)).select(
+        key.alias("object_key"), F.col("length").alias("size_bytes")
     )
 
 
 def unstreamable(listing: DataFrame) -> DataFrame:
-    """The listed files that Spark's file stream cannot deliver: empty ones and awkward names."""
-    return listing.where((F.col("size_bytes") == 0) | F.col("object_key").rlike(_AWKWARD_KEY))
+    """The listed files that Spark's file stream passes over: empty ones and hidden names."""
+    return listing.where((F.col("size_bytes") == 0) | F.col("object_key").rlike(_HIDDEN_KEY))
 
 
 def write_objects(objects: DataFrame, bucket: Folder) -> None:

@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the given order."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """``silver_recalls`` with the hazard label, which the input table does not store."""
     return with_hazard(read_table(spark, data_dir, "silver_recalls"))

@@ -8,6 +8,7 @@ deleted; ``obsolete`` names the folders that a retention rule may expire.
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from larder.operators.latest import last_per_key
 from larder.operators.merge import upsert
-from larder.sources.folders import Folder
+from larder.sources.folders import VersionedFolder
 
 # A keyed table folds its change sets into a full version when it has this many.
 MAX_CHANGE_SETS = 16
@@ -28,33 +29,31 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.folder.published())
+        return any(self.folder.published())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(self._live(self.folder.published()))
+        return self._scan(self._live())
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. A ``tag`` is recorded in the same atomic step."""
         self._write(rows, _tag_suffix(tag) if tag else "")
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a write with this tag was completed, so that a repeat of it can be skipped."""
-        return bool(self.folder.published(f"*{_tag_suffix(tag)}"))
+        """Whether a version with this tag exists, so that a repeated write can be skipped."""
+        return any(self.folder.published(_tag_suffix(tag)))
 
     def obsolete(self) -> list[str]:
         """The paths of the versions that no new reader needs."""
-        versions = self.folder.published()
-        replaced = versions[: len(versions) - len(self._live(versions))]
-        return [f"{self.folder.path}/{version}" for version in replaced]
+        return self.folder.paths_before(min(self._live(), default=""))
 
-    def _live(self, versions: list[str]) -> list[str]:
-        return versions[-1:]
+    def _live(self) -> list[str]:
+        return list(islice(self.folder.published(), 1))
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{version}" for version in versions]
@@ -78,7 +77,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The last full version with all later change sets applied."""
-        live = self._live(self.folder.published())
+        live = self._live()
         base = self._scan(live[:1])
         if len(live) < 2:
             return base
@@ -91,15 +90,19 @@ class KeyedTable(Table):
 
         ``changes`` is computed exactly once, and upserting it again does no harm.
         """
-        live = self._live(self.folder.published())
+        live = self._live()
         version = self._write(changes, _CHANGES if live else "")
         if len(live) >= MAX_CHANGE_SETS:
             self.replace(self.read())
         return self._scan([version])
 
-    def _live(self, versions: list[str]) -> list[str]:
-        full = [i for i, version in enumerate(versions) if not version.endswith(_CHANGES)]
-        return versions[max(full, default=0) :]
+    def _live(self) -> list[str]:
+        live = []
+        for version in self.folder.published():
+            live.insert(0, version)
+            if not version.endswith(_CHANGES):
+                break
+        return live
 
 
 def _tag_suffix(tag: str) -> str:

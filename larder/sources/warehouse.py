@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import MissingLocationError
 from larder.runtime import run_together
 from larder.schema import GOLD_SCHEMAS, KEY, LINEAGE, QUARANTINE_SCHEMA, SILVER_SCHEMA
-from larder.sources.folders import Folder
+from larder.sources.folders import VersionedFolder
 from larder.sources.versioned import KeyedTable
 
 SILVER = "silver_recalls"
@@ -25,7 +26,7 @@ class Warehouse:
         self.root = root
         self.silver = KeyedTable(spark, f"{root}/{SILVER}", SILVER_SCHEMA, [KEY])
         self.quarantine = KeyedTable(spark, f"{root}/{QUARANTINE}", QUARANTINE_SCHEMA, LINEAGE)
-        self._releases = Folder(spark, f"{root}/gold")
+        self._releases = VersionedFolder(spark, f"{root}/gold")
 
     def stored_silver(self) -> DataFrame:
         """The keyed table, for jobs that would mislead if they took a missing table as empty."""
@@ -47,7 +48,7 @@ class Warehouse:
         """The summary tables of the latest release by name; none before the first release."""
         return {
             name: self.spark.read.schema(schema).parquet(f"{self._releases.path}/{release}/{name}")
-            for release in self._releases.published()[-1:]
+            for release in islice(self._releases.published(), 1)
             for name, schema in GOLD_SCHEMAS.items()
         }
 
@@ -56,3 +57,8 @@ class Warehouse:
         tables = {SILVER: self.silver.read(), QUARANTINE: self.quarantine.read(), **self.gold()}
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
+
+    def obsolete(self) -> list[str]:
+        """The folders of replaced versions and releases, which a retention rule may expire."""
+        releases = self._releases.paths_before(next(self._releases.published(), ""))
+        return [*self.silver.obsolete(), *self.quarantine.obsolete(), *releases]

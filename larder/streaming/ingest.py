@@ -13,7 +13,7 @@ from larder.operators.merge import newer_than_stored
 from larder.runtime import staged
 from larder.schema import KEY, LINEAGE, SILVER_SCHEMA
 from larder.sources.bronze import BronzeFolder
-from larder.sources.envelopes import rejects, unpack_records
+from larder.sources.envelopes import rejects
 from larder.sources.versioned import KeyedTable
 from larder.sources.warehouse import Warehouse
 from larder.streaming.live import LiveTable
@@ -34,8 +34,8 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
         [KEY],
     )
 
-    def store(bodies: DataFrame, _: int) -> None:
-        with staged(unpack_records(bronze.overlooked().unionByName(bodies))) as unpacked:
+    def store(announced: DataFrame, _: int) -> None:
+        with staged(bronze.scan_arrived(announced)) as unpacked:
             warehouse.quarantine.upsert(last_per_key(rejects(unpacked), LINEAGE, ["content"]))
             newest = newest_copies(unpacked, _COPY_ORDER)
             traced.upsert(cleaned(newer_than_stored(newest, traced.read(), KEY, _COPY_ORDER)))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from larder.operators.skew import lookup_join
 from larder.runtime import tuned_for_small_files
 from larder.sources.versioned import KeyedTable
 
@@ -63,6 +64,6 @@ def live_rollup(
 
     def store(changed: DataFrame, _: int) -> None:
         touched = stored.upsert(changed).select(group).distinct()
-        table.upsert(summarize(stored.read()).join(touched, group))
+        table.upsert(summarize(lookup_join(stored.read(), touched, [group], part, "left_semi")))
 
     return LiveTable(parts, store, table.read, f"{folder}/checkpoint")

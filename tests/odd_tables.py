@@ -60,8 +60,8 @@ UNUSUAL_BODIES = [
     '{"results": []}',
     '{"meta": 5, "results": [5, null, "text", [1], {}, {"recall_number": 17, "state": true}]}',
     '{"meta": {"results": {"total": "3", "skip": 9}}, "results": [{"recall_number": "F-2"}]}',
-    '{"results": [{"Recall_Number": "F-3", "x.y": {"a": [1]}}], "meta": {"results": {"total": 1.0}}}',
-    json.dumps({"results": [{"recall_number": "F-4", "notes": [], "weight": 1.5}]}, indent=2),
+    '{"results": [{"Recall_Number": "F-3", "x.y": {}}], "meta": {"results": {"total": 1.0}}}',
+    json.dumps({"results": [{"recall_number": "F-4", "lots": [{"a": [1]}], "kg": 1.5}]}, indent=2),
 ]
 AWKWARD_KEYS = [
     *("bronze/food/_hidden.json", "bronze/food/.staging/a.json", "bronze/food/12:30.json"),
@@ -132,7 +132,8 @@ def _copies(draw: random.Random) -> list[dict]:
 
 
 def _objects(draw: random.Random) -> list[dict]:
-    bodies = {key: envelope(*(_record(draw) for _ in range(8))) for key in BATCH_KEYS + AWKWARD_KEYS}
+    keys = BATCH_KEYS + AWKWARD_KEYS
+    bodies = {key: envelope(*(_record(draw) for _ in range(8))) for key in keys}
     for number, body in enumerate(BROKEN_BODIES + UNUSUAL_BODIES):
         bodies[key_of(f"2026/10/05/{number:03d}", "2004_full" if number == 0 else "odd")] = body
     return [
@@ -161,7 +162,7 @@ def _runs(draw: random.Random) -> list[dict]:
             "started_at": NOON + timedelta(minutes=draw.choice([-721, -720, 0, 0, 719])),
             "job": draw.choice(["daily", "daily", "backfill", "manual", "Daily"]),
             "argument": draw.choice(arguments),
-            "bucket": draw.choice(["main", "main", "main", "../a:b c*/é", "", None]),
+            "bucket": draw.choice(["main", "main", "main", "../a:b c*/é", "é" * 300, "", None]),
         }
         for run_id in range(-2, 120)
     ]

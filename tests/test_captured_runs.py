@@ -12,7 +12,7 @@ from tests.support import rows_of, table
 
 def fetch_log(spark, *pages):
     """One daily run, and its pages given as ``(skip, status, total, recall numbers)``."""
-    run = {"run_id": 1, "started_at": NOON, "job": "daily", "argument": "20260930", "bucket": "main"}
+    run = dict(run_id=1, started_at=NOON, job="daily", argument="20260930", bucket="main")
     captured = [
         {
             "page_id": page_id,
@@ -34,7 +34,8 @@ def test_a_run_becomes_one_batch_that_a_load_can_read(spark, tmp_path, caplog):
 
     (file,) = tmp_path.rglob("*.json")
     assert file.name == "recalls_daily_20260930_20260930.json"
-    assert json.loads(file.read_text())["meta"] == {"last_updated": "day 2", "results": {"total": 3}}
+    meta = json.loads(file.read_text())["meta"]
+    assert meta == {"last_updated": "day 2", "results": {"total": 3}}
     scanned = BronzeFolder(spark, str(tmp_path / "bucket=main")).scan()
     assert rows_of(scanned, "pos", "recall_number") == list(enumerate("ABAC"))
 
@@ -43,7 +44,11 @@ def test_a_run_becomes_one_batch_that_a_load_can_read(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize(
     ("page", "outcome"),
-    [((0, 404, None, ""), "empty"), ((0, 200, 2, "A"), "failed"), ((0, 200, 25_001, "A"), "oversize")],
+    [
+        ((0, 404, None, ""), "empty"),
+        ((0, 200, 2, "A"), "failed"),
+        ((0, 200, 25_001, "A"), "oversize"),
+    ],
 )
 def test_other_outcomes_write_nothing(spark, tmp_path, page, outcome):
     report = land_captured_runs(*fetch_log(spark, page), str(tmp_path))

@@ -17,6 +17,12 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert main(["refresh", *bronze, *warehouse], spark) == 0
     assert main(["publish", *warehouse, *now], spark) == 0
     assert "recalls_by_hazard" in capsys.readouterr().out
+    assert main(["obsolete", *warehouse], spark) == 0
+    assert [path.split("/")[-2] for path in capsys.readouterr().out.split()] == [
+        "silver_recalls",
+        "quarantine",
+        "gold",
+    ]
 
     assert main(["stream", *bronze, "--warehouse", str(tmp_path / "live")], spark) == 0
     loaded, streamed = (Warehouse(spark, str(tmp_path / name)) for name in ("tables", "live"))

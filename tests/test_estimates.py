@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from statistics import mode
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from larder.analytics import estimates
@@ -21,6 +23,8 @@ from larder.schema import CLASSES
 from larder.sources.tables import read_silver, read_table
 from tests.support import rows_of, table
 
+EXAMPLES = "text string, kind string"
+
 
 def test_distinct_counts_are_within_five_percent_and_ignore_repeats(spark):
     copies = spark.range(200_000).select(
@@ -75,9 +79,10 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, request, folder)
 
 
 def test_hazard_model_beats_the_commonest_label_on_held_out_reviews(spark, sample_dir):
-    labels = dict(rows_of(read_table(spark, sample_dir, "hazard_reviews"), "review_id", "reviewed_label"))
+    reviews = read_table(spark, sample_dir, "hazard_reviews")
+    labels = dict(rows_of(reviews, "review_id", "reviewed_label"))
     held_out = {str(review): label for review, label in labels.items() if review % 5 == 0}
-    commonest = Counter(label for review, label in labels.items() if review % 5).most_common(1)[0][0]
+    commonest = mode(label for review, label in labels.items() if review % 5)
 
     found = queries.hazard_model(spark, sample_dir).collect()
     predicted = {row.id: row.predicted_label for row in found if row.source == "review"}
@@ -99,29 +104,34 @@ def test_held_out_labels_never_reach_the_model(spark, odd_dir):
 
 
 def test_classifier_reads_whole_texts_and_ignores_case(spark):
-    examples = spark.createDataFrame([("weiße Maus", "pest"), ("sand", "grit")] * 20, ["text", "kind"])
+    # A load leaves an observation in the session, which a model must not drag into its tasks.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = spark.createDataFrame([("weiße Maus", "pest"), ("sand", "grit")] * 20, EXAMPLES)
     classifier = TextClassifier.fit(examples, ["text"], "kind", "other")
     cases = ["weiße Maus", "WEISSE MAUS", "lot " * 5_000 + "sand", "", None]
-    found = classifier.predict(spark.createDataFrame([(text,) for text in cases], ["text"])).collect()
+    texts = spark.createDataFrame([(text,) for text in cases], ["text"])
+    found = classifier.predict(texts).collect()
     assert [row.predicted for row in found[:3]] == ["pest", "pest", "grit"]
     assert found[0][1:] == found[1][1:] and found[3][1:] == found[4][1:]
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], "other"), (["pest"], "pest")])
 def test_classifier_with_nothing_to_tell_apart(spark, labels, expected):
-    examples = spark.createDataFrame([(None, label) for label in labels], "text string, kind string")
+    examples = spark.createDataFrame([(None, label) for label in labels], EXAMPLES)
     found = TextClassifier.fit(examples, ["text"], "kind", "other").predict(
         spark.createDataFrame([("x",)], ["text"])
     )
     assert found.collect() == [("x", expected, {expected: 1.0})]
 
 
-def test_severity_model_beats_the_commonest_class_on_later_recalls(spark, sample_dir):
-    silver = read_table(spark, sample_dir, "silver_recalls")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_severity_model_beats_the_commonest_class_on_later_recalls(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    silver = read_table(spark, data_dir, "silver_recalls")
     is_example = F.col("classification").isin(*CLASSES) & (F.year("report_date") < 2025)
     examples = Counter(row.classification for row in silver.where(is_example).collect())
 
-    found = queries.severity_model(spark, sample_dir).collect()
+    found = queries.severity_model(spark, data_dir).collect()
     assert len(found) == silver.count() - examples.total()
     assert all(row.predicted_class in CLASSES and 0 <= row[3] <= 1 for row in found)
     known = [row for row in found if row.classification in CLASSES]
@@ -167,7 +177,7 @@ def test_planted_themes_are_found_despite_shared_wording(spark):
     faults = ["rodent droppings", "swollen cans", "pesticide residue", "Listeria", "Listeria"]
     products = ["plum jam", "rye bread", "goat cheese", "lentil soup", "corn chips"]
     reasons = [
-        f"Batch {batch} of {draw.choice(products)} showed {faults[batch % 5]}." for batch in range(300)
+        f"Batch {i} of {draw.choice(products)} showed {faults[i % 5]}." for i in range(300)
     ]
     rows = [{"reason_for_recall": reason} for reason in [*reasons, None, ""]]
     themes = unlabelled_themes(with_hazard(table(spark, "silver_recalls", rows)))

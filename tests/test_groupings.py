@@ -95,7 +95,8 @@ def test_nothing_to_link(spark, empty_dir, query):
 
 
 def test_keyword_suggestions(spark, any_dir):
-    reasons = [row.reason_for_recall for row in read_table(spark, any_dir, "silver_recalls").collect()]
+    silver = read_table(spark, any_dir, "silver_recalls")
+    reasons = [row.reason_for_recall for row in silver.collect()]
     word_sets = [set(re.findall("[a-z]{4,}", (reason or "").lower())) for reason in reasons]
     uncovered = [words for words, text in zip(word_sets, reasons) if hazard_of(text) == "other"]
     overall = Counter(word for words in word_sets for word in words)
@@ -120,8 +121,8 @@ def test_placeholder_recalls(spark, any_dir):
             identity = (copy.recalling_firm, copy.product_description, copy.recall_initiation_date)
             by_identity.setdefault(identity, []).append(copy)
     expected = [
-        (*identity, copies[-1].status, copies[-1].classification, copies[-1].report_date, len(copies))
-        for identity, copies in by_identity.items()
+        (*identity, last.status, last.classification, last.report_date, len(earlier) + 1)
+        for identity, (*earlier, last) in by_identity.items()
     ]
 
     recovered = placeholder_key_recovery(spark, any_dir)

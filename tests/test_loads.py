@@ -47,7 +47,8 @@ def test_refresh_creates_then_merges_and_reports(spark, tmp_path, bronze, wareho
 
     for _ in range(2):
         report = refresh(bronze, warehouse)
-        assert rows_of(spark.table("silver_recalls"), "recall_number", "state", "hazard_category") == [
+        stored = spark.table("silver_recalls")
+        assert rows_of(stored, "recall_number", "state", "hazard_category") == [
             ("A", None, "pathogen"),
             ("B", None, "foreign_material"),
             ("KEPT", None, "other"),
@@ -120,7 +121,11 @@ def test_summaries_come_in_their_order(spark):
         recall("D", classification=None),
     )
     gold = {name: rows.collect() for name, rows in gold_tables(silver, TODAY).items()}
-    assert gold["recalls_by_year_class"] == [(2025, "Class I", 1), (2026, None, 1), (2026, "Class I", 1)]
+    assert gold["recalls_by_year_class"] == [
+        (2025, "Class I", 1),
+        (2026, None, 1),
+        (2026, "Class I", 1),
+    ]
     assert [row[1] for row in gold["recalls_by_hazard"]] == ["other", "foreign_material", "other"]
     assert gold["recalls_by_state"] == [("WY", 2), ("AK", 1)]
     assert gold["recalls_by_firm"] == [("b", 2), ("a", 1)]

@@ -75,7 +75,7 @@ def test_hot_keys_are_found_and_joined_without_loss(spark, tiny_limits):
 @pytest.mark.parametrize("data_type", ["bigint", "string"])
 def test_positions_are_exact_and_slices_small_for_clustered_values(spark, tiny_limits, data_type):
     values = [*range(400), *(2**power for power in range(10, 62)), -(2**62)]
-    rows = spark.createDataFrame([(value % 3 == 0, value) for value in values], "g boolean, v bigint")
+    rows = spark.createDataFrame([(value % 3 == 0, value) for value in values], ["g", "v"])
     rows = rows.withColumn("v", F.col("v").cast(data_type))
     numbered = with_position(rows, ["g"], "v", len(values))
     assert rows_of(numbered, "g", "v", "offset") == [
@@ -130,5 +130,5 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, request, is_split)
 
 def test_any_column_can_be_labelled_by_any_function(spark):
     states = spark.createDataFrame([("ca",), ("ca",), ("",), (None,)], "state string")
-    labelled = label_with(states, "state", lambda text: "?" if text is None else text.upper() or None)
+    labelled = label_with(states, "state", {None: "?", "ca": "CA"}.get)
     assert rows_of(labelled) == [(None, "?"), ("", None), ("ca", "CA"), ("ca", "CA")]

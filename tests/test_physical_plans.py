@@ -49,4 +49,4 @@ def test_long_texts_are_not_read_where_they_are_not_needed(plan, name):
 
 
 def test_json_is_parsed_once_with_the_declared_schema(bronze):
-    assert plan_of(bronze.scan()).count("from_json(") <= 2
+    assert plan_of(bronze.scan()).count("from_json(") == 1

@@ -34,7 +34,11 @@ JOBS = [
     (monitors.recall_lifecycles, ["bronze_records"], streams.STREAM_RECALL_LIFECYCLE_SQL),
     (monitors.batch_quality, ["bronze_records"], streams.STREAM_BATCH_QUALITY_SQL),
     (monitors.rolling_volume, ["recall_feed"], streams.STREAM_ROLLING_VOLUME_SQL),
-    (monitors.completed_fetches, ["fetch_runs", "fetch_pages"], streams.STREAM_FETCH_COMPLETION_SQL),
+    (
+        monitors.completed_fetches,
+        ["fetch_runs", "fetch_pages"],
+        streams.STREAM_FETCH_COMPLETION_SQL,
+    ),
 ]
 
 
@@ -119,6 +123,11 @@ def test_ingest_follows_landings_and_takes_files_of_any_age(spark, tmp_path, bro
     land("CA")
     assert current() == [("A", "CA")]
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bronze, "publish", lambda batch: None)
+        land("never published")
+    assert current() == [("A", "CA")]
+
     land("NY")
     late = key_of("2020/01/01", "2019_full")
     stale = [{"recall_number": number, "state": "TX"} for number in "AB"]

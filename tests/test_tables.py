@@ -26,8 +26,9 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(spark.createDataFrame([("a", 1)], SCHEMA))
+    broken = table.read().withColumn("k", F.raise_error("made-up failure").cast("string"))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(table.read().withColumn("k", F.raise_error("made-up failure").cast("string")), "x")
+        table.replace(broken, tag="x")
     assert rows_of(table.read()) == [("a", 1)] and not table.has_tag("x")
 
     table.replace(spark.createDataFrame([("b", 2)], SCHEMA), tag="x")
