@@ -108,7 +108,7 @@ def outcomes(runs: DataFrame, pages: DataFrame, limit: int = PAGING_LIMIT) -> Da
 def retry_yield(pages: DataFrame) -> DataFrame:
     """Per kind of ``failure``: its responses, the requests it hit, and how many of those recovered.
 
-    A request is one offset of one run. It has recovered if it was answered after that failure.
+    A request is one offset of one run. It has recovered if it was answered after it first failed.
     """
     status = F.col("http_status")
     kind = (
@@ -121,8 +121,12 @@ def retry_yield(pages: DataFrame) -> DataFrame:
     answered = F.max(F.when(F.isnull("failure"), F.col("last_page"))).over(request)
     return (
         pages.groupBy("run_id", "skip", kind.alias("failure"))
-        .agg(F.count("*").alias("responses"), F.max("page_id").alias("last_page"))
-        .withColumn("has_recovered", answered > F.col("last_page"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("page_id").alias("first_page"),
+            F.max("page_id").alias("last_page"),
+        )
+        .withColumn("has_recovered", answered > F.col("first_page"))
         .where(F.col("failure").isNotNull())
         .groupBy("failure")
         .agg(

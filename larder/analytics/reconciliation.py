@@ -9,7 +9,7 @@ from larder.functions.dates import ReportWindow
 from larder.functions.values import digest
 from larder.operators.cleaning import current_recalls, with_dates
 from larder.operators.latest import newest_copies
-from larder.operators.merge import upsert_actions
+from larder.operators.merge import merge
 from larder.schema import KEY, VALUE_FIELDS
 
 
@@ -21,7 +21,7 @@ def stage_counts(copies: DataFrame, silver: DataFrame) -> DataFrame:
         F.count_distinct(KEY).alias("unique_recalls"),
     )
     action = F.col("action")
-    merged = upsert_actions(silver, current_recalls(copies), KEY).agg(
+    merged = merge(silver, current_recalls(copies), KEY).agg(
         F.count_if(action != "kept").alias("cleaned"),
         F.count_if(action != "inserted").alias("silver_before"),
         F.count_if(action == "inserted").alias("inserted"),

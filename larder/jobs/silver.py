@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from larder.errors import RejectedInputError
 from larder.functions.hazard import HAZARDS
 from larder.operators.cleaning import current_recalls
-from larder.operators.merge import upsert
-from larder.runtime import materialize
+from larder.operators.merge import merge
+from larder.runtime import materialize, staged
 from larder.schema import KEY, RECORD_FIELDS
 from larder.sources.bronze import BronzeFolder, LandedBatch
 from larder.sources.envelopes import keyless_records, rejects
@@ -43,12 +43,8 @@ def merge_recalls(recalls: DataFrame, warehouse: Warehouse) -> MergeReport:
     The rows replace their stored counterparts whole, and nothing is deleted. The report is
     observed while the table is written, so it costs no further pass.
     """
-    is_new = F.col("is_new")
-    merged = upsert(
-        warehouse.silver.read().withColumn("is_new", F.lit(False)),
-        recalls.withColumn("is_new", F.lit(True)),
-        [KEY],
-    )
+    merged = merge(warehouse.silver.read(), recalls, KEY)
+    is_new = F.col("action") != "kept"
     split = [F.count_if(is_new & (F.col("hazard_category") == h)).alias(h) for h in HAZARDS]
     observation = Observation()
     warehouse.silver.replace(merged.observe(observation, F.count("*").alias("rows"), *split))
@@ -81,15 +77,24 @@ def load_records(copies: DataFrame, warehouse: Warehouse, strict: bool = False)
 
     The records need not be all of bronze, so the quarantine is added to instead of replaced.
     """
-    warehouse.quarantine.upsert(_screened(keyless_records(copies).distinct(), strict))
+    _set_keyless_aside(copies, warehouse, strict)
     return _load(copies, warehouse)
 
 
 def load_batches(
     bronze: BronzeFolder, batches: Sequence[LandedBatch], warehouse: Warehouse, strict: bool = False
-) -> LoadReport:
-    """Merge only some landed batches. That equals a refresh if all older ones were loaded."""
-    return load_records(materialize(bronze.read_landed(batches, RECORD_FIELDS)), warehouse, strict)
+) -> DataFrame:
+    """Merge only the newest batches and return their recalls; no other stored row is rewritten.
+
+    That gives the table of a refresh, provided that all older batches have been loaded.
+    """
+    with staged(bronze.read_landed(batches, RECORD_FIELDS)) as copies:
+        _set_keyless_aside(copies, warehouse, strict)
+        return warehouse.silver.upsert(current_recalls(copies))
+
+
+def _set_keyless_aside(copies: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    warehouse.quarantine.upsert(_screened(keyless_records(copies).distinct(), strict))
 
 
 def _load(copies: DataFrame, warehouse: Warehouse) -> LoadReport:

@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace matching rows whole, add the new ones and keep the rest. Null is a key value."""
-    replaced = source.select(*(F.col(name).alias(f"source_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"source_{name}")) for name in key]
-    return target.join(replaced, same_key, "left_anti").unionByName(source)
+def merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Replace matching rows whole, add the new ones and keep the rest, by a non-null key.
+
+    ``action`` tells whether a row was ``updated``, ``inserted`` or ``kept``. Each side is computed
+    once, and a source that was just reduced by the same key is not shuffled again.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*target.columns).alias(name)
+        return rows.select(key, row, F.lit(True).alias(f"has_{name}"))
+
+    has_old, has_new = F.col("has_old"), F.col("has_new")
+    action = F.when(has_old & has_new, "updated").when(has_new, "inserted").otherwise("kept")
+    values = [F.coalesce("new", "old")[name].alias(name) for name in target.columns if name != key]
+    pairs = side(target, "old").join(side(source, "new"), key, "full")
+    return pairs.select(key, *values, action.alias("action"))
 
 
-def upsert_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """What an upsert does to each key: ``updated``, ``inserted`` or ``kept``.
+def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``merge`` for few ``changes``, where null is a key value like any other.
 
-    The source may still hold several copies of a key.
+    While Spark can broadcast the changed keys, the target is only scanned, not shuffled.
     """
-    sides = target.select(key, F.lit(True).alias("stored")).unionByName(
-        source.select(key, F.lit(False).alias("stored"))
-    )
-    action = (
-        F.when(F.bool_and("stored"), "kept")
-        .when(F.bool_or("stored"), "updated")
-        .otherwise("inserted")
-    )
-    return sides.groupBy(key).agg(action.alias("action"))
+    changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in key]
+    return target.join(changed, same_key, "left_anti").unionByName(changes)
 
 
 def newer_than_stored(

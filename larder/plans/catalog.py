@@ -15,6 +15,7 @@ from larder.plans import (
     hazards,
     history,
     landing,
+    models,
     quality,
     silver,
     streams,
@@ -24,7 +25,7 @@ from larder.plans import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _LAYERS = (landing, fetches, bronze, silver, gold, quality, streams)
-_STUDIES = (history, hazards, firms, trends, estimates)
+_STUDIES = (history, hazards, firms, trends, estimates, models)
 
 
 def named_queries() -> dict[str, Query]:

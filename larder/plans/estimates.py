@@ -1,17 +1,12 @@
-"""Sketches and fitted models. Their results have error bounds instead of an exact specification."""
+"""Sketches. Their results have error bounds instead of an exact specification."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import estimates
-from larder.models.lag_effects import expected_lags
-from larder.models.themes import unlabelled_themes
-from larder.models.triage import predict_classes, suggest_hazards
 from larder.plans.snapshot import TODAY
-from larder.sources.tables import read_silver, read_table
-
-TRAINING_CUTOFF = date(2025, 1, 1)
+from larder.sources.tables import read_table
 
 
 def approx_distinct_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,26 +22,3 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str, today: date = TODAY
 def approx_frequent_firms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firms that dominate the raw deliveries, with estimated counts."""
     return estimates.frequent_firms(read_table(spark, data_dir, "bronze_records"))
-
-
-def hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hazard learnt from hand-labelled reasons, for each recall that the rules leave as other."""
-    reviews = read_table(spark, data_dir, "hazard_reviews")
-    return suggest_hazards(reviews, read_silver(spark, data_dir))
-
-
-def severity_model(
-    spark: SparkSession, data_dir: str, trained_before: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """The class that its text suggests for each recent or unclassified recall."""
-    return predict_classes(read_table(spark, data_dir, "silver_recalls"), trained_before)
-
-
-def disclosure_lag_model(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The lag expected from year, class and hazard together, beside the lag that was observed."""
-    return expected_lags(read_silver(spark, data_dir), today)
-
-
-def other_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring themes among the reasons that no rule matches, as candidates for new hazards."""
-    return unlabelled_themes(read_silver(spark, data_dir))

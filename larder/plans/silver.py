@@ -8,7 +8,7 @@ from larder.jobs.landing import land_daily
 from larder.jobs.silver import load_batches, load_records, merge_recalls, refresh
 from larder.operators.cleaning import current_recalls, declared_fields, with_dates_and_losses
 from larder.operators.latest import keyed, newest_with_copy_count
-from larder.operators.merge import upsert_actions
+from larder.operators.merge import merge
 from larder.plans import sql
 from larder.plans.landing import DAILY_LANDING_SQL
 from larder.plans.snapshot import (
@@ -81,7 +81,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest delivered copies into the stored table; show what happened to each row."""
     warehouse = restored_warehouse(spark, data_dir)
     copies = keyed(read_table(spark, data_dir, "bronze_records"))
-    actions = upsert_actions(warehouse.stored_silver(), copies, KEY)
+    actions = merge(warehouse.stored_silver().select(KEY), copies.select(KEY).distinct(), KEY)
     merge_recalls(current_recalls(copies), warehouse)
     return warehouse.stored_silver().join(actions, KEY)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.latest import last_per_key
-from larder.operators.merge import upsert
+from larder.operators.merge import overlay
 from larder.sources.folders import VersionedFolder
 
 # A keyed table folds its change sets into a full version when it has this many.
@@ -83,7 +83,7 @@ class KeyedTable(Table):
             return base
         changes = self._scan(live[1:]).withColumn("written_in", F.col("_metadata.file_path"))
         latest = last_per_key(changes, self.key, ["written_in"]).drop("written_in")
-        return upsert(base, latest, self.key)
+        return overlay(base, latest, self.key)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Replace or insert ``changes``, one row per key, and return them as stored.

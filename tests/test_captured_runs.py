@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from larder.analytics.fetches import oversize_runs
+from larder.analytics.fetches import oversize_runs, retry_yield
 from larder.errors import FetchError, MissingLocationError
 from larder.jobs.captured import land_captured_runs
 from larder.sources.bronze import BronzeFolder
@@ -71,3 +71,8 @@ def test_strict_size_check_passes_exactly_the_limit(spark):
     assert oversize_runs(*fetch_log(spark, (0, 200, 25_000, "A")), strict=True).isEmpty()
     with pytest.raises(FetchError, match="smaller date range"):
         oversize_runs(*fetch_log(spark, (0, 200, 25_001, "A")), strict=True)
+
+
+def test_a_request_that_was_answered_stays_recovered(spark):
+    _, pages = fetch_log(spark, *((0, status, 1, "A") for status in (503, 200, 503, 429)))
+    assert rows_of(retry_yield(pages)) == [("rate_limited", 1, 1, 0), ("server_error", 2, 1, 1)]

@@ -1,29 +1,14 @@
-"""Sketches against exact answers, and models against held-out rows or a direct solution."""
+"""Sketches against exact answers."""
 
-import random
-from collections import Counter
-from datetime import date, timedelta
-from statistics import mode
-
-import numpy as np
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from larder.analytics import estimates
 from larder.functions.dates import has_lag, lag_days
-from larder.functions.hazard import with_hazard
-from larder.models.lag_effects import expected_lags
-from larder.models.text_classifier import TextClassifier
-from larder.models.themes import unlabelled_themes
-from larder.models.triage import suggest_hazards
 from larder.plans import estimates as queries
 from larder.plans.snapshot import TODAY
-from larder.schema import CLASSES
-from larder.sources.tables import read_silver, read_table
-from tests.support import rows_of, table
-
-EXAMPLES = "text string, kind string"
+from larder.sources.tables import read_table
+from tests.support import rows_of
 
 
 def test_distinct_counts_are_within_five_percent_and_ignore_repeats(spark):
@@ -76,131 +61,3 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, request, folder)
     for state, percentile, size, lag in found:
         places = [place for place, value in enumerate(lags[state], 1) if value == lag]
         assert min(abs(place - percentile * size / 100) for place in places) <= size / 1_000 + 1
-
-
-def test_hazard_model_beats_the_commonest_label_on_held_out_reviews(spark, sample_dir):
-    reviews = read_table(spark, sample_dir, "hazard_reviews")
-    labels = dict(rows_of(reviews, "review_id", "reviewed_label"))
-    held_out = {str(review): label for review, label in labels.items() if review % 5 == 0}
-    commonest = mode(label for review, label in labels.items() if review % 5)
-
-    found = queries.hazard_model(spark, sample_dir).collect()
-    predicted = {row.id: row.predicted_label for row in found if row.source == "review"}
-    assert predicted.keys() == held_out.keys()
-    accuracy = np.mean([predicted[review] == label for review, label in held_out.items()])
-    assert accuracy >= max(0.9, np.mean([label == commonest for label in held_out.values()]) + 0.25)
-    assert all(0 <= row.confidence <= 1 for row in found)
-    unlabelled = read_silver(spark, sample_dir).where("hazard_category = 'other'").count()
-    assert len(found) == len(held_out) + unlabelled
-
-
-def test_held_out_labels_never_reach_the_model(spark, odd_dir):
-    reviews, silver = read_table(spark, odd_dir, "hazard_reviews"), read_silver(spark, odd_dir)
-    is_held_out = F.col("review_id") % 5 == 0
-    altered = reviews.withColumn(
-        "reviewed_label", F.when(is_held_out, "leak").otherwise(F.col("reviewed_label"))
-    )
-    assert rows_of(suggest_hazards(altered, silver)) == rows_of(suggest_hazards(reviews, silver))
-
-
-def test_classifier_reads_whole_texts_and_ignores_case(spark):
-    # A load leaves an observation in the session, which a model must not drag into its tasks.
-    spark.range(1).observe(Observation(), F.count("*")).collect()
-    examples = spark.createDataFrame([("weiße Maus", "pest"), ("sand", "grit")] * 20, EXAMPLES)
-    classifier = TextClassifier.fit(examples, ["text"], "kind", "other")
-    cases = ["weiße Maus", "WEISSE MAUS", "lot " * 5_000 + "sand", "", None]
-    texts = spark.createDataFrame([(text,) for text in cases], ["text"])
-    found = classifier.predict(texts).collect()
-    assert [row.predicted for row in found[:3]] == ["pest", "pest", "grit"]
-    assert found[0][1:] == found[1][1:] and found[3][1:] == found[4][1:]
-
-
-@pytest.mark.parametrize(("labels", "expected"), [([], "other"), (["pest"], "pest")])
-def test_classifier_with_nothing_to_tell_apart(spark, labels, expected):
-    examples = spark.createDataFrame([(None, label) for label in labels], EXAMPLES)
-    found = TextClassifier.fit(examples, ["text"], "kind", "other").predict(
-        spark.createDataFrame([("x",)], ["text"])
-    )
-    assert found.collect() == [("x", expected, {expected: 1.0})]
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_severity_model_beats_the_commonest_class_on_later_recalls(spark, data_root, scale):
-    data_dir = str(data_root / scale)
-    silver = read_table(spark, data_dir, "silver_recalls")
-    is_example = F.col("classification").isin(*CLASSES) & (F.year("report_date") < 2025)
-    examples = Counter(row.classification for row in silver.where(is_example).collect())
-
-    found = queries.severity_model(spark, data_dir).collect()
-    assert len(found) == silver.count() - examples.total()
-    assert all(row.predicted_class in CLASSES and 0 <= row[3] <= 1 for row in found)
-    known = [row for row in found if row.classification in CLASSES]
-    baseline = np.mean([row.classification == examples.most_common(1)[0][0] for row in known])
-    assert np.mean([row.classification == row.predicted_class for row in known]) >= baseline + 0.05
-
-
-def assert_least_squares_fit(silver):
-    cell = F.struct(F.year("report_date"), "classification", "hazard_category")
-    observed = silver.where(has_lag(TODAY)).select(cell, lag_days(TODAY)).collect()
-    levels = list({level for cell, _ in observed for level in enumerate(cell)})
-    design = np.array([[cell[i] == value for i, value in levels] for cell, _ in observed], float)
-    lags = np.array([lag for _, lag in observed], float)
-    fitted = design @ np.linalg.lstsq(design, lags, rcond=1e-10)[0]
-
-    found = {tuple(row[:3]): tuple(row[3:]) for row in expected_lags(silver, TODAY).collect()}
-    assert found.keys() == {tuple(cell) for cell, _ in observed}
-    for key, measures in found.items():
-        own = np.array([tuple(cell) == key for cell, _ in observed])
-        assert measures == pytest.approx((own.sum(), lags[own].mean(), fitted[own][0]), abs=1e-7)
-
-
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_lag_model_is_the_least_squares_fit(spark, request, folder):
-    assert_least_squares_fit(read_silver(spark, request.getfixturevalue(folder)))
-
-
-@pytest.mark.parametrize("cells", [1, 3])
-def test_lag_model_when_the_effects_cannot_be_told_apart(spark, cells):
-    rows = [
-        {
-            "classification": CLASSES[i % cells],
-            "report_date": date(2020 + i % cells, 6, 1),
-            "recall_initiation_date": date(2020, 1, 1) + timedelta(i),
-        }
-        for i in range(49)
-    ]
-    assert_least_squares_fit(with_hazard(table(spark, "silver_recalls", rows)))
-
-
-def test_planted_themes_are_found_despite_shared_wording(spark):
-    draw = random.Random(7)
-    faults = ["rodent droppings", "swollen cans", "pesticide residue", "Listeria", "Listeria"]
-    products = ["plum jam", "rye bread", "goat cheese", "lentil soup", "corn chips"]
-    reasons = [
-        f"Batch {i} of {draw.choice(products)} showed {faults[i % 5]}." for i in range(300)
-    ]
-    rows = [{"reason_for_recall": reason} for reason in [*reasons, None, ""]]
-    themes = unlabelled_themes(with_hazard(table(spark, "silver_recalls", rows)))
-    assert rows_of(themes, "top_words", "recalls") == [
-        (None, 2),
-        ("cans, swollen", 60),
-        ("droppings, rodent", 60),
-        ("pesticide, residue", 60),
-    ]
-    assert rows_of(themes, "topic") == [(0,), (1,), (2,), (3,)]
-
-
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_themes_account_for_every_unlabelled_recall(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    themes = queries.other_reason_topics(spark, data_dir).collect()
-    unlabelled = read_silver(spark, data_dir).where("hazard_category = 'other'").count()
-    assert sum(theme.recalls for theme in themes) == unlabelled
-    assert sum(theme.pct for theme in themes) == pytest.approx(100)
-
-
-@pytest.mark.parametrize(
-    "name", ["hazard_model", "severity_model", "disclosure_lag_model", "other_reason_topics"]
-)
-def test_models_of_empty_tables(spark, empty_dir, name):
-    assert getattr(queries, name)(spark, empty_dir).collect() == []
