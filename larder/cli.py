@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics.summaries import gold_previews
@@ -129,7 +130,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         # A malformed date is refused before a session is started or a table is opened.
         landing.daily_window(args.now, args.report_date)
         args.run(spark or build_session(), args)
-    except LarderError as error:
+    except (LarderError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

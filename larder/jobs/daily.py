@@ -32,4 +32,6 @@ def run_daily(
     """The scheduled job: land the lookback or one report date, then go from bronze to gold."""
     now = utc_clock(now)
     land_daily(feed, bronze, now, report_date)
+    # An empty first window lands nothing, and the run still goes on.
+    bronze.root.create()
     return bronze_to_gold(bronze, warehouse, now.date(), strict)

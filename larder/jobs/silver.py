@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.errors import RejectedInputError
+from larder.errors import MissingLocationError, RejectedInputError
 from larder.functions.hazard import HAZARDS
 from larder.operators.cleaning import current_recalls
 from larder.operators.merge import merge
@@ -62,6 +62,8 @@ def screened_scan(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = Fal
 
     In strict mode either one raises instead, before the warehouse is touched.
     """
+    if not bronze.root.exists():
+        raise MissingLocationError(f"There is no bronze folder at {bronze.root.path}.")
     unpacked = materialize(bronze.scan())
     warehouse.quarantine.replace(_screened(rejects(unpacked), strict))
     return unpacked

@@ -15,4 +15,8 @@ SETTINGS = {
 
 def build_session(name: str = "larder", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with ``SETTINGS``, overridden by the given ones."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -80,9 +80,9 @@ class BronzeFolder:
         self._landings = VersionedFolder(spark, f"{self.root.path}/{_LANDINGS}")
         self._receipts = Folder(spark, f"{self.root.path}/{_RECEIPTS}")
 
-    def restore(self, archive: DataFrame) -> int:
+    def restore(self, archive: DataFrame) -> None:
         """Put the ``object_key`` and ``body`` rows of an archived bucket back as files."""
-        return objects.write_objects(archive.where(~F.col("object_key").endswith("/")), self.root)
+        objects.write_objects(archive.where(~F.col("object_key").endswith("/")), self.root)
 
     def landed_batches(self) -> list[LandedBatch]:
         """The published landed batches that none has replaced: a few per ingest day."""

@@ -25,13 +25,13 @@ class Folder:
         self._files.mkdirs(self._at())
         return self
 
-    def has(self, name: str) -> bool:
-        """Whether something exists at a relative path."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or something at a path relative to it, is there."""
         return self._files.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a regular expression in full."""
-        entries = self._files.listStatus(self._at()) if self.has("") else []
+        entries = self._files.listStatus(self._at()) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if re.fullmatch(pattern, name))
 
@@ -65,7 +65,7 @@ class VersionedFolder(Folder):
     def published(self, suffix: str = "") -> Iterator[str]:
         """The complete versions with the given ending, newest first, checked as they are used."""
         candidates = (name for name in reversed(self._versions()) if name.endswith(suffix))
-        return (name for name in candidates if self.has(f"{name}/{_PUBLISHED}"))
+        return (name for name in candidates if self.exists(f"{name}/{_PUBLISHED}"))
 
     def paths_before(self, version: str) -> list[str]:
         """The paths of all older versions, finished or not."""

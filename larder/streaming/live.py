@@ -1,5 +1,6 @@
 """The shape that all streaming jobs share."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from larder.operators.skew import lookup_join
 from larder.runtime import tuned_for_small_files
 from larder.sources.versioned import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -33,10 +36,14 @@ class LiveTable:
         return self.read()
 
     def _run(self, **trigger: object) -> None:
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store_and_log)
         with tuned_for_small_files(self.updates.sparkSession):
             writer.trigger(**trigger).start(checkpointLocation=self.checkpoint).awaitTermination()
 
+    def _store_and_log(self, rows: DataFrame, arrival: int) -> None:
+        self.store(rows, arrival)
+        log.info("Stored arrival %d of %s", arrival, self.checkpoint)
+
 
 def live_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> LiveTable:
     """Keep a streaming aggregate as a table, writing only the keys that an arrival touches."""

@@ -90,7 +90,14 @@ def test_flat_records_are_loaded_once_however_often_the_load_runs(spark, warehou
         assert rows_of(warehouse.quarantine.read(), "pos", "reason") == [(1, "missing_key")]
 
 
-def test_a_missing_warehouse_or_table_is_a_clear_error(spark, warehouse):
+def test_a_first_daily_run_goes_on_after_an_empty_window(spark, bronze, warehouse):
+    daily.run_daily(table(spark, "recall_feed", []), bronze, warehouse, NOON)
+    assert gold_rows(warehouse.gold()).isEmpty()
+
+
+def test_a_missing_folder_or_table_is_a_clear_error(spark, bronze, warehouse):
+    with pytest.raises(MissingLocationError, match="no bronze folder at"):
+        refresh(bronze, warehouse)
     with pytest.raises(MissingLocationError):
         Warehouse(spark, "")
     with pytest.raises(MissingLocationError, match="run a load first"):
