@@ -14,6 +14,7 @@ from larder.functions.dates import LOOKBACK_DAYS, to_day
 from larder.functions.values import digest
 from larder.operators.latest import first_copies, keyed, last_per_key, newest_with_copy_count
 from larder.operators.runs import value_runs
+from larder.operators.tallies import marked_counts, position_marks
 from larder.schema import KEY, LINEAGE, PLACEHOLDER_KEY, VALUE_FIELDS
 
 # The fields that tell recalls apart when they have no number of their own.
@@ -59,26 +60,21 @@ def transitions(
 
 def batch_contributions(copies: DataFrame) -> DataFrame:
     """What each batch adds: new, changed and unchanged records, and how many still are newest."""
-    sizes = (
-        copies.select(*LINEAGE, F.isnull(KEY).alias("is_keyless"))
-        .distinct()
-        .groupBy("batch_key")
-        .agg(F.count("*").alias("records"), F.count_if("is_keyless").alias("keyless"))
-    )
+    tests = {"records": F.lit(True), "keyless": F.isnull(KEY)}
+    sizes = marked_counts(position_marks(copies, tests), tests)
+
+    novelty = F.when(F.col("run") == 1, "first_seen").otherwise("changed")
+    events = F.stack(F.lit(2), "from_batch", novelty, "last_batch", F.lit("winners"))
+    kinds = ("first_seen", "changed", "winners")
     news = (
         value_runs(copies, digest(*VALUE_FIELDS))
-        .groupBy(F.col("from_batch").alias("batch_key"))
-        .agg(
-            F.count_if(F.col("run") == 1).alias("first_seen"),
-            F.count_if(F.col("run") > 1).alias("changed"),
-        )
+        .select(events.alias("batch_key", "kind"))
+        .groupBy("batch_key")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
     )
-    last_batches = keyed(copies).groupBy(KEY).agg(F.max("batch_key").alias("batch_key"))
-    winners = last_batches.groupBy("batch_key").agg(F.count("*").alias("winners"))
     unchanged = F.col("records") - F.col("keyless") - F.col("first_seen") - F.col("changed")
     return (
         sizes.join(news, "batch_key", "left")
-        .join(winners, "batch_key", "left")
         .fillna(0)
         .select(*sizes.columns, "first_seen", "changed", unchanged.alias("unchanged"), "winners")
     )

@@ -77,6 +77,7 @@ def gold_tables(silver: DataFrame, today: date) -> dict[str, DataFrame]:
 
 def gold_rows(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Every row of the six tables as ``(gold_table, year, item, amount)``, to compare releases."""
+    # An unpartitioned window, over the 25 rows of the top list.
     place = F.row_number().over(Window.orderBy(*_latest_first()))
     no_year = F.lit(None).cast("int")
     shapes = {
@@ -132,6 +133,7 @@ def hazard_split(silver: DataFrame) -> DataFrame:
 def hazard_shares(silver: DataFrame) -> DataFrame:
     """``hazard_split`` with each hazard's percentage of all recalls."""
     counts = silver.groupBy("hazard_category").agg(F.count("*").alias("recalls"))
+    # An unpartitioned window, over one row per hazard.
     total = F.sum("recalls").over(Window.partitionBy())
     return counts.withColumn("pct", 100.0 * F.col("recalls") / total)
 

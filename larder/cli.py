@@ -28,6 +28,7 @@ _OPTIONS = {
     "--feed": {"required": True, "help": "the source: a Parquet table of its records, or its URL"},
     "--bronze": {"required": True, "help": "bucket or folder of the raw batches"},
     "--warehouse": {"required": True, "help": "folder of the silver and gold tables"},
+    "--database": {"help": "also keep views of the tables in this database of the catalog"},
     "--now": {"type": datetime.fromisoformat, "help": "the job's UTC clock (default: the present)"},
     "--report-date": {"help": "fetch this yyyyMMdd day instead of the last 14 days"},
     "--strict": {"action": "store_true", "help": "stop on bad input instead of quarantining it"},
@@ -46,6 +47,8 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     report = daily.run_daily(feed, bronze, warehouse, args.now, args.report_date, args.strict)
     _show_batches(report)
     run_check(spark, args)
+    if args.database:
+        warehouse.register_in(args.database)
 
 
 def run_land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +77,8 @@ def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     gold.publish(warehouse.stored_silver(), warehouse, args.now.date())
     _show(gold_previews(warehouse.gold()))
+    if args.database:
+        warehouse.register_in(args.database)
 
 
 def run_check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,11 +113,14 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _LANDING_OPTIONS = ("--feed", "--bronze", "--now")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "daily": (run_daily, [*_LANDING_OPTIONS, "--warehouse", "--report-date", "--strict"]),
+    "daily": (
+        run_daily,
+        [*_LANDING_OPTIONS, "--warehouse", "--database", "--report-date", "--strict"],
+    ),
     "land": (run_land, [*_LANDING_OPTIONS, "--report-date"]),
     "backfill": (run_backfill, [*_LANDING_OPTIONS, "--force"]),
     "refresh": (run_refresh, ["--bronze", "--warehouse", "--strict"]),
-    "publish": (run_publish, ["--warehouse", "--now"]),
+    "publish": (run_publish, ["--warehouse", "--database", "--now"]),
     "check": (run_check, ["--warehouse", "--now"]),
     "stream": (run_stream, ["--bronze", "--warehouse", "--every"]),
     "obsolete": (run_obsolete, ["--warehouse"]),

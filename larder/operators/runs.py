@@ -26,7 +26,8 @@ def value_runs(copies: DataFrame, value: Column) -> DataFrame:
     - ``recall_number`` and ``run``, which counts from 1 in delivery order;
     - ``value``, and ``previous``, the value of the run before;
     - ``copies``, the length of the run;
-    - ``from_batch``, where it starts, and ``to_batch``, where the next one does.
+    - ``from_batch``, where it starts, and ``to_batch``, where the next one does;
+    - ``last_batch``, the batch of the recall's newest copy, on its last run only.
     """
     history = keyed(copies).select(KEY, *LINEAGE, value.alias("value"))
     is_hot = hot_key_test(history, [KEY])
@@ -46,9 +47,10 @@ def _runs_within(history: DataFrame, partition: Sequence[str]) -> DataFrame:
             "previous": F.lag("value").over(ordered),
         }
     )
-    starts = numbered.withColumn("end", F.max("copy").over(whole) + 1).where(
-        F.col("is_first") | ~F.col("value").eqNullSafe(F.col("previous"))
-    )
+    starts = numbered.withColumns(
+        {"end": F.max("copy").over(whole) + 1, "last_batch": F.max("batch_key").over(whole)}
+    ).where(F.col("is_first") | ~F.col("value").eqNullSafe(F.col("previous")))
+    to_batch = F.lead("batch_key").over(ordered)
     return starts.select(
         *partition,
         F.row_number().over(ordered).cast("bigint").alias("run"),
@@ -56,7 +58,8 @@ def _runs_within(history: DataFrame, partition: Sequence[str]) -> DataFrame:
         "previous",
         (F.coalesce(F.lead("copy").over(ordered), "end") - F.col("copy")).alias("copies"),
         F.col("batch_key").alias("from_batch"),
-        F.lead("batch_key").over(ordered).alias("to_batch"),
+        to_batch.alias("to_batch"),
+        F.when(to_batch.isNull(), F.col("last_batch")).alias("last_batch"),
     )
 
 
@@ -95,5 +98,6 @@ def _runs_across_slices(history: DataFrame) -> DataFrame:
             F.sum("copies").alias("copies"),
             F.min("from_batch").alias("from_batch"),
             F.max_by(F.coalesce("to_batch", "batch_after"), "slice").alias("to_batch"),
+            F.max(F.when(F.isnull("batch_after"), F.col("last_batch"))).alias("last_batch"),
         )
     )

@@ -93,9 +93,15 @@ class KeyedTable(Table):
         live = self._live()
         version = self._write(changes, _CHANGES if live else "")
         if len(live) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self.compact()
         return self._scan([version])
 
+    def compact(self) -> str:
+        """Fold in any change sets, and return the one folder that then holds the table."""
+        if len(self._live()) != 1:
+            self.replace(self.read())
+        return f"{self.folder.path}/{self._live()[0]}"
+
     def _live(self) -> list[str]:
         live = []
         for version in self.folder.published():

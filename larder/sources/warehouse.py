@@ -47,18 +47,38 @@ class Warehouse:
     def gold(self) -> dict[str, DataFrame]:
         """The summary tables of the latest release by name; none before the first release."""
         return {
-            name: self.spark.read.schema(schema).parquet(f"{self._releases.path}/{release}/{name}")
-            for release in islice(self._releases.published(), 1)
-            for name, schema in GOLD_SCHEMAS.items()
+            name: self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(path)
+            for name, path in self._gold_paths().items()
         }
 
     def register_views(self) -> None:
-        """Make the current state of every table readable by name, in SQL and ``spark.table``."""
+        """Make the current state of every table readable by name in this session."""
         tables = {SILVER: self.silver.read(), QUARANTINE: self.quarantine.read(), **self.gold()}
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
 
+    def register_in(self, database: str) -> None:
+        """Point lasting catalog views at the current silver and gold, for a dashboard to read."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name, path in {SILVER: self.silver.compact(), **self._gold_paths()}.items():
+            columns = ", ".join(self.silver.schema.names) if name == SILVER else "*"
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} "
+                f"AS SELECT {columns} FROM parquet.{_quoted(path)}"
+            )
+
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and releases, which a retention rule may expire."""
         releases = self._releases.paths_before(next(self._releases.published(), ""))
         return [*self.silver.obsolete(), *self.quarantine.obsolete(), *releases]
+
+    def _gold_paths(self) -> dict[str, str]:
+        return {
+            name: f"{self._releases.path}/{release}/{name}"
+            for release in islice(self._releases.published(), 1)
+            for name in GOLD_SCHEMAS
+        }
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -7,7 +7,7 @@ a large share of the rows sends no more to the state store than any other.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import LOOKBACK_DAYS, utc_day
@@ -15,6 +15,7 @@ from larder.functions.hazard import with_hazard
 from larder.operators.cleaning import with_dates
 from larder.operators.latest import keyed
 from larder.operators.pages import HTTP_OK, page_size
+from larder.operators.tallies import marked_counts, position_marks
 from larder.schema import CLASS_ONE, KEY, LINEAGE, PLACEHOLDER_KEY, TERMINATED
 from larder.streaming.live import LiveTable, live_aggregate, live_rollup
 
@@ -71,11 +72,7 @@ def rolling_volume(feed: DataFrame, folder: str, days: int = LOOKBACK_DAYS) -> L
 
 
 def batch_quality(copies: DataFrame, folder: str) -> LiveTable:
-    """Key, date and freshness measures of every batch, however its rows are spread over arrivals.
-
-    Each measure is a bit per position, 64 to a state row. Setting a bit twice changes nothing, so
-    repeated rows count once without the state having to remember every record.
-    """
+    """Key, date and freshness measures of every batch, in whichever arrivals its rows come."""
     measures = {
         "records": F.lit(True),
         "keyless": F.isnull(KEY),
@@ -83,23 +80,12 @@ def batch_quality(copies: DataFrame, folder: str) -> LiveTable:
         "null_report_date": F.isnull("report_date"),
         "null_initiation_date": F.isnull("recall_initiation_date"),
     }
+    latest = F.max("report_date").alias("report_date")
+    blocks = position_marks(with_dates(copies), measures, latest)
 
-    def positions(applies: Column) -> Column:
-        return F.bit_or(F.when(applies, F.expr("shiftleft(1L, int(pos & 63))")).otherwise(0))
-
-    def summarize(blocks: DataFrame) -> DataFrame:
-        counts = [F.sum(F.bit_count(name)).alias(name) for name in measures]
-        latest = F.max("latest_report").alias("latest_report")
-        return blocks.groupBy("batch_key").agg(*counts, latest)
+    def summarize(stored: DataFrame) -> DataFrame:
+        return marked_counts(stored, measures, latest.alias("latest_report"))
 
-    blocks = (
-        with_dates(copies)
-        .groupBy("batch_key", F.shiftright("pos", 6).alias("block"))
-        .agg(
-            *(positions(applies).alias(name) for name, applies in measures.items()),
-            F.max("report_date").alias("latest_report"),
-        )
-    )
     return live_rollup(blocks, "batch_key", "block", summarize, folder)
 
 

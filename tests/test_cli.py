@@ -15,8 +15,9 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert "duplicate_keys" in capsys.readouterr().out
     assert main(["land", *feed, *bronze, *now, "--report-date", "20260923"], spark) == 0
     assert main(["refresh", *bronze, *warehouse], spark) == 0
-    assert main(["publish", *warehouse, *now], spark) == 0
+    assert main(["publish", *warehouse, *now, "--database", "dashboard"], spark) == 0
     assert "recalls_by_hazard" in capsys.readouterr().out
+    assert spark.newSession().table("dashboard.recalls_by_firm").count() == 20
     assert main(["obsolete", *warehouse], spark) == 0
     assert [path.split("/")[-2] for path in capsys.readouterr().out.split()] == [
         "silver_recalls",
@@ -27,6 +28,9 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert main(["stream", *bronze, "--warehouse", str(tmp_path / "live")], spark) == 0
     loaded, streamed = (Warehouse(spark, str(tmp_path / name)) for name in ("tables", "live"))
     assert rows_of(loaded.stored_silver()) == rows_of(streamed.stored_silver()) != []
+    streamed.silver.upsert(streamed.stored_silver().limit(1))
+    streamed.register_in("dashboard")
+    assert rows_of(spark.table("dashboard.silver_recalls")) == rows_of(loaded.stored_silver())
 
 
 def test_a_malformed_date_is_refused_before_the_feed_is_opened(spark, tmp_path, caplog):

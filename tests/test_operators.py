@@ -113,7 +113,8 @@ def test_runs_match_a_sequential_walk(spark, request, is_split):
         for i, (value, run) in enumerate(runs):
             previous = runs[i - 1][0] if i else None
             until = runs[i + 1][1][0][0] if i + 1 < len(runs) else None
-            expected.append((number, i + 1, value, previous, len(run), run[0][0], until))
+            last = None if until else run[-1][0]
+            expected.append((number, i + 1, value, previous, len(run), run[0][0], until, last))
 
     repeated = copies_of(spark, *copies, *copies[::3])
     assert rows_of(value_runs(repeated, F.col("state"))) == in_order(expected)

@@ -1,6 +1,7 @@
 """Every named query against its SQL specification, on ordinary, odd and empty tables."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from larder.plans.catalog import named_queries, specification
 from tests.support import assert_matches_sql
@@ -12,6 +13,26 @@ SIZE_DEPENDENT = [
     *("firm_repeat_recalls", "label_by_rule_table", "page_assembly", "paged_fetch_landing"),
     *("recall_version_history", "rule_parity", "run_windows", "status_transitions"),
 ]
+COLUMNS_OF_THE_REST = {
+    "approx_distinct_recalls": "period string, records long, recalls long, firms long",
+    "approx_frequent_firms": "recalling_firm string, records long, total_records long",
+    "approx_lag_quantiles": "state string, percentile int, recalls long, lag_days int",
+    "disclosure_lag_model": """year int, classification string, hazard_category string,
+        recalls long, avg_lag double, expected_lag double""",
+    "firm_name_groups": """recalling_firm string, recall_count long, main_name string,
+        spellings long, group_recalls long""",
+    "hazard_model": "source string, id string, predicted_label string, confidence double",
+    "keyword_suggestions": "round int, word string, newly_covered long, still_uncovered long",
+    "other_reason_topics": """topic int, top_words string, recalls long, pct double, reasons long,
+        example string""",
+    "placeholder_key_recovery": """recalling_firm string, product_description string,
+        recall_initiation_date string, surrogate_key string, status string, classification string,
+        report_date string, copies long""",
+    "recall_incident_groups": """recall_number string, incident string, incident_recalls long,
+        incident_firms long""",
+    "severity_model": """recall_number string, classification string, predicted_class string,
+        class_one_probability double""",
+}
 
 
 def check(spark, name, data_dir):
@@ -37,3 +58,10 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_huge_tables(spark, odd_dir, tiny_limits, name):
     check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
+def test_queries_without_sql_keep_their_columns_on_odd_tables(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    expected = StructType.fromDDL(COLUMNS_OF_THE_REST[name])
+    assert result.schema.simpleString() == expected.simpleString() and result.collect()
