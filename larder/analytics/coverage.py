@@ -38,12 +38,12 @@ def records_per_window(windows: DataFrame, feed: DataFrame) -> DataFrame:
 def year_windows(feed: DataFrame, today: date) -> DataFrame:
     """One window per calendar year of history, the current one included, with its source size."""
     years = feed.sparkSession.range(HISTORY_START.year, today.year + 1, numPartitions=1)
-    sizes = records_per_day(feed).groupBy(F.year("day").alias("id")).sum("records")
-    return years.join(sizes, "id", "left").select(
+    days = records_per_day(feed).groupBy(F.year("day").alias("id"))
+    return years.join(days.agg(F.sum("records").alias("records")), "id", "left").select(
         F.col("id").cast("int").alias("year"),
         F.format_string("%d0101", "id").alias("window_start"),
         F.format_string("%d1231", "id").alias("window_end"),
-        F.coalesce("sum(records)", F.lit(0)).alias("source_records"),
+        F.coalesce("records", F.lit(0)).alias("source_records"),
     )
 
 

@@ -1,13 +1,11 @@
-"""Tools for maintaining the hazard rules: what they catch, what they miss, what to add next."""
+"""Auditing the hazard rules: what each keyword does, and how they compare with other labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.hazard import HAZARD_KEYWORDS, OTHER, KeywordRules, hazard_category
-from larder.functions.text import phrases, words
-from larder.functions.values import constant, digest
+from larder.functions.values import constant
 from larder.operators.labelling import with_decisions
-from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 from larder.schema import KEY, REASON
 
@@ -57,7 +55,8 @@ def rule_agreement(silver: DataFrame, rules: DataFrame) -> DataFrame:
     )
     # One entry per hazard category, handed to every rule set as its starting count of "other".
     totals = decided.groupBy("hazard_category").agg(F.sum("count").alias("count"))
-    everything = rules.select("rule_set").distinct().select(
+    rule_sets = rules.select("rule_set").distinct()
+    everything = rule_sets.select(
         "rule_set",
         F.lit(OTHER).alias("set_category"),
         F.inline(totals.agg(F.collect_list(F.struct("hazard_category", "count"))).scalar()),
@@ -92,98 +91,3 @@ def rule_accuracy(reviews: DataFrame, rules: KeywordRules = HAZARD_KEYWORDS) ->
         .withColumn("precision", F.try_divide("agreed", "by_rules"))
         .withColumn("coverage", F.try_divide("agreed", "by_hand"))
     )
-
-
-def distinct_reasons(silver: DataFrame) -> DataFrame:
-    """Each reason text once, with its ``other_recalls`` and ``labelled_recalls``.
-
-    Products recalled together share their reason, so text mining on this is several times cheaper.
-    """
-    is_other = F.col("hazard_category") == OTHER
-    return silver.groupBy(REASON).agg(
-        F.count_if(is_other).alias("other_recalls"), F.count_if(~is_other).alias("labelled_recalls")
-    )
-
-
-def term_counts(reasons: DataFrame, terms: str) -> DataFrame:
-    """Count and add up ``distinct_reasons`` per ``term`` of an array column without repeats."""
-    recalls = [F.sum(name).alias(name) for name in ("other_recalls", "labelled_recalls")]
-    return (
-        reasons.withColumn("term", F.explode_outer(terms))
-        .groupBy("term")
-        .agg(*recalls, F.count("*").alias("reasons"))
-        .where(F.col("term").isNotNull())
-    )
-
-
-def unlabelled_phrases(silver: DataFrame, max_words: int = 3, limit: int = 100) -> DataFrame:
-    """The phrases that occur most in unlabelled reasons, over and above labelled ones."""
-    reasons = (
-        distinct_reasons(silver)
-        .withColumn("words", words(REASON))
-        .withColumn("phrases", phrases("words", max_words))
-    )
-    lead = F.col("other_recalls") - F.col("labelled_recalls")
-    counts = term_counts(reasons, "phrases").withColumnRenamed("term", "phrase").drop("reasons")
-    return counts.where(lead > 0).orderBy(lead.desc(), "phrase").limit(limit)
-
-
-def telling_words(
-    silver: DataFrame, min_length: int = 4, min_percent_other: int = 90, min_reasons: int = 1
-) -> DataFrame:
-    """Each reason of the ``other`` recalls, with its ``recalls`` and its sorted telling ``words``.
-
-    A word is telling if it occurs in at least ``min_reasons`` different reasons and at least
-    ``min_percent_other`` percent of the recalls that have it are unlabelled. That rules out product
-    names and stock phrases, which labelled reasons use as well. A reason may have no such word.
-    """
-    reasons = materialize(
-        distinct_reasons(silver).withColumns(
-            {"reason_id": digest(REASON), "words": F.array_distinct(words(REASON, min_length))}
-        )
-    )
-    other, labelled = F.col("other_recalls"), F.col("labelled_recalls")
-    telling = term_counts(reasons, "words").where(
-        (other * 100 >= (other + labelled) * min_percent_other) & (F.col("reasons") >= min_reasons)
-    )
-    unlabelled = reasons.where(other > 0)
-    uses = unlabelled.select("reason_id", F.explode("words").alias("term"))
-    kept = (
-        lookup_join(uses, telling.select("term"), ["term"], "reason_id", "left_semi")
-        .groupBy("reason_id")
-        .agg(F.sort_array(F.collect_list("term")).alias("telling"))
-    )
-    return unlabelled.join(kept, "reason_id", "left").select(
-        REASON, other.alias("recalls"), F.coalesce("telling", F.array()).alias("words")
-    )
-
-
-def suggest_keywords(silver: DataFrame, limit: int = 10) -> DataFrame:
-    """Greedily pick the telling words that would label the most recalls that are still ``other``.
-
-    Those recalls are reduced once to weighted sets of words; each pick is one aggregation of them.
-    """
-    word_sets = materialize(
-        telling_words(silver).groupBy("words").agg(F.sum("recalls").alias("recalls"))
-    )
-    picks, covered, uncovered = [], 0, word_sets
-    while len(picks) < limit:
-        gains = uncovered.withColumn("word", F.explode("words")).groupBy("word")
-        best = gains.agg(F.sum("recalls").alias("gain")).orderBy(F.desc("gain"), "word").first()
-        if best is None:
-            break
-        covered += best.gain
-        picks.append({"round": len(picks) + 1, **best.asDict(), "covered": covered})
-        uncovered = uncovered.where(~F.array_contains("words", best.word))
-
-    chosen = constant(picks, "array<struct<round int, word string, gain bigint, covered bigint>>")
-    return (
-        word_sets.agg(F.sum("recalls").alias("unlabelled"))
-        .select("unlabelled", F.inline(chosen))
-        .select(
-            "round",
-            "word",
-            F.col("gain").alias("newly_covered"),
-            (F.col("unlabelled") - F.col("covered")).alias("still_uncovered"),
-        )
-    )

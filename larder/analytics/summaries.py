@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import has_lag, lag_days
+from larder.operators.latest import top_rows
 from larder.schema import CLASS_ONE, KEY
 
 CUBE_DIMENSIONS = ("year", "classification", "hazard_category", "state")
@@ -60,7 +61,7 @@ def latest_class_one(silver: DataFrame, limit: int = 25) -> DataFrame:
         "report_date",
         "status",
     )
-    return gravest.orderBy(*_latest_first()).limit(limit)
+    return top_rows(gravest, KEY, _latest_first(), limit)
 
 
 def gold_tables(silver: DataFrame, today: date) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.analytics.keywords import telling_words
+from larder.analytics.vocabulary import telling_words
 from larder.operators.latest import top_per_group
 from larder.runtime import materialize
 from larder.schema import REASON
@@ -17,8 +17,9 @@ def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int =
     """Cluster the ``other`` reasons by their telling words, with spherical k-means.
 
     Returns one row per ``topic``, numbered from 1 by size: its commonest ``top_words``, its
-    ``recalls`` and their ``pct`` of all unlabelled ones, its distinct ``reasons`` and the commonest
-    of them as an ``example``. Topic 0 holds the reasons without a telling word, so nothing is lost.
+    ``recalls`` and their ``pct`` of all unlabelled ones, its distinct ``reasons``, the share of
+    those that have its first word as ``cohesion`` (low for a bag of leftovers), and the commonest
+    reason as an ``example``. Topic 0 holds the reasons without a telling word, so nothing is lost.
     """
     reasons = materialize(telling_words(silver, min_percent_other=75, min_reasons=3))
     assigned = _with_cluster(reasons, max_themes)
@@ -29,7 +30,10 @@ def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int =
         top_per_group(uses, ["cluster"], [F.desc("count"), "word"], top_words)
         .withColumn("entry", F.when(is_typical, F.struct("place", "word")))
         .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list("entry"))["word"].alias("top_words"))
+        .agg(
+            F.sort_array(F.collect_list("entry"))["word"].alias("top_words"),
+            F.max("count").alias("with_first_word"),
+        )
     )
     themes = assigned.groupBy("cluster").agg(
         F.sum("recalls").alias("recalls"),
@@ -44,6 +48,7 @@ def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int =
         "recalls",
         (100.0 * F.col("recalls") / F.sum("recalls").over(Window.partitionBy())).alias("pct"),
         "reasons",
+        (F.col("with_first_word") / F.col("reasons")).alias("cohesion"),
         "example",
     )
 

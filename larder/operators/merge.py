@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.runtime import is_small
+
 
 def merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Replace matching rows whole, add the new ones and keep the rest, by a non-null key.
@@ -34,6 +36,15 @@ def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFr
     return target.join(changed, same_key, "left_anti").unionByName(changes)
 
 
+def narrowed_to(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """At least the target rows with a key in the source, for a join that needs no others.
+
+    If the source is small, the other rows are dropped while scanning and so are never shuffled.
+    """
+    keys = source.select(key)
+    return target.join(keys, key, "left_semi") if is_small(keys) else target
+
+
 def newer_than_stored(
     source: DataFrame, target: DataFrame, key: str, version: Sequence[str]
 ) -> DataFrame:

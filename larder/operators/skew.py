@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import shuffle_partitions, will_broadcast
+from larder.runtime import is_small, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
@@ -34,7 +34,7 @@ def lookup_join(
     table's rows for that key are repeated for every salt. Other keys are joined as usual, and so
     is a table small enough for Spark to broadcast. ``how`` is ``inner`` or one of the left joins.
     """
-    is_hot = None if will_broadcast(table) else hot_key_test(rows, on)
+    is_hot = None if is_small(table) else hot_key_test(rows, on)
     if is_hot is None:
         return rows.join(table, list(on), how)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)

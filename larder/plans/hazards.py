@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.analytics import keywords
+from larder.analytics import keywords, vocabulary
 from larder.functions.dates import ReportWindow
 from larder.functions.hazard import (
     HAZARD_KEYWORDS,
@@ -178,7 +178,7 @@ REASON_SAMPLE_SQL = f"""
 
 def unlabelled_reason_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases typical of reasons that no rule matches, as candidates for new rules."""
-    return keywords.unlabelled_phrases(read_silver(spark, data_dir))
+    return vocabulary.unlabelled_phrases(read_silver(spark, data_dir))
 
 
 UNLABELLED_REASON_PHRASES_SQL = f"""
@@ -199,4 +199,4 @@ UNLABELLED_REASON_PHRASES_SQL = f"""
 
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few new keywords that would shrink the unlabelled share of recalls most."""
-    return keywords.suggest_keywords(read_silver(spark, data_dir))
+    return vocabulary.suggest_keywords(read_silver(spark, data_dir))

@@ -55,8 +55,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check lets a join broadcast these rows."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows pass the size check by which Spark broadcasts a side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if re.fullmatch(pattern, name))
 
+    def size_of(self, name: str) -> int:
+        """The number of bytes below a relative path."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def write_note(self, name: str, text: str) -> None:
         """Store a small file so that it appears whole or not at all."""
         draft = self._at(f".{uuid.uuid4().hex}.tmp")
@@ -67,9 +72,14 @@ class VersionedFolder(Folder):
         candidates = (name for name in reversed(self._versions()) if name.endswith(suffix))
         return (name for name in candidates if self.exists(f"{name}/{_PUBLISHED}"))
 
-    def paths_before(self, version: str) -> list[str]:
-        """The paths of all older versions, finished or not."""
-        return [f"{self.path}/{name}" for name in self._versions() if name < version]
+    def latest(self) -> list[str]:
+        """The newest complete version, or nothing if there is none."""
+        return list(islice(self.published(), 1))
+
+    def paths_replaced_by(self, live: Sequence[str]) -> list[str]:
+        """The paths of all other versions, finished or not, that precede the newest live one."""
+        older = (name for name in self._versions() if name < max(live, default=""))
+        return [f"{self.path}/{name}" for name in older if name not in live]
 
     def _versions(self) -> list[str]:
         return self.names(r"v[0-9]{10}-.*")

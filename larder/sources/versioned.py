@@ -8,7 +8,6 @@ deleted; ``obsolete`` names the folders that a retention rule may expire.
 
 import re
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,12 @@ from larder.operators.latest import last_per_key
 from larder.operators.merge import overlay
 from larder.sources.folders import VersionedFolder
 
-# A keyed table folds its change sets into a full version when it has this many.
+# A keyed table combines its change sets into one when it has this many, or rewrites itself
+# instead once they have grown to this share of its size.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.2
 
-_CHANGES = ".changes"
+_CHANGES, _ALL_CHANGES = ".changes", ".all.changes"
 
 
 class Table:
@@ -50,10 +51,10 @@ class Table:
 
     def obsolete(self) -> list[str]:
         """The paths of the versions that no new reader needs."""
-        return self.folder.paths_before(min(self._live(), default=""))
+        return self.folder.paths_replaced_by(self._live())
 
     def _live(self) -> list[str]:
-        return list(islice(self.folder.published(), 1))
+        return self.folder.latest()
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{version}" for version in versions]
@@ -79,21 +80,21 @@ class KeyedTable(Table):
         """The last full version with all later change sets applied."""
         live = self._live()
         base = self._scan(live[:1])
-        if len(live) < 2:
-            return base
-        changes = self._scan(live[1:]).withColumn("written_in", F.col("_metadata.file_path"))
-        latest = last_per_key(changes, self.key, ["written_in"]).drop("written_in")
-        return overlay(base, latest, self.key)
+        return overlay(base, self._combined(live[1:]), self.key) if live[1:] else base
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Replace or insert ``changes``, one row per key, and return them as stored.
 
         ``changes`` is computed exactly once, and upserting it again does no harm.
         """
-        live = self._live()
-        version = self._write(changes, _CHANGES if live else "")
-        if len(live) >= MAX_CHANGE_SETS:
-            self.compact()
+        version = self._write(changes, _CHANGES if self.exists() else "")
+        base, *change_sets = self._live()
+        if len(change_sets) >= MAX_CHANGE_SETS:
+            size = self.folder.size_of
+            if sum(map(size, change_sets)) < REWRITE_SHARE * size(base):
+                self._write(self._combined(change_sets), _ALL_CHANGES)
+            else:
+                self.compact()
         return self._scan([version])
 
     def compact(self) -> str:
@@ -102,13 +103,18 @@ class KeyedTable(Table):
             self.replace(self.read())
         return f"{self.folder.path}/{self._live()[0]}"
 
+    def _combined(self, change_sets: Sequence[str]) -> DataFrame:
+        changes = self._scan(change_sets).withColumn("written_in", F.col("_metadata.file_path"))
+        return last_per_key(changes, self.key, ["written_in"]).drop("written_in")
+
     def _live(self) -> list[str]:
-        live = []
+        change_sets = []
         for version in self.folder.published():
-            live.insert(0, version)
             if not version.endswith(_CHANGES):
-                break
-        return live
+                return [version, *change_sets]
+            if not any(later.endswith(_ALL_CHANGES) for later in change_sets):
+                change_sets.insert(0, version)
+        return change_sets
 
 
 def _tag_suffix(tag: str) -> str:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,13 +68,13 @@ class Warehouse:
 
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and releases, which a retention rule may expire."""
-        releases = self._releases.paths_before(next(self._releases.published(), ""))
+        releases = self._releases.paths_replaced_by(self._releases.latest())
         return [*self.silver.obsolete(), *self.quarantine.obsolete(), *releases]
 
     def _gold_paths(self) -> dict[str, str]:
         return {
             name: f"{self._releases.path}/{release}/{name}"
-            for release in islice(self._releases.published(), 1)
+            for release in self._releases.latest()
             for name in GOLD_SCHEMAS
         }
 

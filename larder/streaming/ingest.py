@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from larder.jobs.gold import GROUP_SCHEMA, GroupCounts, group_moves, memberships
 from larder.operators.cleaning import cleaned
 from larder.operators.latest import last_per_key, newest_copies
-from larder.operators.merge import newer_than_stored
+from larder.operators.merge import narrowed_to, newer_than_stored
 from larder.runtime import staged
 from larder.schema import KEY, LINEAGE, SILVER_SCHEMA
 from larder.sources.bronze import BronzeFolder
@@ -36,9 +36,11 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
 
     def store(announced: DataFrame, _: int) -> None:
         with staged(bronze.scan_arrived(announced)) as unpacked:
+            # Two landings of one batch can reject the same position.
             warehouse.quarantine.upsert(last_per_key(rejects(unpacked), LINEAGE, ["content"]))
             newest = newest_copies(unpacked, _COPY_ORDER)
-            traced.upsert(cleaned(newer_than_stored(newest, traced.read(), KEY, _COPY_ORDER)))
+            stored = narrowed_to(traced.read(), unpacked, KEY)
+            traced.upsert(cleaned(newer_than_stored(newest, stored, KEY, _COPY_ORDER)))
 
     checkpoint = f"{warehouse.root}/checkpoints/silver"
     return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint)
@@ -56,8 +58,9 @@ def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:
     )
 
     def store(arrived: DataFrame, arrival: int) -> None:
-        stored = members.read()
-        with staged(newer_than_stored(newest_copies(arrived), stored, KEY, LINEAGE)) as changed:
+        with staged(newest_copies(arrived)) as newest:
+            stored = narrowed_to(members.read(), newest, KEY)
+            changed = newer_than_stored(newest, stored, KEY, LINEAGE)
             # The counts go first: on a replay they are skipped, and the members are still due.
             counts.apply(group_moves(stored, changed), merge_id=str(arrival))
             members.upsert(changed)

@@ -12,6 +12,7 @@ SIZE_DEPENDENT = [
     *("backfill_load", "batch_redundancy", "bronze_land", "bronze_manifest"),
     *("firm_repeat_recalls", "label_by_rule_table", "page_assembly", "paged_fetch_landing"),
     *("recall_version_history", "rule_parity", "run_windows", "status_transitions"),
+    *("latest_class_one", "stream_batch_quality", "stream_gold_counts"),
 ]
 COLUMNS_OF_THE_REST = {
     "approx_distinct_recalls": "period string, records long, recalls long, firms long",
@@ -24,7 +25,7 @@ COLUMNS_OF_THE_REST = {
     "hazard_model": "source string, id string, predicted_label string, confidence double",
     "keyword_suggestions": "round int, word string, newly_covered long, still_uncovered long",
     "other_reason_topics": """topic int, top_words string, recalls long, pct double, reasons long,
-        example string""",
+        cohesion double, example string""",
     "placeholder_key_recovery": """recalling_firm string, product_description string,
         recall_initiation_date string, surrogate_key string, status string, classification string,
         report_date string, copies long""",

@@ -35,7 +35,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("b", 2)] and table.has_tag("x")
 
 
-def test_change_sets_apply_in_order_and_are_folded_in(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "obsolete"), [(0.2, 4), (100, 6)])
+def test_change_sets_apply_in_order_and_are_folded_in_or_combined(
+    spark, tmp_path, monkeypatch, rewrite_share, obsolete
+):
+    monkeypatch.setattr(versioned, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]), {}
     for changes in ({"a": 0, None: 0}, {"a": 1}, {"a": 2, "b": 2}, {None: 3}, {"b": None}, {}):
@@ -43,7 +47,7 @@ def test_change_sets_apply_in_order_and_are_folded_in(spark, tmp_path, monkeypat
         expected |= changes
         assert dict(stored.collect()) == changes
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
-    assert len(table.obsolete()) == 4
+    assert len(table.obsolete()) == obsolete
     needed = {Path(file).parent.name for file in table.read().inputFiles()}
     assert needed.isdisjoint(Path(folder).name for folder in table.obsolete())
 
