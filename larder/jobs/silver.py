@@ -43,6 +43,7 @@ def merge_recalls(recalls: DataFrame, warehouse: Warehouse) -> MergeReport:
     The rows replace their stored counterparts whole, and nothing is deleted. The report is
     observed while the table is written, so it costs no further pass.
     """
+    warehouse.require_no_stream()
     merged = merge(warehouse.silver.read(), recalls, KEY)
     is_new = F.col("action") != "kept"
     split = [F.count_if(is_new & (F.col("hazard_category") == h)).alias(h) for h in HAZARDS]
@@ -62,6 +63,7 @@ def screened_scan(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = Fal
 
     In strict mode either one raises instead, before the warehouse is touched.
     """
+    warehouse.require_no_stream()
     if not bronze.root.exists():
         raise MissingLocationError(f"There is no bronze folder at {bronze.root.path}.")
     unpacked = materialize(bronze.scan())
@@ -96,6 +98,7 @@ def load_batches(
 
 
 def _set_keyless_aside(copies: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    warehouse.require_no_stream()
     warehouse.quarantine.upsert(_screened(keyless_records(copies).distinct(), strict))
 
 

@@ -42,7 +42,7 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
             stored = narrowed_to(traced.read(), unpacked, KEY)
             traced.upsert(cleaned(newer_than_stored(newest, stored, KEY, _COPY_ORDER)))
 
-    checkpoint = f"{warehouse.root}/checkpoints/silver"
+    checkpoint = warehouse.stream_progress.path
     return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint)
 
 

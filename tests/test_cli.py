@@ -1,6 +1,6 @@
 from larder.cli import main
 from larder.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import envelope, rows_of, write_files
 
 
 def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path, capsys):
@@ -28,9 +28,23 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert main(["stream", *bronze, "--warehouse", str(tmp_path / "live")], spark) == 0
     loaded, streamed = (Warehouse(spark, str(tmp_path / name)) for name in ("tables", "live"))
     assert rows_of(loaded.stored_silver()) == rows_of(streamed.stored_silver()) != []
-    streamed.silver.upsert(streamed.stored_silver().limit(1))
-    streamed.register_in("dashboard")
-    assert rows_of(spark.table("dashboard.silver_recalls")) == rows_of(loaded.stored_silver())
+
+
+def test_a_streamed_warehouse_is_published_but_refuses_batch_loads(spark, tmp_path, caplog):
+    bronze = ["--bronze", str(tmp_path / "bucket")]
+    warehouse = ["--warehouse", str(tmp_path / "tables")]
+    for name in ("b", "c", "a"):
+        batch = envelope({"recall_number": "F-1", "state": name}, {"recall_number": name})
+        write_files(tmp_path / "bucket", {f"bronze/food/{name}.json": batch})
+        assert main(["stream", *bronze, *warehouse], spark) == 0
+        assert main(["publish", *warehouse, "--database", "live"], spark) == 0
+    assert rows_of(spark.table("live.silver_recalls"), "recall_number", "state") == [
+        ("F-1", "c"),
+        *((name, None) for name in "abc"),
+    ]
+
+    assert main(["refresh", *bronze, *warehouse], spark) == 1
+    assert "run the stream instead" in caplog.text
 
 
 def test_a_malformed_date_is_refused_before_the_feed_is_opened(spark, tmp_path, caplog):
