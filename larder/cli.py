@@ -28,7 +28,7 @@ _OPTIONS = {
     "--feed": {"required": True, "help": "the source: a Parquet table of its records, or its URL"},
     "--bronze": {"required": True, "help": "bucket or folder of the raw batches"},
     "--warehouse": {"required": True, "help": "folder of the silver and gold tables"},
-    "--database": {"help": "also keep views of the tables in this database of the catalog"},
+    "--database": {"help": "point views in this catalog database at the summary tables"},
     "--now": {"type": datetime.fromisoformat, "help": "the job's UTC clock (default: the present)"},
     "--report-date": {"help": "fetch this yyyyMMdd day instead of the last 14 days"},
     "--strict": {"action": "store_true", "help": "stop on bad input instead of quarantining it"},
@@ -48,7 +48,7 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_batches(report)
     run_check(spark, args)
     if args.database:
-        warehouse.register_in(args.database)
+        warehouse.register_gold_in(args.database)
 
 
 def run_land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +78,7 @@ def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     gold.publish(warehouse.stored_silver(), warehouse, args.now.date())
     _show(gold_previews(warehouse.gold()))
     if args.database:
-        warehouse.register_in(args.database)
+        warehouse.register_gold_in(args.database)
 
 
 def run_check(spark: SparkSession, args: argparse.Namespace) -> None:

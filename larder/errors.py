@@ -11,10 +11,6 @@ class MissingLocationError(LarderError):
     """A folder that a job needs was not set."""
 
 
-class ConflictError(LarderError):
-    """A job would write to a table that another kind of job maintains."""
-
-
 class InvalidDateError(LarderError, ValueError):
     """A date argument is not a real day written as ``yyyyMMdd``."""
 

@@ -92,7 +92,7 @@ class BronzeFolder:
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of every batch that a load reads. No file is opened."""
         landed = self.landed_batches()
-        delivered = self._delivered(landed)
+        delivered = _not_replaced(self._delivered(), landed)
         if not landed:
             return delivered
         parts = self.spark.read.load(
@@ -103,8 +103,9 @@ class BronzeFolder:
 
     def scan(self) -> DataFrame:
         """All batches as the rows of ``unpack_records``: records, and notes on files without."""
+        self._require_root()
         landed = self.landed_batches()
-        return self._unpacked(self._delivered(landed), landed)
+        return self._unpacked(_not_replaced(self._delivered(), landed), landed)
 
     def read_landed(
         self, batches: Sequence[LandedBatch], fields: Sequence[str] = SOURCE_FIELDS
@@ -114,6 +115,7 @@ class BronzeFolder:
 
     def arrivals(self) -> DataFrame:
         """A stream that announces each newly delivered file and each new receipt."""
+        self._require_root()
         delivered = objects.stream_listing(self.root, PREFIX, SUFFIX)
         return delivered.unionByName(objects.stream_listing(self.root, _RECEIPTS, ".txt"))
 
@@ -121,9 +123,12 @@ class BronzeFolder:
         """``scan`` for one micro-batch of ``arrivals``, plus the files that are never announced."""
         is_receipt = F.col("object_key").startswith(_RECEIPTS)
         receipts = announced.where(is_receipt).select(F.substring_index("object_key", "/", -1))
-        landed = [LandedBatch.of_receipt(name) for (name,) in receipts.collect()]
+        new = {name for (name,) in receipts.collect()}
+        landed = self.landed_batches()
         files = objects.unstreamable(self._delivered()).unionByName(announced.where(~is_receipt))
-        return self._unpacked(files, landed)
+        return self._unpacked(
+            _not_replaced(files, landed), [batch for batch in landed if batch.receipt in new]
+        )
 
     def land(
         self, records: DataFrame, order: str, label: Column, ingest_date: date
@@ -160,10 +165,13 @@ class BronzeFolder:
         """The last step of a landing: show one written batch to readers."""
         self._receipts.write_note(batch.receipt, f"{batch.key} is in {_LANDINGS}/{batch.folder}\n")
 
-    def _delivered(self, replaced_by: Sequence[LandedBatch] = ()) -> DataFrame:
+    def _require_root(self) -> None:
+        if not self.root.exists():
+            raise MissingLocationError(f"There is no bronze folder at {self.root.path}.")
+
+    def _delivered(self) -> DataFrame:
         # Deal out the day folders, and then their entries, so that a busy day is split as well.
-        listing = objects.list_objects(self.root, PREFIX, SUFFIX, fan_out=(3, 1))
-        return listing.where(~F.col("object_key").isin([batch.key for batch in replaced_by]))
+        return objects.list_objects(self.root, PREFIX, SUFFIX, fan_out=(3, 1))
 
     def _paths(self, batches: Sequence[LandedBatch]) -> list[str]:
         return [f"{self._landings.path}/{batch.folder}" for batch in batches]
@@ -197,6 +205,10 @@ def _paged(labelled: DataFrame, order: str, totals: dict[str, int], day: date) -
     return pages.select("label", meta.alias("meta"), "results")
 
 
+def _not_replaced(delivered: DataFrame, landed: Sequence[LandedBatch]) -> DataFrame:
+    return delivered.where(~F.col("object_key").isin([batch.key for batch in landed]))
+
+
 def _landed_key() -> Column:
     return batch_key(_folder_part(2), _folder_part(3))
 

@@ -97,18 +97,6 @@ class KeyedTable(Table):
                 self.replace(self.read())
         return self._scan([version])
 
-    def as_sql(self) -> str:
-        """A query for the current rows of the existing table, to define a catalog view with."""
-        columns = ", ".join(self.schema.names)
-        paths = [quoted(f"{self.folder.path}/{version}") for version in self._live()]
-        if len(paths) == 1:
-            return f"SELECT {columns} FROM parquet.{paths[0]}"
-        copies = " UNION ALL ".join(
-            f"SELECT {columns}, {i} AS written FROM parquet.{path}" for i, path in enumerate(paths)
-        )
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY written DESC)"
-        return f"SELECT {columns} FROM (SELECT *, {age} AS age FROM ({copies})) WHERE age = 1"
-
     def _combined(self, change_sets: Sequence[str]) -> DataFrame:
         changes = self._scan(change_sets).withColumn("written_in", F.col("_metadata.file_path"))
         return last_per_key(changes, self.key, ["written_in"]).drop("written_in")
@@ -123,11 +111,6 @@ class KeyedTable(Table):
         return change_sets
 
 
-def quoted(identifier: str) -> str:
-    """A name or path as a Spark SQL identifier."""
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _tag_suffix(tag: str) -> str:
     if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
         raise ValueError(f"A tag holds only letters, digits, '_' and '-': got {tag!r}")

@@ -1,15 +1,18 @@
 """The warehouse: one folder for the keyed table, its quarantine and the summary tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.errors import ConflictError, MissingLocationError
+from larder.errors import MissingLocationError
 from larder.runtime import run_together
 from larder.schema import GOLD_SCHEMAS, KEY, LINEAGE, QUARANTINE_SCHEMA, SILVER_SCHEMA
-from larder.sources.folders import Folder, VersionedFolder
-from larder.sources.versioned import KeyedTable, quoted
+from larder.sources.folders import VersionedFolder
+from larder.sources.versioned import KeyedTable
+
+log = logging.getLogger(__name__)
 
 SILVER = "silver_recalls"
 QUARANTINE = "quarantine"
@@ -25,7 +28,6 @@ class Warehouse:
         self.root = root
         self.silver = KeyedTable(spark, f"{root}/{SILVER}", SILVER_SCHEMA, [KEY])
         self.quarantine = KeyedTable(spark, f"{root}/{QUARANTINE}", QUARANTINE_SCHEMA, LINEAGE)
-        self.stream_progress = Folder(spark, f"{root}/checkpoints/silver")
         self._releases = VersionedFolder(spark, f"{root}/gold")
 
     def stored_silver(self) -> DataFrame:
@@ -34,11 +36,6 @@ class Warehouse:
             raise MissingLocationError(f"There is no {SILVER} in {self.root}: run a load first.")
         return self.silver.read()
 
-    def require_no_stream(self) -> None:
-        """Refuse a batch load where it would erase the lineage that a stream relies on."""
-        if self.stream_progress.exists():
-            raise ConflictError(f"A stream keeps {SILVER} in {self.root}: run the stream instead.")
-
     def replace_gold(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the summary tables as one release, so a dashboard never mixes old and new ones."""
         release = self._releases.next_version()
@@ -62,17 +59,17 @@ class Warehouse:
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
 
-    def register_in(self, database: str) -> None:
-        """Point lasting catalog views at the current silver and gold, for a dashboard to read."""
-        views = {
-            name: f"SELECT * FROM parquet.{quoted(path)}"
-            for name, path in self._gold_paths().items()
-        }
-        if self.silver.exists():
-            views[SILVER] = self.silver.as_sql()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name, query in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {query}")
+    def register_gold_in(self, database: str) -> None:
+        """Point views in the session's catalog at the latest release, for a dashboard to read.
+
+        Call it after every release. Other applications see the views if they share the metastore.
+        """
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("The session has no metastore, so the views in %s end with it", database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name, path in self._gold_paths().items():
+            view = f"{_quoted(database)}.{name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS TABLE parquet.{_quoted(path)}")
 
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and releases, which a retention rule may expire."""
@@ -85,3 +82,7 @@ class Warehouse:
             for release in self._releases.latest()
             for name in GOLD_SCHEMAS
         }
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,17 +1,18 @@
 """Keeping the keyed table and its yearly counts current as batches arrive.
 
-Here the stored table is the state. It remembers which copy each row came from, so an arrival is
-compared with a few narrow columns, and only the rows that it really changes are written.
+The state of each job is a narrow table that remembers which copy of every recall is in force. An
+arrival is compared with it, and only the recalls that really change are written. The state is
+updated last, so an arrival that is cut short is found to be due again.
 """
 
 from pyspark.sql import DataFrame
 
 from larder.jobs.gold import GROUP_SCHEMA, GroupCounts, group_moves, memberships
 from larder.operators.cleaning import cleaned
-from larder.operators.latest import last_per_key, newest_copies
+from larder.operators.latest import newest_copies
 from larder.operators.merge import narrowed_to, newer_than_stored
 from larder.runtime import staged
-from larder.schema import KEY, LINEAGE, SILVER_SCHEMA
+from larder.schema import KEY, LINEAGE
 from larder.sources.bronze import BronzeFolder
 from larder.sources.envelopes import rejects
 from larder.sources.versioned import KeyedTable
@@ -25,25 +26,27 @@ _COPY_ORDER = ("batch_key", "landing", "pos")
 def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
     """Merge every new raw file into the warehouse's keyed table, and quarantine what is unfit.
 
-    The table ends up as a full refresh would leave it: a late old file never undoes a newer one.
+    A late old file never undoes a newer one. A file that is overwritten after it was read is not
+    read again; a full refresh, which may be run between two runs of the stream, picks it up.
     """
-    traced = KeyedTable(
+    folder = f"{warehouse.root}/silver_stream"
+    in_force = KeyedTable(
         bronze.spark,
-        warehouse.silver.folder.path,
-        f"{SILVER_SCHEMA}, batch_key string, landing string, pos bigint",
+        f"{folder}/copies",
+        f"{KEY} string, batch_key string, landing string, pos bigint",
         [KEY],
     )
 
     def store(announced: DataFrame, _: int) -> None:
         with staged(bronze.scan_arrived(announced)) as unpacked:
-            # Two landings of one batch can reject the same position.
-            warehouse.quarantine.upsert(last_per_key(rejects(unpacked), LINEAGE, ["content"]))
+            warehouse.quarantine.upsert(rejects(unpacked))
             newest = newest_copies(unpacked, _COPY_ORDER)
-            stored = narrowed_to(traced.read(), unpacked, KEY)
-            traced.upsert(cleaned(newer_than_stored(newest, stored, KEY, _COPY_ORDER)))
+            stored = narrowed_to(in_force.read(), unpacked, KEY)
+            changed = newer_than_stored(newest, stored, KEY, _COPY_ORDER)
+            warehouse.silver.upsert(cleaned(changed))
+            in_force.upsert(changed)
 
-    checkpoint = warehouse.stream_progress.path
-    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint)
+    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, f"{folder}/checkpoint")
 
 
 def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:

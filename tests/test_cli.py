@@ -30,21 +30,15 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert rows_of(loaded.stored_silver()) == rows_of(streamed.stored_silver()) != []
 
 
-def test_a_streamed_warehouse_is_published_but_refuses_batch_loads(spark, tmp_path, caplog):
-    bronze = ["--bronze", str(tmp_path / "bucket")]
-    warehouse = ["--warehouse", str(tmp_path / "tables")]
-    for name in ("b", "c", "a"):
-        batch = envelope({"recall_number": "F-1", "state": name}, {"recall_number": name})
-        write_files(tmp_path / "bucket", {f"bronze/food/{name}.json": batch})
-        assert main(["stream", *bronze, *warehouse], spark) == 0
-        assert main(["publish", *warehouse, "--database", "live"], spark) == 0
-    assert rows_of(spark.table("live.silver_recalls"), "recall_number", "state") == [
-        ("F-1", "c"),
-        *((name, None) for name in "abc"),
-    ]
+def test_stream_and_refresh_can_take_turns(spark, tmp_path):
+    folders = ["--bronze", str(tmp_path / "bucket"), "--warehouse", str(tmp_path / "tables")]
+    assert main(["stream", *folders], spark) == 1
 
-    assert main(["refresh", *bronze, *warehouse], spark) == 1
-    assert "run the stream instead" in caplog.text
+    for name, command, state in [("c", "stream", "c"), ("d", "refresh", "d"), ("a", "stream", "d")]:
+        batch = envelope({"recall_number": "F-1", "state": name})
+        write_files(tmp_path / "bucket", {f"bronze/food/{name}.json": batch})
+        assert main([command, *folders], spark) == 0
+        assert rows_of(Warehouse(spark, folders[-1]).stored_silver(), "state") == [(state,)]
 
 
 def test_a_malformed_date_is_refused_before_the_feed_is_opened(spark, tmp_path, caplog):

@@ -113,13 +113,14 @@ def test_ingest_equals_a_full_refresh_for_any_order_of_files(spark, tmp_path, br
 
 
 def test_ingest_follows_landings_and_takes_files_of_any_age(spark, tmp_path, bronze, warehouse):
-    def land(state):
-        record = {"feed_id": 1, "recall_number": "A", "report_date": "20260930", "state": state}
+    def land(state, number="A"):
+        record = {"feed_id": 1, "recall_number": number, "report_date": "20260930", "state": state}
         land_daily(table(spark, "recall_feed", [record]), bronze, NOON)
 
     def current():
         return rows_of(ingest.live_silver(bronze, warehouse).catch_up(), "recall_number", "state")
 
+    land("replaced before any load", number="Z")
     land("CA")
     assert current() == [("A", "CA")]
 
