@@ -91,16 +91,15 @@ def open_backlog(silver: DataFrame, today: date) -> DataFrame:
         .select(
             "classification",
             "month",
-            F.add_months(F.lead("month").over(by_month), -1).alias("last_month"),
+            F.months_between(F.lead("month").over(by_month), "month").cast("int").alias("months"),
             F.sum("recalls").over(by_month).alias("open_recalls"),
             F.sum("days").over(by_month).alias("start_days"),
         )
         .where(F.col("open_recalls") > 0)
     )
-    months = F.explode(F.sequence("month", "last_month", F.expr("INTERVAL 1 MONTH")))
-    month_end = F.last_day("month")
+    month_end = F.last_day(F.add_months("month", "later"))
     total_age = F.unix_date(month_end) * F.col("open_recalls") - F.col("start_days")
-    return levels.withColumn("month", months).select(
+    return levels.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1))).select(
         month_end.alias("month_end"),
         "classification",
         "open_recalls",

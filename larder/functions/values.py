@@ -11,7 +11,8 @@ def digest(*columns: Column | str) -> Column:
 
     Shuffling it in place of long texts keeps comparisons and grouping narrow.
     """
-    return never_null(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), b"")
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+    return never_null(F.unhex(F.sha2(text, 256)), b"")
 
 
 def collect_in_order(value: str, order: str) -> Column:

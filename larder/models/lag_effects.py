@@ -1,10 +1,12 @@
 """A least-squares model of the disclosure lag as year effect + class effect + hazard effect.
 
-Lags are reduced to one weighted mean per cell, which has the same fit. The classification is free
-text with any number of values, so its effects are eliminated inside Spark by centring each of them
-(the Frisch-Waugh-Lovell theorem). What is left to solve is one equation per year and per hazard.
+Lags are reduced to one weighted mean per cell, which has the same fit. Typing errors can give the
+year or the class very many values, so the effects of whichever has more are eliminated inside Spark
+by centring its groups (the Frisch-Waugh-Lovell theorem). What is left to solve is one equation per
+hazard and per value of the other, never more than the calendar has years.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -25,37 +27,37 @@ def expected_lags(silver: DataFrame, today: date) -> DataFrame:
         .groupBy(F.year("report_date").alias("year"), "classification", "hazard_category")
         .agg(F.count("*").alias("recalls"), F.avg(lag_days(today)).alias("avg_lag"))
     )
-    effects = constant(_shared_effects(cells), "map<string, double>")
-    shared = sum(effects[level] for level in _levels())
-    of_class = Window.partitionBy("classification")
-    unexplained = F.sum(F.col("recalls") * (F.col("avg_lag") - shared)).over(of_class)
-    return cells.withColumn("expected_lag", shared + unexplained / F.sum("recalls").over(of_class))
+    distinct = [F.count_distinct(F.struct(name)).alias(name) for name in ("year", "classification")]
+    sizes = cells.agg(*distinct).first().asDict()
+    solved, centred = sorted(sizes, key=sizes.get)
+    levels = [F.to_json(F.struct(name)) for name in (solved, "hazard_category")]
 
+    effects = constant(_level_effects(cells, levels, centred), "map<string, double>")
+    shared = sum(effects[level] for level in levels)
+    group = Window.partitionBy(centred)
+    unexplained = F.sum(F.col("recalls") * (F.col("avg_lag") - shared)).over(group)
+    return cells.withColumn("expected_lag", shared + unexplained / F.sum("recalls").over(group))
 
-def _levels() -> list[Column]:
-    return [F.format_string("year %d", "year"), F.format_string("hazard %s", "hazard_category")]
 
-
-def _shared_effects(cells: DataFrame) -> dict[str, float]:
-    """Solve the normal equations of the year and hazard effects within classes."""
+def _level_effects(cells: DataFrame, levels: Sequence[Column], centred: str) -> dict[str, float]:
+    """Solve the normal equations of the two ``levels`` of each cell, within ``centred`` groups."""
     # A cell has a sum per variable: its size for each of its two levels, and the total lag.
-    # The within-class scatter is the cells' sum of outer products, minus that of the classes.
+    # The scatter within groups is the cells' sum of outer products, minus that of the groups.
     size = F.col("recalls").cast("double")
-    year, hazard = _levels()
-    sums = F.create_map(year, size, hazard, size, F.lit(_LAG), size * F.col("avg_lag"))
-    per_cell = cells.select("classification", size.alias("size"), sums.alias("sums"))
-    per_class = (
-        per_cell.select("classification", "size", F.explode("sums"))
-        .groupBy("classification", "key")
+    sums = F.create_map(levels[0], size, levels[1], size, F.lit(_LAG), size * F.col("avg_lag"))
+    per_cell = cells.select(centred, size.alias("size"), sums.alias("sums"))
+    per_group = (
+        per_cell.select(centred, "size", F.explode("sums"))
+        .groupBy(centred, "key")
         .agg(F.sum("size").alias("size"), F.sum("value").alias("value"))
-        .groupBy("classification")
+        .groupBy(centred)
         .agg(
             (-F.max("size")).alias("size"),
             F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("sums"),
         )
     )
     entries = (
-        per_cell.unionByName(per_class)
+        per_cell.unionByName(per_group)
         .select("*", F.explode("sums").alias("level", "level_sum"))
         .where(F.col("level") != _LAG)
         .select("*", F.explode("sums").alias("other", "other_sum"))
@@ -64,12 +66,12 @@ def _shared_effects(cells: DataFrame) -> dict[str, float]:
         .collect()
     )
 
-    levels = sorted({entry.level for entry in entries})
-    place = {name: i for i, name in enumerate([*levels, _LAG])}
-    system = np.zeros((len(levels), len(levels) + 1))
+    names = sorted({entry.level for entry in entries})
+    place = {name: i for i, name in enumerate([*names, _LAG])}
+    system = np.zeros((len(names), len(names) + 1))
     for entry in entries:
         system[place[entry.level], place[entry.other]] = entry.scatter
-    return dict(zip(levels, _least_norm_solution(system[:, :-1], system[:, -1]).tolist()))
+    return dict(zip(names, _least_norm_solution(system[:, :-1], system[:, -1]).tolist()))
 
 
 def _least_norm_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ text. Within a set, the matching rule with the lowest priority and then the lowe
 from collections.abc import Callable
 from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -34,10 +34,11 @@ def label_with(
     Texts reach Python in Arrow batches, and each distinct text of a batch is labelled once.
     """
 
-    @F.pandas_udf("string")
-    def label_batch(texts: pd.Series) -> pd.Series:
-        labels = {text: labeller(text) for text in set(texts)}
-        return pd.Series([labels[text] for text in texts], dtype=object)
+    @F.arrow_udf("string")
+    def label_batch(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode(null_encoding="encode")
+        labels = [labeller(text) for text in encoded.dictionary.to_pylist()]
+        return pa.array(labels, pa.string()).take(encoded.indices)
 
     return rows.withColumn(name, label_batch(column))
 

@@ -2,6 +2,7 @@
 
 A group is cut into slices that follow its order. Each slice is numbered on its own and shifted
 by the total size of the slices before it, so only one small row per slice is ever ordered.
+The columns that name a group must not be null.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: str, row_count:
     ``order`` is a numeric or text column, and ``row_count`` the number of rows in all groups.
     """
     if row_count > ROWS_PER_SLICE:
-        return with_offset(rows, group, order, _even_slices(rows, order, row_count), F.lit(1))
+        return with_offset(rows, group, order, even_slices(rows, order, row_count), F.lit(1))
     position = _total_before(F.lit(1), [*group, "slice"], order)
     return rows.withColumn("slice", F.lit(0)).withColumn("offset", position)
 
@@ -60,8 +61,8 @@ def _total_before(value: Column, partition: Sequence[str], order: str) -> Column
     return F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - value
 
 
-def _even_slices(rows: DataFrame, order: str, row_count: int) -> Column:
-    """The number of cut points at or below a row's ``order``, found by binary search.
+def even_slices(rows: DataFrame, order: str, row_count: int) -> Column:
+    """A slice number: how many cut points lie at or below a row's ``order``, by binary search.
 
     The cut points are sampled from the rows, so slices are of similar size however the values
     are spread. They are fixed before use, which makes a retried task slice its rows the same way.
@@ -70,7 +71,8 @@ def _even_slices(rows: DataFrame, order: str, row_count: int) -> Column:
     at_least = 16 * shuffle_partitions(rows.sparkSession)
     wanted = min(max(row_count // ROWS_PER_SLICE, at_least), MAX_SLICES)
     sample = rows.select(order).sample(min(wanted / row_count, 1.0), seed=0)
-    values = [row[order] for row in sample.orderBy(order).limit(2 * MAX_SLICES).collect()]
+    drawn = sample.orderBy(order).limit(2 * MAX_SLICES).collect()
+    values = [row.asDict(recursive=True)[order] for row in drawn]
     cuts = constant(values, f"array<{rows.schema[order].dataType.simpleString()}>")
     halvings = constant([1 << bit for bit in range(len(values).bit_length())][::-1], "array<int>")
 

@@ -1,7 +1,7 @@
 """Runs of equal values in the delivery history of each recall.
 
 An ordinary recall has a few dozen copies and is handled by one window. A placeholder number can
-be shared by a large part of all records, so a hot key's history is cut into slices of bounded
+be shared by a large part of all records, so a hot key's history is cut into slices of similar
 size, and runs that cross a cut are sewn together afterwards.
 """
 
@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.latest import keyed
+from larder.operators.numbering import even_slices
 from larder.operators.skew import hot_key_test
 from larder.schema import KEY, LINEAGE
 
-# A slice of a hot key's history spans at most 2 ** SLICE_BITS positions of one batch.
-SLICE_BITS = 18
-
 
 def value_runs(copies: DataFrame, value: Column) -> DataFrame:
     """One row per maximal run of a recall's consecutive copies that agree in ``value``.
@@ -64,8 +62,9 @@ def _runs_within(history: DataFrame, partition: Sequence[str]) -> DataFrame:
 
 
 def _runs_across_slices(history: DataFrame) -> DataFrame:
-    block = F.shiftright("pos", SLICE_BITS).alias("block")
-    sliced = history.distinct().withColumn("slice", F.struct("batch_key", block))
+    place = F.struct(KEY, *LINEAGE)
+    slices = even_slices(history.withColumn("place", place), "place", history.count())
+    sliced = history.distinct().withColumn("place", place).withColumn("slice", slices)
     pieces = _runs_within(sliced, [KEY, "slice"])
 
     ordered = Window.partitionBy(KEY).orderBy("slice")
@@ -75,6 +74,7 @@ def _runs_across_slices(history: DataFrame) -> DataFrame:
         pieces.groupBy(KEY, "slice")
         .agg(
             F.max("run").alias("pieces"),
+            F.min("from_batch").alias("first_batch"),
             F.min_by("value", "run").alias("first_value"),
             F.max_by("value", "run").alias("last_value"),
         )
@@ -84,7 +84,7 @@ def _runs_across_slices(history: DataFrame) -> DataFrame:
             "slice",
             (F.sum("new_runs").over(ordered) - F.col("pieces")).alias("shift"),
             before.alias("value_before"),
-            F.lead("slice.batch_key").over(ordered).alias("batch_after"),
+            F.lead("first_batch").over(ordered).alias("batch_after"),
         )
     )
 

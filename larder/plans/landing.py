@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.analytics import coverage
 from larder.functions.batch_keys import backfilled_year
-from larder.functions.dates import ReportWindow
+from larder.functions.dates import ReportWindow, utc_clock
 from larder.jobs.landing import backfill, land_by_hand, land_daily, land_requested_days
 from larder.operators.pages import PAGING_LIMIT
 from larder.plans import sql
@@ -149,7 +149,7 @@ def backfill_force(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     batches = backfill(read_table(spark, data_dir, "recall_feed"), bronze, now, force=True)
     landed = bronze.read_landed(batches, [KEY]).groupBy("batch_key").count()
     return (
-        backfill_year_plan(spark, data_dir, now.date())
+        backfill_year_plan(spark, data_dir, utc_clock(now).date())
         .join(landed.withColumn("year", backfilled_year(F.col("batch_key"))), "year", "left")
         .select(
             "year",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import MissingLocationError
-from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key
+from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key, is_batch
 from larder.functions.values import collect_in_order, constant
 from larder.operators.numbering import with_position
 from larder.schema import LINEAGE, SOURCE_FIELDS
@@ -81,8 +81,8 @@ class BronzeFolder:
         self._receipts = Folder(spark, f"{self.root.path}/{_RECEIPTS}")
 
     def restore(self, archive: DataFrame) -> None:
-        """Put the ``object_key`` and ``body`` rows of an archived bucket back as files."""
-        objects.write_objects(archive.where(~F.col("object_key").endswith("/")), self.root)
+        """Put the batches among a bucket's archived ``object_key`` and ``body`` back as files."""
+        objects.write_objects(archive.where(is_batch(F.col("object_key"))), self.root)
 
     def landed_batches(self) -> list[LandedBatch]:
         """The published landed batches that none has replaced: a few per ingest day."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from larder.jobs import captured
-from larder.operators import components, labelling, numbering, runs, skew
+from larder.operators import components, labelling, numbering, skew
 from larder.sources.bronze import BronzeFolder
 from larder.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -56,7 +56,7 @@ def empty_dir(spark, tmp_path_factory):
 def tiny_limits(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for huge tables."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
-    monkeypatch.setattr(runs, "SLICE_BITS", 2)
+    monkeypatch.setattr(numbering, "MAX_SLICES", 60)
     monkeypatch.setattr(numbering, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(labelling, "MAX_INLINE_RULES", 1)

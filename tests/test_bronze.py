@@ -97,8 +97,22 @@ def test_a_root_with_spaces_and_accents_works(spark, tmp_path):
     assert batch_sizes(bronze) == {DAILY_KEY: 1, "bronze/food/a.json": 1}
 
 
+def test_only_json_files_below_the_prefix_are_listed_at_any_depth(bronze):
+    batches = {"bronze/food/_a.json": "", "bronze/food/1/2/3/4/5/6/b.json": "é"}
+    others = ["bronze/food/c.JSON", "bronze/food/d.json.tmp", "bronze/food_trial/e.json"]
+    write_files(folder_of(bronze), batches | dict.fromkeys(others, "{}"))
+    assert dict(bronze.listing().collect()) == dict(zip(batches, [0, 2]))
+
+
+def test_archived_objects_that_are_no_batches_cannot_block_a_restore(spark, bronze):
+    keys = ["logs//x", "bronze/food/2026", "bronze/food/2026/", "bronze/food/2026/a.json"]
+    bronze.restore(table(spark, "bronze_objects", [{"object_key": k, "body": ""} for k in keys]))
+    assert rows_of(bronze.listing()) == [(keys[-1], 0)]
+
+
 def test_an_archived_key_cannot_escape_the_bucket(spark, bronze, tmp_path):
-    archive = table(spark, "bronze_objects", [{"object_key": "../outside.json", "body": "{}"}])
+    escaping = {"object_key": "bronze/food/../../../outside.json", "body": "{}"}
+    archive = table(spark, "bronze_objects", [escaping])
     with pytest.raises(PythonException, match="plain relative path"):
         bronze.restore(archive)
     assert not (tmp_path / "outside.json").exists()

@@ -119,6 +119,21 @@ def test_lag_model_when_the_effects_cannot_be_told_apart(spark, cells):
     assert_least_squares_fit(with_hazard(table(spark, "silver_recalls", rows)))
 
 
+@pytest.mark.parametrize(("years", "classes"), [(150, 3), (3, 150)])
+def test_lag_model_with_many_mistyped_years_or_classes(spark, years, classes):
+    draw = random.Random(8)
+    rows = [
+        {
+            "classification": draw.choice([None, "null", *map(str, range(classes))]),
+            "report_date": date(2020 + draw.randrange(years), 6, 1),
+            "recall_initiation_date": date(2020, 1, 1) + timedelta(draw.randrange(99)),
+            "reason_for_recall": draw.choice(["glass", "listeria", None]),
+        }
+        for _ in range(400)
+    ]
+    assert_least_squares_fit(with_hazard(table(spark, "silver_recalls", rows)))
+
+
 def test_planted_themes_are_found_despite_shared_wording(spark):
     draw = random.Random(7)
     faults = ["rodent droppings", "swollen cans", "pesticide residue", "Listeria", "Listeria"]
