@@ -1,5 +1,7 @@
 """Every named query against its SQL specification, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -41,19 +43,27 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), data_dir, specification(query))
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """Start all selected comparisons side by side; one alone leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.cls is request.cls
+    ]
+    pool, path_of = ThreadPoolExecutor(4), request.getfixturevalue
+    yield {
+        (name, folder): pool.submit(check, spark.newSession(), name, path_of(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+class TestAgainstSql:
+    @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_query(self, comparisons, name, folder):
+        comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
