@@ -97,8 +97,9 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of replaced table versions, for a retention rule to expire."""
-    for path in Warehouse(spark, args.warehouse).obsolete():
+    """List the folders of replaced batches and table versions, for a retention rule to expire."""
+    bronze, warehouse = BronzeFolder(spark, args.bronze), Warehouse(spark, args.warehouse)
+    for path in bronze.obsolete() + warehouse.obsolete():
         print(path)
 
 
@@ -123,7 +124,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "publish": (run_publish, ["--warehouse", "--database", "--now"]),
     "check": (run_check, ["--warehouse", "--now"]),
     "stream": (run_stream, ["--bronze", "--warehouse", "--every"]),
-    "obsolete": (run_obsolete, ["--warehouse"]),
+    "obsolete": (run_obsolete, ["--bronze", "--warehouse"]),
     "query": (run_query, ["name", "--data", "--output"]),
 }
 

@@ -5,15 +5,17 @@ The ``feed`` is what the source serves: raw text fields, and a unique ``feed_id`
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.coverage import loaded_years, year_windows
 from larder.errors import InvalidDateError
 from larder.functions.batch_keys import daily_label, year_label
 from larder.functions.dates import HISTORY_START, ReportWindow, utc_clock
+from larder.runtime import staged
 from larder.sources.bronze import BronzeFolder, LandedBatch
 
 log = logging.getLogger(__name__)
@@ -85,11 +87,14 @@ def backfill(
     pending = F.col("year").isin(pending_years(bronze, today, force))
     plan = year_windows(feed, today).where(pending & (F.col("source_records") > 0))
     sizes = dict(plan.select("year", "source_records").collect())
-    return [
-        batch
-        for years in _steps(sizes, records_per_step)
-        for batch in land_years(feed, bronze, years, today)
-    ]
+    steps = list(_steps(sizes, records_per_step))
+
+    with ExitStack() as cleanup:
+        if len(steps) > 2:
+            # Sort the feed into years once, instead of reading all of it again for every step.
+            by_year = _of_years(feed, list(sizes)).withColumn("report_year", _report_year())
+            feed = cleanup.enter_context(staged(by_year, "report_year")).drop("report_year")
+        return [batch for years in steps for batch in land_years(feed, bronze, years, today)]
 
 
 def pending_years(bronze: BronzeFolder, today: date, force: bool = False) -> list[int]:
@@ -102,9 +107,17 @@ def land_years(
     feed: DataFrame, bronze: BronzeFolder, years: Sequence[int], today: date
 ) -> list[LandedBatch]:
     """Land one batch for each of the given report years that has records."""
-    year = F.substring("report_date", 1, 4)
-    wanted = ReportWindow.years(min(years), max(years)).matches() & year.isin(*map(str, years))
-    return bronze.land(_records(feed).where(wanted), "feed_id", year_label(year), today)
+    label = year_label(_report_year())
+    return bronze.land(_of_years(_records(feed), years), "feed_id", label, today)
+
+
+def _report_year() -> Column:
+    return F.substring("report_date", 1, 4)
+
+
+def _of_years(feed: DataFrame, years: Sequence[int]) -> DataFrame:
+    span = ReportWindow.years(min(years), max(years))
+    return feed.where(span.matches() & _report_year().isin(*map(str, years)))
 
 
 def _steps(sizes: Mapping[int, int], records_per_step: int) -> Iterator[list[int]]:

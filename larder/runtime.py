@@ -35,18 +35,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
     folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, partition_by)
     finally:
         folder.discard()
 
 
-def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _written(rows: DataFrame, folder: ScratchFolder, partition_by: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -55,6 +55,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """How many tasks list or read files: as many as in a sized shuffle, else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows pass the size check by which Spark broadcasts a side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,7 +74,7 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     A setting that the session has made for itself is left alone.
     """
     tuning = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(file_tasks(spark)),
         "spark.sql.files.openCostInBytes": "128k",
     }
     unset = [name for name in tuning if spark.conf.get(name, None) is None]

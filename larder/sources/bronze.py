@@ -13,7 +13,7 @@ replacing a batch destroys nothing.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -89,6 +89,11 @@ class BronzeFolder:
         published = map(LandedBatch.of_receipt, self._receipts.names(_RECEIPT_NAME))
         return list({batch.key: batch for batch in published}.values())
 
+    def obsolete(self) -> list[str]:
+        """The folders of replaced landed batches, which a retention rule may expire."""
+        published = map(LandedBatch.of_receipt, self._receipts.names(_RECEIPT_NAME))
+        return sorted(self._paths(set(published) - set(self.landed_batches())))
+
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of every batch that a load reads. No file is opened."""
         landed = self.landed_batches()
@@ -173,7 +178,7 @@ class BronzeFolder:
         # Deal out the day folders, and then their entries, so that a busy day is split as well.
         return objects.list_objects(self.root, PREFIX, SUFFIX, fan_out=(3, 1))
 
-    def _paths(self, batches: Sequence[LandedBatch]) -> list[str]:
+    def _paths(self, batches: Iterable[LandedBatch]) -> list[str]:
         return [f"{self._landings.path}/{batch.folder}" for batch in batches]
 
     def _pages(self, batches: Sequence[LandedBatch]) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import shuffle_partitions, tuned_for_small_files
+from larder.runtime import file_tasks, tuned_for_small_files
 from larder.sources.folders import Folder
 from larder.sources.tables import file_stream
 
@@ -35,7 +35,7 @@ def list_objects(bucket: Folder, prefix: str, suffix: str, fan_out: Sequence[int
     ``fan_out`` says how many folder levels each stage opens before the folders that it found are
     dealt out to all tasks again. A last stage opens whatever is left.
     """
-    tasks = shuffle_partitions(bucket.spark)
+    tasks = file_tasks(bucket.spark)
     entries = bucket.spark.range(1, numPartitions=1).select(
         F.lit(prefix.rstrip("/")).alias("object_key"),
         F.col("id").alias("size_bytes"),
@@ -50,7 +50,7 @@ def list_objects(bucket: Folder, prefix: str, suffix: str, fan_out: Sequence[int
 def read_objects(listing: DataFrame, bucket: Folder) -> DataFrame:
     """The whole text of each listed file."""
     return (
-        listing.repartition(shuffle_partitions(bucket.spark), "object_key")
+        listing.repartition(file_tasks(bucket.spark), "object_key")
         .mapInPandas(partial(_read_files, bucket.path), "object_key string, body binary")
         .withColumn("body", F.col("body").cast("string"))
     )

@@ -132,6 +132,19 @@ def test_backfill_skips_loaded_years_but_not_those_with_only_daily_batches(spark
     assert before.items() <= files_of(bronze).items()
 
 
+def test_a_backfill_in_many_steps_lands_the_same_batches_as_in_one(spark, bronze, tmp_path):
+    feed = feed_of(spark, "20210505", "20190505", "20200230", "20201231", "20200101")
+    stepwise = BronzeFolder(spark, str(tmp_path / "stepwise"))
+    batches = backfill(feed, stepwise, NOON, records_per_step=1)
+    assert len({batch.landing for batch in batches}) == 3
+    backfill(feed, bronze, NOON)
+
+    def pages(folder):
+        return sorted(part.read_text() for part in folder_of(folder).rglob("*.json"))
+
+    assert pages(stepwise) == pages(bronze)
+
+
 def test_a_stopped_backfill_keeps_finished_years_and_hides_the_unfinished(spark, bronze):
     class StoreThatFails(BronzeFolder):
         def publish(self, batch):

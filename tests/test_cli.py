@@ -18,8 +18,10 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
     assert main(["publish", *warehouse, *now, "--database", "dashboard"], spark) == 0
     assert "recalls_by_hazard" in capsys.readouterr().out
     assert spark.newSession().table("dashboard.recalls_by_firm").count() == 20
-    assert main(["obsolete", *warehouse], spark) == 0
+    assert main(["land", *feed, *bronze, *now], spark) == 0
+    assert main(["obsolete", *bronze, *warehouse], spark) == 0
     assert [path.split("/")[-2] for path in capsys.readouterr().out.split()] == [
+        "ingest_date=2026-10-08",
         "silver_recalls",
         "quarantine",
         "gold",
