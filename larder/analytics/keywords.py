@@ -7,7 +7,7 @@ from larder.functions.hazard import HAZARD_KEYWORDS, OTHER, KeywordRules, hazard
 from larder.functions.values import constant
 from larder.operators.labelling import with_decisions
 from larder.runtime import materialize
-from larder.schema import KEY, REASON
+from larder.schema import REASON
 
 
 def keyword_hits(silver: DataFrame, rules: KeywordRules = HAZARD_KEYWORDS) -> DataFrame:
@@ -46,12 +46,13 @@ def keyword_hits(silver: DataFrame, rules: KeywordRules = HAZARD_KEYWORDS) -> Da
 def rule_agreement(silver: DataFrame, rules: DataFrame) -> DataFrame:
     """Cross-tabulate the stored hazard label against the label of each set in a rule table.
 
-    All sets are tried in one pass. A set's unmatched recalls are what its matches leave over.
+    All sets are tried once per distinct reason. A set's ``other`` is what its matches leave over.
     """
+    reasons = silver.groupBy(REASON, "hazard_category").count()
     decided = materialize(
-        with_decisions(silver.select(KEY, REASON, "hazard_category"), REASON, KEY, rules)
+        with_decisions(reasons, REASON, row_id=REASON, rules=rules)
         .groupBy("hazard_category", "decisions")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     # One entry per hazard category, handed to every rule set as its starting count of "other".
     totals = decided.groupBy("hazard_category").agg(F.sum("count").alias("count"))

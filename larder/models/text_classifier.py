@@ -44,13 +44,21 @@ class TextClassifier:
         total = sum(sizes.values())
         # A vocabulary grows roughly with the square root of the amount of text.
         bits = min(max(total.bit_length() // 2 + 6, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        known = examples.where(F.col(label).isin(labels))
-        training = _with_features(known, columns, 1 << bits).select(
-            "features", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label")
+        index = F.array_position(F.lit(labels), F.col(label)) - 1
+        # Equal texts are weighted instead of being split into words and visited again and again.
+        distinct = (
+            examples.where(F.col(label).isin(labels))
+            .groupBy(*columns, index.alias("label_index"))
+            .count()
+        )
+        training = _with_features(distinct, columns, 1 << bits).select(
+            "features", F.col("label_index").alias("label"), "count"
         )
         # The lasso drops words whose tie to the label is within noise, which shrinks as 1/sqrt(n).
         penalty = min(0.02, 1 / math.sqrt(total))
-        learner = LogisticRegression(maxIter=PASSES, regParam=penalty, elasticNetParam=1.0)
+        learner = LogisticRegression(
+            weightCol="count", maxIter=PASSES, regParam=penalty, elasticNetParam=1.0
+        )
         try:
             model = learner.fit(training.persist())
         finally:
@@ -63,9 +71,9 @@ class TextClassifier:
             scored = rows.withColumn("scores", F.array(F.lit(1.0)))
         else:
             featured = _with_features(rows, self.columns, self.model.numFeatures)
-            scored = self.model.transform(featured).withColumn(
-                "scores", vector_to_array(F.col("probability"))
-            )
+            # Rounded, because the last digits depend on the order in which tasks finished.
+            scores = F.transform(vector_to_array(F.col("probability")), lambda p: F.round(p, 6))
+            scored = self.model.transform(featured).withColumn("scores", scores)
         labels = F.lit(list(self.labels))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select(

@@ -18,7 +18,7 @@ from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 
 # Up to this many rules are tried on each row in place. A longer list is joined to the texts.
-MAX_INLINE_RULES = 500
+MAX_INLINE_RULES = 200
 # How many leading characters of a keyword that join matches on.
 ANCHOR_LENGTH = 8
 
@@ -62,7 +62,10 @@ def label_by_rules(
 
 
 def with_decisions(rows: DataFrame, column: str, row_id: str, rules: DataFrame) -> DataFrame:
-    """Add ``decisions``: an array with the deciding rule of each set that matches the text."""
+    """Add ``decisions``: an array with the deciding rule of each set that matches the text.
+
+    ``row_id`` is a column that tells rows with the same text apart.
+    """
     usable = rules.where(F.col("keyword") != "").select(
         "rule_set",
         F.struct("priority", "rule_id").alias("rank"),
@@ -78,22 +81,14 @@ def with_decisions(rows: DataFrame, column: str, row_id: str, rules: DataFrame)
 
 def _inline_decisions(rules: list[Row]) -> Column:
     ordered = sorted(rules, key=lambda rule: (rule.rule_set, rule.rank))
-    sets = constant(
-        [
-            [rule.asDict(recursive=True) for rule in members]
-            for _, members in groupby(ordered, key=lambda rule: rule.rule_set)
-        ],
-        f"array<array<struct<needle string, decision {_DECISION_TYPE}>>>",
-    )
-
-    def decide(text: Column) -> Column:
-        def first_match(members: Column) -> Column:
-            return F.get(F.filter(members, lambda rule: text.contains(rule["needle"])), 0)
-
-        return F.array_compact(F.transform(sets, first_match))["decision"]
-
-    # As the argument of a lambda, the text is lower-cased once instead of once per rule.
-    return F.get(F.transform(F.array("lowered"), decide), 0)
+    decisions = constant([rule.decision.asDict() for rule in ordered], f"array<{_DECISION_TYPE}>")
+    text = F.col("lowered")
+    first_matches = [
+        F.coalesce(*(F.when(text.contains(rule.needle), place) for place, rule in members))
+        for _, members in groupby(enumerate(ordered), key=lambda entry: entry[1].rule_set)
+    ]
+    places = F.array_compact(F.array(*first_matches).cast("array<int>"))
+    return F.transform(places, lambda place: F.get(decisions, place))
 
 
 def _joined_decisions(rows: DataFrame, row_id: str, rules: DataFrame) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.analytics import summaries
 from larder.jobs.daily import bronze_to_gold, run_daily
 from larder.jobs.gold import GroupCounts, group_moves, memberships, movement_report, publish
-from larder.operators.cleaning import cleaned
-from larder.operators.latest import newest_copies
+from larder.operators.cleaning import current_recalls
 from larder.plans import sql
 from larder.plans.landing import DAILY_LANDING_SQL
 from larder.plans.snapshot import NOW, TODAY, empty_warehouse, restored_bronze, restored_stores
 from larder.runtime import materialize, scratch_folder
-from larder.schema import LINEAGE
 from larder.sources.tables import read_silver, read_table
 
 
@@ -180,8 +178,8 @@ DAILY_RUN_SQL = _gold_rows_sql(
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored yearly counts from the changes of a merge, and show how each group moved."""
     stored = memberships(read_silver(spark, data_dir))
-    copies = memberships(cleaned(read_table(spark, data_dir, "bronze_records")), *LINEAGE)
-    moves = materialize(group_moves(stored, newest_copies(copies)))
+    delivered = memberships(current_recalls(read_table(spark, data_dir, "bronze_records")))
+    moves = materialize(group_moves(stored, delivered))
 
     counts = GroupCounts(spark, scratch_folder(spark, "counts").path)
     counts.rebuild(stored)

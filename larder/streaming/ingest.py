@@ -8,11 +8,11 @@ updated last, so an arrival that is cut short is found to be due again.
 from pyspark.sql import DataFrame
 
 from larder.jobs.gold import GROUP_SCHEMA, GroupCounts, group_moves, memberships
-from larder.operators.cleaning import cleaned
+from larder.operators.cleaning import cleaned, declared_fields
 from larder.operators.latest import newest_copies
 from larder.operators.merge import narrowed_to, newer_than_stored
 from larder.runtime import staged
-from larder.schema import KEY, LINEAGE
+from larder.schema import KEY, LINEAGE, REASON
 from larder.sources.bronze import BronzeFolder
 from larder.sources.envelopes import rejects
 from larder.sources.versioned import KeyedTable
@@ -61,12 +61,14 @@ def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:
     )
 
     def store(arrived: DataFrame, arrival: int) -> None:
-        with staged(newest_copies(arrived)) as newest:
+        recalls = cleaned(declared_fields(newest_copies(arrived), keep=LINEAGE))
+        with staged(memberships(recalls, *LINEAGE)) as newest:
             stored = narrowed_to(members.read(), newest, KEY)
             changed = newer_than_stored(newest, stored, KEY, LINEAGE)
             # The counts go first: on a replay they are skipped, and the members are still due.
             counts.apply(group_moves(stored, changed), merge_id=str(arrival))
             members.upsert(changed)
 
-    narrow = memberships(cleaned(copies), *LINEAGE)
+    # Spark prunes no columns across foreachBatch, so the stream itself asks only for these.
+    narrow = copies.select(KEY, *LINEAGE, "report_date", "classification", REASON)
     return LiveTable(narrow, store, counts.read, f"{folder}/checkpoint")
