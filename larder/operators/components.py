@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("component", "priority").alias("component"))
         )
         passes.append(merged)
-        half_renamed = materialize(_renamed(edges, "a", merged, spread_by="b"))
+        # Without repeats, the edges of a hub differ in their other end and can be spread by it.
+        half_renamed = materialize(_renamed(edges, "a", merged, spread_by="b").distinct())
         edges = _distinct_links(_renamed(half_renamed, "b", merged, spread_by="a"))
 
     components = materialize(_nominations(edges, 1, seed=len(passes)).drop("priority"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.latest import keyed
 from larder.operators.numbering import even_slices
-from larder.operators.skew import hot_key_test
+from larder.operators.skew import hot_keys, is_among
 from larder.schema import KEY, LINEAGE
 
 
@@ -28,9 +28,10 @@ def value_runs(copies: DataFrame, value: Column) -> DataFrame:
     - ``last_batch``, the batch of the recall's newest copy, on its last run only.
     """
     history = keyed(copies).select(KEY, *LINEAGE, value.alias("value"))
-    is_hot = hot_key_test(history, [KEY])
-    if is_hot is None:
+    hot = hot_keys(history, [KEY])
+    if not hot:
         return _runs_within(history, [KEY])
+    is_hot = is_among(hot, [KEY])
     ordinary = _runs_within(history.where(~is_hot), [KEY])
     return ordinary.unionByName(_runs_across_slices(history.where(is_hot)))
 

@@ -1,28 +1,35 @@
 """Finding the keys that would overload one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.values import constant
 from larder.runtime import is_small, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
+# Salts land on tasks at random, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 16
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that is true on the rows of hot keys, or ``None`` if there are no such keys.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key, and how many shuffle tasks' fair share of the rows it holds.
 
-    A key is hot when it alone holds more than one shuffle task's fair share of the rows. Fewer
-    keys than there are tasks can do so, which bounds the list that this function collects. Keys
-    are told apart by their hash: a collision merely treats an ordinary key as a hot one.
+    A key is hot when that is more than one. Fewer keys than there are tasks can be, which bounds
+    what this function collects. A hash collision merely treats an ordinary key as a hot one.
     """
-    key_hash = F.xxhash64(*key)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
     fair_share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS)))
+    return dict(hot.select("key_hash", F.col("count") / fair_share).collect())
+
+
+def is_among(hot: Iterable[int], key: Sequence[str]) -> Column:
+    """Whether a row has one of the ``hot_keys``."""
+    return F.xxhash64(*key).isin(list(hot))
 
 
 def lookup_join(
@@ -34,10 +41,12 @@ def lookup_join(
     table's rows for that key are repeated for every salt. Other keys are joined as usual, and so
     is a table small enough for Spark to broadcast. ``how`` is ``inner`` or one of the left joins.
     """
-    is_hot = None if is_small(table) else hot_key_test(rows, on)
-    if is_hot is None:
+    hot = {} if is_small(table) else hot_keys(rows, on)
+    if not hot:
         return rows.join(table, list(on), how)
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    needed = constant([math.ceil(tasks * SALTS_PER_TASK) for tasks in hot.values()], "array<int>")
+    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), needed)
+    salts = F.when(is_among(hot, on), by_key[F.xxhash64(*on)]).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")

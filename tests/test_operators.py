@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,7 @@ from larder.operators.latest import newest_copies
 from larder.operators.merge import merge, newer_than_stored, overlay
 from larder.operators.numbering import with_position
 from larder.operators.runs import value_runs
-from larder.operators.skew import hot_key_test, lookup_join
+from larder.operators.skew import hot_keys, is_among, lookup_join
 from larder.schema import RECORD_FIELDS
 from tests.brute_force import linked_groups
 from tests.support import in_order, key_of, plan_of, rows_of, table
@@ -72,8 +73,10 @@ def test_only_new_keys_and_higher_versions_count_as_newer(spark):
 
 def test_hot_keys_are_found_and_joined_without_loss(spark, tiny_limits):
     rows = spark.range(3_000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    assert rows_of(rows.where(hot_key_test(rows, ["k"])).select("k").distinct()) == [(0,)]
-    assert hot_key_test(rows, ["id"]) is None
+    hot = hot_keys(rows, ["k"])
+    assert list(hot.values()) == [pytest.approx(8 / 3)]
+    assert rows_of(rows.where(is_among(hot, ["k"])).select("k").distinct()) == [(0,)]
+    assert hot_keys(rows, ["id"]) == {}
 
     names = spark.range(0, 3_000, 2).select(F.col("id").alias("k"), (-F.col("id")).alias("name"))
     for how in ("inner", "left", "left_semi"):
@@ -82,6 +85,16 @@ def test_hot_keys_are_found_and_joined_without_loss(spark, tiny_limits):
         assert rows_of(joined) == rows_of(rows.join(names, "k", how))
 
 
+def test_a_key_with_a_third_of_the_rows_is_joined_by_all_tasks(spark, tiny_limits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    joined = lookup_join(rows, session.range(9_000).toDF("k"), ["k"], "id")
+    task_sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert task_sizes.total() == 9_000 and max(task_sizes.values()) < 1.5 * 9_000 / 8
+
+
 @pytest.mark.parametrize("data_type", ["bigint", "string"])
 def test_positions_are_exact_and_slices_small_for_clustered_values(spark, tiny_limits, data_type):
     values = [*range(400), *(2**power for power in range(10, 62)), -(2**62)]
