@@ -110,6 +110,11 @@ class ReportWindow:
         """Both ends as ``yyyyMMdd``."""
         return self.start.isoformat().replace("-", ""), self.end.isoformat().replace("-", "")
 
+    def halves(self) -> tuple["ReportWindow", "ReportWindow"]:
+        """A window of several days cut in two; an odd day goes to the first half."""
+        middle = self.start + timedelta((self.end - self.start).days // 2)
+        return ReportWindow(self.start, middle), ReportWindow(middle + timedelta(1), self.end)
+
     def matches(self, column: str = "report_date") -> Column:
         """Whether raw date text names a day of the window.
 

@@ -9,7 +9,7 @@ from larder.analytics.fetches import outcomes
 from larder.functions.dates import ReportWindow, utc_clock
 from larder.jobs.captured import vet_outcomes
 from larder.jobs.landing import land_years, pending_years
-from larder.operators.pages import assembled_records
+from larder.operators.pages import placed_pages
 from larder.sources.bronze import BronzeFolder, LandedBatch
 from larder.sources.paged_api import PagedApi
 
@@ -17,18 +17,28 @@ from larder.sources.paged_api import PagedApi
 def fetch_feed(spark: SparkSession, api: PagedApi, window: ReportWindow) -> DataFrame:
     """The records of one window as a feed for the landing jobs; empty if nothing matches.
 
-    A window that is too large to page through, or that was not received in full, raises.
+    A window that is too large to page through is halved until it fits. A single day that does
+    not fit, or a window that was not received in full, raises; its run is named after its start.
     """
     run = spark.range(1, numPartitions=1).select(
-        F.col("id").alias("run_id"),
+        F.lit(window.bounds[0]).cast("bigint").alias("run_id"),
         F.lit(window.start).alias("window_start"),
         F.lit(window.end).alias("window_end"),
         F.lit(None).cast("string").alias("bucket"),
     )
     pages = api.capture(run)
-    vet_outcomes(outcomes(run, pages), strict=True)
-    records = assembled_records(pages).drop("run_id", "declared", "last_updated")
-    return records.withColumnRenamed("pos", "feed_id")
+    report = outcomes(run, pages)
+    if window.start < window.end and report.first().outcome == "oversize":
+        first, second = (fetch_feed(spark, api, half) for half in window.halves())
+        return first.unionByName(second, allowMissingColumns=True)
+
+    vet_outcomes(report, strict=True)
+    feed_id = F.shiftleft("run_id", 32) + F.col("offset") + F.col("index")
+    return (
+        placed_pages(pages, run.select("run_id"))
+        .select("*", F.posexplode("results").alias("index", "record"))
+        .select(feed_id.alias("feed_id"), "record.*")
+    )
 
 
 def backfill_from_api(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.errors import RejectedInputError
 from larder.functions.hazard import HAZARDS
 from larder.operators.cleaning import current_recalls
+from larder.operators.latest import newest_copies
 from larder.operators.merge import merge
 from larder.runtime import materialize, staged
 from larder.schema import KEY, RECORD_FIELDS
@@ -69,7 +70,11 @@ def screened_scan(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = Fal
 
 def refresh(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = False) -> LoadReport:
     """The main load: screen every raw batch and merge each recall's newest copy into the table."""
-    return _load(screened_scan(bronze, warehouse, strict), warehouse)
+    copies = screened_scan(bronze, warehouse, strict)
+    report = _load(copies, warehouse)
+    if warehouse.copies_in_force.exists():
+        warehouse.copies_in_force.replace(newest_copies(copies))
+    return report
 
 
 def load_records(copies: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadReport:

@@ -37,6 +37,8 @@ SOURCE_FIELDS = (
 
 # Where a copy of a record was delivered. Sorting by these columns puts the newest copy last.
 LINEAGE = ("batch_key", "pos")
+# The same over time: a batch that is landed again keeps its key and outranks its earlier landing.
+COPY_ORDER = ("batch_key", "landing", "pos")
 
 # Field values with a meaning of their own: the number sent for a recall that has none yet, the
 # status of a closed recall, and the classes from gravest to mildest.
@@ -61,6 +63,7 @@ SILVER_SCHEMA = (
     f"{columns_of('string', (KEY, *TEXT_FIELDS))}, {columns_of('date', DATE_FIELDS)}, "
     "hazard_category string"
 )
+COPY_SCHEMA = f"{KEY} string, batch_key string, landing string, pos bigint"
 QUARANTINE_SCHEMA = "batch_key string, pos bigint, reason string, content string"
 GOLD_SCHEMAS = {
     "recalls_by_year_class": "year int, classification string, recall_count bigint",

@@ -7,8 +7,8 @@ A batch is stored in one of two ways, and readers see no difference between them
   in ``<root>/bronze/landed/<landing>/ingest_date=<day>/label=<label>/``.
 
 A landed batch counts only once it has a receipt in ``<root>/bronze/receipts/``, and from then on
-takes the place of every earlier batch with its key. So a stopped landing is invisible, and
-replacing a batch destroys nothing.
+takes the place of earlier landings and of any delivered file with its key. So a stopped landing is
+invisible, and replacing a batch destroys nothing.
 """
 
 import logging
@@ -124,13 +124,17 @@ class BronzeFolder:
         delivered = objects.stream_listing(self.root, PREFIX, SUFFIX)
         return delivered.unionByName(objects.stream_listing(self.root, _RECEIPTS, ".txt"))
 
+    def unannounced(self) -> DataFrame:
+        """The delivered files that ``arrivals`` cannot see: empty ones and hidden names."""
+        return objects.unstreamable(self._delivered())
+
     def scan_arrived(self, announced: DataFrame) -> DataFrame:
-        """``scan`` for one micro-batch of ``arrivals``, plus the files that are never announced."""
+        """``scan`` for one micro-batch of ``arrivals``, plus the ``unannounced`` files."""
         is_receipt = F.col("object_key").startswith(_RECEIPTS)
         receipts = announced.where(is_receipt).select(F.substring_index("object_key", "/", -1))
         new = {name for (name,) in receipts.collect()}
         landed = self.landed_batches()
-        files = objects.unstreamable(self._delivered()).unionByName(announced.where(~is_receipt))
+        files = self.unannounced().unionByName(announced.where(~is_receipt))
         return self._unpacked(
             _not_replaced(files, landed), [batch for batch in landed if batch.receipt in new]
         )

@@ -19,7 +19,7 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(location).toString()
+        self.path: str = self._files.makeQualified(location).toString().rstrip("/")
 
     def create(self) -> "Folder":
         """Make the folder unless it is there already."""

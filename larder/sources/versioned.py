@@ -22,7 +22,7 @@ from larder.sources.folders import VersionedFolder
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.2
 
-_CHANGES, _ALL_CHANGES = ".changes", ".all.changes"
+_CHANGES, _ALL_CHANGES, _TAG = ".changes", ".all.changes", ".tag-"
 
 
 class Table:
@@ -50,8 +50,9 @@ class Table:
         return any(self.folder.published(_tag_suffix(tag)))
 
     def obsolete(self) -> list[str]:
-        """The paths of the versions that no new reader needs."""
-        return self.folder.paths_replaced_by(self._live())
+        """The paths of the versions that no new reader needs and that record no tag."""
+        replaced = self.folder.paths_replaced_by(self._live())
+        return [path for path in replaced if _TAG not in path.rpartition("/")[2]]
 
     def _live(self) -> list[str]:
         return self.folder.latest()
@@ -114,4 +115,4 @@ class KeyedTable(Table):
 def _tag_suffix(tag: str) -> str:
     if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
         raise ValueError(f"A tag holds only letters, digits, '_' and '-': got {tag!r}")
-    return f".tag-{tag}"
+    return _TAG + tag

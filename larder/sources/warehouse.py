@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import MissingLocationError
 from larder.runtime import run_together
-from larder.schema import GOLD_SCHEMAS, KEY, LINEAGE, QUARANTINE_SCHEMA, SILVER_SCHEMA
+from larder.schema import COPY_SCHEMA, GOLD_SCHEMAS, KEY, LINEAGE, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from larder.sources.folders import VersionedFolder
 from larder.sources.versioned import KeyedTable
 
@@ -28,6 +28,8 @@ class Warehouse:
         self.root = root
         self.silver = KeyedTable(spark, f"{root}/{SILVER}", SILVER_SCHEMA, [KEY])
         self.quarantine = KeyedTable(spark, f"{root}/{QUARANTINE}", QUARANTINE_SCHEMA, LINEAGE)
+        # Which copy each silver row came from. Only a stream needs that, and so creates it.
+        self.copies_in_force = KeyedTable(spark, f"{root}/copies_in_force", COPY_SCHEMA, [KEY])
         self._releases = VersionedFolder(spark, f"{root}/gold")
 
     def stored_silver(self) -> DataFrame:
@@ -74,7 +76,8 @@ class Warehouse:
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and releases, which a retention rule may expire."""
         releases = self._releases.paths_replaced_by(self._releases.latest())
-        return [*self.silver.obsolete(), *self.quarantine.obsolete(), *releases]
+        tables = (self.silver, self.quarantine, self.copies_in_force)
+        return [path for table in tables for path in table.obsolete()] + releases
 
     def _gold_paths(self) -> dict[str, str]:
         return {

@@ -12,41 +12,37 @@ from larder.operators.cleaning import cleaned, declared_fields
 from larder.operators.latest import newest_copies
 from larder.operators.merge import narrowed_to, newer_than_stored
 from larder.runtime import staged
-from larder.schema import KEY, LINEAGE, REASON
+from larder.schema import COPY_ORDER, KEY, LINEAGE, REASON
 from larder.sources.bronze import BronzeFolder
 from larder.sources.envelopes import rejects
 from larder.sources.versioned import KeyedTable
 from larder.sources.warehouse import Warehouse
 from larder.streaming.live import LiveTable
 
-# A batch that is landed again keeps its key, so its later landing must outrank the earlier one.
-_COPY_ORDER = ("batch_key", "landing", "pos")
-
 
 def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
     """Merge every new raw file into the warehouse's keyed table, and quarantine what is unfit.
 
-    A late old file never undoes a newer one. A file that is overwritten after it was read is not
-    read again; a full refresh, which may be run between two runs of the stream, picks it up.
+    A late old file never undoes a newer one. What is taken back, by overwriting a file or landing
+    a batch again without it, takes a full refresh; that may be run between runs of the stream.
     """
-    folder = f"{warehouse.root}/silver_stream"
-    in_force = KeyedTable(
-        bronze.spark,
-        f"{folder}/copies",
-        f"{KEY} string, batch_key string, landing string, pos bigint",
-        [KEY],
-    )
 
-    def store(announced: DataFrame, _: int) -> None:
+    def store(announced: DataFrame, _: int | None = None) -> None:
         with staged(bronze.scan_arrived(announced)) as unpacked:
             warehouse.quarantine.upsert(rejects(unpacked))
-            newest = newest_copies(unpacked, _COPY_ORDER)
-            stored = narrowed_to(in_force.read(), unpacked, KEY)
-            changed = newer_than_stored(newest, stored, KEY, _COPY_ORDER)
+            newest = newest_copies(unpacked, COPY_ORDER)
+            in_force = narrowed_to(warehouse.copies_in_force.read(), unpacked, KEY)
+            changed = newer_than_stored(newest, in_force, KEY, COPY_ORDER)
             warehouse.silver.upsert(cleaned(changed))
-            in_force.upsert(changed)
+            warehouse.copies_in_force.upsert(changed)
+
+    def store_unannounced() -> None:
+        if not bronze.unannounced().isEmpty():
+            # An arrival that announces nothing still reads these files.
+            store(bronze.unannounced().limit(0))
 
-    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, f"{folder}/checkpoint")
+    checkpoint = f"{warehouse.root}/stream_checkpoint"
+    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint, store_unannounced)
 
 
 def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:

@@ -25,6 +25,7 @@ class LiveTable:
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     checkpoint: str
+    when_nothing_arrived: Callable[[], object] | None = None
 
     def keep_current(self, every: str = "1 minute") -> None:
         """Look for new input at an interval, until the query is stopped or fails."""
@@ -32,17 +33,23 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""
-        self._run(availableNow=True)
+        if not self._run(availableNow=True) and self.when_nothing_arrived:
+            self.when_nothing_arrived()
         return self.read()
 
-    def _run(self, **trigger: object) -> None:
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store_and_log)
+    def _run(self, **trigger: object) -> int:
+        arrivals = 0
+
+        def store(rows: DataFrame, arrival: int) -> None:
+            nonlocal arrivals
+            self.store(rows, arrival)
+            arrivals += 1
+            log.info("Stored arrival %d of %s", arrival, self.checkpoint)
+
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(store)
         with tuned_for_small_files(self.updates.sparkSession):
             writer.trigger(**trigger).start(checkpointLocation=self.checkpoint).awaitTermination()
-
-    def _store_and_log(self, rows: DataFrame, arrival: int) -> None:
-        self.store(rows, arrival)
-        log.info("Stored arrival %d of %s", arrival, self.checkpoint)
+        return arrivals
 
 
 def live_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> LiveTable:

@@ -36,7 +36,9 @@ def test_stream_and_refresh_can_take_turns(spark, tmp_path):
     folders = ["--bronze", str(tmp_path / "bucket"), "--warehouse", str(tmp_path / "tables")]
     assert main(["stream", *folders], spark) == 1
 
-    for name, command, state in [("c", "stream", "c"), ("d", "refresh", "d"), ("a", "stream", "d")]:
+    write_files(tmp_path / "bucket", {"bronze/food/d.json": envelope()})
+    steps = [("a", "stream", "a"), ("d", "refresh", "d"), ("c", "stream", "d")]
+    for name, command, state in [*steps, ("e/_hidden", "stream", "e/_hidden")]:
         batch = envelope({"recall_number": "F-1", "state": name})
         write_files(tmp_path / "bucket", {f"bronze/food/{name}.json": batch})
         assert main([command, *folders], spark) == 0

@@ -43,7 +43,19 @@ def test_pages_are_requested_until_the_total_is_reached(spark):
         return 200, 5, [{"recall_number": number} for number in "ABACD"[start : start + 2]]
 
     feed = fetch_feed(spark, api_of(answer), WINDOW)
-    assert rows_of(feed, "feed_id", "recall_number") == list(enumerate("ABACD"))
+    assert [row.recall_number for row in feed.orderBy("feed_id").collect()] == list("ABACD")
+
+
+def test_an_oversize_window_is_fetched_in_halves(spark):
+    def answer(parameters, _):
+        days = parameters["search"].removeprefix("report_date:")
+        return 200, 25_001 if days == "[20260924 TO 20261007]" else 1, [{"state": days}]
+
+    feed = fetch_feed(spark, api_of(answer), WINDOW).orderBy("feed_id")
+    assert [row.state for row in feed.collect()] == [
+        "[20260924 TO 20260930]",
+        "[20261001 TO 20261007]",
+    ]
 
 
 def test_no_match_is_an_empty_feed(spark):
@@ -74,7 +86,7 @@ def test_the_key_is_sent_only_when_set_and_never_shown(spark, api_key):
 def test_backfill_asks_for_pending_years_only_and_keeps_unknown_fields(spark, tmp_path, bronze):
     loaded = {key_of("2026/01/01", f"{year}_full"): envelope() for year in range(2004, 2026)}
     write_files(tmp_path / "bucket", loaded)
-    record = {"recall_number": "A", "report_date": "20260930", "lots": [1, {"a": True}], "a.b": "x"}
+    record = {"report_date": "20260930", "lots": [1, {"a": True}], "a.b": "x", "last_updated": "y"}
 
     def answer(parameters, _):
         assert parameters["search"] == "report_date:[20260101 TO 20261231]"

@@ -33,6 +33,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
     table.replace(spark.createDataFrame([("b", 2)], SCHEMA), tag="x")
     assert rows_of(table.read()) == [("b", 2)] and table.has_tag("x")
+    table.replace(table.read())
+    assert not any("tag-x" in folder for folder in table.obsolete())
 
 
 @pytest.mark.parametrize(("rewrite_share", "obsolete"), [(0.2, 4), (100, 6)])
