@@ -2,5 +2,6 @@
 
 A query that writes does so in a new scratch folder and returns what it reads back from there.
 Where plain SQL can state a result, ``<QUERY>_SQL`` beside the query does so in DuckDB's dialect,
-as an independent specification that the tests hold the query to.
+as an independent specification that the tests hold the query to. It is written to be obviously
+right on small tables, often by brute force, and is never run by a job.
 """

@@ -63,11 +63,56 @@ TOP_FIRMS_BY_STATE_SQL = """
     FROM counts WHERE state IS NOT NULL AND recalling_firm IS NOT NULL QUALIFY place <= 20"""
 
 
+def _reachable_sql(ties: str) -> str:
+    """Recursive tables that pair each ``item`` with every ``other`` along shared ``tie`` values."""
+    return f"""
+    ties AS ({ties}),
+    reachable(item, other) AS (
+        SELECT item, item FROM ties
+        UNION
+        SELECT reachable.item, next.item
+        FROM reachable JOIN ties ON ties.item = other JOIN ties AS next USING (tie))"""
+
+
 def firm_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each firm, which the exact-text ranking counts as separate firms."""
     return linkage.firm_spellings(read_table(spark, data_dir, "silver_recalls"))
 
 
+# A name is tied to its plain form, and to that form with one letter or one gap as a wildcard.
+_SPELLING_TIES = """
+    SELECT recalling_firm AS item, unnest([[form]] || if(length(form) < 8, [], flatten([
+        [[form[:i], form[i + 1:]], [form[:i], form[i + 2:]]] FOR i IN range(length(form) + 1)
+    ]))) AS tie
+    FROM names"""
+FIRM_NAME_GROUPS_SQL = f"""
+    WITH RECURSIVE names AS (
+        SELECT recalling_firm, count(*) AS recall_count,
+            regexp_replace({sql.lower("recalling_firm")}, '[ ,.]', '', 'g') AS form
+        FROM silver_recalls WHERE recalling_firm IS NOT NULL GROUP BY recalling_firm),
+    {_reachable_sql(_SPELLING_TIES)}
+    SELECT own.recalling_firm, own.recall_count,
+        first(other ORDER BY member.recall_count DESC, other) AS main_name,
+        count(*) AS spellings, sum(member.recall_count)::BIGINT AS group_recalls
+    FROM names AS own JOIN reachable ON item = own.recalling_firm
+    JOIN names AS member ON other = member.recalling_firm GROUP BY 1, 2"""
+
+
 def recall_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-level recalls joined into incidents, so that one fault counts once."""
     return linkage.incidents(read_table(spark, data_dir, "silver_recalls"))
+
+
+# Two report dates are at most 14 days apart if the 15 days that start at each of them overlap.
+_INCIDENT_TIES = """
+    SELECT recall_number AS item, ['self', recall_number] AS tie FROM silver_recalls
+    UNION ALL SELECT recall_number, ['start', recalling_firm, recall_initiation_date::VARCHAR]
+    FROM silver_recalls WHERE recalling_firm != '' AND recall_initiation_date IS NOT NULL
+    UNION ALL SELECT recall_number,
+        ['reason', reason_for_recall, (report_date + unnest(range(15))::INT)::VARCHAR]
+    FROM silver_recalls WHERE reason_for_recall != '' AND report_date IS NOT NULL"""
+RECALL_INCIDENT_GROUPS_SQL = f"""
+    WITH RECURSIVE {_reachable_sql(_INCIDENT_TIES)}
+    SELECT item AS recall_number, min(other) AS incident, count(*) AS incident_recalls,
+        count(DISTINCT nullif(recalling_firm, '')) AS incident_firms
+    FROM reachable JOIN silver_recalls ON other = silver_recalls.recall_number GROUP BY item"""

@@ -200,3 +200,23 @@ UNLABELLED_REASON_PHRASES_SQL = f"""
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few new keywords that would shrink the unlabelled share of recalls most."""
     return vocabulary.suggest_keywords(read_silver(spark, data_dir))
+
+
+KEYWORD_SUGGESTIONS_SQL = f"""
+    WITH RECURSIVE texts AS (
+        SELECT hazard_category = 'other' AS is_other,
+            list_distinct(regexp_extract_all({sql.LOWER_REASON}, '[a-z]{{4,}}')) AS words
+        FROM {sql.SILVER}),
+    uses AS (SELECT *, unnest(words) AS word FROM texts),
+    candidates AS (
+        SELECT word FROM uses GROUP BY word HAVING 10 * count_if(is_other) >= 9 * count(*)),
+    picks(chosen, gain, remaining) AS (
+        SELECT []::VARCHAR[], 0::BIGINT, count(*) FROM texts WHERE is_other
+        UNION ALL
+        SELECT list_append(chosen, word), count(*), remaining - count(*)
+        FROM picks JOIN uses ON NOT list_has_any(words, chosen) SEMI JOIN candidates USING (word)
+        WHERE is_other AND len(chosen) < 10 GROUP BY chosen, remaining, word
+        QUALIFY row_number() OVER (ORDER BY count(*) DESC, word) = 1)
+    SELECT len(chosen)::INT AS round, chosen[-1] AS word, gain AS newly_covered,
+        remaining AS still_uncovered
+    FROM picks WHERE gain > 0"""

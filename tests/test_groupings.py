@@ -1,4 +1,4 @@
-"""The exact queries that have no SQL specification, against brute force."""
+"""Groupings and greedy picks against brute force in plain Python."""
 
 import random
 import re

@@ -15,6 +15,7 @@ SIZE_DEPENDENT = [
     *("firm_repeat_recalls", "label_by_rule_table", "page_assembly", "paged_fetch_landing"),
     *("recall_version_history", "rule_parity", "run_windows", "status_transitions"),
     *("latest_class_one", "stream_batch_quality", "stream_gold_counts"),
+    *("firm_name_groups", "keyword_suggestions", "recall_incident_groups"),
 ]
 COLUMNS_OF_THE_REST = {
     "approx_distinct_recalls": "period string, records long, recalls long, firms long",
@@ -22,17 +23,12 @@ COLUMNS_OF_THE_REST = {
     "approx_lag_quantiles": "state string, percentile int, recalls long, lag_days int",
     "disclosure_lag_model": """year int, classification string, hazard_category string,
         recalls long, avg_lag double, expected_lag double""",
-    "firm_name_groups": """recalling_firm string, recall_count long, main_name string,
-        spellings long, group_recalls long""",
     "hazard_model": "source string, id string, predicted_label string, confidence double",
-    "keyword_suggestions": "round int, word string, newly_covered long, still_uncovered long",
     "other_reason_topics": """topic int, top_words string, recalls long, pct double, reasons long,
         cohesion double, example string""",
     "placeholder_key_recovery": """recalling_firm string, product_description string,
         recall_initiation_date string, surrogate_key string, status string, classification string,
         report_date string, copies long""",
-    "recall_incident_groups": """recall_number string, incident string, incident_recalls long,
-        incident_firms long""",
     "severity_model": """recall_number string, classification string, predicted_class string,
         class_one_probability double""",
 }
