@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import words
-from larder.runtime import scratch_folder
+from larder.runtime import materialize, scratch_folder
 
 # The model has one weight per label and hashed word, so both numbers are bounded.
 MAX_LABELS = 100
@@ -59,10 +59,7 @@ class TextClassifier:
         learner = LogisticRegression(
             weightCol="count", maxIter=PASSES, regParam=penalty, elasticNetParam=1.0
         )
-        try:
-            model = learner.fit(training.persist())
-        finally:
-            training.unpersist()
+        model = learner.fit(materialize(training))
         return cls(columns, labels, _portable(model, examples.sparkSession))
 
     def predict(self, rows: DataFrame) -> DataFrame:
