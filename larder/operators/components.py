@@ -69,10 +69,9 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) ->
 def _nominations(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    return (
-        edges.repartition(tasks, F.xxhash64("a", "b"))
-        .withColumns(priorities)
-        .mapInArrow(_nominate, f"node {node_type}, component {node_type}, priority bigint")
+    shares = edges.repartition(tasks, F.xxhash64("a", "b")) if tasks > 1 else edges.coalesce(1)
+    return shares.withColumns(priorities).mapInArrow(
+        _nominate, f"node {node_type}, component {node_type}, priority bigint"
     )
 
 
@@ -88,12 +87,12 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     by_priority = np.argsort(priority)
     a, b = np.argsort(by_priority)[codes].reshape(2, -1)
-    nominees = by_priority[_lowest_reachable(a, b, len(nodes))]
+    nominees = by_priority[lowest_reachable(a, b, len(nodes))]
     columns = [nodes.take(by_priority), nodes.take(nominees), priority[nominees]]
     yield pa.record_batch(columns, names=["node", "component", "priority"])
 
 
-def _lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For each of the nodes ``0 .. node_count - 1``, the lowest node connected to it."""
     root = np.arange(node_count)
     while (crossing := a != b).any():
