@@ -4,18 +4,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import words
+from larder.functions.values import constant
 from larder.runtime import materialize, scratch_folder
 
-# The model has one weight per label and hashed word, so both numbers are bounded.
-MAX_LABELS = 100
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 13, 18
+# Words are hashed into this many buckets at every size of input. Only the buckets that occur in the
+# examples get weights, one per label, which bounds the model without leaving any word out.
+HASH_BUCKETS = 1 << 18
 PASSES = 15
 
 
@@ -25,53 +27,45 @@ class TextClassifier:
 
     columns: Sequence[str]
     labels: Sequence[str]
-    model: LogisticRegressionModel | None
+    model: PipelineModel | None
 
     @classmethod
     def fit(
         cls, examples: DataFrame, columns: Sequence[str], label: str, default: str
     ) -> "TextClassifier":
-        """Learn the non-null ``label``; without examples, always predict ``default``.
-
-        Should there be more than ``MAX_LABELS`` labels, the rarest ones are never predicted.
-        """
-        counts = examples.groupBy(label).count().orderBy(F.desc("count"), label)
-        sizes = dict(counts.limit(MAX_LABELS).collect())
-        labels = list(sizes) or [default]
+        """Learn the non-null ``label`` from all examples; without any, predict ``default``."""
+        sizes = dict(examples.groupBy(label).count().collect())
+        labels = sorted(sizes, key=lambda name: (-sizes[name], name)) or [default]
         if len(labels) == 1:
             return cls(columns, labels, None)
 
-        total = sum(sizes.values())
-        # A vocabulary grows roughly with the square root of the amount of text.
-        bits = min(max(total.bit_length() // 2 + 6, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        index = F.array_position(F.lit(labels), F.col(label)) - 1
+        index = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
         # Equal texts are weighted instead of being split into words and visited again and again.
-        distinct = (
-            examples.where(F.col(label).isin(labels))
-            .groupBy(*columns, index.alias("label_index"))
-            .count()
-        )
-        training = _with_features(distinct, columns, 1 << bits).select(
-            "features", F.col("label_index").alias("label"), "count"
+        distinct = examples.groupBy(*columns, index.alias("label_index")).count()
+        training = materialize(
+            distinct.select(_buckets(columns), F.col("label_index").alias("label"), "count")
         )
+        vectorizer = CountVectorizer(
+            inputCol="buckets", outputCol="features", vocabSize=HASH_BUCKETS + 1, binary=True
+        ).fit(training)
         # The lasso drops words whose tie to the label is within noise, which shrinks as 1/sqrt(n).
-        penalty = min(0.02, 1 / math.sqrt(total))
+        penalty = min(0.02, 1 / math.sqrt(sum(sizes.values())))
         learner = LogisticRegression(
             weightCol="count", maxIter=PASSES, regParam=penalty, elasticNetParam=1.0
         )
-        model = learner.fit(materialize(training))
-        return cls(columns, labels, _portable(model, examples.sparkSession))
+        regression = _portable(learner.fit(vectorizer.transform(training)), examples.sparkSession)
+        return cls(columns, labels, PipelineModel([vectorizer, regression]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``predicted``, and a map of all labels' ``probabilities``."""
         if self.model is None:
             scored = rows.withColumn("scores", F.array(F.lit(1.0)))
         else:
-            featured = _with_features(rows, self.columns, self.model.numFeatures)
+            featured = rows.select("*", _buckets(self.columns))
             # Rounded, because the last digits depend on the order in which tasks finished.
             scores = F.transform(vector_to_array(F.col("probability")), lambda p: F.round(p, 6))
             scored = self.model.transform(featured).withColumn("scores", scores)
-        labels = F.lit(list(self.labels))
+        labels = constant(list(self.labels), "array<string>")
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select(
             *rows.columns,
@@ -89,8 +83,9 @@ def _portable(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRe
     return LogisticRegressionModel.load(path)
 
 
-def _with_features(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+def _buckets(columns: Sequence[str]) -> Column:
     # Through upper case first, so that letters such as the sharp s fold like their capitals.
-    text = F.concat_ws(" ", *map(F.upper, columns))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True)
-    return hasher.transform(rows.withColumn("words", words(text, min_length=2)))
+    distinct = F.array_distinct(words(F.concat_ws(" ", *map(F.upper, columns)), min_length=2))
+    hashed = F.transform(distinct, lambda word: F.pmod(F.hash(word), F.lit(HASH_BUCKETS)))
+    # Every text has one more bucket, so that examples without any word can be fitted too.
+    return F.array_append(hashed, HASH_BUCKETS).cast("array<string>").alias("buckets")

@@ -1,49 +1,70 @@
-"""Recurring themes among the reasons that no hazard rule matches."""
+"""Recurring themes among the reasons that no hazard rule matches.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+A reason is a fault set in a sentence frame: "Packs of ... swelled following *a seal failure*". The
+frame is told by its grammar: one of its words nearly always leads on to a function word, and the
+others occur only together with that one. The remaining words are linked to the neighbours that they
+mostly come with, and each connected group of words is a theme.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.vocabulary import telling_words
+from larder.functions.values import digest
+from larder.operators.components import with_component
 from larder.operators.latest import top_per_group
+from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 from larder.schema import REASON
 
-_NO_THEME = -1
+# English articles, prepositions, conjunctions, auxiliaries and determiners.
+FUNCTION_WORDS = """
+    a about after all an and any are as at be because been before being but by can could did didn do
+    does doesn due during each for from had has have in into is isn it its may might more most no
+    not of off on or other out over some such than that the their there these they this those
+    through to under up upon was wasn were when which while will with within without would
+""".split()
+# The share of a word's uses that makes a habit, and that ties it to a neighbour's theme.
+HABIT, TIE = 0.8, 0.6
+# Telling words this close to each other in a reason are neighbours.
+REACH = 2
+
+_NO_THEME = ""
 
 
-def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int = 5) -> DataFrame:
-    """Cluster the ``other`` reasons by their telling words, with spherical k-means.
+def unlabelled_themes(silver: DataFrame, max_themes: int = 60, top_words: int = 5) -> DataFrame:
+    """Group the ``other`` reasons by the fault that they name, however they word it.
 
     Returns one row per ``topic``, numbered from 1 by size: its commonest ``top_words``, its
     ``recalls`` and their ``pct`` of all unlabelled ones, its distinct ``reasons``, the share of
-    those that have its first word as ``cohesion`` (low for a bag of leftovers), and the commonest
-    reason as an ``example``. Topic 0 holds the reasons without a telling word, so nothing is lost.
+    those that have its first word as ``cohesion``, and the commonest reason as an ``example``.
+    Topic 0 holds the reasons outside the ``max_themes`` largest themes, so nothing is lost.
     """
-    reasons = materialize(telling_words(silver, min_percent_other=75, min_reasons=3))
-    assigned = _with_cluster(reasons, max_themes)
-    uses = assigned.withColumn("word", F.explode("words")).groupBy("cluster", "word").count()
-    # A word that is much rarer than the theme's first is an accident, such as the name of a site.
-    is_typical = F.col("count") * 4 > F.max("count").over(Window.partitionBy("cluster"))
-    names = (
-        top_per_group(uses, ["cluster"], [F.desc("count"), "word"], top_words)
-        .withColumn("entry", F.when(is_typical, F.struct("place", "word")))
-        .groupBy("cluster")
-        .agg(
-            F.sort_array(F.collect_list("entry"))["word"].alias("top_words"),
-            F.max("count").alias("with_first_word"),
-        )
+    reasons = telling_words(silver, min_percent_other=75, min_reasons=5)
+    reasons = materialize(reasons.withColumn("reason_id", digest(REASON)))
+    uses = materialize(_uses(reasons))
+    themed = lookup_join(uses, _vocabulary(uses), ["word"], "reason_id")
+    mentions = themed.select("reason_id", "word", "is_frame", "uses", "theme").distinct()
+
+    # A reason goes by its commonest fault word. If it has none, its frame is what it is about.
+    leading = F.max_by("theme", F.struct(~F.col("is_frame"), "uses", "word"))
+    own_words = materialize(
+        mentions.withColumn("leading", leading.over(Window.partitionBy("reason_id")))
+        .where(F.col("theme") == F.col("leading"))
+        .select("reason_id", "theme", "word")
     )
-    themes = assigned.groupBy("cluster").agg(
+    assigned = reasons.join(own_words.drop("word").distinct(), "reason_id", "left")
+    sizes = assigned.dropna(subset="theme").groupBy("theme").agg(F.sum("recalls").alias("recalls"))
+    largest = [row.theme for row in sizes.orderBy(F.desc("recalls"), "theme").take(max_themes)]
+    theme = F.when(F.col("theme").isin(largest), F.col("theme")).otherwise(_NO_THEME)
+    themes = assigned.groupBy(theme.alias("theme")).agg(
         F.sum("recalls").alias("recalls"),
         F.count("*").alias("reasons"),
         F.max(F.struct("recalls", REASON))[REASON].alias("example"),
     )
-    is_theme = F.col("cluster") != _NO_THEME
-    by_size = Window.orderBy(is_theme.desc(), F.desc("recalls"), "example")
-    return themes.join(names, "cluster", "left").select(
-        F.when(is_theme, F.row_number().over(by_size)).otherwise(0).alias("topic"),
+    topic = F.array_position(F.lit(largest).cast("array<string>"), F.col("theme"))
+    return themes.join(_names(own_words, top_words), "theme", "left").select(
+        topic.cast("int").alias("topic"),
         F.array_join("top_words", ", ").alias("top_words"),
         "recalls",
         (100.0 * F.col("recalls") / F.sum("recalls").over(Window.partitionBy())).alias("pct"),
@@ -53,14 +74,62 @@ def unlabelled_themes(silver: DataFrame, max_themes: int = 30, top_words: int =
     )
 
 
-def _with_cluster(reasons: DataFrame, max_themes: int) -> DataFrame:
-    has_words = F.size("words") > 0
-    wordless = reasons.where(~has_words).withColumn("cluster", F.lit(_NO_THEME))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True)
-    points = hasher.transform(reasons.where(has_words))
-    if points.isEmpty():
-        return wordless
-    clustering = KMeans(
-        k=max_themes, distanceMeasure="cosine", predictionCol="cluster", maxIter=10, seed=0
+def _uses(reasons: DataFrame) -> DataFrame:
+    """Each use of a telling word, its neighbours and if it ``leads_on`` to a function word."""
+
+    def use(token: Column, following: Column) -> Column:
+        is_telling = F.array_contains("words", token) & ~token.isin(FUNCTION_WORDS)
+        leads_on = following.isin(FUNCTION_WORDS).eqNullSafe(True)
+        return F.when(is_telling, F.struct(token.alias("word"), leads_on.alias("leads_on")))
+
+    tokens = F.regexp_extract_all(F.lower(REASON), F.lit("[a-z]+|[.;!?]"), 0)
+    in_order = F.array_compact(F.zip_with("tokens", F.slice("tokens", 2, F.size("tokens")), use))
+    offsets = [offset for offset in range(-REACH, REACH + 1) if offset]
+    near = F.array([F.get("in_order", F.col("place") + offset)["word"] for offset in offsets])
+    return (
+        reasons.withColumn("tokens", tokens)
+        .select("reason_id", in_order.alias("in_order"))
+        .select("*", F.posexplode("in_order").alias("place", "use"))
+        .select("reason_id", "use.*", F.array_distinct(F.array_compact(near)).alias("neighbours"))
+    )
+
+
+def _vocabulary(uses: DataFrame) -> DataFrame:
+    """Each word with its number of ``uses``, whether it ``is_frame``, and its ``theme``."""
+    leads_on = (F.avg(F.col("leads_on").cast("int")) >= HABIT).alias("is_frame")
+    words = materialize(uses.groupBy("word").agg(F.count("*").alias("uses"), leads_on))
+    meetings = uses.select("word", F.explode("neighbours").alias("other"))
+    pairs = materialize(meetings.where("word != other").groupBy("word", "other").count())
+
+    is_twin = F.col("count") >= HABIT * F.greatest("uses", "other_uses")
+    twins = _described(pairs, words).where(F.col("other_is_frame") & is_twin)
+    framing = twins.select("word", "uses", F.lit(True).alias("is_frame"))
+    either_way = F.max("is_frame").alias("is_frame")
+    words = materialize(words.union(framing).groupBy("word", "uses").agg(either_way))
+
+    is_alike = F.col("is_frame") == F.col("other_is_frame")
+    is_tied = is_alike & (F.col("count") >= TIE * F.col("uses"))
+    closest = F.max_by("other", F.struct("count", "other_uses", "other")).alias("b")
+    links = _described(pairs, words).where(is_tied).groupBy(F.col("word").alias("a")).agg(closest)
+    grouped = with_component(words.withColumn("node", F.col("word")), links, spread_by="word")
+    return materialize(grouped.withColumnRenamed("component", "theme"))
+
+
+def _described(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    others = words.toDF("other", "other_uses", "other_is_frame")
+    return lookup_join(lookup_join(pairs, words, ["word"], "other"), others, ["other"], "word")
+
+
+def _names(own_words: DataFrame, top_words: int) -> DataFrame:
+    counts = own_words.groupBy("theme", "word").count()
+    # A word that is much rarer than the theme's first is an accident, such as the name of a site.
+    is_typical = F.col("count") * 4 > F.max("count").over(Window.partitionBy("theme"))
+    return (
+        top_per_group(counts, ["theme"], [F.desc("count"), "word"], top_words)
+        .withColumn("entry", F.when(is_typical, F.struct("place", "word")))
+        .groupBy("theme")
+        .agg(
+            F.sort_array(F.collect_list("entry"))["word"].alias("top_words"),
+            F.max("count").alias("with_first_word"),
+        )
     )
-    return clustering.fit(points).transform(points).drop("features").unionByName(wordless)

@@ -84,12 +84,18 @@ LABEL_WITH_OWN_FUNCTION_SQL = f"""
     FROM silver_recalls"""
 
 
-def label_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the keyed table with the Python form of the hazard rules, to check it for drift."""
-    return label_with_own_function(spark, data_dir, hazard_of)
+def label_with_udf(
+    spark: SparkSession, data_dir: str, labeller: Callable[[str | None], str | None] = hazard_of
+) -> DataFrame:
+    """Each recall's hazard by a Python function and by the native rules, and whether they agree."""
+    labelled = label_with(read_silver(spark, data_dir), REASON, labeller)
+    agree = labelled["label"].eqNullSafe(labelled["hazard_category"])
+    return labelled.select(KEY, "label", "hazard_category", agree.alias("agree"))
 
 
-LABEL_WITH_UDF_SQL = f"SELECT recall_number, hazard_category AS label FROM {sql.SILVER}"
+LABEL_WITH_UDF_SQL = f"""
+    SELECT recall_number, hazard_category AS label, hazard_category, true AS agree FROM {sql.SILVER}
+    """
 
 _DECISIONS_SQL = f"""(
     SELECT recall_number, rule_set, category, rule_id, keyword

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import permutations
 from statistics import mode
 
 import numpy as np
@@ -62,6 +63,13 @@ def test_classifier_reads_whole_texts_and_ignores_case(spark):
     assert found[0][1:] == found[1][1:] and found[3][1:] == found[4][1:]
 
 
+def test_classifier_predicts_every_one_of_many_labels(spark):
+    names = ["".join(letters) for letters in permutations("abcde")]
+    examples = spark.createDataFrame([(f"found {name}", name) for name in names] * 4, EXAMPLES)
+    found = TextClassifier.fit(examples, ["text"], "kind", "other").predict(examples.distinct())
+    assert rows_of(found, "kind", "predicted") == [(name, name) for name in names]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], "other"), (["pest"], "pest")])
 def test_classifier_with_nothing_to_tell_apart(spark, labels, expected):
     examples = spark.createDataFrame([(None, label) for label in labels], EXAMPLES)
@@ -152,6 +160,27 @@ def test_planted_themes_are_found_despite_shared_wording(spark):
     assert rows_of(themes, "topic") == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_fault_is_one_theme_in_whichever_sentence_frame(spark):
+    draw = random.Random(8)
+    frames = ["Cases of {} carry {}.", "Packs of {} swelled from {}.", "The {} was held for {}."]
+    faults = ["rodent droppings", "rodent activity", "surface mold", "mold growth", "a stale odor"]
+    products = ["plum jam", "rye bread", "goat cheese", "lentil soup", "corn chips"]
+    reasons = [
+        f"{frame.format(draw.choice(products), fault)} Lot {lot}."
+        for frame in frames
+        for fault in faults
+        for lot in range(10)
+    ]
+    labelled = [f"Listeria grew in {draw.choice(products)}. Lot {lot}." for lot in range(200)]
+    rows = [{"reason_for_recall": reason} for reason in reasons + labelled]
+    themes = unlabelled_themes(with_hazard(table(spark, "silver_recalls", rows)))
+    assert rows_of(themes, "top_words", "recalls", "cohesion") == [
+        ("mold, growth, surface", 60, 1.0),
+        ("odor, stale", 30, 1.0),
+        ("rodent, activity, droppings", 60, 1.0),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_themes_account_for_every_unlabelled_recall(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
