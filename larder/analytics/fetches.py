@@ -14,8 +14,10 @@ from larder.operators.pages import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
     HTTP_SERVER_ERROR,
+    PAGE_SIZE,
     PAGING_LIMIT,
     first_page_meta,
+    page_size,
     run_totals,
     used_pages,
 )
@@ -135,3 +137,39 @@ def retry_yield(pages: DataFrame) -> DataFrame:
             F.count_if("has_recovered").alias("recovered"),
         )
     )
+
+
+def resume_requests(pages: DataFrame, limit: int = PAGING_LIMIT) -> DataFrame:
+    """The page requests that would finish each run: ``records`` from the offset ``skip`` on.
+
+    A run without a ``declared`` total starts over, unless the source said that nothing matches. One
+    that declares more than ``limit`` cannot be finished by paging, and gets no requests.
+    """
+    skip, declared = F.col("skip"), F.col("declared")
+    total, end = F.col("meta.results.total"), (skip + page_size()).alias("end")
+    used = used_pages(pages.where(skip < limit), end, total)
+    # What is left of a run lies within the limit, which bounds the windows below.
+    in_run = Window.partitionBy("run_id")
+    in_order = in_run.orderBy("skip")
+    gaps = used.where((F.col("end") > F.greatest(skip, F.lit(0))) | (skip == 0)).select(
+        "run_id",
+        F.max(F.when(skip == 0, F.col("total"))).over(in_run).alias("declared"),
+        F.max("end").over(in_order).alias("first"),
+        F.lead("skip").over(in_order).alias("next_held"),
+    )
+    stop = F.least("next_held", declared)
+    starts = F.explode(F.sequence("first", stop - 1, F.lit(PAGE_SIZE)))
+    missing = (
+        gaps.where((declared <= limit) & (F.col("first") < stop))
+        .withColumn("skip", starts)
+        .select("run_id", skip, F.least(stop - skip, F.lit(PAGE_SIZE)).alias("records"), declared)
+    )
+
+    is_ok = F.col("http_status").eqNullSafe(HTTP_OK)
+    found_nothing = F.col("http_status").eqNullSafe(HTTP_NO_MATCH) & (skip == 0)
+    runs = pages.groupBy("run_id").agg(
+        F.max_by(total, F.when(is_ok & (skip == 0), F.col("page_id"))).alias("declared"),
+        (F.bool_or(found_nothing) & ~F.bool_or(is_ok)).alias("is_empty"),
+    )
+    unstarted = runs.where(declared.isNull() & ~F.col("is_empty"))
+    return missing.union(unstarted.select("run_id", F.lit(0), F.lit(PAGE_SIZE), declared))

@@ -9,7 +9,7 @@ from larder.functions.dates import ReportWindow
 from larder.functions.values import digest
 from larder.operators.cleaning import current_recalls, with_dates
 from larder.operators.latest import newest_copies
-from larder.operators.merge import merge
+from larder.operators.merge import merge_actions, without_keys
 from larder.schema import KEY, VALUE_FIELDS
 
 
@@ -20,8 +20,9 @@ def stage_counts(copies: DataFrame, silver: DataFrame) -> DataFrame:
         F.count_if(F.isnull(KEY)).alias("keyless"),
         F.count_distinct(KEY).alias("unique_recalls"),
     )
-    action = F.col("action")
-    merged = merge(silver, current_recalls(copies), KEY).agg(
+    action, source = F.col("action"), current_recalls(copies)
+    kept = without_keys(silver, source, [KEY]).select(KEY, F.lit("kept").alias("action"))
+    merged = kept.unionByName(merge_actions(silver, source, KEY)).agg(
         F.count_if(action != "kept").alias("cleaned"),
         F.count_if(action != "inserted").alias("silver_before"),
         F.count_if(action == "inserted").alias("inserted"),

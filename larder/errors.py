@@ -23,6 +23,10 @@ class FetchError(LarderError):
     """A strict job met a fetch that is incomplete or too large to page through."""
 
 
+class CompactionError(LarderError):
+    """The batches that a compaction wrote do not hold the records that it read."""
+
+
 class QualityError(LarderError):
     """A stored table breaks a rule that later loads rely on."""
 

@@ -13,6 +13,11 @@ from larder.functions.dates import compact, to_day
 PREFIX = "bronze/food/"
 SUFFIX = ".json"
 
+# A key that no file system could hold as it is lies in this folder, spelled in hexadecimal.
+_ESCAPED = f"{PREFIX}%escaped/"
+# An empty, dot or overlong name, a folder that is named like a batch, or a null character.
+_UNFIT_AS_PATH = rf"/\.{{0,2}}/|[^/]{{64}}|\{SUFFIX}/|\x00|\A{_ESCAPED}"
+
 
 def day_prefix(day: Column) -> Column:
     """The beginning of all keys of an ingest day. Keys of earlier days sort below it."""
@@ -39,6 +44,19 @@ def is_batch(key: Column) -> Column:
     return key.startswith(PREFIX) & key.endswith(SUFFIX)
 
 
+def path_of(key: Column) -> Column:
+    """Where below the bucket a batch with any key can be stored; nearly always the key itself."""
+    folders = F.regexp_replace(F.hex(key), "(.{200})(?=.)", "$1/")
+    escaped = F.concat(F.lit(_ESCAPED), folders, F.lit(SUFFIX))
+    return F.when(key.rlike(_UNFIT_AS_PATH), escaped).otherwise(key)
+
+
+def key_at(path: Column) -> Column:
+    """The key whose ``path_of`` is given."""
+    digits = F.translate(_captured(path, rf"\A{_ESCAPED}([0-9A-F/]+)\{SUFFIX}\z"), "/", "")
+    return F.coalesce(F.unhex(digits).cast("string"), path)
+
+
 def ingest_day(key: Column) -> Column:
     """The day that directly follows the prefix, if it is a real one."""
     folders = _captured(key, rf"\A{PREFIX}([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/")

@@ -9,19 +9,16 @@ from larder.analytics.fetches import outcomes
 from larder.errors import FetchError, MissingLocationError
 from larder.functions.batch_keys import SUFFIX, day_prefix
 from larder.functions.fetches import run_day, run_label, run_time
-from larder.functions.values import collect_in_order
-from larder.operators.pages import PAGING_LIMIT, first_page_meta, placed_pages
-from larder.runtime import materialize
-from larder.schema import KEY, record_type
-from larder.sources.envelopes import open_envelopes
+from larder.operators.pages import first_page_meta, placed_pages
+from larder.runtime import materialize, tuned_for_small_files
+from larder.sources.bronze import RECEIPTS, new_pack, read_packs
+from larder.sources.envelopes import open_envelopes, page_json
 from larder.sources.folders import Folder
-from larder.sources.objects import list_objects, read_objects, write_objects
+from larder.sources.objects import write_objects
 
 log = logging.getLogger(__name__)
 
-# A landed run declares at most PAGING_LIMIT records, so it fits in one file. Only a surplus far
-# beyond that continues in further files, which keeps every file and every task bounded.
-RECORDS_PER_FILE = PAGING_LIMIT + 5_000
+_WITH_NULLS = {"ignoreNullFields": "false"}
 # A longer bucket name would not fit in a folder name, so its hash stands in for it.
 _MAX_NAME_LENGTH = 200
 
@@ -31,8 +28,9 @@ def land_captured_runs(
 ) -> DataFrame:
     """Write each complete run as a raw batch of its own, and report the outcome of every run.
 
-    Each bucket becomes a bronze folder ``<destination>/bucket=<name>``, and a batch lies in a
-    subfolder named after its run. ``landed`` is the number of records found there afterwards.
+    Each bucket becomes a bronze folder ``<destination>/bucket=<name>``, which gets its runs as one
+    pack. A batch of any size has one key, which orders it by day, then label, then run. ``landed``
+    is the number of records that are read back before the packs are published.
     Strict mode stops on an oversize or failed run before anything is written.
     """
     if not destination:
@@ -40,14 +38,21 @@ def land_captured_runs(
     report = materialize(outcomes(runs, pages))
     vet_outcomes(report, strict)
 
-    buckets = Folder(runs.sparkSession, destination).create()
-    is_landed = F.col("outcome") == "landed"
-    write_objects(_batch_files(report.where(is_landed), pages), buckets)
+    spark, pack = runs.sparkSession, new_pack()
+    buckets, due = Folder(spark, destination), report.where(F.col("outcome") == "landed")
+    results = report.select("run_id", "outcome", "declared", "received")
+    if due.isEmpty():
+        return results.withColumn("landed", F.lit(0).cast("bigint"))
 
-    landed = F.coalesce(F.when(is_landed, F.col("stored")), F.lit(0))
-    return report.join(_stored_counts(buckets), "run_id", "left").select(
-        "run_id", "outcome", "declared", "received", landed.alias("landed")
-    )
+    lines = _page_lines(due, pages).withColumn("pack", F.lit(pack)).hint("rebalance", "bucket")
+    lines.write.mode("append").partitionBy("bucket", "pack").text(buckets.path)
+    with tuned_for_small_files(spark):
+        written = read_packs(spark, [f"{buckets.path}/bucket=*/pack={pack}"])
+        stored = materialize(_records_per_run(written))
+    receipt = F.concat(F.lit("bucket="), _folder_name(), F.lit(f"/{RECEIPTS}{pack}.txt"))
+    receipts = due.select(receipt.alias("object_key"), F.lit(pack).alias("body")).distinct()
+    write_objects(receipts, buckets)
+    return results.join(stored, "run_id", "left").fillna(0, "landed")
 
 
 def vet_outcomes(report: DataFrame, strict: bool) -> None:
@@ -63,41 +68,30 @@ def vet_outcomes(report: DataFrame, strict: bool) -> None:
         log.warning("%d runs did not receive as many records as the source declared", mismatches)
 
 
-def _batch_files(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    part = F.floor(F.col("offset") / RECORDS_PER_FILE).alias("part")
-    named = runs.select("run_id", _folder().alias("folder"), _file_name().alias("file_name"))
-    files = (
-        placed_pages(pages, named.join(first_page_meta(pages), "run_id"))
-        .where(F.col("folder").isNotNull())
-        .groupBy("run_id", part, "folder", "file_name", "declared", "last_updated")
-        .agg(F.flatten(collect_in_order("results", "offset")).alias("results"))
-    )
+def _page_lines(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    named = runs.select("run_id", _folder_name().alias("bucket"), _batch_key().alias("batch_key"))
+    placed = placed_pages(pages, named.join(first_page_meta(pages), "run_id"))
     meta = F.struct("last_updated", F.struct(F.col("declared").alias("total")).alias("results"))
-    envelope = F.struct(meta.alias("meta"), "results")
-    return files.select(
-        F.format_string("%s/%019d_%06d/%s", "folder", "run_id", "part", "file_name").alias(
-            "object_key"
-        ),
-        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("body"),
-    )
+    meta, results = (F.to_json(value, _WITH_NULLS) for value in (meta, "results"))
+    line = page_json(meta, F.col("offset"), results, F.col("batch_key"))
+    return placed.where(F.col("bucket").isNotNull()).select("bucket", line)
 
 
-def _folder() -> Column:
-    name = F.url_encode("bucket")
-    fitting = F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(F.sha2("bucket", 256))
-    return F.concat(F.lit("bucket="), fitting, F.lit("/"), day_prefix(run_day()))
+def _folder_name() -> Column:
+    # With a tilde for the percent sign, because Spark would escape that once more.
+    name = F.translate(F.replace(F.url_encode("bucket"), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(F.sha2("bucket", 256))
 
 
-def _file_name() -> Column:
-    return F.concat(F.lit("recalls_"), F.coalesce(run_label(), run_time()), F.lit(SUFFIX))
+def _batch_key() -> Column:
+    name = F.concat(F.lit("recalls_"), F.coalesce(run_label(), run_time()))
+    return F.format_string(f"%s/%s/%019d/%s{SUFFIX}", day_prefix(run_day()), name, "run_id", name)
 
 
-def _stored_counts(buckets: Folder) -> DataFrame:
-    # Deal out the buckets, and then their day folders.
-    files = read_objects(list_objects(buckets, "", SUFFIX, fan_out=(1, 5)), buckets)
-    run_id = F.regexp_extract("object_key", r"/(-?[0-9]+)_[0-9]+/[^/]+\z", 1).try_cast("bigint")
+def _records_per_run(pages: DataFrame) -> DataFrame:
+    run_id = F.regexp_extract("batch_key", r"/(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
     return (
-        open_envelopes(files, record_type([KEY]))
+        open_envelopes(pages)
         .groupBy(run_id.alias("run_id"))
-        .agg(F.sum(F.array_size("results")).alias("stored"))
+        .agg(F.sum(F.array_size("results")).alias("landed"))
     )

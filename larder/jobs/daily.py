@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from larder.functions.dates import utc_clock
 from larder.jobs.gold import publish
 from larder.jobs.landing import land_daily
-from larder.jobs.silver import LoadReport, refresh
-from larder.sources.bronze import BronzeFolder
+from larder.jobs.silver import LoadReport, load_new_batches, refresh
+from larder.sources.bronze import BronzeFolder, LandedBatch
 from larder.sources.warehouse import Warehouse
 
 
@@ -35,3 +35,22 @@ def run_daily(
     # An empty first window lands nothing, and the run still goes on.
     bronze.root.create()
     return bronze_to_gold(bronze, warehouse, now.date(), strict)
+
+
+def run_increment(
+    feed: DataFrame,
+    bronze: BronzeFolder,
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    report_date: str | None = None,
+    strict: bool = False,
+) -> list[LandedBatch]:
+    """``run_daily`` for a large bronze folder: it reads only what was landed since the last load.
+
+    The tables come out the same. Files that other programs deliver are left to the stream.
+    """
+    now = utc_clock(now)
+    land_daily(feed, bronze, now, report_date)
+    loaded = load_new_batches(bronze, warehouse, strict)
+    publish(warehouse.stored_silver(), warehouse, now.date())
+    return loaded

@@ -37,16 +37,18 @@ def land_daily(
     bronze: BronzeFolder,
     now: datetime | None = None,
     report_date: str | None = None,
+    meta: Mapping | None = None,
 ) -> list[LandedBatch]:
     """Land the records of ``daily_window`` as one batch, or nothing if there are none.
 
     Successive windows overlap on purpose: a record that is published late is fetched by a later
     run, and the load keeps only the newest copy. A malformed date is refused before any I/O.
+    ``meta`` is what the source said about its answer, and is stored with the batch as it is.
     """
     now = utc_clock(now)
     window = daily_window(now, report_date)
     label = daily_label(F.lit(window.start), F.lit(window.end))
-    return bronze.land(_records(feed).where(window.matches()), "feed_id", label, now.date())
+    return bronze.land(_records(feed).where(window.matches()), "feed_id", label, now.date(), meta)
 
 
 def land_requested_days(
@@ -64,11 +66,15 @@ def land_requested_days(
 
 
 def land_by_hand(
-    feed: DataFrame, bronze: BronzeFolder, now: datetime | None = None, label: str | None = None
+    feed: DataFrame,
+    bronze: BronzeFolder,
+    now: datetime | None = None,
+    label: str | None = None,
+    meta: Mapping | None = None,
 ) -> list[LandedBatch]:
     """Land all given records as one batch, by default labelled with the UTC time as ``HHmm``."""
     now = utc_clock(now)
-    return bronze.land(_records(feed), "feed_id", F.lit(label or f"{now:%H%M}"), now.date())
+    return bronze.land(_records(feed), "feed_id", F.lit(label or f"{now:%H%M}"), now.date(), meta)
 
 
 def backfill(

@@ -1,21 +1,25 @@
 """Loading the keyed (silver) table: one typed, labelled row per recall."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.errors import RejectedInputError
 from larder.functions.hazard import HAZARDS
-from larder.operators.cleaning import current_recalls
+from larder.functions.values import constant
+from larder.operators.cleaning import cleaned, declared_fields
 from larder.operators.latest import newest_copies
-from larder.operators.merge import merge
-from larder.runtime import materialize, staged
-from larder.schema import KEY, RECORD_FIELDS
+from larder.operators.merge import merge, narrowed_to, newer_than_stored
+from larder.operators.skew import lookup_join
+from larder.runtime import materialize, run_together, staged, staged_scan
+from larder.schema import COPY_ORDER, KEY
 from larder.sources.bronze import BronzeFolder, LandedBatch
-from larder.sources.envelopes import keyless_records, rejects
+from larder.sources.envelopes import as_unpacked, rejects
 from larder.sources.warehouse import SILVER, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,17 +43,18 @@ class LoadReport:
 
 
 def merge_recalls(recalls: DataFrame, warehouse: Warehouse) -> MergeReport:
-    """Upsert silver rows, creating the table if need be, and make it readable by name.
+    """Upsert stored silver rows, creating the table if need be, and make it readable by name.
 
     The rows replace their stored counterparts whole, and nothing is deleted. The report is
     observed while the table is written, so it costs no further pass.
     """
-    merged = merge(warehouse.silver.read(), recalls, KEY)
-    is_new = F.col("action") != "kept"
+    old = warehouse.silver.read().withColumn("is_new", F.lit(False))
+    new, is_new = recalls.withColumn("is_new", F.lit(True)), F.col("is_new")
+    merged = merge(old, new, [KEY]) if warehouse.silver.exists() else new
     split = [F.count_if(is_new & (F.col("hazard_category") == h)).alias(h) for h in HAZARDS]
     observation = Observation()
     warehouse.silver.replace(merged.observe(observation, F.count("*").alias("rows"), *split))
-    warehouse.silver.read().createOrReplaceTempView(SILVER)
+    warehouse.name_silver()
 
     counts = observation.get
     hazard_split = {hazard: counts[hazard] for hazard in HAZARDS}
@@ -58,22 +63,21 @@ def merge_recalls(recalls: DataFrame, warehouse: Warehouse) -> MergeReport:
     return report
 
 
-def screened_scan(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Parse every raw batch once, and put unreadable files and keyless records in the quarantine.
+def screen(unpacked: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
+    """Make the unreadable files and keyless records of a scan of all batches the quarantine.
 
     In strict mode either one raises instead, before the warehouse is touched.
     """
-    unpacked = materialize(bronze.scan())
     warehouse.quarantine.replace(_screened(rejects(unpacked), strict))
-    return unpacked
 
 
 def refresh(bronze: BronzeFolder, warehouse: Warehouse, strict: bool = False) -> LoadReport:
     """The main load: screen every raw batch and merge each recall's newest copy into the table."""
-    copies = screened_scan(bronze, warehouse, strict)
-    report = _load(copies, warehouse)
-    if warehouse.copies_in_force.exists():
-        warehouse.copies_in_force.replace(newest_copies(copies))
+    landed = bronze.landed_batches()
+    with staged_scan(not_withdrawn(bronze.scan(), warehouse)) as unpacked:
+        screening = partial(screen, unpacked, warehouse, strict)
+        report = _load(unpacked, warehouse, screening, warehouse.copies_in_force.replace)
+    _note_loaded(landed, warehouse)
     return report
 
 
@@ -82,29 +86,92 @@ def load_records(copies: DataFrame, warehouse: Warehouse, strict: bool = False)
 
     The records need not be all of bronze, so the quarantine is added to instead of replaced.
     """
-    _set_keyless_aside(copies, warehouse, strict)
-    return _load(copies, warehouse)
+    unpacked = as_unpacked(not_withdrawn(copies, warehouse))
 
+    def set_keyless_aside() -> None:
+        with staged(rejects(unpacked).distinct()) as keyless:
+            warehouse.quarantine.upsert(_screened(keyless, strict))
 
-def load_batches(
-    bronze: BronzeFolder, batches: Sequence[LandedBatch], warehouse: Warehouse, strict: bool = False
-) -> DataFrame:
-    """Merge only the newest batches and return their recalls; no other stored row is rewritten.
+    return _load(unpacked, warehouse, set_keyless_aside, warehouse.copies_in_force.upsert)
 
-    That gives the table of a refresh, provided that all older batches have been loaded.
-    """
-    with staged(bronze.read_landed(batches, RECORD_FIELDS)) as copies:
-        _set_keyless_aside(copies, warehouse, strict)
-        return warehouse.silver.upsert(current_recalls(copies))
 
+def merge_arrival(unpacked: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
+    """Merge the stored scan of a few batches, at a cost that follows their size.
+
+    A copy wins only over an older one, so arrivals give the table of a refresh in whichever order
+    and however often they come. The copies in force are updated last, so an arrival that is cut
+    short is found to be due again.
+    """
+    unpacked = not_withdrawn(unpacked, warehouse)
+    warehouse.quarantine.upsert(_screened(rejects(unpacked), strict))
+    changed = newest_copies(unpacked, COPY_ORDER)
+    if warehouse.copies_in_force.exists():
+        in_force = narrowed_to(warehouse.copies_in_force.read_around(unpacked), unpacked, KEY)
+        changed = newer_than_stored(changed, in_force, KEY, COPY_ORDER)
+    with staged(cleaned(changed)) as recalls:
+        warehouse.silver.upsert(recalls)
+        warehouse.name_silver()
+        warehouse.copies_in_force.upsert(recalls)
 
-def _set_keyless_aside(copies: DataFrame, warehouse: Warehouse, strict: bool) -> None:
-    warehouse.quarantine.upsert(_screened(keyless_records(copies).distinct(), strict))
 
+def load_batches(
+    bronze: BronzeFolder, batches: Sequence[LandedBatch], warehouse: Warehouse, strict: bool = False
+) -> None:
+    """Merge some landed batches without reading any other.
 
-def _load(copies: DataFrame, warehouse: Warehouse) -> LoadReport:
-    sizes = copies.groupBy("batch_key").agg(F.count("pos").alias("records"))
-    return LoadReport(merge_recalls(current_recalls(copies), warehouse), sizes)
+    The one exception is a batch that was landed again without a recall that it had supplied. The
+    copy to fall back on may lie anywhere, so that takes a ``refresh``.
+    """
+    with staged_scan(bronze.scan_landed(batches)) as unpacked:
+        merge_arrival(unpacked, warehouse, strict)
+    landings = constant({batch.key: batch.landing for batch in batches}, "map<string, string>")
+    is_taken_back = F.col("landing") < landings[F.col("batch_key")]
+    if not warehouse.copies_in_force.read().where(is_taken_back).isEmpty():
+        refresh(bronze, warehouse, strict)
+
+
+def load_new_batches(
+    bronze: BronzeFolder, warehouse: Warehouse, strict: bool = False
+) -> list[LandedBatch]:
+    """``load_batches`` for all that were landed since the last load, which are returned."""
+    loaded = warehouse.progress.current().get("receipt", "")
+    pending = [batch for batch in bronze.landed_batches() if batch.receipt > loaded]
+    load_batches(bronze, pending, warehouse, strict)
+    _note_loaded(pending, warehouse)
+    return pending
+
+
+def not_withdrawn(copies: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows of all batches but those that were withdrawn from the warehouse."""
+    if not warehouse.withdrawn_batches.exists():
+        return copies
+    withdrawn = warehouse.withdrawn_batches.read()
+    return lookup_join(copies, withdrawn, ["batch_key"], spread_by="pos", how="left_anti")
+
+
+def _load(
+    unpacked: DataFrame,
+    warehouse: Warehouse,
+    screening: Callable[[], None],
+    record_copies: Callable[[DataFrame], None],
+) -> LoadReport:
+    sizes = unpacked.groupBy("batch_key").agg(F.count("pos").alias("records"))
+    newest = cleaned(newest_copies(declared_fields(unpacked, COPY_ORDER), COPY_ORDER))
+    with ExitStack() as cleanup:
+        _, stored_sizes, recalls = run_together(
+            warehouse.spark,
+            screening,
+            partial(materialize, sizes),
+            partial(cleanup.enter_context, staged(newest)),
+        )
+        report = merge_recalls(recalls, warehouse)
+        record_copies(recalls)
+    return LoadReport(report, stored_sizes)
+
+
+def _note_loaded(batches: Sequence[LandedBatch], warehouse: Warehouse) -> None:
+    if batches:
+        warehouse.progress.publish(receipt=max(batch.receipt for batch in batches))
 
 
 def _screened(rejected: DataFrame, strict: bool) -> DataFrame:

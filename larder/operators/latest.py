@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.runtime import is_small
 from larder.schema import KEY, LINEAGE
 
 
@@ -25,18 +24,6 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def top_rows(rows: DataFrame, key: str, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows of a table with long texts, in order.
-
-    A large table is ranked on the ``order`` columns alone. Looking the winners up by key then lets
-    the scan skip nearly all of the texts.
-    """
-    if not is_small(rows):
-        winners = rows.orderBy(*order).limit(limit).select(key).collect()
-        rows = rows.where(F.col(key).isin([winner[key] for winner in winners]))
-    return rows.orderBy(*order).limit(limit)
-
-
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the ``order`` columns."""
     return top_per_group(rows, key, [F.desc(name) for name in order], 1).drop("place")

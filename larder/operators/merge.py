@@ -8,32 +8,26 @@ from pyspark.sql import functions as F
 from larder.runtime import is_small
 
 
-def merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Replace matching rows whole, add the new ones and keep the rest, by a non-null key.
+def merge(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace matching rows whole, add the new ones and keep the rest. Null is a key too.
 
-    ``action`` tells whether a row was ``updated``, ``inserted`` or ``kept``. Each side is computed
-    once, and a source that was just reduced by the same key is not shuffled again.
+    While Spark can broadcast the source's keys, the target is only scanned, not shuffled. The
+    source is read twice, so it should be a stored table, whose size Spark then knows as well.
     """
+    return without_keys(target, source, key).unionByName(source.select(target.columns))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        row = F.struct(*target.columns).alias(name)
-        return rows.select(key, row, F.lit(True).alias(f"has_{name}"))
-
-    has_old, has_new = F.col("has_old"), F.col("has_new")
-    action = F.when(has_old & has_new, "updated").when(has_new, "inserted").otherwise("kept")
-    values = [F.coalesce("new", "old")[name].alias(name) for name in target.columns if name != key]
-    pairs = side(target, "old").join(side(source, "new"), key, "full")
-    return pairs.select(key, *values, action.alias("action"))
 
+def without_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target rows that ``merge`` keeps."""
+    changed = source.select(*(F.col(name).alias(f"changed_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in key]
+    return target.join(changed, same_key, "left_anti")
 
-def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``merge`` for few ``changes``, where null is a key value like any other.
 
-    While Spark can broadcast the changed keys, the target is only scanned, not shuffled.
-    """
-    changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in key]
-    return target.join(changed, same_key, "left_anti").unionByName(changes)
+def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Each non-null source key with the ``action`` of a merge: ``updated`` or ``inserted``."""
+    matches = narrowed_to(target.select(key), source, key).withColumn("action", F.lit("updated"))
+    return source.select(key).join(matches, key, "left").fillna("inserted", "action")
 
 
 def narrowed_to(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

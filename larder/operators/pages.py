@@ -11,7 +11,8 @@ from larder.operators.latest import last_per_key
 from larder.operators.numbering import with_offset
 from larder.schema import KEY
 
-# The source cannot page beyond this many records of one request.
+# The most records in one response, and in all responses to one request.
+PAGE_SIZE = 1_000
 PAGING_LIMIT = 25_000
 HTTP_OK = 200
 HTTP_NO_MATCH = 404

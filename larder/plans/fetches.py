@@ -143,3 +143,24 @@ FETCH_RETRY_REPORT_SQL = """
     SELECT failure, count(*) AS responses, count(DISTINCT request) AS requests,
         count(DISTINCT request) FILTER (has_recovered) AS recovered
     FROM failures GROUP BY failure"""
+
+
+def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that would finish each interrupted fetch, instead of starting it over."""
+    return fetches.resume_requests(read_table(spark, data_dir, "fetch_pages"))
+
+
+FETCH_RESUME_PLAN_SQL = f"""
+    WITH lacking AS (
+        SELECT *, place - row_number() OVER (PARTITION BY run_id ORDER BY place) AS stretch
+        FROM (SELECT run_id, declared, unnest(range(declared)) AS place
+            FROM {sql.RUN_TOTALS} WHERE declared <= 25000)
+        ANTI JOIN (SELECT run_id, skip::HUGEINT + unnest(range(size)) AS place
+            FROM {sql.USED_PAGES}) USING (run_id, place))
+    SELECT run_id, min(place) AS skip, count(*) AS records, declared
+    FROM (SELECT *, place - min(place) OVER (PARTITION BY run_id, stretch) AS nth FROM lacking)
+    GROUP BY run_id, declared, stretch, nth // 1000
+    UNION ALL
+    SELECT run_id, 0, 1000, NULL FROM fetch_pages LEFT JOIN {sql.RUN_TOTALS} USING (run_id)
+    WHERE declared IS NULL GROUP BY run_id
+    HAVING count(pages) > 0 OR count(*) FILTER (skip = 0 AND http_status = 404) = 0"""

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.jobs.landing import land_daily
-from larder.jobs.silver import load_batches, load_records, merge_recalls, refresh
+from larder.jobs.daily import run_increment
+from larder.jobs.silver import load_records, merge_recalls, refresh
 from larder.operators.cleaning import current_recalls, declared_fields, with_dates_and_losses
 from larder.operators.latest import keyed, newest_with_copy_count
-from larder.operators.merge import merge
+from larder.operators.merge import merge_actions
 from larder.plans import sql
 from larder.plans.landing import DAILY_LANDING_SQL
 from larder.plans.snapshot import (
@@ -18,6 +18,7 @@ from larder.plans.snapshot import (
     restored_stores,
     restored_warehouse,
 )
+from larder.runtime import materialize
 from larder.schema import DATE_FIELDS, KEY, LINEAGE, RECORD_FIELDS
 from larder.sources.tables import read_table
 from larder.sources.warehouse import SILVER
@@ -81,9 +82,10 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest delivered copies into the stored table; show what happened to each row."""
     warehouse = restored_warehouse(spark, data_dir)
     copies = keyed(read_table(spark, data_dir, "bronze_records"))
-    actions = merge(warehouse.stored_silver().select(KEY), copies.select(KEY).distinct(), KEY)
-    merge_recalls(current_recalls(copies), warehouse)
-    return warehouse.stored_silver().join(actions, KEY)
+    source = materialize(current_recalls(copies))
+    actions = merge_actions(warehouse.stored_silver(), source, KEY)
+    merge_recalls(source, warehouse)
+    return warehouse.stored_silver().join(actions, KEY, "left").fillna("kept", "action")
 
 
 SILVER_UPSERT_SQL = f"""
@@ -105,10 +107,9 @@ SILVER_REFRESH_SQL = f"FROM {sql.labelled(sql.merged(sql.SCANNED))}"
 
 
 def daily_increment(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Land the lookback and merge only that batch, without reading older ones; read the table."""
+    """Land the lookback, merge only that batch and republish the summaries; read the table."""
     bronze, warehouse = empty_bronze(spark), restored_warehouse(spark, data_dir)
-    batches = land_daily(read_table(spark, data_dir, "recall_feed"), bronze, now)
-    load_batches(bronze, batches, warehouse)
+    run_increment(read_table(spark, data_dir, "recall_feed"), bronze, warehouse, now)
     return warehouse.stored_silver()
 
 

@@ -20,9 +20,9 @@ def empty_bronze(spark: SparkSession) -> BronzeFolder:
     return BronzeFolder(spark, scratch_folder(spark, "bronze").path)
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
     """A new warehouse in scratch space."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse").path)
+    return Warehouse(spark, scratch_folder(spark, "warehouse").path, database)
 
 
 def restored_bronze(spark: SparkSession, data_dir: str) -> BronzeFolder:

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +61,15 @@ def file_tasks(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with; for a stored table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows pass the size check by which Spark broadcasts a side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 @contextmanager
@@ -74,6 +79,8 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     A setting that the session has made for itself is left alone.
     """
     tuning = {
+        # One listing job from the first level that branches, instead of one per crowded folder.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(file_tasks(spark)),
         "spark.sql.files.openCostInBytes": "128k",
     }
@@ -87,6 +94,15 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def staged_scan(scan: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` for rows that are read from many small files."""
+    with ExitStack() as cleanup:
+        with tuned_for_small_files(scan.sparkSession):
+            rows = cleanup.enter_context(staged(scan))
+        yield rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -65,6 +65,9 @@ SILVER_SCHEMA = (
 )
 COPY_SCHEMA = f"{KEY} string, batch_key string, landing string, pos bigint"
 QUARANTINE_SCHEMA = "batch_key string, pos bigint, reason string, content string"
+AUDIT_SCHEMA = (
+    "load_no int, check_no int, metric string, item string, value double, day date, alert boolean"
+)
 GOLD_SCHEMAS = {
     "recalls_by_year_class": "year int, classification string, recall_count bigint",
     "recalls_by_state": "state string, recall_count bigint",

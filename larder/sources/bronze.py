@@ -1,19 +1,23 @@
 """The bronze folder: raw JSON batches, kept exactly as the source sent them.
 
-A batch is stored in one of two ways, and readers see no difference between them:
+A batch is stored in one of three ways, and readers see no difference between them:
 
 - *delivered* by another program, as the single file ``<root>/<batch key>``;
-- *landed* by Spark, as JSON Lines files of page-sized envelopes that many tasks write at once,
+- *packed* with many others into large JSON Lines files, whose pages name their batch,
+  in ``<root>/pack=<landing>/``;
+- *landed* on its own, as JSON Lines files of pages that many tasks write at once,
   in ``<root>/bronze/landed/<landing>/ingest_date=<day>/label=<label>/``.
 
-A landed batch counts only once it has a receipt in ``<root>/bronze/receipts/``, and from then on
-takes the place of earlier landings and of any delivered file with its key. So a stopped landing is
-invisible, and replacing a batch destroys nothing.
+What Spark writes counts only once it has a receipt in ``<root>/bronze/receipts/``. From then on it
+takes the place of any batch with the same key that was written the same way before, or in a way
+listed above it. So a stopped landing is invisible, and replacing a batch destroys nothing.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,22 +25,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import MissingLocationError
-from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key, is_batch
+from larder.functions.batch_keys import PREFIX, SUFFIX, batch_key, is_batch, key_at, path_of
+from larder.functions.dates import utc_clock
 from larder.functions.values import collect_in_order, constant
 from larder.operators.numbering import with_position
+from larder.operators.pages import PAGE_SIZE
+from larder.operators.skew import lookup_join
+from larder.runtime import materialize
 from larder.schema import LINEAGE, SOURCE_FIELDS
 from larder.sources import objects
-from larder.sources.envelopes import unpack_records
-from larder.sources.folders import Folder, VersionedFolder
+from larder.sources.envelopes import key_of_page, page_json, unpack_records
+from larder.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# The most records in one envelope of a landed batch, as in one response of the source.
-PAGE_SIZE = 1_000
+RECEIPTS = "bronze/receipts/"
 
 _LANDINGS = "bronze/landed"
-_RECEIPTS = "bronze/receipts/"
-_RECEIPT_NAME = r"([\w-]+)\.([\w-]+)\.([\w-]+)\.txt"
+_RECEIPT_NAME = r"(v[\w-]+)\.([\w-]+)\.([\w-]+)\.txt"
+_PACK_RECEIPT_NAME = r"p[\w-]+\.txt"
 _LANDED_FOLDER = r"([^/]+)/ingest_date=([^/]+)/label=([^/]+)"
 
 
@@ -69,6 +76,20 @@ class LandedBatch:
         return f"{self.landing}/ingest_date={self.ingest_date}/label={self.label}"
 
 
+def new_pack() -> str:
+    """A name for a pack that sorts after those of earlier packs."""
+    return f"p{utc_clock(None):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def read_packs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``batch_key``, ``landing`` and ``body`` of every page in some folders of packs."""
+    return spark.read.text(list(paths), recursiveFileLookup=True).select(
+        key_of_page(F.col("value")).alias("batch_key"),
+        F.regexp_extract("_metadata.file_path", r"/pack=([^/]+)/[^/]+\z", 1).alias("landing"),
+        F.col("value").alias("body"),
+    )
+
+
 class BronzeFolder:
     """Lists, reads and lands the raw batches below ``root``."""
 
@@ -77,40 +98,49 @@ class BronzeFolder:
             raise MissingLocationError("No bronze folder is set: give the path or URI of a bucket.")
         self.spark = spark
         self.root = Folder(spark, root)
-        self._landings = VersionedFolder(spark, f"{self.root.path}/{_LANDINGS}")
-        self._receipts = Folder(spark, f"{self.root.path}/{_RECEIPTS}")
+        self._receipts = Folder(spark, f"{self.root.path}/{RECEIPTS}")
 
     def restore(self, archive: DataFrame) -> None:
         """Put the batches among a bucket's archived ``object_key`` and ``body`` back as files."""
-        objects.write_objects(archive.where(is_batch(F.col("object_key"))), self.root)
+        key = F.col("object_key")
+        batches = archive.where(is_batch(key)).withColumn("object_key", path_of(key))
+        objects.write_objects(batches, self.root)
 
     def landed_batches(self) -> list[LandedBatch]:
         """The published landed batches that none has replaced: a few per ingest day."""
-        published = map(LandedBatch.of_receipt, self._receipts.names(_RECEIPT_NAME))
-        return list({batch.key: batch for batch in published}.values())
+        return list({batch.key: batch for batch in self._ever_landed()}.values())
 
     def obsolete(self) -> list[str]:
         """The folders of replaced landed batches, which a retention rule may expire."""
-        published = map(LandedBatch.of_receipt, self._receipts.names(_RECEIPT_NAME))
-        return sorted(self._paths(set(published) - set(self.landed_batches())))
+        return sorted(self._paths(set(self._ever_landed()) - set(self.landed_batches())))
 
     def listing(self) -> DataFrame:
-        """``object_key`` and ``size_bytes`` of every batch that a load reads. No file is opened."""
+        """``object_key`` and ``size_bytes`` of every batch that a load reads.
+
+        No file is opened, except to find the batches inside packs.
+        """
         landed = self.landed_batches()
-        delivered = _not_replaced(self._delivered(), landed)
-        if not landed:
-            return delivered
-        parts = self.spark.read.load(
-            self._paths(landed), format="binaryFile", recursiveFileLookup=True
-        )
-        sizes = parts.groupBy(_landed_key().alias("object_key"))
-        return delivered.unionByName(sizes.agg(F.sum("length").alias("size_bytes")))
+        sizes = self._files_and_packs(self._delivered(), self._packs(), landed).drop("body")
+        if landed:
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            parts = reader.load(self._paths(landed), "binaryFile")
+            sizes = sizes.union(parts.select(_landed_key(), _folder_part(1), "length"))
+        per_batch = sizes.groupBy(F.col("batch_key").alias("object_key"))
+        return per_batch.agg(F.sum("size_bytes").alias("size_bytes"))
+
+    def bodies(self) -> DataFrame:
+        """``batch_key``, ``landing`` and ``body`` of every delivered file and page that counts."""
+        self._require_root()
+        landed = self.landed_batches()
+        return self._bodies(self._delivered(), self._packs(), landed, landed)
 
     def scan(self) -> DataFrame:
         """All batches as the rows of ``unpack_records``: records, and notes on files without."""
-        self._require_root()
-        landed = self.landed_batches()
-        return self._unpacked(_not_replaced(self._delivered(), landed), landed)
+        return unpack_records(self.bodies())
+
+    def scan_landed(self, batches: Sequence[LandedBatch]) -> DataFrame:
+        """``scan`` for some landed batches."""
+        return unpack_records(self._pages(batches))
 
     def read_landed(
         self, batches: Sequence[LandedBatch], fields: Sequence[str] = SOURCE_FIELDS
@@ -119,32 +149,39 @@ class BronzeFolder:
         return unpack_records(self._pages(batches), fields).select(*LINEAGE, *fields)
 
     def arrivals(self) -> DataFrame:
-        """A stream that announces each newly delivered file and each new receipt."""
+        """A stream of the newly delivered files and the new receipts."""
         self._require_root()
-        delivered = objects.stream_listing(self.root, PREFIX, SUFFIX)
-        return delivered.unionByName(objects.stream_listing(self.root, _RECEIPTS, ".txt"))
+        delivered = objects.arriving_objects(self.root, PREFIX, SUFFIX)
+        return delivered.unionByName(objects.arriving_objects(self.root, RECEIPTS, ".txt"))
 
     def unannounced(self) -> DataFrame:
         """The delivered files that ``arrivals`` cannot see: empty ones and hidden names."""
-        return objects.unstreamable(self._delivered())
-
-    def scan_arrived(self, announced: DataFrame) -> DataFrame:
-        """``scan`` for one micro-batch of ``arrivals``, plus the ``unannounced`` files."""
-        is_receipt = F.col("object_key").startswith(_RECEIPTS)
-        receipts = announced.where(is_receipt).select(F.substring_index("object_key", "/", -1))
-        new = {name for (name,) in receipts.collect()}
-        landed = self.landed_batches()
-        files = self.unannounced().unionByName(announced.where(~is_receipt))
-        return self._unpacked(
-            _not_replaced(files, landed), [batch for batch in landed if batch.receipt in new]
-        )
+        return objects.irregular_objects(self.root, PREFIX, SUFFIX)
+
+    def scan_arrived(self, arrived: DataFrame) -> DataFrame:
+        """``scan`` for one micro-batch of ``arrivals``, or for the ``unannounced`` files."""
+        is_receipt = F.col("object_key").startswith(RECEIPTS)
+        packs, landed, new = self._packs(), self.landed_batches(), set()
+        if packs or landed:
+            receipts = arrived.where(is_receipt).select(F.substring_index("object_key", "/", -1))
+            new = {name for (name,) in receipts.collect()}
+        new_packs = [pack for pack in packs if f"{pack}.txt" in new]
+        new_batches = [batch for batch in landed if batch.receipt in new]
+        files = arrived.where(~is_receipt)
+        return unpack_records(self._bodies(files, new_packs, new_batches, landed))
 
     def land(
-        self, records: DataFrame, order: str, label: Column, ingest_date: date
+        self,
+        records: DataFrame,
+        order: str,
+        label: Column,
+        ingest_date: date,
+        meta: Mapping | None = None,
     ) -> list[LandedBatch]:
         """Write ``records`` as one batch per value of ``label``, in one job, and publish them.
 
-        Every column but ``order``, which must be unique, is stored unchanged. Without records
+        Every column but ``order``, which must be unique, is stored unchanged, and so is the
+        source's ``meta``. Without one, a batch's meta states only its total. Without records
         nothing is written. Labels name files, so they are few and made of word characters.
         """
         record = F.struct("*").dropFields(order)
@@ -155,8 +192,9 @@ class BronzeFolder:
         if unfit := [name for name in totals if not re.fullmatch(r"[\w-]+", name or "", re.ASCII)]:
             raise ValueError(f"Batch labels hold only letters, digits, '_' and '-': got {unfit}")
 
-        landing = self._landings.next_version()
-        pages = _paged(labelled, order, totals, ingest_date)
+        number = max((int(batch.landing[1:11]) for batch in self._ever_landed()), default=0) + 1
+        landing = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+        pages = _paged(labelled, order, totals, meta)
         self.write_pages(pages.withColumn("ingest_date", F.lit(ingest_date)), landing)
         batches = [LandedBatch(landing, ingest_date.isoformat(), name) for name in sorted(totals)]
         for batch in batches:
@@ -166,24 +204,38 @@ class BronzeFolder:
 
     def write_pages(self, pages: DataFrame, landing: str) -> None:
         """The first step of a landing: store its envelopes, still unpublished."""
-        pages.write.partitionBy("ingest_date", "label").json(
-            f"{self._landings.path}/{landing}", ignoreNullFields=False
-        )
+        results = F.to_json("results", {"ignoreNullFields": "false"})
+        lines = pages.select("ingest_date", "label", page_json(pages.meta, pages.skip, results))
+        folder = f"{self.root.path}/{_LANDINGS}/{landing}"
+        lines.write.partitionBy("ingest_date", "label").text(folder)
 
     def publish(self, batch: LandedBatch) -> None:
         """The last step of a landing: show one written batch to readers."""
         self._receipts.write_note(batch.receipt, f"{batch.key} is in {_LANDINGS}/{batch.folder}\n")
 
+    def pack_path(self, pack: str) -> str:
+        """The folder for the lines of ``page_json`` that make up a pack."""
+        return f"{self.root.path}/pack={pack}"
+
+    def publish_pack(self, pack: str) -> None:
+        """Show all batches of a written pack to readers, in one step."""
+        self._receipts.write_note(f"{pack}.txt", pack)
+
     def _require_root(self) -> None:
         if not self.root.exists():
             raise MissingLocationError(f"There is no bronze folder at {self.root.path}.")
 
+    def _ever_landed(self) -> list[LandedBatch]:
+        return [LandedBatch.of_receipt(name) for name in self._receipts.names(_RECEIPT_NAME)]
+
+    def _packs(self) -> list[str]:
+        return [name.removesuffix(".txt") for name in self._receipts.names(_PACK_RECEIPT_NAME)]
+
     def _delivered(self) -> DataFrame:
-        # Deal out the day folders, and then their entries, so that a busy day is split as well.
-        return objects.list_objects(self.root, PREFIX, SUFFIX, fan_out=(3, 1))
+        return objects.regular_objects(self.root, PREFIX, SUFFIX).unionByName(self.unannounced())
 
     def _paths(self, batches: Iterable[LandedBatch]) -> list[str]:
-        return [f"{self._landings.path}/{batch.folder}" for batch in batches]
+        return [f"{self.root.path}/{_LANDINGS}/{batch.folder}" for batch in batches]
 
     def _pages(self, batches: Sequence[LandedBatch]) -> DataFrame:
         return self.spark.read.text(self._paths(batches), recursiveFileLookup=True).select(
@@ -192,30 +244,53 @@ class BronzeFolder:
             F.col("value").alias("body"),
         )
 
-    def _unpacked(self, delivered: DataFrame, landed: Sequence[LandedBatch]) -> DataFrame:
-        files = objects.read_objects(delivered, self.root).select(
-            F.col("object_key").alias("batch_key"), F.lit("").alias("landing"), "body"
-        )
-        return unpack_records(files.unionByName(self._pages(landed)) if landed else files)
-
+    def _bodies(
+        self,
+        files: DataFrame,
+        packs: Collection[str],
+        batches: Sequence[LandedBatch],
+        all_landed: Sequence[LandedBatch],
+    ) -> DataFrame:
+        others = self._files_and_packs(files, packs, all_landed).drop("size_bytes")
+        return others.unionByName(self._pages(batches)) if batches else others
 
-def _paged(labelled: DataFrame, order: str, totals: dict[str, int], day: date) -> DataFrame:
-    """Envelopes of at most a page of records each, which know their offset in the batch."""
+    def _files_and_packs(
+        self, files: DataFrame, packs: Collection[str], all_landed: Sequence[LandedBatch]
+    ) -> DataFrame:
+        """Some delivered files and the pages of some packs, without what has been replaced."""
+        key, no_landing = key_at(F.col("object_key")).alias("batch_key"), F.lit("").alias("landing")
+        rows = files.select(key, no_landing, "body", "size_bytes")
+        if not packs and not all_landed:
+            return rows
+
+        landed = [{"batch_key": batch.key, "landing": batch.landing} for batch in all_landed]
+        listed = F.inline(constant(landed, "array<struct<batch_key string, landing string>>"))
+        written = self.spark.range(1, numPartitions=1).select(listed)
+        if packs:
+            pages = read_packs(self.spark, [self.pack_path(pack) for pack in packs])
+            rows = rows.unionByName(pages.withColumn("size_bytes", F.octet_length("body") + 1))
+            written = written.unionByName(pages.drop("body"))
+        latest = written.groupBy("batch_key").agg(F.max("landing").alias("latest"))
+        latest = materialize(latest) if packs else latest
+        marked = lookup_join(rows, latest, ["batch_key"], "size_bytes", "left")
+        return marked.where(F.col("landing") >= F.coalesce("latest", F.lit(""))).drop("latest")
+
+
+def _paged(
+    labelled: DataFrame, order: str, totals: dict[str, int], meta: Mapping | None
+) -> DataFrame:
+    """At most a page of ``results`` per row, with their ``skip`` and their batch's ``meta``."""
     pages = (
         with_position(labelled, ["label"], order, sum(totals.values()))
         .groupBy("label", "slice", F.floor(F.col("offset") / PAGE_SIZE))
         .agg(F.min("offset").alias("skip"), collect_in_order("record", "offset").alias("results"))
     )
-    total = constant(totals, "map<string, bigint>")[F.col("label")]
-    meta = F.struct(
-        F.lit(day.isoformat()).alias("last_updated"),
-        F.struct("skip", total.alias("total")).alias("results"),
-    )
-    return pages.select("label", meta.alias("meta"), "results")
-
-
-def _not_replaced(delivered: DataFrame, landed: Sequence[LandedBatch]) -> DataFrame:
-    return delivered.where(~F.col("object_key").isin([batch.key for batch in landed]))
+    metas = {
+        label: json.dumps({"results": {"total": total}} if meta is None else meta)
+        for label, total in totals.items()
+    }
+    own_meta = constant(metas, "map<string, string>")[F.col("label")]
+    return pages.select("label", own_meta.alias("meta"), "skip", "results")
 
 
 def _landed_key() -> Column:

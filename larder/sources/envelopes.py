@@ -1,10 +1,16 @@
-"""The JSON envelope of a raw batch: ``{"meta": {...}, "results": [record, ...]}``."""
+"""The JSON envelope of a raw batch: ``{"meta": {...}, "results": [record, ...]}``.
+
+A batch that Spark writes is cut into several envelopes, its pages. Each has the batch's ``meta``
+unchanged, and beside it ``skip``, the position of its first record.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.json_text import as_json, marked, parse
+from larder.functions.values import let
 from larder.schema import KEY, LINEAGE, RECORD_FIELDS, record_type
 
 # What a body can turn out to be, and why a record can be rejected.
@@ -13,76 +19,99 @@ MALFORMED = "malformed"
 NO_RESULTS = "no_results"
 MISSING_KEY = "missing_key"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
+_PARTS = "meta string, skip string, results array<string>"
+_MARKED_PARTS = "` meta` string, ` results` array<string>"
+# The ways in which a JSON string can begin like an object.
+_LOOKALIKES = ('"{', r'"\u007')
 
 
-def open_envelopes(objects: DataFrame, element_type: str) -> DataFrame:
-    """Parse each ``body`` with a declared schema whose records have ``element_type``.
+def open_envelopes(objects: DataFrame) -> DataFrame:
+    """Judge each ``body``, and cut it into parts without looking into them.
 
-    Adds ``verdict`` and, where that is ``ok``, the array ``results``, the ``declared`` total and
-    the offset ``skip``. An element of another shape is null and does not harm its neighbours.
+    Adds ``verdict`` and, where that is ``ok``: ``results``, the JSON text of each element, ``meta``
+    as JSON text, and ``skip``. So no element, whatever its shape, can harm its neighbours.
     """
-    # Spark's parser stops after the first JSON value. Framing the body as the first of exactly
-    # two array elements exposes whatever trails it.
-    framed = F.concat(F.lit('{"frame":['), "body", F.lit(',{"end_of_frame":true}]}'))
-    frame_type = (
-        "array<struct<meta struct<results struct<total variant, skip bigint>>, "
-        f"results array<{element_type}>, end_of_frame boolean>>"
-    )
-    typed = F.from_json(framed, f"frame {frame_type}, mismatch string", _STANDARD_JSON)
-    # Only a body that does not fit the schema pays for a second, more forgiving parse.
-    forgiving = F.try_variant_get(F.try_parse_json(framed), "$.frame", frame_type)
-    frame = F.when(F.col("typed.mismatch").isNull(), F.col("typed.frame")).otherwise(forgiving)
-
-    envelope = F.get("frame", 0)
-    is_whole = (F.size("frame") == 2) & F.get("frame", 1)["end_of_frame"] & envelope.isNotNull()
-    is_ok = is_whole & envelope["results"].isNotNull()
-    paging = envelope["meta"]["results"]
-    is_integer = F.schema_of_variant(paging["total"]) == "BIGINT"
+    parts, body = F.col("parts"), F.col("body")
+    is_ok, is_object = parts["results"].isNotNull(), _whole_object(body).isNotNull()
+    verdict = F.when(is_ok, OK).when(is_object, NO_RESULTS).otherwise(MALFORMED)
+
+    # Only a body in which some part could be a JSON string pays for the parse that tells.
+    texts = F.array_append(parts["results"], parts["meta"])
+    may_hold_strings = F.exists(texts, lambda text: ~text.startswith("{"))
+    for lookalike in _LOOKALIKES:
+        may_hold_strings |= body.contains(lookalike)
+    told = F.col("told")
+    results = F.coalesce(F.zip_with(parts["results"], told[" results"], as_json), parts["results"])
     return (
-        objects.withColumn("typed", typed)
-        .withColumn("frame", frame)
+        objects.withColumn("parts", _whole_object(body, _PARTS))
+        .withColumn("told", F.when(is_ok & may_hold_strings, parse(marked(body), _MARKED_PARTS)))
         .withColumns(
             {
-                "verdict": F.when(is_ok, OK).when(is_whole, NO_RESULTS).otherwise(MALFORMED),
-                "results": F.when(is_whole, envelope["results"]),
-                "declared": F.when(is_ok & is_integer, paging["total"].try_cast("bigint")),
-                "skip": F.when(is_ok, paging["skip"]),
+                "verdict": verdict,
+                "results": results,
+                "meta": F.when(is_ok, as_json(parts["meta"], told[" meta"])),
+                "skip": F.when(is_ok, parts["skip"].try_cast("bigint")),
             }
         )
-        .drop("typed", "frame")
+        .drop("parts", "told")
     )
 
 
+def read_record(element: Column, schema: str) -> Column:
+    """One of the ``results`` with a declared schema; null unless it is an object."""
+    return parse(F.when(element.startswith("{"), element), schema)
+
+
+def page_json(
+    meta: Column, skip: Column, results: Column, batch_key: Column | None = None
+) -> Column:
+    """The one-line envelope of a page, from the JSON texts of its ``meta`` and its ``results``."""
+    named = [] if batch_key is None else [batch_key.alias("batch_key")]
+    opening = F.rtrim(F.to_json(F.struct(*named, skip.alias("skip"))), F.lit("}"))
+    meta = F.coalesce(meta, F.lit("null"))
+    return F.concat(opening, F.lit(',"meta":'), meta, F.lit(',"results":'), results, F.lit("}"))
+
+
+def key_of_page(page: Column) -> Column:
+    """The batch key that ``page_json`` put at the start of a page."""
+    opening = F.substring_index(page, ',"skip":', 1)
+    return parse(F.concat(opening, F.lit("}")), "batch_key string")["batch_key"]
+
+
 def unpack_records(bodies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Flatten the ``batch_key``, ``landing`` and ``body`` of raw batches to one row per record.
 
     A body without records leaves one row with a null ``pos``, so that it can be accounted for.
     If it was unreadable, that row's ``verdict`` says why and ``unreadable_body`` holds its text.
-    Only the pages of a landed batch continue their numbering from an offset.
     """
-    opened = open_envelopes(bodies, record_type(fields)).select(
+    opened = open_pages(bodies).select(
         "batch_key",
         "landing",
+        "skip",
         "verdict",
         "results",
         F.when(F.col("verdict") != OK, F.col("body")).alias("unreadable_body"),
-        F.when(F.col("landing") == "", 0).otherwise(F.col("skip")).alias("skip"),
     )
-    return opened.select("*", F.posexplode_outer("results").alias("index", "record")).select(
-        "batch_key",
-        "landing",
-        (F.col("skip") + F.col("index")).alias("pos"),
-        "record.*",
-        "verdict",
-        "unreadable_body",
+    return (
+        opened.select("*", F.posexplode_outer("results").alias("index", "element"))
+        .withColumn("record", read_record(F.col("element"), record_type(fields)))
+        .select(
+            "batch_key",
+            "landing",
+            (F.col("skip") + F.col("index")).alias("pos"),
+            "record.*",
+            "verdict",
+            "unreadable_body",
+        )
     )
 
 
+def open_pages(bodies: DataFrame) -> DataFrame:
+    """``open_envelopes``, where a delivered file, which has no ``landing``, always starts at 0."""
+    skip = F.when(F.col("landing") == "", 0).otherwise(F.col("skip"))
+    return open_envelopes(bodies).withColumn("skip", skip)
+
+
 def rejects(unpacked: DataFrame) -> DataFrame:
     """Quarantine rows for the unreadable bodies and keyless records of ``unpack_records``."""
     is_record = F.col("pos").isNotNull()
@@ -93,6 +122,29 @@ def rejects(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def keyless_records(copies: DataFrame) -> DataFrame:
-    """Quarantine rows for the flat records that have no recall number."""
-    return rejects(copies.withColumns({"verdict": F.lit(OK), "unreadable_body": F.lit(None)}))
+def as_unpacked(copies: DataFrame) -> DataFrame:
+    """Flat records with their ``batch_key`` and ``pos``, in the shape of ``unpack_records``."""
+    added = {"landing": "", "verdict": OK, "unreadable_body": None}
+    return copies.withColumns({name: F.lit(value).cast("string") for name, value in added.items()})
+
+
+def _whole_object(body: Column, fields: str | None = None) -> Column:
+    """The ``fields`` of a body that is exactly one JSON object in which they fit; else null.
+
+    Spark's parser stops after the first JSON value. Framing the body between two other array
+    elements exposes whatever trails it. They hold the body's hash, which it cannot forge.
+    """
+    element = ", ".join(filter(None, ["seal string", fields]))
+
+    def read(seal: Column) -> Column:
+        def unframed(parsed: Column) -> Column:
+            before, envelope, after = (F.get(parsed["frame"], index) for index in range(3))
+            is_whole = parsed["mismatch"].isNull() & (F.size(parsed["frame"]) == 3)
+            return F.when(is_whole & (before["seal"] == seal) & (after["seal"] == seal), envelope)
+
+        guard = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+        frame = [F.lit('{"frame":['), guard, F.lit(","), body, F.lit(","), guard, F.lit("]}")]
+        schema = f"frame array<struct<{element}>>, mismatch string"
+        return let(parse(F.concat(*frame), schema), unframed)
+
+    return let(F.sha2(body, 256), read)

@@ -1,22 +1,20 @@
 """Folders on any file system that the Spark session can reach."""
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from bisect import bisect_left
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-# The file whose presence says that a version is completely written.
-_PUBLISHED = "_PUBLISHED"
-
 
 class Folder:
     """A folder's own bookkeeping: names and small notes, never its data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._to_path = self._class("org.apache.hadoop.fs.Path")
         location = self._to_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString().rstrip("/")
@@ -32,13 +30,23 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a regular expression in full."""
-        entries = self._files.listStatus(self._at()) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The listing crosses from the JVM as one text, not entry by entry.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._at())
+        )
+        listing = self._class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in names if re.fullmatch(pattern, name))
 
-    def size_of(self, name: str) -> int:
-        """The number of bytes below a relative path."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._at(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def write_note(self, name: str, text: str) -> None:
         """Store a small file so that it appears whole or not at all."""
@@ -54,35 +62,54 @@ class Folder:
     def _at(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class VersionedFolder(Folder):
-    """Numbered subfolders, each of which counts only once it is published."""
+    """Subfolders that count only once a pointer names them.
+
+    Pointers are small notes, numbered without gaps and never changed. So publishing is atomic on
+    every store, and a binary search finds the latest one without listing the past.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._pointers = Folder(spark, f"{self.path}/_published")
+        self._seen = 0
 
     def next_version(self) -> str:
-        """A new subfolder name that sorts after all earlier ones, finished or not."""
-        numbers = [int(name[1:11]) for name in self._versions()]
-        return f"v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
-
-    def publish(self, version: str) -> None:
-        """Mark a version as complete. Creating one empty file is atomic on every store."""
-        self._files.create(self._at(f"{version}/{_PUBLISHED}")).close()
-
-    def published(self, suffix: str = "") -> Iterator[str]:
-        """The complete versions with the given ending, newest first, checked as they are used."""
-        candidates = (name for name in reversed(self._versions()) if name.endswith(suffix))
-        return (name for name in candidates if self.exists(f"{name}/{_PUBLISHED}"))
-
-    def latest(self) -> list[str]:
-        """The newest complete version, or nothing if there is none."""
-        return list(islice(self.published(), 1))
-
-    def paths_replaced_by(self, live: Sequence[str]) -> list[str]:
-        """The paths of all other versions, finished or not, that precede the newest live one."""
-        older = (name for name in self._versions() if name < max(live, default=""))
-        return [f"{self.path}/{name}" for name in older if name not in live]
-
-    def _versions(self) -> list[str]:
-        return self.names(r"v[0-9]{10}-.*")
+        """A new subfolder name that sorts after all published ones."""
+        return f"v{self._count() + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, **pointer: object) -> None:
+        """Make the given JSON values what ``current`` returns."""
+        self._pointers.write_note(_pointer_name(self._count() + 1), json.dumps(pointer))
+
+    def current(self) -> dict:
+        """The latest pointer; empty before the first."""
+        count = self._count()
+        return json.loads(self._pointers.read_note(_pointer_name(count))) if count else {}
+
+    def paths_other_than(self, live: Collection[str]) -> list[str]:
+        """The paths of all other versions, finished or not, but for one still being written."""
+        unpublished = f"v{self._count() + 1:010d}"
+        others = (name for name in self.names(r"v[0-9]{10}-.*") if name not in live)
+        return [f"{self.path}/{name}" for name in others if name < unpublished]
+
+    def _count(self) -> int:
+        def is_missing(ahead: int) -> bool:
+            return not self._pointers.exists(_pointer_name(seen + ahead))
+
+        seen, reach = self._seen, 1
+        while not is_missing(reach):
+            reach *= 2
+        self._seen = seen + bisect_left(range(reach), True, lo=reach // 2 + 1, key=is_missing) - 1
+        return self._seen
+
+
+def _pointer_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class ScratchFolder(Folder):

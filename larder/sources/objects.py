@@ -1,82 +1,61 @@
-"""A bucket of named objects as a DataFrame of ``object_key`` and ``body``.
+"""A bucket of named objects as a DataFrame of ``object_key``, ``size_bytes`` and ``body``.
 
-Spark's file reader holds the whole listing on one machine and passes over empty files and hidden
-names without a word, and its writer cannot name a file. So here tasks list, read and write the
-objects, through Arrow's file systems (local, HDFS, S3, GCS and Azure). They only move bytes:
-everything is parsed in the JVM.
+Spark's file source reads the objects, in tasks that it sizes by their bytes. It passes over empty
+files and hidden names without a word, though, and its writer cannot name a file. For those few
+*irregular* objects, and for writing, tasks go through Arrow's file systems (local, HDFS, S3, GCS
+and Azure).
 """
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.runtime import file_tasks, tuned_for_small_files
 from larder.sources.folders import Folder
 from larder.sources.tables import file_stream
 
-# Keys that Spark's file reader may take for temporary files.
-_HIDDEN_KEY = r"(\A|/)[_.]|\._COPYING_/"
-_ENTRY_SCHEMA = "object_key string, size_bytes bigint, is_folder boolean"
-# A task holds about this many bytes of files at a time, or one larger file.
-_BYTES_PER_BATCH = 16 * 1024**2
+# Keys that Spark may take for temporary files, and file names that Hadoop cannot open.
+_IRREGULAR_KEY = r"(^|/)[_.]|\._COPYING_/|:(?![^/]*/)"
+_OBJECT_SCHEMA = "object_key string, size_bytes bigint, body binary"
+# The search for irregular objects deals out the folders at this depth: year, month and day.
+_DEAL_OUT_DEPTH = 3
 
 
-def list_objects(bucket: Folder, prefix: str, suffix: str, fan_out: Sequence[int]) -> DataFrame:
-    """``object_key`` and ``size_bytes`` of each file below the folder ``prefix``, at any depth.
+def regular_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
+    """The objects at any depth below the folder ``prefix``, but for the irregular ones.
 
-    ``fan_out`` says how many folder levels each stage opens before the folders that it found are
-    dealt out to all tasks again. A last stage opens whatever is left.
+    A file is opened only if its ``body`` is used.
     """
-    tasks = file_tasks(bucket.spark)
-    entries = bucket.spark.range(1, numPartitions=1).select(
-        F.lit(prefix.rstrip("/")).alias("object_key"),
-        F.col("id").alias("size_bytes"),
-        F.lit(True).alias("is_folder"),
-    )
-    for stage, levels in enumerate([*fan_out, None]):
-        dealt = entries.repartition(tasks, "object_key") if stage else entries
-        entries = dealt.mapInPandas(partial(_open_folders, bucket.path, levels), _ENTRY_SCHEMA)
-    return entries.where(F.col("object_key").endswith(suffix)).drop("is_folder")
+    folders = [f"{bucket.path}/{prefix}"] if bucket.exists(prefix) else []
+    return _from_file_source(bucket.spark.read, bucket, folders, suffix)
 
 
-def read_objects(listing: DataFrame, bucket: Folder) -> DataFrame:
-    """The whole text of each listed file."""
-    return (
-        listing.repartition(file_tasks(bucket.spark), "object_key")
-        .mapInPandas(partial(_read_files, bucket.path), "object_key string, body binary")
-        .withColumn("body", F.col("body").cast("string"))
-    )
+def arriving_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
+    """``regular_objects`` as a stream of new files."""
+    folder = Folder(bucket.spark, f"{bucket.path}/{prefix}").create().path
+    return _from_file_source(file_stream(bucket.spark), bucket, folder, suffix)
 
 
-def stream_listing(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
-    """``list_objects`` as a stream of new files, except ``unstreamable`` ones. None is opened."""
-    with tuned_for_small_files(bucket.spark):
-        files = (
-            file_stream(bucket.spark)
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-            .load(Folder(bucket.spark, f"{bucket.path}/{prefix}").create().path)
-        )
-    key = F.substr("path", F.lit(len(bucket.path) + 2))
-    return files.where(~key.rlike(_HIDDEN_KEY)).select(
-        key.alias("object_key"), F.col("length").alias("size_bytes")
+def irregular_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
+    """What ``regular_objects`` leaves out: empty files, and hidden or unusable names."""
+    start = bucket.spark.range(1, numPartitions=1).select(F.lit(prefix.rstrip("/")))
+    return (
+        start.mapInArrow(partial(_upper_folders, bucket.path), "folder string, is_deepest boolean")
+        .repartition(file_tasks(bucket.spark), "folder")
+        .mapInArrow(partial(_read_irregular, bucket.path, suffix), _OBJECT_SCHEMA)
+        .withColumn("body", F.col("body").cast("string"))
     )
 
 
-def unstreamable(listing: DataFrame) -> DataFrame:
-    """The listed files that Spark's file stream passes over: empty ones and hidden names."""
-    return listing.where((F.col("size_bytes") == 0) | F.col("object_key").rlike(_HIDDEN_KEY))
-
-
 def write_objects(objects: DataFrame, bucket: Folder) -> None:
     """Store each ``body`` as the file that its ``object_key`` names.
 
@@ -84,59 +63,78 @@ def write_objects(objects: DataFrame, bucket: Folder) -> None:
     that is not a plain relative path, and so could point outside the bucket, fails the job.
     """
     files = objects.select("object_key", F.col("body").cast("binary"))
-    written = files.mapInPandas(partial(_write_files, bucket.path), "object_key string")
+    written = files.mapInArrow(partial(_write_files, bucket.path), "object_key string")
     written.write.format("noop").mode("append").save()
 
 
+def _from_file_source(
+    reader: DataFrameReader | DataStreamReader, bucket: Folder, path: str | list[str], suffix: str
+) -> DataFrame:
+    with tuned_for_small_files(bucket.spark):
+        files = (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+            .load(path)
+        )
+    key = F.substr("path", F.lit(len(bucket.path) + 2))
+    # A condition on the file's metadata alone is applied before any file is opened.
+    openable = files.where(~F.col("_metadata.file_name").contains(":"))
+    return openable.where(~key.rlike(_IRREGULAR_KEY) & (F.col("length") > 0)).select(
+        key.alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _connect(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if root.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), root.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@"))
 
 
-def _open_folders(
-    root: str, levels: int | None, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    files, base = _connect(root)
+def _entries(
+    files: pyarrow.fs.FileSystem, base: str, folder: str, recursive: bool = False
+) -> Iterator[tuple[str, pyarrow.fs.FileInfo]]:
+    below = pyarrow.fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+    return ((entry.path[len(base) + 1 :], entry) for entry in files.get_file_info(below))
 
-    def entries_of(folder: str, levels: int | None) -> Iterator[tuple[str, int, bool]]:
-        selector = pyarrow.fs.FileSelector(
-            f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=levels is None
-        )
-        for entry in files.get_file_info(selector):
-            key = entry.path[len(base) + 1 :]
-            if entry.is_file:
-                yield key, entry.size, False
-            elif levels == 1:
-                yield key, 0, True
-            elif levels:
-                yield from entries_of(key, levels - 1)
 
-    for batch in batches:
-        yield batch[~batch.is_folder]
-        folders = batch.object_key[batch.is_folder]
-        if found := [entry for folder in folders for entry in entries_of(folder, levels)]:
-            yield pd.DataFrame(found, columns=batch.columns)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
 
 
-def _read_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _upper_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = _connect(root)
-
-    def read(key: str) -> bytes:
-        with files.open_input_file(f"{base}/{key}") as file:
-            return file.read()
-
-    for batch in batches:
-        for _, keys in batch.object_key.groupby(batch.size_bytes.cumsum() // _BYTES_PER_BATCH):
-            yield pd.DataFrame({"object_key": keys, "body": keys.map(read)})
+    level = [folder for (folder,) in _rows(batches)]
+    for depth in range(_DEAL_OUT_DEPTH + 1):
+        if depth:
+            inside = (entry for folder in level for entry in _entries(files, base, folder))
+            level = [key for key, entry in inside if not entry.is_file]
+        if level:
+            is_deepest = [depth == _DEAL_OUT_DEPTH] * len(level)
+            yield pa.record_batch({"folder": level, "is_deepest": is_deepest})
+
+
+def _read_irregular(
+    root: str, suffix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, base = _connect(root)
+    for folder, is_deepest in _rows(batches):
+        for key, entry in _entries(files, base, folder, recursive=is_deepest):
+            is_wanted = entry.is_file and key.endswith(suffix)
+            if is_wanted and (not entry.size or re.search(_IRREGULAR_KEY, key)):
+                with files.open_input_file(entry.path) as file:
+                    found = {"object_key": [key], "size_bytes": [entry.size], "body": [file.read()]}
+                yield pa.record_batch(found)
 
 
-def _write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = _connect(root)
     # Object stores have no folders and show a file only once it is closed.
     needs_rename = files.type_name in ("local", "hdfs", "abfs")
     for batch in batches:
-        for key, body in zip(batch.object_key, batch.body):
+        for key, body in _rows([batch]):
             if {"", ".", ".."} & set(key.split("/")):
                 raise ValueError(f"The object key {key!r} is not a plain relative path")
             path = draft = f"{base}/{key}"
@@ -147,4 +145,4 @@ def _write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
                 file.write(body)
             if needs_rename:
                 files.move(draft, path)
-        yield batch[["object_key"]]
+        yield batch.select(["object_key"])

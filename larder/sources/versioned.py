@@ -1,28 +1,25 @@
-"""Parquet tables that change atomically without a table format.
+"""Plain Parquet tables that change atomically.
 
-Every write goes to a new numbered subfolder and counts once it is marked as published. Readers
-therefore see a table as it was before a write or after it, a stopped write leaves no trace, and a
-job may replace the very table it reads. Each table has one writer at a time. Nothing is ever
-deleted; ``obsolete`` names the folders that a retention rule may expire.
+Every write goes to a new subfolder and counts once a pointer names it. Readers therefore see a
+table as it was before a write or after it, a stopped write leaves no trace, and a job may replace
+the very table it reads. Each table has one writer at a time. Nothing is ever deleted; ``obsolete``
+names the folders that a retention rule may expire.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.latest import last_per_key
-from larder.operators.merge import overlay
-from larder.sources.folders import VersionedFolder
+from larder.operators.merge import merge
+from larder.runtime import estimated_bytes
+from larder.sources.folders import Folder, VersionedFolder
 
-# A keyed table combines its change sets into one when it has this many, or rewrites itself
-# instead once they have grown to this share of its size.
-MAX_CHANGE_SETS = 16
-REWRITE_SHARE = 0.2
-
-_CHANGES, _ALL_CHANGES, _TAG = ".changes", ".all.changes", ".tag-"
+# The size of one key bucket. A keyed table is cut anew once its buckets have twice this size.
+BUCKET_BYTES = 128 * 1024**2
 
 
 class Table:
@@ -35,41 +32,53 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self.folder.published())
+        return bool(self.folder.current())
+
+    def paths(self) -> list[str]:
+        """The Parquet folders that hold the table now."""
+        return self._paths(self._parts())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(self._live())
+        return self._scan(self._parts())
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. A ``tag`` is recorded in the same atomic step."""
-        self._write(rows, _tag_suffix(tag) if tag else "")
+        if tag and not re.fullmatch(r"[\w-]+", tag, re.ASCII):
+            raise ValueError(f"A tag holds only letters, digits, '_' and '-': got {tag!r}")
+        version = self.folder.next_version()
+        rows.select(self.schema.names).write.parquet(f"{self.folder.path}/{version}")
+        self._publish([version], tag)
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a version with this tag exists, so that a repeated write can be skipped."""
-        return any(self.folder.published(_tag_suffix(tag)))
+        """Whether any version had this tag, so that a repeated write can be skipped."""
+        return self.folder.current().get("tag") == tag or self._past_tags().exists(tag)
 
     def obsolete(self) -> list[str]:
-        """The paths of the versions that no new reader needs and that record no tag."""
-        replaced = self.folder.paths_replaced_by(self._live())
-        return [path for path in replaced if _TAG not in path.rpartition("/")[2]]
+        """The paths of the versions that no new reader needs."""
+        return self.folder.paths_other_than({part.partition("/")[0] for part in self._parts()})
+
+    def _parts(self) -> list[str]:
+        return self.folder.current().get("parts", [])
 
-    def _live(self) -> list[str]:
-        return self.folder.latest()
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        return [f"{self.folder.path}/{part}" for part in parts if part]
 
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{version}" for version in versions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
 
-    def _write(self, rows: DataFrame, suffix: str) -> str:
-        version = self.folder.next_version() + suffix
-        rows.select(*self.schema.names).write.parquet(f"{self.folder.path}/{version}")
-        self.folder.publish(version)
-        return version
+    def _past_tags(self) -> Folder:
+        return Folder(self.spark, f"{self.folder.path}/_tags")
+
+    def _publish(self, parts: list[str], tag: str | None = None) -> None:
+        outgoing = self.folder.current().get("tag")
+        if outgoing and not self._past_tags().exists(outgoing):
+            self._past_tags().write_note(outgoing, "")
+        self.folder.publish(parts=parts, tag=tag)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, where a small upsert writes only its own rows."""
+    """A table with one row per key, in hash buckets; an upsert rewrites only those it touches."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
@@ -77,42 +86,50 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The last full version with all later change sets applied."""
-        live = self._live()
-        base = self._scan(live[:1])
-        return overlay(base, self._combined(live[1:]), self.key) if live[1:] else base
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets in which the given keys lie, or would lie."""
+        parts = self._parts()
+        touched = self._touched(keys, len(parts)) if len(parts) > 1 else range(len(parts))
+        return self._scan(parts[bucket] for bucket in touched)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Replace or insert ``changes``, one row per key, and return them as stored.
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace or insert ``changes``, one row per key. Doing so again does no harm.
 
-        ``changes`` is computed exactly once, and upserting it again does no harm.
+        The changes are read several times, so they should come from a stored table.
         """
-        version = self._write(changes, _CHANGES if self.exists() else "")
-        base, *change_sets = self._live()
-        if len(change_sets) >= MAX_CHANGE_SETS:
-            size = self.folder.size_of
-            if sum(map(size, change_sets)) < REWRITE_SHARE * size(base):
-                self._write(self._combined(change_sets), _ALL_CHANGES)
-            else:
-                self.replace(self.read())
-        return self._scan([version])
-
-    def _combined(self, change_sets: Sequence[str]) -> DataFrame:
-        changes = self._scan(change_sets).withColumn("written_in", F.col("_metadata.file_path"))
-        return last_per_key(changes, self.key, ["written_in"]).drop("written_in")
-
-    def _live(self) -> list[str]:
-        change_sets = []
-        for version in self.folder.published():
-            if not version.endswith(_CHANGES):
-                return [version, *change_sets]
-            if not any(later.endswith(_ALL_CHANGES) for later in change_sets):
-                change_sets.insert(0, version)
-        return change_sets
-
-
-def _tag_suffix(tag: str) -> str:
-    if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
-        raise ValueError(f"A tag holds only letters, digits, '_' and '-': got {tag!r}")
-    return _TAG + tag
+        parts = self._parts()
+        if not parts:
+            self.replace(changes)
+            return
+        touched = self._touched(changes, len(parts))
+        if not touched:
+            return
+        stored = self._scan(parts[bucket] for bucket in touched)
+        if estimated_bytes(stored) > 2 * BUCKET_BYTES * len(touched):
+            whole = self._scan(parts)
+            parts = [""] * math.ceil(estimated_bytes(whole) / BUCKET_BYTES)
+            stored = whole.repartition(len(parts), self._bucket(len(parts)))
+        if len(parts) == 1:
+            self.replace(merge(stored, changes, self.key))
+        else:
+            gathered = changes.repartition(self._bucket(len(parts)))
+            self._replace_buckets(parts, merge(stored, gathered, self.key))
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _touched(self, keys: DataFrame, buckets: int) -> list[int]:
+        if buckets == 1:
+            return [] if keys.isEmpty() else [0]
+        return [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
+
+    def _replace_buckets(self, parts: list[str], rows: DataFrame) -> None:
+        version = self.folder.next_version()
+        written = Folder(self.spark, f"{self.folder.path}/{version}")
+        bucketed = rows.withColumn("key_bucket", self._bucket(len(parts)))
+        bucketed.write.partitionBy("key_bucket").parquet(written.path)
+        fresh = {int(name.partition("=")[2]): name for name in written.names(r"key_bucket=\d+")}
+        self._publish(
+            [f"{version}/{fresh[at]}" if at in fresh else part for at, part in enumerate(parts)]
+        )

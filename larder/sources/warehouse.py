@@ -1,16 +1,25 @@
-"""The warehouse: one folder for the keyed table, its quarantine and the summary tables."""
+"""The warehouse: one folder for the keyed table, its bookkeeping and the summary tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import MissingLocationError
 from larder.runtime import run_together
-from larder.schema import COPY_SCHEMA, GOLD_SCHEMAS, KEY, LINEAGE, QUARANTINE_SCHEMA, SILVER_SCHEMA
-from larder.sources.folders import VersionedFolder
-from larder.sources.versioned import KeyedTable
+from larder.schema import (
+    AUDIT_SCHEMA,
+    COPY_SCHEMA,
+    GOLD_SCHEMAS,
+    KEY,
+    LINEAGE,
+    QUARANTINE_SCHEMA,
+    SILVER_SCHEMA,
+)
+from larder.sources.folders import Folder, VersionedFolder
+from larder.sources.versioned import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -19,17 +28,26 @@ QUARANTINE = "quarantine"
 
 
 class Warehouse:
-    """The tables that the jobs maintain below ``root``."""
+    """The tables that the jobs maintain below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str | None):
+    Given a ``database``, every job leaves the current keyed table and summary tables in the catalog
+    under their names. Other applications see them if they share the metastore.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None, database: str | None = None):
         if not root:
             raise MissingLocationError("No warehouse is set: give the folder for the tables.")
         self.spark = spark
         self.root = root
+        self.database = database
         self.silver = KeyedTable(spark, f"{root}/{SILVER}", SILVER_SCHEMA, [KEY])
         self.quarantine = KeyedTable(spark, f"{root}/{QUARANTINE}", QUARANTINE_SCHEMA, LINEAGE)
-        # Which copy each silver row came from. Only a stream needs that, and so creates it.
+        # Which delivered copy each silver row came from.
         self.copies_in_force = KeyedTable(spark, f"{root}/copies_in_force", COPY_SCHEMA, [KEY])
+        self.withdrawn_batches = Table(spark, f"{root}/withdrawn_batches", "batch_key string")
+        self.audit_history = Table(spark, f"{root}/audit_history", AUDIT_SCHEMA)
+        # Points at the last receipt of the bronze folder up to which all landed batches are loaded.
+        self.progress = VersionedFolder(spark, f"{root}/progress")
         self._releases = VersionedFolder(spark, f"{root}/gold")
 
     def stored_silver(self) -> DataFrame:
@@ -38,15 +56,21 @@ class Warehouse:
             raise MissingLocationError(f"There is no {SILVER} in {self.root}: run a load first.")
         return self.silver.read()
 
+    def name_silver(self) -> None:
+        """Point the keyed table's name at its current version, in this session and the catalog."""
+        self.silver.read().createOrReplaceTempView(SILVER)
+        self._enter_in_catalog({SILVER: self.silver.paths()})
+
     def replace_gold(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write the summary tables as one release, so a dashboard never mixes old and new ones."""
+        """Write the summary tables as one release, so a reader never mixes old and new ones."""
         release = self._releases.next_version()
         writes = [
             partial(rows.write.parquet, f"{self._releases.path}/{release}/{name}")
             for name, rows in tables.items()
         ]
         run_together(self.spark, *writes)
-        self._releases.publish(release)
+        self._releases.publish(release=release)
+        self._enter_in_catalog({name: [path] for name, path in self._gold_paths().items()})
 
     def gold(self) -> dict[str, DataFrame]:
         """The summary tables of the latest release by name; none before the first release."""
@@ -61,31 +85,37 @@ class Warehouse:
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
 
-    def register_gold_in(self, database: str) -> None:
-        """Point views in the session's catalog at the latest release, for a dashboard to read.
-
-        Call it after every release. Other applications see the views if they share the metastore.
-        """
-        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            log.warning("The session has no metastore, so the views in %s end with it", database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for name, path in self._gold_paths().items():
-            view = f"{_quoted(database)}.{name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS TABLE parquet.{_quoted(path)}")
-
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and releases, which a retention rule may expire."""
-        releases = self._releases.paths_replaced_by(self._releases.latest())
-        tables = (self.silver, self.quarantine, self.copies_in_force)
+        releases = self._releases.paths_other_than(self._releases.current().values())
+        tables = [value for value in vars(self).values() if isinstance(value, Table)]
         return [path for table in tables for path in table.obsolete()] + releases
 
     def _gold_paths(self) -> dict[str, str]:
-        return {
-            name: f"{self._releases.path}/{release}/{name}"
-            for release in self._releases.latest()
-            for name in GOLD_SCHEMAS
-        }
+        if release := self._releases.current().get("release"):
+            return {name: f"{self._releases.path}/{release}/{name}" for name in GOLD_SCHEMAS}
+        return {}
+
+    def _enter_in_catalog(self, tables: Mapping[str, Sequence[str]]) -> None:
+        if not self.database:
+            return
+        if not self.spark.catalog.databaseExists(quoted(self.database)):
+            if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+                log.info("There is no metastore, so %s ends with the application", self.database)
+            location = Folder(self.spark, f"{self.root}/catalog").path
+            self.spark.sql(f"CREATE DATABASE {quoted(self.database)} LOCATION {{at}}", at=location)
+        for name, paths in tables.items():
+            view, files = f"{quoted(self.database)}.{name}", quoted(_as_one_pattern(paths))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS TABLE parquet.{files}")
+
+
+def quoted(identifier: str) -> str:
+    """A name as SQL must spell it."""
+    return "`" + identifier.replace("`", "``") + "`"
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _as_one_pattern(paths: Sequence[str]) -> str:
+    if len(paths) == 1:
+        return paths[0]
+    parent = commonprefix(paths).rpartition("/")[0]
+    return f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in paths)}}}"

@@ -8,13 +8,13 @@ updated last, so an arrival that is cut short is found to be due again.
 from pyspark.sql import DataFrame
 
 from larder.jobs.gold import GROUP_SCHEMA, GroupCounts, group_moves, memberships
+from larder.jobs.silver import merge_arrival
 from larder.operators.cleaning import cleaned, declared_fields
 from larder.operators.latest import newest_copies
 from larder.operators.merge import narrowed_to, newer_than_stored
-from larder.runtime import staged
-from larder.schema import COPY_ORDER, KEY, LINEAGE, REASON
+from larder.runtime import staged, staged_scan
+from larder.schema import KEY, LINEAGE, REASON
 from larder.sources.bronze import BronzeFolder
-from larder.sources.envelopes import rejects
 from larder.sources.versioned import KeyedTable
 from larder.sources.warehouse import Warehouse
 from larder.streaming.live import LiveTable
@@ -25,24 +25,20 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
 
     A late old file never undoes a newer one. What is taken back, by overwriting a file or landing
     a batch again without it, takes a full refresh; that may be run between runs of the stream.
+    Empty and hidden files, which no file stream sees, are found by the table's ``sweep``.
     """
 
-    def store(announced: DataFrame, _: int | None = None) -> None:
-        with staged(bronze.scan_arrived(announced)) as unpacked:
-            warehouse.quarantine.upsert(rejects(unpacked))
-            newest = newest_copies(unpacked, COPY_ORDER)
-            in_force = narrowed_to(warehouse.copies_in_force.read(), unpacked, KEY)
-            changed = newer_than_stored(newest, in_force, KEY, COPY_ORDER)
-            warehouse.silver.upsert(cleaned(changed))
-            warehouse.copies_in_force.upsert(changed)
+    def store(arrived: DataFrame, _: int | None = None) -> None:
+        with staged_scan(bronze.scan_arrived(arrived)) as unpacked:
+            merge_arrival(unpacked, warehouse)
 
-    def store_unannounced() -> None:
-        if not bronze.unannounced().isEmpty():
-            # An arrival that announces nothing still reads these files.
-            store(bronze.unannounced().limit(0))
+    def sweep() -> None:
+        with staged_scan(bronze.scan_arrived(bronze.unannounced())) as unpacked:
+            if not unpacked.isEmpty():
+                merge_arrival(unpacked, warehouse)
 
     checkpoint = f"{warehouse.root}/stream_checkpoint"
-    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint, store_unannounced)
+    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint, sweep)
 
 
 def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:
@@ -59,11 +55,11 @@ def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:
     def store(arrived: DataFrame, arrival: int) -> None:
         recalls = cleaned(declared_fields(newest_copies(arrived), keep=LINEAGE))
         with staged(memberships(recalls, *LINEAGE)) as newest:
-            stored = narrowed_to(members.read(), newest, KEY)
-            changed = newer_than_stored(newest, stored, KEY, LINEAGE)
-            # The counts go first: on a replay they are skipped, and the members are still due.
-            counts.apply(group_moves(stored, changed), merge_id=str(arrival))
-            members.upsert(changed)
+            stored = narrowed_to(members.read_around(newest), newest, KEY)
+            with staged(newer_than_stored(newest, stored, KEY, LINEAGE)) as changed:
+                # The counts go first: on a replay they are skipped, and the members are still due.
+                counts.apply(group_moves(stored, changed), merge_id=str(arrival))
+                members.upsert(changed)
 
     # Spark prunes no columns across foreachBatch, so the stream itself asks only for these.
     narrow = copies.select(KEY, *LINEAGE, "report_date", "classification", REASON)

@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from larder.operators.skew import lookup_join
-from larder.runtime import tuned_for_small_files
+from larder.runtime import staged, tuned_for_small_files
 from larder.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
+SWEEP_SECONDS = 3600
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -19,13 +22,15 @@ class LiveTable:
 
     Progress is kept in ``checkpoint``. Started again with the same folders, a table goes on with
     the input that it has not finished; the arrival that was cut short is stored once more.
+    ``sweep`` stores input that the stream cannot see. It runs at the start and then once an hour,
+    never during an arrival.
     """
 
     updates: DataFrame
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     checkpoint: str
-    when_nothing_arrived: Callable[[], object] | None = None
+    sweep: Callable[[], object] = lambda: None
 
     def keep_current(self, every: str = "1 minute") -> None:
         """Look for new input at an interval, until the query is stopped or fails."""
@@ -33,30 +38,34 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""
-        if not self._run(availableNow=True) and self.when_nothing_arrived:
-            self.when_nothing_arrived()
+        self._run(availableNow=True)
         return self.read()
 
-    def _run(self, **trigger: object) -> int:
-        arrivals = 0
+    def _run(self, **trigger: object) -> None:
+        one_writer = Lock()
 
         def store(rows: DataFrame, arrival: int) -> None:
-            nonlocal arrivals
-            self.store(rows, arrival)
-            arrivals += 1
+            with one_writer:
+                self.store(rows, arrival)
             log.info("Stored arrival %d of %s", arrival, self.checkpoint)
 
+        self.sweep()
         writer = self.updates.writeStream.outputMode("update").foreachBatch(store)
         with tuned_for_small_files(self.updates.sparkSession):
-            writer.trigger(**trigger).start(checkpointLocation=self.checkpoint).awaitTermination()
-        return arrivals
+            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            try:
+                while not query.awaitTermination(SWEEP_SECONDS):
+                    with one_writer:
+                        self.sweep()
+            finally:
+                query.stop()
 
 
 def live_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> LiveTable:
     """Keep a streaming aggregate as a table, writing only the keys that an arrival touches."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
     return LiveTable(
-        aggregate, lambda changed, _: table.upsert(changed), table.read, f"{folder}/checkpoint"
+        aggregate, lambda changed, _: _upsert(table, changed), table.read, f"{folder}/checkpoint"
     )
 
 
@@ -77,7 +86,15 @@ def live_rollup(
     table = KeyedTable(spark, f"{folder}/table", summarize(stored.read()).schema, [group])
 
     def store(changed: DataFrame, _: int) -> None:
-        touched = stored.upsert(changed).select(group).distinct()
-        table.upsert(summarize(lookup_join(stored.read(), touched, [group], part, "left_semi")))
+        with staged(changed) as rows:
+            stored.upsert(rows)
+            groups = rows.select(group).distinct()
+            touched = lookup_join(stored.read(), groups, [group], part, "left_semi")
+            _upsert(table, summarize(touched))
 
     return LiveTable(parts, store, table.read, f"{folder}/checkpoint")
+
+
+def _upsert(table: KeyedTable, changes: DataFrame) -> None:
+    with staged(changes) as rows:
+        table.upsert(rows)

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from larder.jobs import captured
 from larder.operators import components, labelling, numbering, skew
+from larder.sources import versioned
 from larder.sources.bronze import BronzeFolder
 from larder.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -60,7 +60,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(numbering, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(labelling, "MAX_INLINE_RULES", 1)
-    monkeypatch.setattr(captured, "RECORDS_PER_FILE", 3)
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 4_000)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

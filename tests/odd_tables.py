@@ -55,9 +55,13 @@ BROKEN_BODIES = [
     '{"results": [{"recall_number": "LOST"}]}\n{"results": []}',
     '{"results": [{"recall_number": "LOST"}]}, {"results": []}',
     "{'results': [{'recall_number': 'LOST'}]}",
+    '{"results": [{"recall_number": "LOST"}]},{"seal": "forged"}]} junk',
+    '{}], "frame": [{}, {"results": [{"recall_number": "LOST"}]}',
 ]
 UNUSUAL_BODIES = [
     '{"results": []}',
+    '{"results": [{"recall_number": "B", "city": "x", "city": 1, "n": {"a": 1, "a": 2}}, 5]}',
+    json.dumps({"meta": '{"results": {"total": 1}}', "results": ['{"recall_number": "TEXT"}']}),
     '{"meta": 5, "results": [5, null, "text", [1], {}, {"recall_number": 17, "state": true}]}',
     '{"meta": {"results": {"total": "3", "skip": 9}}, "results": [{"recall_number": "F-2"}]}',
     '{"results": [{"Recall_Number": "F-3", "x.y": {}}], "meta": {"results": {"total": 1.0}}}',
@@ -71,6 +75,11 @@ AWKWARD_KEYS = [
     *("bronze/food/recalls_2025_full.JSON", "bronze/food/recalls_2025_full.json.tmp"),
     *("bronze/food_trial/recalls_2025_full.json", "bronze/food/2026/10/01/_SUCCESS"),
 ]
+# Batch keys that cannot be file paths as they are.
+UNFIT_KEYS = [
+    *("bronze/food//a.json", "bronze/food/x.json", "bronze/food/../../../up.json"),
+    *(f"bronze/food/{'é' * 300}.json", "bronze/food/%escaped/61.json"),
+]
 NOON = datetime(2026, 10, 8, 12, tzinfo=timezone.utc)
 
 
@@ -132,7 +141,7 @@ def _copies(draw: random.Random) -> list[dict]:
 
 
 def _objects(draw: random.Random) -> list[dict]:
-    keys = BATCH_KEYS + AWKWARD_KEYS
+    keys = BATCH_KEYS + AWKWARD_KEYS + UNFIT_KEYS
     bodies = {key: envelope(*(_record(draw) for _ in range(8))) for key in keys}
     for number, body in enumerate(BROKEN_BODIES + UNUSUAL_BODIES):
         bodies[key_of(f"2026/10/05/{number:03d}", "2004_full" if number == 0 else "odd")] = body

@@ -11,6 +11,7 @@ from larder.errors import InvalidDateError, MissingLocationError
 from larder.jobs.landing import backfill, land_by_hand, land_daily, land_requested_days
 from larder.sources import bronze as bronze_module
 from larder.sources.bronze import BronzeFolder
+from larder.sources.objects import write_objects
 from tests.support import envelope, key_of, rows_of, table, write_files
 
 NOON = datetime(2026, 10, 8, 12, tzinfo=timezone.utc)
@@ -49,18 +50,21 @@ def test_a_batch_is_stored_as_json_pages_with_meta_and_every_field(spark, bronze
         [(30, "C", None), (10, "A", [1]), (20, None, [])], "feed_id long, recall_number string, "
         "novel array<int>"
     )
-    (batch,) = land_by_hand(feed, bronze, NOON)
+    meta = {"last_updated": "2026-09-30", "results": {"skip": 7, "total": "9"}, "é": [None]}
+    (batch,) = land_by_hand(feed, bronze, NOON, meta=meta)
     assert batch.key == key_of("2026/10/08", "1200")
 
-    parts = sorted(folder_of(bronze).rglob("ingest_date=2026-10-08/label=1200/*.json"))
+    parts = sorted(folder_of(bronze).rglob("ingest_date=2026-10-08/label=1200/part-*"))
     pages = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    assert sorted(pages, key=lambda page: page["meta"]["results"]["skip"]) == [
+    assert sorted(pages, key=lambda page: page["skip"]) == [
         {
-            "meta": {"last_updated": "2026-10-08", "results": {"skip": 0, "total": 3}},
+            "skip": 0,
+            "meta": meta,
             "results": [{"recall_number": "A", "novel": [1]}, {"recall_number": None, "novel": []}],
         },
         {
-            "meta": {"last_updated": "2026-10-08", "results": {"skip": 2, "total": 3}},
+            "skip": 2,
+            "meta": meta,
             "results": [{"recall_number": "C", "novel": None}],
         },
     ]
@@ -114,8 +118,10 @@ def test_an_archived_key_cannot_escape_the_bucket(spark, bronze, tmp_path):
     escaping = {"object_key": "bronze/food/../../../outside.json", "body": "{}"}
     archive = table(spark, "bronze_objects", [escaping])
     with pytest.raises(PythonException, match="plain relative path"):
-        bronze.restore(archive)
+        write_objects(archive, bronze.root)
+    bronze.restore(archive)
     assert not (tmp_path / "outside.json").exists()
+    assert rows_of(bronze.listing()) == [(escaping["object_key"], 2)]
 
 
 def test_backfill_skips_loaded_years_but_not_those_with_only_daily_batches(spark, bronze):
@@ -140,9 +146,10 @@ def test_a_backfill_in_many_steps_lands_the_same_batches_as_in_one(spark, bronze
     backfill(feed, bronze, NOON)
 
     def pages(folder):
-        return sorted(part.read_text() for part in folder_of(folder).rglob("*.json"))
+        return sorted(part.read_text() for part in folder_of(folder).rglob("part-*"))
 
     assert pages(stepwise) == pages(bronze)
+    assert [json.loads(page)["meta"]["results"]["total"] for page in pages(bronze)] == [1, 1, 2]
 
 
 def test_a_stopped_backfill_keeps_finished_years_and_hides_the_unfinished(spark, bronze):
@@ -156,7 +163,7 @@ def test_a_stopped_backfill_keeps_finished_years_and_hides_the_unfinished(spark,
     with pytest.raises(OSError):
         stopping = StoreThatFails(spark, bronze.root.path)
         backfill(feed, stopping, NOON - timedelta(1), records_per_step=1)
-    assert list(folder_of(bronze).rglob("label=2020_full/*.json"))
+    assert list(folder_of(bronze).rglob("label=2020_full/part-*"))
     assert batch_sizes(bronze) == {key_of("2026/10/07", "2019_full"): 1}
 
     before = files_of(bronze)

@@ -1,10 +1,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.analytics.fetches import oversize_runs, retry_yield
 from larder.errors import FetchError, MissingLocationError
 from larder.jobs.captured import land_captured_runs
+from larder.operators.latest import newest_copies
 from larder.sources.bronze import BronzeFolder
 from tests.odd_tables import NOON
 from tests.support import rows_of, table
@@ -32,14 +34,32 @@ def test_a_run_becomes_one_batch_that_a_load_can_read(spark, tmp_path, caplog):
     assert rows_of(land_captured_runs(*log, str(tmp_path))) == [(1, "landed", 3, 4, 4)]
     assert "did not receive as many records" in caplog.text
 
-    (file,) = tmp_path.rglob("*.json")
-    assert file.name == "recalls_daily_20260930_20260930.json"
-    meta = json.loads(file.read_text())["meta"]
-    assert meta == {"last_updated": "day 2", "results": {"total": 3}}
-    scanned = BronzeFolder(spark, str(tmp_path / "bucket=main")).scan()
-    assert rows_of(scanned, "pos", "recall_number") == list(enumerate("ABAC"))
+    (file,) = tmp_path.rglob("part-*")
+    metas = [json.loads(page)["meta"] for page in file.read_text().splitlines()]
+    assert metas == [{"last_updated": "day 2", "results": {"total": 3}}] * 2
 
     assert rows_of(land_captured_runs(*log, str(tmp_path)), "landed") == [(4,)]
+    bronze = BronzeFolder(spark, str(tmp_path / "bucket=main"))
+    assert rows_of(bronze.scan(), "pos", "recall_number") == list(enumerate("ABAC"))
+    ((key,),) = rows_of(bronze.listing(), "object_key")
+    assert key.endswith("1/recalls_daily_20260930_20260930.json")
+
+
+def test_a_run_of_any_size_has_one_key(spark, tmp_path):
+    log = fetch_log(spark, *((skip, 200, 25_000, "A" * 1_000) for skip in range(0, 32_000, 1_000)))
+    assert rows_of(land_captured_runs(*log, str(tmp_path)), "landed") == [(32_000,)]
+    scanned = rows_of(BronzeFolder(spark, str(tmp_path / "bucket=main")).scan(), "batch_key", "pos")
+    assert scanned == [(scanned[0][0], pos) for pos in range(32_000)]
+
+
+def test_a_daily_run_outranks_a_backfill_of_its_day_whatever_their_ids(spark, tmp_path):
+    runs, pages = fetch_log(spark, (0, 200, 1, "A"))
+    as_backfill = {"run_id": F.lit(2), "job": F.lit("backfill"), "argument": F.lit("2026")}
+    runs = runs.union(runs.withColumns(as_backfill))
+    pages = pages.union(pages.withColumns({"page_id": F.lit(9), "run_id": F.lit(2)}))
+    land_captured_runs(runs, pages, str(tmp_path))
+    scanned = BronzeFolder(spark, str(tmp_path / "bucket=main")).scan()
+    assert scanned.count() == 2 and "daily" in newest_copies(scanned).first().batch_key
 
 
 @pytest.mark.parametrize(

@@ -2,8 +2,13 @@
 
 import json
 
-from larder.schema import KEY, record_type
+from pyspark.sql import functions as F
+
+from larder.analytics.batches import schema_drift
+from larder.functions.json_text import integer_at, value_at
+from larder.schema import KEY
 from larder.sources.envelopes import MALFORMED, NO_RESULTS, OK, open_envelopes
+from tests.support import rows_of, write_files
 
 BODY = json.dumps(
     {
@@ -36,7 +41,51 @@ def test_every_cut_deletion_and_insertion_is_read_as_python_reads_it(spark):
         bodies |= {head + extra + tail for extra in '{}[]",:\\0.\n '}
 
     objects = spark.createDataFrame([(body,) for body in bodies], "body string")
-    opened = open_envelopes(objects, record_type([KEY]))
-    found = opened.select("body", "verdict", f"results.{KEY}", "declared").collect()
+    numbers = F.transform("results", lambda element: value_at(element, KEY))
+    declared = integer_at(F.col("meta"), "results", "total")
+    found = open_envelopes(objects).select("body", "verdict", numbers, declared).collect()
     assert {row.verdict for row in found} == {OK, NO_RESULTS, MALFORMED}
     assert [row for row in found if row[1:] != expected_reading(row.body)] == []
+
+
+def test_no_element_harms_its_neighbours(tmp_path, bronze):
+    elements = [
+        '{"recall_number": "first", "recall_number": "A", "lot": {"a": 1, "a": 2}}',
+        "5",
+        json.dumps('{"recall_number": "TEXT"}'),
+        r'"\u007b\"recall_number\": \"TEXT\"}"',
+        '{"recall_number": 1234567890123456789012345678901234567890}',
+    ]
+    files = {
+        "bronze/food/a.json": f'{{"results": [{", ".join(elements)}]}}',
+        "bronze/food/b.json": f'{{"results": [{elements[3]}]}}',
+    }
+    write_files(tmp_path / "bucket", files)
+    assert [number for *_, number in rows_of(bronze.scan(), "batch_key", "pos", KEY)] == [
+        *("A", None, None, None, "1234567890" * 4),
+        None,
+    ]
+
+
+def test_a_huge_file_with_a_stray_element_keeps_all_its_records(tmp_path, bronze):
+    record = json.dumps({KEY: "F", "code_info": "x" * 1_020})
+    body = f'{{"results": [5, {",".join([record] * 140_000)}]}}'
+    assert len(body) > 147_000_000
+    write_files(tmp_path / "bucket", {"bronze/food/huge.json": body})
+    assert rows_of(bronze.scan().groupBy(KEY).count()) == [(None, 1), ("F", 140_000)]
+
+
+def test_drift_counts_a_field_once_per_record_by_its_last_value(spark):
+    bodies = {
+        "bronze/food/a.json": '{"results": [{"state": 1, "state": "1", "x": {"y": 1, "y": 2}}, 7]}',
+        "bronze/food/b.json": '{"results": [{"state": "{}", "x": null, "a\\"": []}, {"x": false}]}',
+    }
+    objects = spark.createDataFrame(list(bodies.items()), "object_key string, body string")
+    first, second = bodies
+    assert rows_of(schema_drift(objects)) == [
+        ('a"', "array", 1, second, second, False),
+        ("state", "string", 2, first, second, True),
+        ("x", "boolean", 1, second, second, False),
+        ("x", "null", 1, second, second, False),
+        ("x", "object", 1, first, first, False),
+    ]

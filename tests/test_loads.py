@@ -1,6 +1,7 @@
 """Loading silver, publishing gold and checking. The damaged files are made up for the tests."""
 
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,8 @@ from larder.errors import MissingLocationError, QualityError, RejectedInputError
 from larder.jobs import daily
 from larder.jobs.checks import run_checks
 from larder.jobs.gold import GroupCounts, group_moves, memberships, publish
-from larder.jobs.silver import MergeReport, load_records, merge_recalls, refresh
+from larder.jobs.landing import backfill, land_daily
+from larder.jobs.silver import MergeReport, load_new_batches, load_records, merge_recalls, refresh
 from larder.operators.cleaning import cleaned
 from larder.schema import GOLD_SCHEMAS, RECORD_FIELDS
 from larder.sources.warehouse import Warehouse
@@ -163,6 +165,46 @@ def test_a_daily_run_stops_at_a_failed_stage_and_can_be_repeated(spark, bronze,
     ]
 
 
+def feed_of(spark, state, numbers):
+    rows = [recall(number, state=state, feed_id=index) for index, number in enumerate(numbers)]
+    return table(spark, "recall_feed", rows)
+
+
+@pytest.mark.parametrize("order", [*permutations(["day", "lookback", "backfill"])], ids="-".join)
+def test_increments_equal_a_refresh_for_any_order_of_landings(spark, tmp_path, bronze, order):
+    stepwise, full = (Warehouse(spark, str(tmp_path / name), name) for name in ("stepwise", "full"))
+    for kind in order:
+        feed = feed_of(spark, kind, ["shared", kind, None])
+        if kind == "backfill":
+            backfill(feed, bronze, NOON)
+            feed = feed.limit(0)
+        day = "20260930" if kind == "day" else None
+        assert len(daily.run_increment(feed, bronze, stepwise, NOON, day)) == 1
+
+    daily.bronze_to_gold(bronze, full, TODAY)
+    named = spark.newSession().table("stepwise.silver_recalls")
+    assert rows_of(named) == rows_of(full.stored_silver())
+    assert named.where("recall_number = 'shared'").first().state == "day"
+    assert rows_of(gold_rows(stepwise.gold())) == rows_of(gold_rows(full.gold()))
+    assert rows_of(stepwise.quarantine.read()) == rows_of(full.quarantine.read())
+
+
+def test_an_increment_respects_a_refresh_and_notices_a_dropped_record(spark, bronze, warehouse):
+    def states():
+        return rows_of(warehouse.stored_silver(), "recall_number", "state")
+
+    land_daily(feed_of(spark, "daily", "AB"), bronze, NOON)
+    refresh(bronze, warehouse)
+    older = backfill(feed_of(spark, "backfill", "AB"), bronze, NOON)
+    assert load_new_batches(bronze, warehouse) == older
+    assert states() == [("A", "daily"), ("B", "daily")]
+
+    land_daily(feed_of(spark, "again", "A"), bronze, NOON)
+    load_new_batches(bronze, warehouse)
+    assert states() == [("A", "again"), ("B", "backfill")]
+    assert load_new_batches(bronze, warehouse) == []
+
+
 def test_incremental_counts_drop_emptied_groups_and_count_a_merge_once(spark, tmp_path):
     stored = memberships(silver_of(spark, recall("A", reported="20250101"), recall("B")))
     moves = group_moves(stored, memberships(silver_of(spark, recall("A"), recall("C"))))

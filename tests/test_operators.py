@@ -9,7 +9,7 @@ from larder.operators.cleaning import current_recalls, declared_fields
 from larder.operators.components import connected_components
 from larder.operators.labelling import label_with
 from larder.operators.latest import newest_copies
-from larder.operators.merge import merge, newer_than_stored, overlay
+from larder.operators.merge import merge, merge_actions, newer_than_stored
 from larder.operators.numbering import with_position
 from larder.operators.runs import value_runs
 from larder.operators.skew import hot_keys, is_among, lookup_join
@@ -45,19 +45,16 @@ def test_declared_fields_drop_unknown_columns_and_fill_missing_ones(spark):
 def test_merge_replaces_whole_rows_and_says_what_it_did(spark):
     target = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
     source = spark.createDataFrame([(None, "b"), (2, "c")], "v int, k string")
-    assert rows_of(merge(target, source, "k")) == [
-        ("a", 1, "kept"),
-        ("b", None, "updated"),
-        ("c", 2, "inserted"),
-    ]
+    assert rows_of(merge(target, source, ["k"])) == [("a", 1), ("b", None), ("c", 2)]
+    assert rows_of(merge_actions(target, source, "k")) == [("b", "updated"), ("c", "inserted")]
 
 
-def test_overlay_replaces_whole_rows_and_is_idempotent(spark):
+def test_merge_replaces_whole_rows_and_is_idempotent(spark):
     target = spark.createDataFrame([("kept", 1), ("hit", 1), (None, 1)], "k string, v int")
     source = spark.createDataFrame([("hit", None), ("new", 2), (None, 2)], "k string, v int")
-    once = overlay(target, source, ["k"])
+    once = merge(target, source, ["k"])
     assert rows_of(once) == [(None, 2), ("hit", None), ("kept", 1), ("new", 2)]
-    assert rows_of(overlay(once, source, ["k"])) == rows_of(once)
+    assert rows_of(merge(once, source, ["k"])) == rows_of(once)
 
 
 def test_only_new_keys_and_higher_versions_count_as_newer(spark):

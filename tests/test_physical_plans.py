@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from larder.operators.merge import merge
 from larder.plans.catalog import named_queries
-from tests.support import plan_of
+from larder.runtime import materialize
+from larder.sources.objects import regular_objects
+from larder.sources.tables import read_table
+from tests.support import plan_of, write_files
 
 QUERIES = named_queries()
 
@@ -48,6 +52,17 @@ def test_long_texts_are_not_read_where_they_are_not_needed(plan, name):
     assert not re.search("ReadSchema: .*(product_description|reason_for_recall)", plan(name))
 
 
-def test_json_is_parsed_once_with_the_declared_schema(bronze):
-    bronze.root.create()
-    assert plan_of(bronze.scan()).count("from_json(") == 1
+def test_ordinary_files_are_read_and_parsed_once_in_the_jvm(bronze, tmp_path):
+    write_files(tmp_path / "bucket", {"bronze/food/a.json": "{}"})
+    files = regular_objects(bronze.root, "bronze/food/", ".json")
+    plan = plan_of(bronze.scan_arrived(files))
+    assert "FileScan binaryFile" in plan and not re.search("Python|Arrow|Exchange", plan)
+    assert plan.count("StructField(results,ArrayType") == plan.count("StructField(status,") == 1
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_table(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    silver = read_table(session, sample_dir, "silver_recalls")
+    plan = plan_of(merge(silver, materialize(silver.limit(3)), ["recall_number"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -17,7 +17,7 @@ from larder.sources import versioned
 from larder.sources.tables import SCHEMAS, stream_table
 from larder.sources.warehouse import Warehouse
 from larder.streaming import ingest, monitors
-from tests.odd_tables import NOON, odd_tables
+from tests.odd_tables import NOON, UNFIT_KEYS, odd_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -65,7 +65,7 @@ def crash_after_storing(live):
 def test_tables_are_right_after_each_arrival_restart_and_replay(
     spark, tmp_path, monkeypatch, job, inputs, sql
 ):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 2_000)
     data_dir, draw = tmp_path / "data", random.Random(3)
     shuffled = {name: draw.sample(rows, len(rows)) for name, rows in odd_tables().items()}
 
@@ -99,6 +99,7 @@ def test_counts_survive_a_stop_between_their_two_writes(spark, tmp_path):
 
 def test_ingest_equals_a_full_refresh_for_any_order_of_files(spark, tmp_path, bronze, warehouse):
     files = [(row["object_key"], row["body"]) for row in odd_tables()["bronze_objects"]]
+    files = [(key, body) for key, body in files if key not in UNFIT_KEYS]
     random.Random(4).shuffle(files)
     for arrival in range(3):
         write_files(tmp_path / "bucket", dict(files[arrival::3]))
@@ -154,3 +155,15 @@ def test_a_table_can_be_kept_current_until_it_is_stopped(spark, tmp_path):
             query.stop()
     running.result()
     assert rows_of(alerts.read(), "recall_number") == [("A",)]
+
+
+def test_hidden_files_are_swept_outside_the_arrivals(spark, tmp_path, bronze, monkeypatch):
+    batches = {f"bronze/food/{key}.json": envelope({"recall_number": key}) for key in ("a", "_b")}
+    write_files(tmp_path / "bucket", batches)
+    live = ingest.live_silver(bronze, Warehouse(spark, str(tmp_path / "tables"), "streamed"))
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze, "unannounced", lambda: 1 / 0)
+        assert rows_of(replace(live, sweep=lambda: None).catch_up(), "recall_number") == [("a",)]
+    live.catch_up()
+    named = spark.newSession().table("streamed.silver_recalls")
+    assert rows_of(named, "recall_number") == [("_b",), ("a",)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from larder.errors import MissingLocationError
 from larder.runtime import materialize, run_together, scratch_folder, staged, tuned_for_small_files
 from larder.sources import versioned
+from larder.sources.folders import Folder
 from larder.sources.versioned import KeyedTable, Table
+from larder.sources.warehouse import Warehouse
 from tests.support import rows_of
 
 SCHEMA = "k string, v int"
@@ -34,24 +36,57 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table.replace(spark.createDataFrame([("b", 2)], SCHEMA), tag="x")
     assert rows_of(table.read()) == [("b", 2)] and table.has_tag("x")
     table.replace(table.read())
-    assert not any("tag-x" in folder for folder in table.obsolete())
+    assert table.has_tag("x") and not table.has_tag("y")
 
 
-@pytest.mark.parametrize(("rewrite_share", "obsolete"), [(0.2, 4), (100, 6)])
-def test_change_sets_apply_in_order_and_are_folded_in_or_combined(
-    spark, tmp_path, monkeypatch, rewrite_share, obsolete
-):
-    monkeypatch.setattr(versioned, "REWRITE_SHARE", rewrite_share)
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
+@pytest.mark.parametrize("bucket_bytes", [200, 10**9])
+def test_upserts_apply_in_order(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", bucket_bytes)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]), {}
     for changes in ({"a": 0, None: 0}, {"a": 1}, {"a": 2, "b": 2}, {None: 3}, {"b": None}, {}):
-        stored = table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA))
+        table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA))
         expected |= changes
-        assert dict(stored.collect()) == changes
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
-    assert len(table.obsolete()) == obsolete
-    needed = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert needed.isdisjoint(Path(folder).name for folder in table.obsolete())
+    assert table.obsolete()
+    assert not any(path.startswith(old) for old in table.obsolete() for path in table.paths())
+
+
+def test_an_upsert_rewrites_only_its_bucket_and_the_catalog_follows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 50_000)
+    warehouse = Warehouse(spark, str(tmp_path), database="in_buckets")
+    table = warehouse.silver
+
+    def recalls(count, state):
+        numbers = spark.range(count).selectExpr("md5(string(id)) AS recall_number")
+        return numbers.withColumn("state", F.lit(state)).to(table.schema)
+
+    table.replace(recalls(20_000, "old"))
+    table.upsert(recalls(2, "newer"))
+    before = table.paths()
+    table.upsert(recalls(1, "newest"))
+    assert len(before) > 5 and len(set(table.paths()) - set(before)) == 1
+    assert table.read_around(recalls(1, "")).count() < 20_000 / 5
+
+    warehouse.name_silver()
+    named = spark.newSession().table("in_buckets.silver_recalls")
+    assert named.columns == table.schema.names
+    assert rows_of(named.groupBy("state").count()) == [("newer", 1), ("newest", 1), ("old", 19_998)]
+
+
+def test_thousands_of_old_versions_are_never_listed(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    table.replace(spark.createDataFrame([("a", 1)], SCHEMA))
+    (first,) = (tmp_path / "_published").glob("*.json")
+    for number in range(2, 5_001):
+        (tmp_path / f"v{number:010d}-old").mkdir()
+        first.with_name(f"{number:010d}.json").write_text(first.read_text())
+
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("a folder was listed"))
+    monkeypatch.setattr(Folder, "exists", lambda *args: probes.append(args) or exists(*args))
+    table.upsert(spark.createDataFrame([("b", 2)], SCHEMA))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)] and len(probes) < 50
+    assert "/v0000005001-" in table.paths()[0]
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
