@@ -5,15 +5,29 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.analytics.summaries import gold_previews
 from larder.errors import LarderError
 from larder.functions.dates import utc_clock
-from larder.jobs import checks, daily, gold, landing, remote, silver
+from larder.jobs import (
+    audit,
+    checks,
+    compaction,
+    daily,
+    gold,
+    landing,
+    recheck,
+    remote,
+    retraction,
+    silver,
+)
 from larder.plans.catalog import named_queries
+from larder.runtime import staged_scan
 from larder.session import build_session
 from larder.sources.bronze import BronzeFolder
 from larder.sources.paged_api import PagedApi
@@ -28,12 +42,16 @@ _OPTIONS = {
     "--feed": {"required": True, "help": "the source: a Parquet table of its records, or its URL"},
     "--bronze": {"required": True, "help": "bucket or folder of the raw batches"},
     "--warehouse": {"required": True, "help": "folder of the silver and gold tables"},
-    "--database": {"help": "point views in this catalog database at the summary tables"},
+    "--database": {"help": "keep the keyed and summary tables by name in this catalog database"},
     "--now": {"type": datetime.fromisoformat, "help": "the job's UTC clock (default: the present)"},
     "--report-date": {"help": "fetch this yyyyMMdd day instead of the last 14 days"},
     "--strict": {"action": "store_true", "help": "stop on bad input instead of quarantining it"},
     "--force": {"action": "store_true", "help": "fetch years again that are already loaded"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up)"},
+    "--load-no": {"type": int, "help": "audit this load again (default: a new one)"},
+    "--fail-on-alert": {"action": "store_true", "help": "fail if a measure raises an alert"},
+    "--prefix": {"required": True, "help": "withdraw the batches whose keys start with this"},
+    "--into": {"required": True, "help": "the new bronze folder"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
@@ -43,12 +61,18 @@ _OPTIONS = {
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the latest records, refresh the keyed table, republish the summaries and check."""
     feed, bronze = _daily_feed(spark, args), BronzeFolder(spark, args.bronze)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     report = daily.run_daily(feed, bronze, warehouse, args.now, args.report_date, args.strict)
     _show_batches(report)
     run_check(spark, args)
-    if args.database:
-        warehouse.register_gold_in(args.database)
+
+
+def run_increment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Like daily, but read only the batches that were landed since the last load."""
+    feed, bronze = _daily_feed(spark, args), BronzeFolder(spark, args.bronze)
+    warehouse = _warehouse(spark, args)
+    daily.run_increment(feed, bronze, warehouse, args.now, args.report_date, args.strict)
+    run_check(spark, args)
 
 
 def run_land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,28 +92,55 @@ def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge all raw batches into the keyed table."""
-    bronze, warehouse = BronzeFolder(spark, args.bronze), Warehouse(spark, args.warehouse)
+    bronze, warehouse = BronzeFolder(spark, args.bronze), _warehouse(spark, args)
     _show_batches(silver.refresh(bronze, warehouse, args.strict))
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the six summary tables and preview them."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     gold.publish(warehouse.stored_silver(), warehouse, args.now.date())
     _show(gold_previews(warehouse.gold()))
-    if args.database:
-        warehouse.register_gold_in(args.database)
 
 
 def run_check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the seven quality checks on the keyed table."""
-    stored = Warehouse(spark, args.warehouse).stored_silver()
+    stored = _warehouse(spark, args).stored_silver()
     _show(checks.run_checks(stored, args.now.date()).orderBy("check_no", "metric"))
 
 
+def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh and publish, then check the tables by name and add the measures to their history."""
+    load = partial(silver.refresh, BronzeFolder(spark, args.bronze))
+    warehouse, today = _warehouse(spark, args), args.now.date()
+    _show(audit.audited_load(load, warehouse, today, args.load_no, args.fail_on_alert))
+
+
+def run_recheck(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the old recalls that are still stored as open again, from a Parquet feed."""
+    feed, bronze = spark.read.parquet(args.feed), BronzeFolder(spark, args.bronze)
+    report = recheck.recheck_open_recalls(feed, bronze, _warehouse(spark, args), args.now)
+    _show(report.groupBy("outcome").count())
+
+
+def run_retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw faulty batches, and restore what the tables would hold without them."""
+    bronze = BronzeFolder(spark, args.bronze)
+    keys = bronze.listing().select(F.col("object_key").alias("batch_key"))
+    faulty = keys.where(F.col("batch_key").startswith(args.prefix))
+    with staged_scan(bronze.scan()) as copies:
+        report = retraction.retract(faulty, copies, _warehouse(spark, args), args.now.date())
+    _show(report.groupBy("withdrawn_batch", "action").count())
+
+
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land all raw batches again in a few large files, in another bronze folder."""
+    compaction.compact(BronzeFolder(spark, args.bronze), BronzeFolder(spark, args.into))
+
+
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the raw batches that have not been processed yet into the keyed table."""
-    table = live_silver(BronzeFolder(spark, args.bronze), Warehouse(spark, args.warehouse))
+    table = live_silver(BronzeFolder(spark, args.bronze), _warehouse(spark, args))
     if args.every:
         table.keep_current(args.every)
     else:
@@ -98,7 +149,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of replaced batches and table versions, for a retention rule to expire."""
-    bronze, warehouse = BronzeFolder(spark, args.bronze), Warehouse(spark, args.warehouse)
+    bronze, warehouse = BronzeFolder(spark, args.bronze), _warehouse(spark, args)
     for path in bronze.obsolete() + warehouse.obsolete():
         print(path)
 
@@ -112,18 +163,23 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+_UNSET = dict.fromkeys(["now", "report_date", "database"])
 _LANDING_OPTIONS = ("--feed", "--bronze", "--now")
+_TABLE_OPTIONS = ("--warehouse", "--database")
+_DAILY_OPTIONS = (*_LANDING_OPTIONS, *_TABLE_OPTIONS, "--report-date", "--strict")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "daily": (
-        run_daily,
-        [*_LANDING_OPTIONS, "--warehouse", "--database", "--report-date", "--strict"],
-    ),
+    "daily": (run_daily, _DAILY_OPTIONS),
+    "increment": (run_increment, _DAILY_OPTIONS),
     "land": (run_land, [*_LANDING_OPTIONS, "--report-date"]),
     "backfill": (run_backfill, [*_LANDING_OPTIONS, "--force"]),
-    "refresh": (run_refresh, ["--bronze", "--warehouse", "--strict"]),
-    "publish": (run_publish, ["--warehouse", "--database", "--now"]),
+    "refresh": (run_refresh, ["--bronze", *_TABLE_OPTIONS, "--strict"]),
+    "publish": (run_publish, [*_TABLE_OPTIONS, "--now"]),
     "check": (run_check, ["--warehouse", "--now"]),
-    "stream": (run_stream, ["--bronze", "--warehouse", "--every"]),
+    "audit": (run_audit, ["--bronze", *_TABLE_OPTIONS, "--now", "--load-no", "--fail-on-alert"]),
+    "recheck": (run_recheck, [*_LANDING_OPTIONS, *_TABLE_OPTIONS]),
+    "retract": (run_retract, ["--bronze", *_TABLE_OPTIONS, "--now", "--prefix"]),
+    "compact": (run_compact, ["--bronze", "--into"]),
+    "stream": (run_stream, ["--bronze", *_TABLE_OPTIONS, "--every"]),
     "obsolete": (run_obsolete, ["--bronze", "--warehouse"]),
     "query": (run_query, ["name", "--data", "--output"]),
 }
@@ -131,7 +187,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(arguments, argparse.Namespace(now=None, report_date=None))
+    args = _parser().parse_args(arguments, argparse.Namespace(**_UNSET))
     args.now = utc_clock(args.now)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -156,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
 def _api(feed: str) -> PagedApi | None:
     is_url = feed.startswith(("http://", "https://"))
     return PagedApi(feed, os.environ.get("LARDER_API_KEY")) if is_url else None

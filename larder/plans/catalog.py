@@ -20,11 +20,12 @@ from larder.plans import (
     silver,
     streams,
     trends,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_LAYERS = (landing, fetches, bronze, silver, gold, quality, streams)
+_LAYERS = (landing, fetches, bronze, silver, gold, quality, streams, upkeep)
 _STUDIES = (history, hazards, firms, trends, estimates, models)
 
 

@@ -24,6 +24,7 @@ def test_a_new_installation_from_backfill_to_checks(spark, data_root, tmp_path,
         "ingest_date=2026-10-08",
         "silver_recalls",
         "quarantine",
+        "copies_in_force",
         "gold",
     ]
 

@@ -16,11 +16,14 @@ SIZE_DEPENDENT = [
     *("recall_version_history", "rule_parity", "run_windows", "status_transitions"),
     *("latest_class_one", "stream_batch_quality", "stream_gold_counts"),
     *("firm_name_groups", "keyword_suggestions", "recall_incident_groups"),
+    *("batch_retraction", "open_recall_recheck"),
 ]
 COLUMNS_OF_THE_REST = {
     "approx_distinct_recalls": "period string, records long, recalls long, firms long",
     "approx_frequent_firms": "recalling_firm string, records long, total_records long",
     "approx_lag_quantiles": "state string, percentile int, recalls long, lag_days int",
+    "bronze_compaction": """object_key string, pos long, last_updated string, declared long,
+        recall_number string, meta string, record string""",
     "disclosure_lag_model": """year int, classification string, hazard_category string,
         recalls long, avg_lag double, expected_lag double""",
     "hazard_model": "source string, id string, predicted_label string, confidence double",
