@@ -34,14 +34,14 @@ _INTERCEPT = 3 << RANGE_BITS
 
 # A word also counts by its beginning, so that its inflections and compounds share a weight.
 STEM_BYTES = 6
-# Features weigh about 1 in a text of this length, more in a shorter and less in a longer one.
+# A feature's value is the cube root of how often it occurs in about this many words.
 TYPICAL_WORDS = 256
 # How many average examples are mixed into a feature's own before its odds are judged.
 PRIOR_EXAMPLES = 4.0
 
 # Bigrams, and skip-grams that leave out one and two words.
 PAIR_DISTANCES = (1, 2, 3)
-# The value of a pair that is present. A word's is 1, so a pair must tell more to earn a weight.
+# A pair's value relative to a word's, so a pair must tell more to earn a weight.
 PAIR_VALUE = 0.4
 
 _WORD_BYTES = byte_classes(lambda byte: byte.isalnum() or not byte.isascii())
@@ -122,34 +122,35 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             features.append(in_range + (feature_range << RANGE_BITS))
             owners.append(tokens.owners)
     lengths = np.bincount(words.owners, minlength=len(texts))
-    scales = np.cbrt(TYPICAL_WORDS / (lengths + TYPICAL_WORDS / 4))
+    scales = TYPICAL_WORDS / (lengths + TYPICAL_WORDS / 4)
     return np.concatenate(owners), np.concatenate(features), scales
 
 
-def _values(features: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _values(features: np.ndarray, rates: np.ndarray) -> np.ndarray:
     by_kind = np.where(features >= _FIRST_PAIR, PAIR_VALUE, 1.0)
-    return np.where(features == _INTERCEPT, 1.0, by_kind * scale)
+    return np.where(features == _INTERCEPT, 1.0, by_kind * np.cbrt(rates)).astype(np.float32)
 
 
 def _scores(weights: np.ndarray, texts: list[bytes]) -> pa.Array:
     owners, features, scales = _features(texts)
     weighted = weights[features] != 0
-    owners, features, _ = count_per_text(owners[weighted], features[weighted])
-    terms = weights[features] * _values(features, scales[owners])
+    owners, features, counts = count_per_text(owners[weighted], features[weighted])
+    terms = weights[features] * _values(features, counts * scales[owners])
     return pa.array(sigmoid(np.bincount(owners, terms, len(texts))))
 
 
 def _examples(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """The features worth learning, and for each text the places and values of those it has."""
-    present, scales = [], []
+    present, values = [], []
     for some in bounded_lists(texts):
-        owners, features, own_scales = _features(some)
-        owners, features, _ = count_per_text(owners, features)
-        present += np.split(features, owners.searchsorted(np.arange(1, len(some))))
-        scales += own_scales.tolist()
+        owners, features, scales = _features(some)
+        owners, features, counts = count_per_text(owners, features)
+        bounds = owners.searchsorted(np.arange(1, len(some)))
+        present += np.split(features, bounds)
+        values += np.split(_values(features, counts * scales[owners]), bounds)
     known = recurring([*present, np.array([_INTERCEPT], np.int32)])
-    places = (locate(features, known)[1] for features in present)
-    return known, [(at, _values(known[at], scale)) for at, scale in zip(places, scales)]
+    located = (locate(features, known) for features in present)
+    return known, [(places, own[found]) for (found, places), own in zip(located, values)]
 
 
 def _penalties(known: np.ndarray, places: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:
