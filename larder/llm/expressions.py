@@ -5,17 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.values import constant
+from larder.functions.values import constant, let
 
 # Reaching a character of UTF-8 text means walking there, so long texts are read through blocks.
 _BLOCK_CHARACTERS = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often and wherever it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in a logarithmic number of sweeps."""
 

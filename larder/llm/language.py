@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.values import constant
+from larder.functions.values import constant, let
 from larder.llm.batches import bounded_lists, map_texts, utf8, values_of
 from larder.llm.corpus import or_empty
-from larder.llm.expressions import let
 from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 

@@ -26,7 +26,7 @@ TILE_QUERIES, TILE_CANDIDATES = 256, 4096
 _LARGEST_CODE = 127
 # Covers the rounding of the bounds themselves.
 _ROUNDING = 1e-9
-_PAIRS = pa.schema([("query_id", pa.int64()), ("neighbour_id", pa.int64()), ("score", pa.float64())])
+_PAIRS = pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "score": pa.float64()})
 
 
 class Tile(NamedTuple):
@@ -60,8 +60,8 @@ def nearest_neighbours(
     queries = materialize(_usable(queries, id_column, vector_column))
     candidates = materialize(_usable(candidates, id_column, vector_column))
     query_blocks = _blocks_needed(queries)
-    to_fill_cores = math.ceil(2 * queries.sparkSession.sparkContext.defaultParallelism / query_blocks)
-    candidate_blocks = max(_blocks_needed(candidates), to_fill_cores)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(_blocks_needed(candidates), math.ceil(2 * cores / query_blocks))
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")

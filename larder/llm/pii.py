@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.values import constant
+from larder.functions.values import constant, let
 from larder.llm.boosting import Boosting, Tree, fit_calibration, fit_trees, margin
-from larder.llm.expressions import excerpt, in_blocks, let, running
+from larder.llm.expressions import excerpt, in_blocks, running
 from larder.llm.pii_candidates import FEATURES, KINDS, map_candidates, weak_label
 from larder.runtime import materialize
 
@@ -117,7 +117,8 @@ def redact(text: Column, model: PiiModel) -> Column:
         def lead_in(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(excerpt(blocks, done, span["start"]), tag))
+            between = excerpt(blocks, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(between, tag))
 
         rest = excerpt(blocks, F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
@@ -135,11 +136,14 @@ def _labelled(
     docs: DataFrame, annotations: DataFrame | None, id_column: str, text_column: str
 ) -> DataFrame:
     """One row per candidate, with its ``features``, its ``label`` and its text's fold."""
+
+    def paired(span: Column, features: Column) -> Column:
+        return F.struct(span.alias("span"), features.alias("features"))
+
     text = docs[text_column]
-    pairs = map_candidates(text, lambda span, row: F.struct(span.alias("span"), row.alias("features")))
     is_held_out = F.pmod(F.xxhash64(text), F.lit(CALIBRATION_FOLDS)) == 0
     texts = docs.select(docs[id_column].alias("id"), is_held_out.alias("is_held_out"), text)
-    candidates = texts.select("id", "is_held_out", F.inline(pairs))
+    candidates = texts.select("id", "is_held_out", F.inline(map_candidates(text, paired)))
     if annotations is None:
         return candidates.withColumn("label", weak_label(F.col("span"), F.col("features")))
 

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.values import constant
-from larder.llm.expressions import excerpt, in_blocks, let, regex_matches
+from larder.functions.values import constant, let
+from larder.llm.expressions import excerpt, in_blocks, regex_matches
 
 # The kinds of personal data, each with the words that announce it.
 CUES = {

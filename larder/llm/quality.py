@@ -99,9 +99,8 @@ def with_quality(
     place = model.place(text_column)
     tails = [1 / (1 + F.exp(threshold - place)) for threshold in model.thresholds]
     tail = tails[min_grade - 1]
-    return docs.withColumns(
-        {"expected_grade": sum(tails), "tail_probability": tail, "selected": tail >= min_probability}
-    )
+    graded = {"expected_grade": sum(tails), "tail_probability": tail}
+    return docs.withColumns(graded | {"selected": tail >= min_probability})
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -156,10 +156,13 @@ WITH docs AS MATERIALIZED (
     SELECT item_id, size,
            unnest([terms[i + 1 : i + size] FOR i IN range(len(terms) - size + 1)]) AS phrase
     FROM items WHERE size > 0
+), ahead AS (
+    SELECT row, start, list(term) OVER (
+        PARTITION BY row ORDER BY start
+        ROWS BETWEEN CURRENT ROW AND {BENCHMARK_WINDOW_WORDS - 1} FOLLOWING) AS run
+    FROM (SELECT row, unnest(range(len(terms))) AS start, unnest(terms) AS term FROM docs)
 ), runs AS (
-    SELECT row, size, unnest(range(len(terms))) AS start,
-           unnest([terms[i + 1 : i + size] FOR i IN range(len(terms))]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT row, size, start, run[1:size] AS phrase FROM ahead, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT row, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items

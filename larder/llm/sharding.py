@@ -92,7 +92,7 @@ def with_placement(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id"
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write placed rows to a new folder: ``shard=N`` holds files that, by name, are in slot order."""
+    """Write placed rows to a new folder: the files of ``shard=N`` are, by name, in slot order."""
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -14,8 +14,9 @@ SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in vocabulary.tokens.items()}
-    own = tiktoken.Encoding("t", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
-    return own.encode_ordinary
+    return tiktoken.Encoding(
+        "own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def noise(seed, alphabet, count=300, longest=60):

@@ -32,7 +32,8 @@ def test_token_hashes_follow_the_whole_token_and_nothing_else():
 
 
 def test_the_training_sample_is_bounded_and_counts_an_id_once(spark):
-    docs = frame(spark, "documents", [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")], "label")
+    texts = [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")]
+    docs = frame(spark, "documents", texts, "label")
     labels = frame(spark, "labels", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (4, 1)], "text")
     assert rows_of(sample_examples(docs, labels, "quality")) == [(1, 1, "a"), (2, 0, None)]
     assert sample_examples(docs, labels.where("doc_id < 4"), "quality", max_examples=1).count() == 1
@@ -95,7 +96,7 @@ def test_expected_grades_follow_a_five_point_scale(spark, monkeypatch):
 
     def text(number):
         grade = number % 5
-        return " ".join([prose(number, 10, "abc"), *["fine"] * 5 * grade, *["$$"] * 5 * (4 - grade)])
+        return prose(number, 10, "abc") + " fine" * 5 * grade + " $$" * 5 * (4 - grade)
 
     model = fit_quality(examples_of(spark, map(text, range(600)), [0, 1, 2, 3, 4] * 120), grades=5)
     assert len(model.thresholds) == 4 and (np.diff(model.thresholds) > 0).all()

@@ -50,7 +50,8 @@ def test_frequent_words_match_the_sql_when_nothing_may_be_broadcast(spark, tmp_p
     draw = random.Random(0)
 
     def texts(count, longest):
-        return [(n, "-".join(draw.choices("aAb", k=draw.randrange(3, longest)))) for n in range(count)]
+        lengths = draw.choices(range(3, longest), k=count)
+        return enumerate("-".join(draw.choices("aAb", k=length)) for length in lengths)
 
     folder = write_corpus(tmp_path, documents=texts(40, 150), benchmark=texts(12, 16))
     assert_matches_the_sql(spark, folder)

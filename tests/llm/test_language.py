@@ -69,8 +69,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 def test_a_tie_goes_to_the_first_language_and_no_languages_give_null(spark, model):
     pages = frame(spark, "pages", [(1, "http://a.com/", "")])
     assert rows_of(identify_languages(pages, model), "language", "probability") == [("aa", 0.5)]
-    untrained = fit_languages(frame(spark, "documents", []))
-    assert rows_of(identify_languages(pages, untrained), "language", "probability") == [(None, None)]
+    unknown = identify_languages(pages, fit_languages(frame(spark, "documents", [])))
+    assert rows_of(unknown, "language", "probability") == [(None, None)]
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):

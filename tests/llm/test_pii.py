@@ -50,7 +50,7 @@ def model(spark, sample_dir):
 
 def test_certain_spans_equal_plain_matching_and_always_stay(spark, sample_dir, tmp_path):
     draw = random.Random(0)
-    bits = [*"@@...-- +(_😀é\n", "a", "b.c", "1", "25", "0256", "1.2.3", "+1 555", "4111" + "1" * 12]
+    bits = [*"@@...-- +(_😀é\n", "a", "b.c", "1", "25", "0256", "1.2.3", "+1 555", "4" + "1" * 15]
     texts = [
         "a@b.c_d@e.f a@b@c.d 1.2.3.4.5.6.7.8 999.1.1.1.1 0001.2.3.4 +4111111111111111@1.2.3.4",
         *("".join(draw.choices(bits, k=150)) for _ in range(200)),
@@ -89,7 +89,8 @@ def test_redaction_adds_what_strict_patterns_miss_and_leaves_clean_text(spark, m
 
 def test_long_hostile_texts_are_searched_whole(spark, model):
     fillers = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000]
-    texts = [*(f"{filler} é a@b.cd" for filler in fillers), "é a@b.cd " * 5000, "a@b" + ".c" * 99_999]
+    texts = [f"{filler} é a@b.cd" for filler in fillers]
+    texts += ["é a@b.cd " * 5000, "a@b" + ".c" * 99_999]
     docs = frame(spark, "documents", enumerate(texts))
     found = docs.select("doc_id", F.size(find_spans(docs["text"], model)).alias("spans"))
     assert rows_of(found) == list(enumerate([1, 1, 1, 1, 5000, 1]))

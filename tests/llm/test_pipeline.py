@@ -17,7 +17,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, sample_dir)
     toxic = max((texts[doc_id] for doc_id, is_toxic in labels if is_toxic), key=len)
     leaked = stored_rows(sample_dir, "benchmark", "text")[0][0]
     # The address is made up for the test.
-    planted = [(1, toxic), (2, f"before {leaked} after"), (3, "write to ann@example.com", "en", "s", 24)]
+    private = (3, "write to ann@example.com", "en", "web", 24)
+    planted = [(1, toxic), (2, f"before {leaked} after"), private]
     docs = frame(spark, "documents", [*planted, *odd_documents()], *CLASHING)
 
     gone = []

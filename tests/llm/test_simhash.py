@@ -67,7 +67,7 @@ def test_the_index_loses_no_link_when_lists_are_cut_into_parts(spark, monkeypatc
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     copies = [(number, prose("copy", 50).title()) for number in range(100, 0, -1)]
-    docs = frame(spark, "documents", [*copies, *odd_documents()], "row_key", "first", "row", "count")
+    docs = frame(spark, "documents", copies + odd_documents(), "row_key", "first", "row", "count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     stay = [None, 1, 9003, 9004, 9005, 9006, 9007, 9008, 9008, 9009, 9000]

@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql
 
 def test_sample_and_odd_documents_match_the_sql(spark, sample_dir, tmp_path):
     docs = [*stored_rows(sample_dir, "documents", "doc_id", "text"), *odd_documents()]
-    folder = write_corpus(tmp_path, documents=[*docs, (-5, "same " * 70), (2**63 - 1, "same " * 25)])
+    docs += [(-5, "same " * 70), (2**63 - 1, "same " * 25)]
+    folder = write_corpus(tmp_path, documents=docs)
     found = queries.repeated_passages(spark, folder)
     assert_matches_sql(found, folder, queries.REPEATED_PASSAGES_SQL)
 
