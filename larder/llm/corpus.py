@@ -1,8 +1,11 @@
 """Reading corpus tables, telling their rows apart and joining verdicts back to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 
 # The most that a side of a join may weigh, written as JSON, to be sent to every executor.
@@ -27,16 +30,26 @@ def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     return F.struct(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("text_hash"))
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` and mark them for broadcast if they prove small; else joins shuffle them."""
-    stored = materialize(rows)
-    weight = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (weight or 0) <= BROADCAST_BYTES else stored
+def join_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that is stored first, and broadcast if it then proves small.
 
+    A larger one is joined by a shuffle in which the hot keys of ``rows`` are salted.
+    """
+    stored = materialize(table)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return lookup_join(rows, stored, on, spread_by, how)
 
-def join_by_row(
-    docs: DataFrame, keys: DataFrame, how: str, id_column: str, text_column: str
-) -> DataFrame:
-    """The documents whose ``row_key`` is among ``keys`` (``semi``) or is not (``anti``)."""
-    listed = lookup_side(keys.select("row_key"))
-    return docs.join(listed, row_key(docs, id_column, text_column) == listed["row_key"], how)
+
+def join_by_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``key`` is a ``row_key`` of ``keys`` (``semi``), or is not (``anti``)."""
+    stored = materialize(keys.select("row_key"))
+    listed = F.broadcast(stored) if _fits_broadcast(stored) else stored
+    return rows.join(listed, key == listed["row_key"], how)
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    weight = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (weight or 0) <= BROADCAST_BYTES

@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.corpus import join_by_row, lookup_side, or_empty, row_key
+from larder.llm.corpus import join_by_key, join_lookup, or_empty, row_key
 from larder.runtime import materialize, scratch_folder
 
 # Letters, digits and everything beyond ASCII.
@@ -67,7 +67,7 @@ def benchmark_windows(
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every match of a ``phrase``: ``id``, ``text_hash``, ``phrase``, ``start``, ``end``, ``exact``.
+    """Every match of a ``phrase``, with ``id``, ``text_hash``, ``start``, ``end`` and ``exact``.
 
     A match is an occurrence of the phrase's rarest term, around which each other term lies at most
     ``slop`` words from its place. It is ``exact`` if all lie in their places, as they do with a
@@ -77,14 +77,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     if slop < 0:
         raise ValueError("The slop must not be negative.")
     terms = phrases.select("phrase").distinct().select("phrase", _terms_of_phrase())
-    postings = index.join(lookup_side(terms.select("term").distinct()), "term", "semi")
+    postings = join_lookup(index, terms.select("term").distinct(), ["term"], "id", "semi")
     candidates = materialize(_candidates(postings, _rarest_two(terms, postings), slop))
 
-    in_play = postings.join(
-        suspects := lookup_side(candidates.select(_DOCUMENT).distinct()),
-        _same_document(postings, suspects),
-        "semi",
-    )
+    suspects = candidates.select("text_hash").distinct()
+    in_play = join_lookup(postings, suspects, ["text_hash"], "id", "semi")
     wanted = candidates.select("*", _terms_of_phrase())
     found = _near(wanted, F.col("start") + F.col("offset"), in_play, slop)
     length = F.size(F.split("phrase", " "))
@@ -112,21 +109,21 @@ def contamination_report(index: DataFrame, windows: DataFrame, slop: int = 0) ->
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
     words_hit = matches.where("exact").select(*_DOCUMENT, newly_hit.alias("newly_hit"))
-    items_met = matches.join(lookup_side(windows), "phrase").select(*_DOCUMENT, "item_id", "exact")
+    items_met = join_lookup(matches, windows, ["phrase"], "id").drop("phrase", "start", "end")
 
     items = F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item_id"))))
     findings = (
         words_hit.unionByName(items_met, allowMissingColumns=True)
-        .groupBy(_DOCUMENT)
+        .groupBy(_row_key())
         .agg(
             F.sum("newly_hit").alias("n_hit"),
             items.alias("items"),
             F.array_except(F.array_sort(F.collect_set("item_id")), items).alias("near_items"),
         )
     )
-    rows = index.where(F.col("term").isNull())
-    return rows.join(findings, _same_document(rows, findings), "left").select(
-        rows["id"],
+    rows = index.where(F.col("term").isNull()).select(_row_key(), "position")
+    return rows.join(findings, "row_key", "left").select(
+        "row_key.id",
         F.col("position").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array()).alias("items"),
@@ -143,8 +140,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which none of the ``benchmark_windows`` matches, with all their columns."""
     index = build_index(docs, id_column=id_column, text_column=text_column)
-    keys = find_phrases(index, windows, slop).select(F.struct(_DOCUMENT).alias("row_key"))
-    return join_by_row(docs, keys.distinct(), "anti", id_column, text_column)
+    keys = find_phrases(index, windows, slop).select(_row_key()).distinct()
+    return join_by_key(docs, row_key(docs, id_column, text_column), keys, "anti")
 
 
 def _words(text: Column) -> Column:
@@ -161,8 +158,8 @@ def _terms_of_phrase() -> Column:
     return F.posexplode(F.split("phrase", " ")).alias("offset", "term")
 
 
-def _same_document(left: DataFrame, right: DataFrame) -> Column:
-    return left["id"].eqNullSafe(right["id"]) & (left["text_hash"] == right["text_hash"])
+def _row_key() -> Column:
+    return F.struct(_DOCUMENT).alias("row_key")
 
 
 def _rarest_two(terms: DataFrame, postings: DataFrame) -> DataFrame:
@@ -170,7 +167,7 @@ def _rarest_two(terms: DataFrame, postings: DataFrame) -> DataFrame:
 
     A phrase of one term names it twice. One with a term that the corpus lacks is left out.
     """
-    counted = terms.join(lookup_side(postings.groupBy("term").count()), "term", "left")
+    counted = join_lookup(terms, postings.groupBy("term").count(), ["term"], "phrase", "left")
     by_rarity = F.array_sort(F.collect_list(F.struct("count", "term", "offset")))
     ranked = counted.groupBy("phrase").agg(by_rarity.alias("ranked"))
     first = F.col("ranked")[0]
@@ -186,26 +183,26 @@ def _rarest_two(terms: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _candidates(postings: DataFrame, rarest_two: DataFrame, slop: int) -> DataFrame:
     """Where a phrase may ``start``, by its two rarest terms."""
-    plans, pair = lookup_side(rarest_two), ["rarest", "term", "distance"]
+    plans, pair = materialize(rarest_two), ["rarest", "term", "distance"]
     needed = plans.select(F.explode(F.array("rarest", "term")).alias("term")).distinct()
-    rare = materialize(postings.join(lookup_side(needed), "term", "semi"))
+    # Without repeats, lest the postings of a repeated row be multiplied with each other.
+    rare = materialize(join_lookup(postings, needed, ["term"], "id", "semi").distinct())
     # Overlapping windows mostly share their two rarest terms, which are then intersected once.
-    anchors = rare.withColumnsRenamed({"term": "rarest", "position": "anchor"}).join(
-        lookup_side(plans.select(pair).distinct()), "rarest"
-    )
+    rarest = rare.withColumnsRenamed({"term": "rarest", "position": "anchor"})
+    anchors = join_lookup(rarest, plans.select(pair).distinct(), ["rarest"], "id")
     both = _near(anchors, F.col("anchor") + F.col("distance"), rare, slop)
     start = (F.col("anchor") - F.col("offset")).alias("start")
-    return both.join(plans, pair).select(*_DOCUMENT, "phrase", start).distinct()
+    return join_lookup(both, plans, pair, "id").select(*_DOCUMENT, "phrase", start).distinct()
 
 
 def _near(wanted: DataFrame, place: Column, postings: DataFrame, slop: int) -> DataFrame:
-    """Pair ``wanted`` rows with their term's postings within ``slop`` of ``place``, as ``shift``."""
+    """Each ``wanted`` row with every ``shift`` from ``place``, up to ``slop``, of its term."""
     stretches = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
-    document = F.struct(_DOCUMENT).alias("document")
     stretch = F.floor(F.col("position") / _STRETCH).alias("stretch")
+    held = postings.select(_row_key(), "term", stretch, "position")
     return (
-        wanted.select("*", document, F.explode(stretches).alias("stretch"))
-        .join(postings.select(document, "term", stretch, "position"), ["document", "term", "stretch"])
+        wanted.select("*", _row_key(), F.explode(stretches).alias("stretch"))
+        .join(held, ["row_key", "term", "stretch"])
         .withColumn("shift", F.col("position") - place)
         .where(F.abs("shift") <= slop)
         .select(*wanted.columns, "shift")

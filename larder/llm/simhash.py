@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from larder.functions.values import constant
 from larder.llm.batches import map_texts
-from larder.llm.corpus import join_by_row, row_key
+from larder.llm.corpus import join_by_key, row_key
 from larder.llm.hashing import BETWEEN_SPACES, token_bounds
 from larder.operators.components import lowest_reachable, with_component
 from larder.operators.skew import lookup_join
@@ -103,15 +103,14 @@ def drop_near_duplicates(
     is_first = F.col("row_key") == F.col("first")
     counted = groups.groupBy("row_key", is_first.alias("is_first")).count()
     surplus = materialize(counted.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept = join_by_row(docs, surplus, "anti", id_column, text_column)
+    key = row_key(docs, id_column, text_column)
+    kept = join_by_key(docs, key, surplus, "anti")
 
     repeated_firsts = surplus.where("is_first")
     if repeated_firsts.isEmpty():
         return kept
-    copies = join_by_row(docs, repeated_firsts, "semi", id_column, text_column)
-    packed = copies.select(
-        row_key(copies, id_column, text_column).alias("row_key"), F.struct("*").alias("row")
-    )
+    copies = join_by_key(docs, key, repeated_firsts, "semi")
+    packed = copies.select(key.alias("row_key"), F.struct("*").alias("row"))
     one_copy = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     return kept.union(packed.groupBy("row_key").agg(one_copy).select("row.*"))
 
