@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, decontamination, pii, queries, simhash, toxicity
+from larder.llm.batches import utf8
 from larder.llm.corpus import read_corpus_table
 from larder.runtime import materialize
 
@@ -46,10 +47,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    token_ids = bpe.encode(docs["text"], queries.default_vocabulary())
-    encoded = docs.select("doc_id", token_ids.alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Return each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+    ``round_trips`` confirms that decoding the ids gives the bytes of the text.
+    """
+    vocabulary = queries.default_vocabulary()
+    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids"))
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (bpe.decode("token_ids", vocabulary) == utf8("text")).alias("round_trips"),
+    )
 
 
 STAGES = [
