@@ -35,7 +35,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, sample_dir)
         ("write to [EMAIL]", 16, "extra"),
     ]
     encoded = corpus_pipeline.encode(spark, docs, sample_dir)
-    assert rows_of(encoded.where("doc_id IN (9000, 9003)")) == [(9000, [], 0), (9003, [505], 1)]
+    rows = rows_of(encoded)
+    assert len(rows) == docs.count() and all(round_trips for *_, round_trips in rows)
+    assert (9000, [], 0, True) in rows and (9003, [505], 1, True) in rows
 
 
 def test_the_whole_run_keeps_most_documents_and_no_address(spark, sample_dir):
