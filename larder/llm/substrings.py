@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import bounded_lists, utf8, values_of
-from larder.llm.hashing import BETWEEN_SPACES, hash_tokens, token_bounds
+from larder.llm.hashing import BETWEEN_SPACES, hash_tokens, mix, token_bounds
 from larder.runtime import materialize, shuffle_partitions
 
 # The bytes of text whose windows one task holds at a time, and that one bucket stands for.
@@ -30,7 +30,6 @@ BLOCK_BYTES = 8 * 1024**2
 # The odd multipliers of the two rolling hashes, which wrap around at 2 ** 64.
 _HASH_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _LAST_ID = 2**63 - 1
-_REPEATS = "id bigint, variant bigint, starts array<int>"
 _INTERVALS = "array<struct<start int, end int>>"
 
 
@@ -71,12 +70,13 @@ def remove_repeated_passages(
     # Unique ids need no variant, and a constant one takes no room in the packed blocks.
     variant = F.xxhash64(given_id.isNull(), text) if ids < rows else F.lit(0).cast("long")
     document = doc_id.alias("id"), variant.alias("variant")
-    buckets = max(math.ceil((size or 0) / BLOCK_BYTES), 4 * shuffle_partitions(docs.sparkSession))
+    buckets = max(math.ceil((size or 0) / BLOCK_BYTES), 2 * shuffle_partitions(docs.sparkSession))
 
     texts = docs.select(*document, utf8(text).alias("text"))
     intervals = materialize(_removal_intervals(texts, window_words, buckets))
+    # The intervals grow with the corpus, so they are never broadcast. Hashing them spares a sort.
     marked = docs.select(*document, F.struct("*").alias("row")).join(
-        intervals, ["id", "variant"], "left"
+        intervals.hint("shuffle_hash"), ["id", "variant"], "left"
     )
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     original = marked["row"][text_column]
@@ -104,19 +104,17 @@ def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
 
 
 def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    blocks = texts.mapInArrow(
+    """Windows meet in buckets by their hash, and the repeats among them in as many by document."""
+    by_hash = texts.mapInArrow(
         partial(_send_windows, window, buckets), "bucket bigint, firsts binary, repeats binary"
     )
-    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS)
-    # A document's repeats are at most as many as its words.
-    starts = F.flatten(F.collect_list("starts")).alias("starts")
-
-    def merge_all(lists: pa.Array) -> pa.Array:
-        merged = [_merge(starts.values.to_numpy(), window) for starts in lists]
-        return pa.array(merged, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
-
-    removed = F.arrow_udf(merge_all, _INTERVALS)("starts").alias("removed")
-    return repeats.groupBy("id", "variant").agg(starts).select("id", "variant", removed)
+    by_document = by_hash.groupBy("bucket").applyInArrow(
+        lambda blocks: _count_bucket(blocks, buckets), "bucket bigint, repeats binary"
+    )
+    return by_document.groupBy("bucket").applyInArrow(
+        lambda blocks: _merge_repeats(blocks, window),
+        f"id bigint, variant bigint, removed {_INTERVALS}",
+    )
 
 
 def _hash_windows(rows: list[tuple], window: int, buckets: int) -> tuple[np.ndarray, ...]:
@@ -163,31 +161,46 @@ def _send_windows(
         # A settled repeat travels without its hash, which packs to almost nothing.
         windows.hashes[is_repeat] = 0
 
-        by_bucket = np.argsort(bucket_of, kind="stable")
-        groups = np.split(by_bucket, np.flatnonzero(np.diff(bucket_of[by_bucket])) + 1)
-        if len(by_bucket):
-            yield pa.record_batch(
-                {
-                    "bucket": [int(bucket_of[group[0]]) for group in groups],
-                    "firsts": [_pack(windows.take(group[is_first[group]])) for group in groups],
-                    "repeats": [_pack(windows.take(group[is_repeat[group]])) for group in groups],
-                }
+        if groups := _grouped(bucket_of):
+            firsts, repeats = (
+                [_pack(windows.take(group[kind[group]])) for group in groups.values()]
+                for kind in (is_first, is_repeat)
             )
+            yield pa.record_batch({"bucket": list(groups), "firsts": firsts, "repeats": repeats})
 
 
 def _row_bytes(row: tuple) -> int:
     return len(row[-1]) + 16
 
 
-def _count_bucket(blocks: pa.Table) -> pa.Table:
+def _grouped(buckets: np.ndarray) -> dict[int, np.ndarray]:
+    """The rising indices at which each bucket occurs."""
+    order = np.argsort(buckets, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
+    return {int(buckets[group[0]]): group for group in groups if len(group)}
+
+
+def _count_bucket(blocks: pa.Table, buckets: int) -> pa.Table:
     firsts, settled = _unpack(blocks["firsts"]), _unpack(blocks["repeats"])
     repeats = _Windows(*map(np.concatenate, zip(firsts.take(_judge(firsts)[1]), settled)))
-    _, ids, variants, starts = repeats.take(np.lexsort((repeats.variants, repeats.ids)))
-    opens = np.ones(len(ids), bool)
-    opens[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
-    offsets = np.append(np.flatnonzero(opens), len(ids)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, starts.astype(np.int32))
-    return pa.table({"id": ids[opens], "variant": variants[opens], "starts": lists})
+    repeats.hashes[:] = 0
+    groups = _grouped(mix((repeats.ids ^ repeats.variants).view(np.uint64)) % buckets)
+    packed = pa.array([_pack(repeats.take(group)) for group in groups.values()], pa.binary())
+    return pa.table({"bucket": pa.array(list(groups), pa.int64()), "repeats": packed})
+
+
+def _merge_repeats(blocks: pa.Table, window: int) -> pa.Table:
+    """Per document, the maximal intervals that its repeated windows cover."""
+    repeats = _unpack(blocks["repeats"])
+    _, ids, variants, starts = repeats.take(np.lexsort(repeats[:0:-1]))
+    opens_document = np.append(True, (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1]))
+    opens_interval = opens_document | (np.diff(starts, prepend=0) > window)
+    bounds = starts[opens_interval], starts[np.roll(opens_interval, -1)] + window
+    intervals = pa.StructArray.from_arrays(list(np.array(bounds, np.int32)), ["start", "end"])
+    offsets = np.append(np.flatnonzero(opens_document[opens_interval]), len(intervals))
+    removed = pa.ListArray.from_arrays(offsets.astype(np.int32), intervals)
+    documents = {"id": ids[opens_document], "variant": variants[opens_document]}
+    return pa.table(documents | {"removed": removed})
 
 
 def _pack(windows: _Windows) -> bytes:
@@ -207,14 +220,6 @@ def _unpack(blocks: pa.ChunkedArray) -> _Windows:
     return _Windows(*np.hstack(parts))
 
 
-def _merge(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """The maximal intervals that the windows at ``starts`` cover."""
-    starts = np.sort(starts)
-    gaps = np.flatnonzero(np.diff(starts) > window)
-    first, last = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)]
-    return list(zip(first.tolist(), (last + window).tolist()))
-
-
 def _cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     result_type = pa.struct({"kept": pa.binary(), "n_words": pa.int64()})
     for texts, removed in batches:
