@@ -2,8 +2,8 @@
 
 The index stores one posting per word of the corpus. A test window is looked up by intersecting the
 posting lists of its terms, each shifted by the term's offset. The two rarest terms go first, so the
-long lists of common words are consulted only in the few documents that are left. Terms are
-compared as text, never by hash, and everything runs as built-in DataFrame operations.
+long lists of common words are consulted only in the few documents that are left. A term is the
+64-bit hash of its word, and everything runs as built-in DataFrame operations.
 """
 
 import string
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from larder.llm.corpus import join_by_key, join_lookup, or_empty, row_key
 from larder.runtime import materialize, scratch_folder
 
-# Letters, digits and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 # Positions are joined by stretches of this many words, so that a range needs few equal keys.
 _STRETCH = 64
 # Room for a row group's whole vocabulary, so that Parquet stores each term as a short code.
@@ -28,17 +27,18 @@ def build_index(
 ) -> DataFrame:
     """Store the postings ``(term, id, text_hash, position)`` of all whole texts, and read them.
 
-    Terms are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. Each row
+    Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. Each row
     ends in a posting with a null term, whose position is the row's number of words; a null text has
     only that. ``path`` is a new folder, which ``spark.read.parquet`` can open again for any later
     benchmark. Without it the index lasts as long as the application.
     """
     key = row_key(docs, id_column, text_column)
     words = F.array_append(_words(docs[text_column]), F.lit(None))
+    term = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     postings = (
         docs.select(*(key[name].alias(name) for name in _DOCUMENT), words.alias("words"))
         .select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
-        .select(_term(F.col("word")).alias("term"), *_DOCUMENT, "position")
+        .select(term.alias("term"), *_DOCUMENT, "position")
     )
     path = path or f"{scratch_folder(docs.sparkSession, 'index').path}/postings"
     postings.write.options(**_INDEX_OPTIONS).parquet(path)
@@ -51,14 +51,14 @@ def benchmark_windows(
     id_column: str = "item_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The distinct pairs of an ``item_id`` and a ``phrase`` of its terms, joined by spaces.
+    """The distinct pairs of an ``item_id`` and a ``phrase`` of its words, joined by spaces.
 
-    A phrase is a run of ``window_words`` terms, or the whole of a shorter item. An item without
+    A phrase is a run of ``window_words`` words, or the whole of a shorter item. An item without
     words has none.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    terms = F.transform(_words(benchmark[text_column]), _term)
+    terms = _words(benchmark[text_column])
     items = benchmark.select(benchmark[id_column].alias("item_id"), terms.alias("terms"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window_words + 1, F.lit(1)))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice("terms", at, window_words), " "))
@@ -145,17 +145,17 @@ def drop_contaminated(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
-
-
-def _term(word: Column) -> Column:
-    """Lower-case A to Z alone. For an ASCII word ``lower`` does the same, and much faster."""
-    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(by_letter)
+    spaced = F.translate(
+        or_empty(text),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _terms_of_phrase() -> Column:
-    return F.posexplode(F.split("phrase", " ")).alias("offset", "term")
+    terms = F.transform(F.split("phrase", " "), lambda word: F.xxhash64(word))
+    return F.posexplode(terms).alias("offset", "term")
 
 
 def _row_key() -> Column:
