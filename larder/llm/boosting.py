@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant
-from larder.llm.training import sigmoid
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ def fit_trees(
     """Minimise the logistic loss by Newton steps; a row stands for ``totals`` examples."""
     trees, margins = [], np.zeros(len(totals))
     for _ in range(settings.trees):
-        likely = sigmoid(margins)
+        likely = _probability(margins)
         gradient, hessian = totals * likely - positives, totals * likely * (1 - likely)
         nodes, tested, cuts = np.zeros(len(totals), int), [], []
         for level in range(settings.depth):
@@ -88,7 +87,7 @@ def fit_calibration(
 
     line = neutral
     for _ in range(25):
-        likely = sigmoid(design @ line)
+        likely = _probability(design @ line)
         gradient = design.T @ (totals * likely - positives) + line - neutral
         hessian = (design.T * totals * likely * (1 - likely)) @ design + np.eye(2)
         step = np.linalg.solve(hessian, gradient)
@@ -96,6 +95,10 @@ def fit_calibration(
     return float(line[0]), float(line[1])
 
 
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _best_splits(
     features: np.ndarray,
     nodes: np.ndarray,

@@ -44,7 +44,10 @@ def join_lookup(
 
 
 def join_by_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """The rows whose ``key`` is a ``row_key`` of ``keys`` (``semi``), or is not (``anti``)."""
+    """The rows whose ``key`` is a ``row_key`` of ``keys`` (``semi``), or is not (``anti``).
+
+    The keys are stored first, and broadcast if they then prove small.
+    """
     stored = materialize(keys.select("row_key"))
     listed = F.broadcast(stored) if _fits_broadcast(stored) else stored
     return rows.join(listed, key == listed["row_key"], how)

@@ -139,9 +139,13 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows in which none of the ``benchmark_windows`` matches, with all their columns."""
-    index = build_index(docs, id_column=id_column, text_column=text_column)
-    keys = find_phrases(index, windows, slop).select(_row_key()).distinct()
-    return join_by_key(docs, row_key(docs, id_column, text_column), keys, "anti")
+    folder = scratch_folder(docs.sparkSession, "index")
+    try:
+        index = build_index(docs, f"{folder.path}/postings", id_column, text_column)
+        keys = find_phrases(index, windows, slop).select(_row_key()).distinct()
+        return join_by_key(docs, row_key(docs, id_column, text_column), keys, "anti")
+    finally:
+        folder.discard()
 
 
 def _words(text: Column) -> Column:
