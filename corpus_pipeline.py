@@ -6,13 +6,15 @@ are called. Nulls in those columns pass through, texts are taken whole however l
 empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, decontamination, pii, queries, simhash, toxicity
 from larder.llm.batches import utf8
 from larder.llm.corpus import read_corpus_table
-from larder.runtime import materialize
+from larder.runtime import materialize, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +75,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the folder's documents; each result is written and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as cleanup:
+        for _, stage in filters:
+            docs = cleanup.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
