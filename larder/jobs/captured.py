@@ -12,13 +12,12 @@ from larder.functions.fetches import run_day, run_label, run_time
 from larder.operators.pages import first_page_meta, placed_pages
 from larder.runtime import materialize, tuned_for_small_files
 from larder.sources.bronze import RECEIPTS, new_pack, read_packs
-from larder.sources.envelopes import open_envelopes, page_json
+from larder.sources.envelopes import open_envelopes
 from larder.sources.folders import Folder
 from larder.sources.objects import write_objects
 
 log = logging.getLogger(__name__)
 
-_WITH_NULLS = {"ignoreNullFields": "false"}
 # A longer bucket name would not fit in a folder name, so its hash stands in for it.
 _MAX_NAME_LENGTH = 200
 
@@ -45,7 +44,7 @@ def land_captured_runs(
         return results.withColumn("landed", F.lit(0).cast("bigint"))
 
     lines = _page_lines(due, pages).withColumn("pack", F.lit(pack)).hint("rebalance", "bucket")
-    lines.write.mode("append").partitionBy("bucket", "pack").text(buckets.path)
+    lines.write.partitionBy("bucket", "pack").json(buckets.path, "append", ignoreNullFields=False)
     with tuned_for_small_files(spark):
         written = read_packs(spark, [f"{buckets.path}/bucket=*/pack={pack}"])
         stored = materialize(_records_per_run(written))
@@ -72,9 +71,9 @@ def _page_lines(runs: DataFrame, pages: DataFrame) -> DataFrame:
     named = runs.select("run_id", _folder_name().alias("bucket"), _batch_key().alias("batch_key"))
     placed = placed_pages(pages, named.join(first_page_meta(pages), "run_id"))
     meta = F.struct("last_updated", F.struct(F.col("declared").alias("total")).alias("results"))
-    meta, results = (F.to_json(value, _WITH_NULLS) for value in (meta, "results"))
-    line = page_json(meta, F.col("offset"), results, F.col("batch_key"))
-    return placed.where(F.col("bucket").isNotNull()).select("bucket", line)
+    return placed.where(F.col("bucket").isNotNull()).select(
+        "bucket", "batch_key", F.col("offset").alias("skip"), meta.alias("meta"), "results"
+    )
 
 
 def _folder_name() -> Column:

@@ -11,7 +11,7 @@ from larder.operators.skew import lookup_join
 from larder.runtime import materialize, staged_scan
 from larder.schema import LINEAGE, QUARANTINE_SCHEMA
 from larder.sources.bronze import BronzeFolder, new_pack, read_packs
-from larder.sources.envelopes import OK, open_pages, page_json
+from larder.sources.envelopes import OK, open_pages, packed_page
 from larder.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -55,13 +55,11 @@ def unreadable_files(bronze: BronzeFolder) -> KeyedTable:
 
 def _page_lines(envelopes: DataFrame) -> DataFrame:
     def page_at(start: Column) -> Column:
-        elements = F.array_join(F.slice("results", start + 1, PAGE_SIZE), ",", "null")
-        page = F.concat(F.lit("["), elements, F.lit("]"))
-        return F.struct((F.col("skip") + start).alias("skip"), page.alias("page"))
+        elements = F.slice("results", start + 1, PAGE_SIZE)
+        return packed_page(F.col("batch_key"), F.col("skip") + start, F.col("meta"), elements)
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("results") - 1, F.lit(0)), F.lit(PAGE_SIZE))
-    pages = envelopes.select("batch_key", "meta", F.inline(F.transform(starts, page_at)))
-    return pages.select(page_json(pages.meta, pages.skip, pages.page, pages.batch_key))
+    return envelopes.select(F.explode(F.transform(starts, page_at)))
 
 
 def _require_equal_counts(read: DataFrame, written: DataFrame) -> None:

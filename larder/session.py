@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep a state row per recall, which outgrows the heap long before it fills a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -34,7 +34,7 @@ from larder.operators.skew import lookup_join
 from larder.runtime import materialize
 from larder.schema import LINEAGE, SOURCE_FIELDS
 from larder.sources import objects
-from larder.sources.envelopes import key_of_page, page_json, unpack_records
+from larder.sources.envelopes import key_of_page, unpack_records
 from larder.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -204,17 +204,17 @@ class BronzeFolder:
 
     def write_pages(self, pages: DataFrame, landing: str) -> None:
         """The first step of a landing: store its envelopes, still unpublished."""
-        results = F.to_json("results", {"ignoreNullFields": "false"})
-        lines = pages.select("ingest_date", "label", page_json(pages.meta, pages.skip, results))
-        folder = f"{self.root.path}/{_LANDINGS}/{landing}"
-        lines.write.partitionBy("ingest_date", "label").text(folder)
+        envelopes = pages.withColumn("meta", F.parse_json("meta"))
+        envelopes.write.partitionBy("ingest_date", "label").json(
+            f"{self.root.path}/{_LANDINGS}/{landing}", ignoreNullFields=False
+        )
 
     def publish(self, batch: LandedBatch) -> None:
         """The last step of a landing: show one written batch to readers."""
         self._receipts.write_note(batch.receipt, f"{batch.key} is in {_LANDINGS}/{batch.folder}\n")
 
     def pack_path(self, pack: str) -> str:
-        """The folder for the lines of ``page_json`` that make up a pack."""
+        """The folder for the pages of a pack."""
         return f"{self.root.path}/pack={pack}"
 
     def publish_pack(self, pack: str) -> None:

@@ -1,7 +1,8 @@
 """The JSON envelope of a raw batch: ``{"meta": {...}, "results": [record, ...]}``.
 
 A batch that Spark writes is cut into several envelopes, its pages. Each has the batch's ``meta``
-unchanged, and beside it ``skip``, the position of its first record.
+unchanged, and beside it ``skip``, the position of its first record. In a pack, a page begins with
+its ``batch_key`` and its ``skip``.
 """
 
 from collections.abc import Sequence
@@ -62,18 +63,15 @@ def read_record(element: Column, schema: str) -> Column:
     return parse(F.when(element.startswith("{"), element), schema)
 
 
-def page_json(
-    meta: Column, skip: Column, results: Column, batch_key: Column | None = None
-) -> Column:
-    """The one-line envelope of a page, from the JSON texts of its ``meta`` and its ``results``."""
-    named = [] if batch_key is None else [batch_key.alias("batch_key")]
-    opening = F.rtrim(F.to_json(F.struct(*named, skip.alias("skip"))), F.lit("}"))
-    meta = F.coalesce(meta, F.lit("null"))
-    return F.concat(opening, F.lit(',"meta":'), meta, F.lit(',"results":'), results, F.lit("}"))
+def packed_page(batch_key: Column, skip: Column, meta: Column, results: Column) -> Column:
+    """One line of a pack, from the JSON text of its ``meta`` and an array of JSON ``results``."""
+    names = F.to_json(F.struct(batch_key.alias("batch_key"), skip.alias("skip")))
+    opening, elements = F.rtrim(names, F.lit("}")), F.array_join(results, ",", "null")
+    return F.format_string('%s,"meta":%s,"results":[%s]}', opening, meta, elements)
 
 
 def key_of_page(page: Column) -> Column:
-    """The batch key that ``page_json`` put at the start of a page."""
+    """The ``batch_key`` of a line of a pack, without parsing the rest of it."""
     opening = F.substring_index(page, ',"skip":', 1)
     return parse(F.concat(opening, F.lit("}")), "batch_key string")["batch_key"]
 
@@ -84,32 +82,33 @@ def unpack_records(bodies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     A body without records leaves one row with a null ``pos``, so that it can be accounted for.
     If it was unreadable, that row's ``verdict`` says why and ``unreadable_body`` holds its text.
     """
-    opened = open_pages(bodies).select(
+    # Most bodies fit the schema throughout, and are read in one go. Only the others are opened.
+    schema, fitting = record_type(fields), F.col("fitting")
+    fits = fitting["results"].isNotNull()
+    in_one_go = _whole_object(F.col("body"), f"skip bigint, results array<{schema}>")
+    odd = bodies.withColumn("fitting", in_one_go).withColumn("body", F.when(~fits, F.col("body")))
+    one_by_one = F.transform("results", lambda element: read_record(element, schema))
+    opened = open_envelopes(odd).select(
         "batch_key",
         "landing",
-        "skip",
-        "verdict",
-        "results",
+        _first_position(F.coalesce(fitting["skip"], "skip")).alias("skip"),
+        F.when(fits, OK).otherwise(F.col("verdict")).alias("verdict"),
+        F.coalesce(fitting["results"], one_by_one).alias("records"),
         F.when(F.col("verdict") != OK, F.col("body")).alias("unreadable_body"),
     )
-    return (
-        opened.select("*", F.posexplode_outer("results").alias("index", "element"))
-        .withColumn("record", read_record(F.col("element"), record_type(fields)))
-        .select(
-            "batch_key",
-            "landing",
-            (F.col("skip") + F.col("index")).alias("pos"),
-            "record.*",
-            "verdict",
-            "unreadable_body",
-        )
+    return opened.select("*", F.posexplode_outer("records").alias("index", "record")).select(
+        "batch_key",
+        "landing",
+        (F.col("skip") + F.col("index")).alias("pos"),
+        "record.*",
+        "verdict",
+        "unreadable_body",
     )
 
 
 def open_pages(bodies: DataFrame) -> DataFrame:
-    """``open_envelopes``, where a delivered file, which has no ``landing``, always starts at 0."""
-    skip = F.when(F.col("landing") == "", 0).otherwise(F.col("skip"))
-    return open_envelopes(bodies).withColumn("skip", skip)
+    """``open_envelopes`` for the files and pages of a bronze folder."""
+    return open_envelopes(bodies).withColumn("skip", _first_position(F.col("skip")))
 
 
 def rejects(unpacked: DataFrame) -> DataFrame:
@@ -128,6 +127,11 @@ def as_unpacked(copies: DataFrame) -> DataFrame:
     return copies.withColumns({name: F.lit(value).cast("string") for name, value in added.items()})
 
 
+def _first_position(skip: Column) -> Column:
+    """A delivered file, which has no ``landing``, starts at 0 whatever it says."""
+    return F.when(F.col("landing") == "", 0).otherwise(skip)
+
+
 def _whole_object(body: Column, fields: str | None = None) -> Column:
     """The ``fields`` of a body that is exactly one JSON object in which they fit; else null.
 

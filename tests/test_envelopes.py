@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from larder.analytics.batches import schema_drift
 from larder.functions.json_text import integer_at, value_at
 from larder.schema import KEY
-from larder.sources.envelopes import MALFORMED, NO_RESULTS, OK, open_envelopes
-from tests.support import rows_of, write_files
+from larder.sources.envelopes import MALFORMED, NO_RESULTS, OK, open_envelopes, unpack_records
+from tests.support import in_order, rows_of, write_files
 
 BODY = json.dumps(
     {
@@ -47,6 +47,13 @@ def test_every_cut_deletion_and_insertion_is_read_as_python_reads_it(spark):
     assert {row.verdict for row in found} == {OK, NO_RESULTS, MALFORMED}
     assert [row for row in found if row[1:] != expected_reading(row.body)] == []
 
+    files = objects.select("body", F.col("body").alias("batch_key"), F.lit("").alias("landing"))
+    assert rows_of(unpack_records(files), "batch_key", "pos", KEY, "verdict") == in_order(
+        (body, pos, number, verdict)
+        for body, verdict, numbers, _ in found
+        for pos, number in list(enumerate(numbers or [])) or [(None, None)]
+    )
+
 
 def test_no_element_harms_its_neighbours(tmp_path, bronze):
     elements = [

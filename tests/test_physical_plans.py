@@ -57,7 +57,7 @@ def test_ordinary_files_are_read_and_parsed_once_in_the_jvm(bronze, tmp_path):
     files = regular_objects(bronze.root, "bronze/food/", ".json")
     plan = plan_of(bronze.scan_arrived(files))
     assert "FileScan binaryFile" in plan and not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("StructField(results,ArrayType") == plan.count("StructField(status,") == 1
+    assert plan.count("(results,ArrayType(Struct") == plan.count("(results,ArrayType(String") == 1
 
 
 def test_a_small_merge_does_not_shuffle_the_stored_table(spark, sample_dir):
