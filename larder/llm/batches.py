@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import or_empty
@@ -13,6 +13,16 @@ Item = TypeVar("Item")
 
 # Texts are vectorised in lists of about this many bytes, so that the arrays stay in cache.
 LIST_BYTES = 256 * 1024
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python 4 MB at a time, unless the session has chosen a limit itself.
+
+    Spark's default of 64 MB is held several times over, in the JVM and in every Python worker.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def utf8(text: Column | str) -> Column:
@@ -54,4 +64,5 @@ def map_texts(
         for batch in batches:
             yield from map(compute, bounded_lists(values_of(batch)))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_texts, result_type)(utf8(text))

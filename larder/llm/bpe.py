@@ -13,9 +13,9 @@ in linear time. There are no special tokens.
 
 import base64
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from os.path import commonprefix
 from pathlib import Path
@@ -38,8 +38,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_ENTRIES = 200_000
 CACHED_PIECE_LENGTH = 64
 
-_ROWS_PER_DECODE = 256
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -79,22 +77,29 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that ids stand for; null if the list is null or holds a null or unknown id."""
-    by_id = [vocabulary.tokens.get(rank) for rank in range(max(vocabulary.tokens) + 1)]
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array([*by_id, None], pa.binary())
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_DECODE):
-                lists = batch.slice(start, _ROWS_PER_DECODE)
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                spelled = tokens.take(np.where((flat >= 0) & (flat < len(by_id)), flat, len(by_id)))
-                offsets = pc.subtract(lists.offsets, lists.offsets[0])
-                rows = pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null())
-                yield pc.binary_join(rows, b"")
+        yield from map(partial(_decode_all, _spellings(vocabulary)), batches)
 
     return F.arrow_udf(decode_batches, "binary")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The ``ids`` of a text and those ``decoded`` again, from one Python worker instead of two."""
+
+    def prepare() -> Callable[[list[bytes]], pa.Array]:
+        encoder, spellings = _Encoder(vocabulary), _spellings(vocabulary)
+
+        def both_ways(texts: list[bytes]) -> pa.Array:
+            ids = encoder.encode_all(texts)
+            decoded = _decode_all(spellings, ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return both_ways
+
+    return map_texts(text, prepare, "struct<ids array<int>, decoded binary>")
+
+
 def last_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The table of a text: for each byte, the last token of its piece's prefix that ends there."""
     return revise_last_tokens(F.lit(""), F.array().cast("array<int>"), text, vocabulary)
@@ -147,6 +152,18 @@ def _stay_apart(parts: dict, merged: dict, left: int, right: int) -> bool:
     return False
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and after them a null for all unknown ids."""
+    return pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 2)), pa.binary())
+
+
+def _decode_all(spellings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    spelled = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
+
 def _read_backwards(table: Sequence[int], tokens: dict[int, bytes]) -> list[int]:
     ids, end = [], len(table)
     while end > 0:

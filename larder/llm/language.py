@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant, let
-from larder.llm.batches import bounded_lists, map_texts, utf8, values_of
+from larder.llm.batches import bounded_lists, map_texts, use_small_batches, utf8, values_of
 from larder.llm.corpus import or_empty
 from larder.operators.skew import lookup_join
 from larder.runtime import materialize
@@ -70,6 +70,7 @@ def fit_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages.")
 
+    use_small_batches(docs.sparkSession)
     totals = (
         labelled.mapInArrow(partial(_count_trigrams, languages), "cell bigint, count bigint")
         .groupBy("cell")

@@ -74,13 +74,12 @@ QUALIFY rank <= {NEIGHBOURS}
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded into token ids, and those decoded again."""
-    vocabulary = default_vocabulary()
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    trip = bpe.round_trip("text", default_vocabulary())
+    return read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        _sha256(F.array_join(trip["ids"].cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(trip["decoded"]).alias("decoded_sha256"),
     )
 
 

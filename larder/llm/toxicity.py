@@ -7,6 +7,7 @@ are not zero, and only those travel to the tasks that score.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,6 +32,7 @@ from larder.llm.training import (
 RANGE_BITS = 23
 _FIRST_PAIR = 2 << RANGE_BITS
 _INTERCEPT = 3 << RANGE_BITS
+_SIEVE_MASK = (1 << 20) - 1
 
 # A word also counts by its beginning, so that its inflections and compounds share a weight.
 STEM_BYTES = 6
@@ -75,8 +77,7 @@ class ToxicityModel:
         Nothing but the text counts, so equal texts score alike, whatever other columns hold or are
         called. A null, empty or wordless text scores by the intercept alone.
         """
-        weights = self.weights
-        return map_texts(text, lambda: partial(_scores, weights.dense(_INTERCEPT + 1)), "double")
+        return map_texts(text, partial(_scorer, self.weights), "double")
 
 
 def fit_toxicity(examples: DataFrame, settings: Ftrl = Ftrl()) -> ToxicityModel:
@@ -131,26 +132,36 @@ def _values(features: np.ndarray, rates: np.ndarray) -> np.ndarray:
     return np.where(features == _INTERCEPT, 1.0, by_kind * np.cbrt(rates)).astype(np.float32)
 
 
-def _scores(weights: np.ndarray, texts: list[bytes]) -> pa.Array:
-    owners, features, scales = _features(texts)
-    weighted = weights[features] != 0
-    owners, features, counts = count_per_text(owners[weighted], features[weighted])
-    terms = weights[features] * _values(features, counts * scales[owners])
-    return pa.array(sigmoid(np.bincount(owners, terms, len(texts))))
+def _scorer(weights: SparseWeights) -> Callable[[list[bytes]], pa.Array]:
+    # Most features have no weight, which a small table of their low bits tells at once.
+    may_have_weight = np.zeros(_SIEVE_MASK + 1, bool)
+    may_have_weight[weights.features & _SIEVE_MASK] = True
+
+    def scores(texts: list[bytes]) -> pa.Array:
+        owners, features, scales = _features(texts)
+        sieved = may_have_weight[features & _SIEVE_MASK]
+        owners, features, counts = count_per_text(owners[sieved], features[sieved])
+        found, places = locate(features, weights.features)
+        terms = weights.values[places] * _values(features, counts * scales[owners])[found]
+        return pa.array(sigmoid(np.bincount(owners[found], terms, len(texts))))
+
+    return scores
 
 
 def _examples(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """The features worth learning, and for each text the places and values of those it has."""
-    present, values = [], []
+    examples = []
     for some in bounded_lists(texts):
         owners, features, scales = _features(some)
         owners, features, counts = count_per_text(owners, features)
+        values = _values(features, counts * scales[owners])
         bounds = owners.searchsorted(np.arange(1, len(some)))
-        present += np.split(features, bounds)
-        values += np.split(_values(features, counts * scales[owners]), bounds)
-    known = recurring([*present, np.array([_INTERCEPT], np.int32)])
-    located = (locate(features, known) for features in present)
-    return known, [(places, own[found]) for (found, places), own in zip(located, values)]
+        examples += zip(np.split(features, bounds), np.split(values, bounds))
+    known = recurring([np.array([_INTERCEPT], np.int32), *(features for features, _ in examples)])
+    for number, (features, values) in enumerate(examples):
+        found, places = locate(features, known)
+        examples[number] = places.astype(np.int32), values[found]
+    return known, examples
 
 
 def _penalties(known: np.ndarray, places: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:

@@ -14,8 +14,9 @@ from larder.runtime import materialize
 
 # The default bound on the labelled documents that a classifier learns from.
 MAX_EXAMPLES = 40_000
-# The number of examples that one learner holds in memory.
+# The examples, and the bytes of text, that one learner holds in memory.
 EXAMPLES_PER_LEARNER = 2_000
+BYTES_PER_LEARNER = 8 * 1024**2
 
 
 class SparseWeights(NamedTuple):
@@ -72,23 +73,26 @@ def run_learners(
     """Call ``learn(texts, labels)`` on random shares of the examples, side by side.
 
     Returns the learners' rows and the number of learners. Shares and their order follow from the
-    ids alone, so a task that is run again learns the same.
+    data alone, so a task that is run again learns the same.
     """
     stored = materialize(examples.select("id", utf8("text").alias("text"), "label"))
-    learners = max(math.ceil(stored.count() / EXAMPLES_PER_LEARNER), 1)
+    count, size = stored.agg(F.count("*"), F.sum(F.length("text"))).first()
+    learners = math.ceil(max(count / EXAMPLES_PER_LEARNER, (size or 1) / BYTES_PER_LEARNER))
 
     def learn_share(share: pa.Table) -> pa.Table:
         share = share.sort_by("turn")
         return learn(share["text"].to_pylist(), share["label"].to_numpy())
 
     shuffled = stored.select(F.xxhash64(F.lit("turn"), "id").alias("turn"), "text", "label")
-    shares = shuffled.withColumn("learner", F.pmod("turn", F.lit(learners))).groupBy("learner")
+    dealt = shuffled.withColumn("learner", F.pmod("turn", F.lit(learners)).cast("int"))
+    shares = dealt.repartitionById(learners, "learner").groupBy("learner")
     return shares.applyInArrow(learn_share, result_schema), learners
 
 
 def recurring(features: list[np.ndarray]) -> np.ndarray:
     """The features that occur more than once, sorted; the others could only be memorised."""
-    ordered = np.sort(np.concatenate(features))
+    ordered = np.concatenate(features)
+    ordered.sort()
     repeats = ordered[1:][ordered[1:] == ordered[:-1]]
     return repeats[np.diff(repeats, prepend=-1) != 0]
 
