@@ -53,13 +53,12 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` confirms that decoding the ids gives the bytes of the text.
     """
-    vocabulary = queries.default_vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids"))
-    return encoded.select(
+    trip = bpe.round_trip("text", queries.default_vocabulary())
+    return docs.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids", vocabulary) == utf8("text")).alias("round_trips"),
+        trip["ids"].alias("token_ids"),
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        (trip["decoded"] == utf8("text")).alias("round_trips"),
     )
 
 
