@@ -35,7 +35,7 @@ from larder.llm.batches import map_texts, utf8, values_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers this many pieces, of at most this many characters, and as many token pairs.
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 500_000
 CACHED_PIECE_LENGTH = 64
 
 
