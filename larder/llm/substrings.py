@@ -6,30 +6,36 @@ a hash but the earliest are repeats, and a document's repeats merge into maximal
 There are as many windows as words, so they are shuffled in packed blocks, one per bucket, rather
 than as rows. A task settles the repeats among its own windows first and sends each hash once, so a
 passage that a third of the corpus shares does not flood a bucket. A second hash picks the bucket,
-which leaves a window a chance below 2 ** -42 of being taken for another, at any corpus size.
+which adds up to 14 bits to the 64 that are compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from larder.llm.batches import bounded_lists, utf8, values_of
+from larder.llm.batches import bounded_lists, use_small_batches, utf8, values_of
 from larder.llm.hashing import BETWEEN_SPACES, hash_tokens, mix, token_bounds
 from larder.runtime import materialize, shuffle_partitions
 
 # The bytes of text whose windows one task holds at a time, and that one bucket stands for.
 BLOCK_BYTES = 8 * 1024**2
+# The most buckets that a task deals its windows to. More would leave too few in a block, so beyond
+# 128 GB of text the windows reach their buckets in two shuffles.
+FAN_OUT = 16_384
 
 # The odd multipliers of the two rolling hashes, which wrap around at 2 ** 64.
 _HASH_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _LAST_ID = 2**63 - 1
+# Takes the place of the hash in a window that is known to be a repeat.
+_REPEAT = 0
+_BLOCKS = "bucket int, block binary"
 _INTERVALS = "array<struct<start int, end int>>"
 
 
@@ -62,6 +68,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
+    use_small_batches(docs.sparkSession)
     given_id, text = docs[id_column].cast("long"), docs[text_column]
     doc_id = F.coalesce(given_id, F.lit(_LAST_ID))
     rows, ids, size = docs.agg(
@@ -105,16 +112,31 @@ def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
 
 def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """Windows meet in buckets by their hash, and the repeats among them in as many by document."""
-    by_hash = texts.mapInArrow(
-        partial(_send_windows, window, buckets), "bucket bigint, firsts binary, repeats binary"
-    )
-    by_document = by_hash.groupBy("bucket").applyInArrow(
-        lambda blocks: _count_bucket(blocks, buckets), "bucket bigint, repeats binary"
-    )
-    return by_document.groupBy("bucket").applyInArrow(
-        lambda blocks: _merge_repeats(blocks, window),
-        f"id bigint, variant bigint, removed {_INTERVALS}",
-    )
+    ways = min(buckets, FAN_OUT)
+    windows = texts.mapInArrow(partial(_send_windows, window, ways), _BLOCKS)
+    repeats = _per_group(_gathered(windows, buckets), partial(_send_repeats, ways), _BLOCKS)
+    per_document = f"id bigint, variant bigint, removed {_INTERVALS}"
+    return _per_group(_gathered(repeats, buckets), partial(_merge_repeats, window), per_document)
+
+
+def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    # Spark inspects the signature of a group function, and a partial one has none to show.
+    def apply(blocks: pa.Table) -> pa.Table:
+        return step(blocks)
+
+    return groups.applyInArrow(apply, schema)
+
+
+def _gathered(blocks: DataFrame, buckets: int) -> GroupedData:
+    """Group blocks by bucket, after dealing them out further until there are enough buckets."""
+    spread = min(buckets, FAN_OUT)
+    while (shares := math.ceil(buckets / spread)) > 1:
+        ways, share = min(shares, FAN_OUT), F.pmod(F.hash("block"), F.lit(shares))
+        in_shares = blocks.withColumn("share", share).groupBy("bucket", "share")
+        blocks = _per_group(in_shares, partial(_send_on, ways, spread), _BLOCKS)
+        spread *= ways
+    evenly = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "bucket")
+    return evenly.groupBy("bucket")
 
 
 def _hash_windows(rows: list[tuple], window: int, buckets: int) -> tuple[np.ndarray, ...]:
@@ -133,65 +155,73 @@ def _hash_windows(rows: list[tuple], window: int, buckets: int) -> tuple[np.ndar
     )
 
 
-def _judge(windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Which one occurrence of each hash is its first, and which start later than that."""
-    by_hash = np.argsort(windows.hashes)
+def _settle(windows: _Windows) -> None:
+    """Mark each window that starts later than another with its hash, by erasing that hash."""
+    open_ones = np.flatnonzero(windows.hashes != _REPEAT)
+    by_hash = open_ones[np.argsort(windows.hashes[open_ones])]
     is_same = np.diff(windows.hashes[by_hash]) == 0
-    is_first, is_repeat = np.ones(len(by_hash), bool), np.zeros(len(by_hash), bool)
-    is_first[by_hash[:-1][is_same]] = is_first[by_hash[1:][is_same]] = False
+    is_shared = np.zeros(len(windows.hashes), bool)
+    is_shared[by_hash[:-1][is_same]] = is_shared[by_hash[1:][is_same]] = True
 
-    several = np.flatnonzero(~is_first)
-    several = several[np.lexsort(windows.take(several)[::-1])]
-    hashes, *place = windows.take(several)
+    shared = np.flatnonzero(is_shared)
+    shared = shared[np.lexsort(windows.take(shared)[::-1])]
+    hashes, *place = windows.take(shared)
     earliest = hashes.searchsorted(hashes)
-    is_first[several[earliest]] = True
-    is_repeat[several] = np.any([column != column[earliest] for column in place], axis=0)
-    return is_first, is_repeat
+    is_later = np.any([column != column[earliest] for column in place], axis=0)
+    windows.hashes[shared[is_later]] = _REPEAT
 
 
 def _send_windows(
-    window: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, ways: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
-    for block in bounded_lists(rows, BLOCK_BYTES, size=_row_bytes):
-        parts = (_hash_windows(s, window, buckets) for s in bounded_lists(block, size=_row_bytes))
-        bucket_of, *columns = map(np.concatenate, zip(*parts))
+    for held in bounded_lists(rows, BLOCK_BYTES, size=_row_bytes):
+        lists = bounded_lists(dict.fromkeys(held), size=_row_bytes)
+        parts = (_hash_windows(some, window, ways) for some in lists)
+        buckets, *columns = map(np.concatenate, zip(*parts))
         windows = _Windows(*columns)
-        is_first, is_repeat = _judge(windows)
-        # A settled repeat travels without its hash, which packs to almost nothing.
-        windows.hashes[is_repeat] = 0
+        _settle(windows)
+        # Repeats go by their document from here on, so those of one passage are spread out too.
+        repeats = windows.hashes == _REPEAT
+        buckets[repeats] = _route(windows.take(repeats), ways)
+        yield from _blocks(windows, buckets).to_batches()
 
-        if groups := _grouped(bucket_of):
-            firsts, repeats = (
-                [_pack(windows.take(group[kind[group]])) for group in groups.values()]
-                for kind in (is_first, is_repeat)
-            )
-            yield pa.record_batch({"bucket": list(groups), "firsts": firsts, "repeats": repeats})
 
+def _send_on(ways: int, spread: int, blocks: pa.Table) -> pa.Table:
+    windows = _unpack(blocks["block"])
+    _settle(windows)
+    return _blocks(windows, blocks["bucket"][0].as_py() * ways + _route(windows, ways, spread))
+
+
+def _send_repeats(ways: int, blocks: pa.Table) -> pa.Table:
+    windows = _unpack(blocks["block"])
+    _settle(windows)
+    repeats = windows.take(windows.hashes == _REPEAT)
+    return _blocks(repeats, _route(repeats, ways))
 
-def _row_bytes(row: tuple) -> int:
-    return len(row[-1]) + 16
 
+def _route(windows: _Windows, ways: int, seed: int = 0) -> np.ndarray:
+    """One of so many ways for each window: by its hash or, for a repeat, by its document."""
+    keys = np.where(windows.hashes == _REPEAT, windows.ids ^ windows.variants, windows.hashes)
+    return (mix(mix(keys.view(np.uint64)) + seed) % ways).astype(np.uint32)
 
-def _grouped(buckets: np.ndarray) -> dict[int, np.ndarray]:
-    """The rising indices at which each bucket occurs."""
-    order = np.argsort(buckets, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
-    return {int(buckets[group[0]]): group for group in groups if len(group)}
 
+def _blocks(windows: _Windows, buckets: np.ndarray) -> pa.Table:
+    """One packed row per bucket. Its repeats lie together, so their erased hashes take no room."""
+    order = np.argsort(2 * buckets + (windows.hashes == _REPEAT), kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else []
+    packed = pa.array([_pack(windows.take(group)) for group in groups], pa.binary())
+    numbers = np.array([buckets[group[0]] for group in groups], np.int32)
+    return pa.table({"bucket": numbers, "block": packed})
 
-def _count_bucket(blocks: pa.Table, buckets: int) -> pa.Table:
-    firsts, settled = _unpack(blocks["firsts"]), _unpack(blocks["repeats"])
-    repeats = _Windows(*map(np.concatenate, zip(firsts.take(_judge(firsts)[1]), settled)))
-    repeats.hashes[:] = 0
-    groups = _grouped(mix((repeats.ids ^ repeats.variants).view(np.uint64)) % buckets)
-    packed = pa.array([_pack(repeats.take(group)) for group in groups.values()], pa.binary())
-    return pa.table({"bucket": pa.array(list(groups), pa.int64()), "repeats": packed})
+
+def _row_bytes(row: tuple) -> int:
+    return len(row[-1]) + 16
 
 
-def _merge_repeats(blocks: pa.Table, window: int) -> pa.Table:
+def _merge_repeats(window: int, blocks: pa.Table) -> pa.Table:
     """Per document, the maximal intervals that its repeated windows cover."""
-    repeats = _unpack(blocks["repeats"])
+    repeats = _unpack(blocks["block"])
     _, ids, variants, starts = repeats.take(np.lexsort(repeats[:0:-1]))
     opens_document = np.append(True, (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1]))
     opens_interval = opens_document | (np.diff(starts, prepend=0) > window)
@@ -205,16 +235,14 @@ def _merge_repeats(blocks: pa.Table, window: int) -> pa.Table:
 
 def _pack(windows: _Windows) -> bytes:
     """Compress the differences between neighbours, with bytes of equal significance together."""
-    if not len(windows.hashes):
-        return b""
     steps = np.diff(np.stack(windows), prepend=0)
     return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(blocks: pa.ChunkedArray) -> _Windows:
     columns = len(_Windows._fields)
-    parts = [np.empty((columns, 0), np.int64)]
-    for block in filter(None, values_of(blocks)):
+    parts = []
+    for block in values_of(blocks):
         planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
         parts.append(planes.T.copy().view(np.int64).reshape(columns, -1).cumsum(axis=1))
     return _Windows(*np.hstack(parts))

@@ -17,8 +17,9 @@ def test_sample_and_odd_documents_match_the_sql(spark, sample_dir, tmp_path):
     assert_matches_sql(found, folder, queries.REPEATED_PASSAGES_SQL)
 
 
-@pytest.mark.parametrize("window", [1, 7])
-def test_intervals_equal_brute_force_across_many_blocks(spark, monkeypatch, window):
+@pytest.mark.parametrize("window, fan_out", [(1, 100), (7, 100), (6, 3)])
+def test_intervals_equal_brute_force_across_many_blocks(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     monkeypatch.setattr(substrings, "BLOCK_BYTES", 300)
     draw = random.Random(window)
     docs = {n: draw.choices(["a", "A", "é"], k=draw.randrange(40)) for n in range(-40, 80)}
