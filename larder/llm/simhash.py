@@ -4,8 +4,9 @@ Fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of th
 first ``r`` agreeing positions then lie among the first ``d + r``, which lets the count filter run
 while posting lists are intersected, instead of after all their pairs are formed:
 
-1. Spark groups the distinct fingerprints into the lists of two positional bytes.
-2. A task intersects each list with those of every possible third position.
+1. Spark groups the distinct fingerprints into the lists of two positional bytes, or of three once
+   there are billions of fingerprints.
+2. A task intersects each list with those of every possible next position.
 3. For each pair that is left it tallies the shared bytes, retains the pairs that reach ``8 - d``,
    and verifies their bit distance.
 
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from larder.functions.values import constant
 from larder.llm.batches import map_texts
-from larder.llm.corpus import join_by_key, row_key
+from larder.llm.corpus import join_by_key, join_lookup, row_key
 from larder.llm.hashing import BETWEEN_SPACES, token_bounds
 from larder.operators.components import lowest_reachable, with_component
 from larder.operators.skew import lookup_join
@@ -34,6 +35,8 @@ from larder.runtime import materialize
 SEED = 42
 # The number of fingerprints in one part of a posting list.
 PART_ROWS = 32_768
+# Beyond this many fingerprints, even an average list of two bytes would fill half a part.
+MOST_FOR_TWO_BYTES = 256**2 * PART_ROWS // 2
 # A task reduces its links to a forest whenever it has gathered this many.
 LINKS_IN_MEMORY = 1_000_000
 
@@ -119,7 +122,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct fingerprints just as all their close pairs do."""
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"The byte index finds distances of 0 to {_BYTES - 1} bits.")
-    key_bytes = min(2, _BYTES - 1 - max_distance)
+    wanted_bytes = 2 if fingerprints.count() <= MOST_FOR_TWO_BYTES else 3
+    key_bytes = min(wanted_bytes, _BYTES - 1 - max_distance)
     masks = [
         int.from_bytes([255 * (at in positions) for at in range(_BYTES)], "little", signed=True)
         for positions in combinations(range(max_distance + key_bytes), key_bytes)
@@ -127,14 +131,13 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     postings = fingerprints.withColumn("mask", F.explode(constant(masks, "array<bigint>")))
     postings = postings.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-    # There are at most 21 * 256 ** 2 lists, however large the corpus, which bounds the broadcast.
     sizes = postings.groupBy("mask", "key").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    long_lists = F.broadcast(materialize(sizes.where(F.col("parts") > 1)))
+    long_lists = sizes.where(F.col("parts") > 1)
     parts = F.coalesce("parts", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
     meeting = F.xxhash64("mask", "key", F.least(own, other), F.greatest(own, other))
     meetings = (
-        postings.join(long_lists, ["mask", "key"], "left")
+        join_lookup(postings, long_lists, ["mask", "key"], "fingerprint", "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(meeting.alias("meeting"), "mask", "fingerprint")
     )

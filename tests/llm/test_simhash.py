@@ -48,8 +48,11 @@ def test_groups_equal_brute_force_on_sample_and_odd_rows(spark, sample_dir, tmp_
     assert rows_of(found) == in_order((i, f"{v:016x}", smallest(v)) for i, v in prints)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 4, 6, 7])
-def test_the_index_loses_no_link_when_lists_are_cut_into_parts(spark, monkeypatch, distance):
+@pytest.mark.parametrize(
+    "distance, is_huge", [*((bits, False) for bits in (0, 1, 3, 4, 6, 7)), (2, True), (4, True)]
+)
+def test_no_link_is_lost_when_lists_are_cut_into_parts(spark, monkeypatch, distance, is_huge):
+    monkeypatch.setattr(simhash, "MOST_FOR_TWO_BYTES", 0 if is_huge else 10**9)
     monkeypatch.setattr(simhash, "PART_ROWS", 25)
     monkeypatch.setattr(simhash, "LINKS_IN_MEMORY", 10)
     draw, prints = random.Random(distance), set()
