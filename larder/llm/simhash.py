@@ -141,9 +141,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(meeting.alias("meeting"), "mask", "fingerprint")
     )
+    # In a fixed order, so that a task which is run again returns the same forest.
     return (
         meetings.repartition("meeting")
-        .sortWithinPartitions("meeting")
+        .sortWithinPartitions("meeting", "fingerprint")
         .mapInArrow(partial(_link_meetings, max_distance, key_bytes), "a bigint, b bigint")
     )
 

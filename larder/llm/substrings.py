@@ -35,7 +35,8 @@ _HASH_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _LAST_ID = 2**63 - 1
 # Takes the place of the hash in a window that is known to be a repeat.
 _REPEAT = 0
-_BLOCKS = "bucket int, block binary"
+# Unlike its bytes, a block's checksum does not depend on the order in which its windows arrived.
+_BLOCKS = "bucket int, checksum bigint, block binary"
 _INTERVALS = "array<struct<start int, end int>>"
 
 
@@ -113,7 +114,9 @@ def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
 def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """Windows meet in buckets by their hash, and the repeats among them in as many by document."""
     ways = min(buckets, FAN_OUT)
-    windows = texts.mapInArrow(partial(_send_windows, window, ways), _BLOCKS)
+    # In a fixed order, so that a task which is run again settles and sends the same windows.
+    in_order = texts.sortWithinPartitions("id", "variant")
+    windows = in_order.mapInArrow(partial(_send_windows, window, ways), _BLOCKS)
     repeats = _per_group(_gathered(windows, buckets), partial(_send_repeats, ways), _BLOCKS)
     per_document = f"id bigint, variant bigint, removed {_INTERVALS}"
     return _per_group(_gathered(repeats, buckets), partial(_merge_repeats, window), per_document)
@@ -131,7 +134,7 @@ def _gathered(blocks: DataFrame, buckets: int) -> GroupedData:
     """Group blocks by bucket, after dealing them out further until there are enough buckets."""
     spread = min(buckets, FAN_OUT)
     while (shares := math.ceil(buckets / spread)) > 1:
-        ways, share = min(shares, FAN_OUT), F.pmod(F.hash("block"), F.lit(shares))
+        ways, share = min(shares, FAN_OUT), F.pmod(F.hash("checksum"), F.lit(shares))
         in_shares = blocks.withColumn("share", share).groupBy("bucket", "share")
         blocks = _per_group(in_shares, partial(_send_on, ways, spread), _BLOCKS)
         spread *= ways
@@ -212,7 +215,9 @@ def _blocks(windows: _Windows, buckets: np.ndarray) -> pa.Table:
     groups = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else []
     packed = pa.array([_pack(windows.take(group)) for group in groups], pa.binary())
     numbers = np.array([buckets[group[0]] for group in groups], np.int32)
-    return pa.table({"bucket": numbers, "block": packed})
+    places = windows.ids + windows.variants + windows.starts
+    checksums = np.array([places[group].sum() for group in groups], np.int64)
+    return pa.table({"bucket": numbers, "checksum": checksums, "block": packed})
 
 
 def _row_bytes(row: tuple) -> int:
