@@ -54,7 +54,7 @@ def benchmark_windows(
     """The distinct pairs of an ``item_id`` and a ``phrase`` of its words, joined by spaces.
 
     A phrase is a run of ``window_words`` words, or the whole of a shorter item. An item without
-    words has none.
+    words has none. ``phrase_id`` is the phrase's hash.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
@@ -63,36 +63,36 @@ def benchmark_windows(
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window_words + 1, F.lit(1)))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice("terms", at, window_words), " "))
     windows = items.select("item_id", F.explode(phrases).alias("phrase"))
-    return materialize(windows.where(F.col("phrase") != "").distinct())
+    distinct = windows.where(F.col("phrase") != "").distinct()
+    return materialize(distinct.withColumn("phrase_id", F.xxhash64("phrase")))
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every match of a ``phrase``, with ``id``, ``text_hash``, ``start``, ``end`` and ``exact``.
+def find_phrases(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
+    """Every match of the ``benchmark_windows``, by ``id``, ``text_hash`` and ``phrase_id``.
 
     A match is an occurrence of the phrase's rarest term, around which each other term lies at most
     ``slop`` words from its place. It is ``exact`` if all lie in their places, as they do with a
-    slop of 0, and then covers the words ``[start, end)``. Rows with the same id and text are one
-    document here.
+    slop of 0, and then covers the words from ``start`` up to ``end``. Rows with the same id and
+    text are one document here.
     """
     if slop < 0:
         raise ValueError("The slop must not be negative.")
-    terms = phrases.select("phrase").distinct().select("phrase", _terms_of_phrase())
+    terms = materialize(_terms(windows))
     postings = join_lookup(index, terms.select("term").distinct(), ["term"], "id", "semi")
     candidates = materialize(_candidates(postings, _rarest_two(terms, postings), slop))
 
     suspects = candidates.select("text_hash").distinct()
     in_play = join_lookup(postings, suspects, ["text_hash"], "id", "semi")
-    wanted = candidates.select("*", _terms_of_phrase())
+    wanted = join_lookup(candidates, terms, ["phrase_id"], "id")
     found = _near(wanted, F.col("start") + F.col("offset"), in_play, slop)
-    length = F.size(F.split("phrase", " "))
-    terms_found = F.size(F.collect_set("offset"))
-    terms_in_place = F.size(F.collect_set(F.when(F.col("shift") == 0, F.col("offset"))))
+    length = F.col("length")
+    is_complete = F.size(F.collect_set("offset")) == length
+    is_exact = F.size(F.collect_set(F.when(F.col("shift") == 0, F.col("offset")))) == length
     return (
-        found.groupBy(*_DOCUMENT, "phrase", "start")
-        .agg(terms_found.alias("found"), terms_in_place.alias("in_place"))
-        .where(F.col("found") == length)
-        .withColumns({"end": F.col("start") + length, "exact": F.col("in_place") == length})
-        .drop("found", "in_place")
+        found.groupBy(*_DOCUMENT, "phrase_id", "start", length)
+        .agg(is_complete.alias("is_complete"), is_exact.alias("exact"))
+        .where("is_complete")
+        .select(*_DOCUMENT, "phrase_id", "start", (F.col("start") + length).alias("end"), "exact")
     )
 
 
@@ -109,7 +109,7 @@ def contamination_report(index: DataFrame, windows: DataFrame, slop: int = 0) ->
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
     words_hit = matches.where("exact").select(*_DOCUMENT, newly_hit.alias("newly_hit"))
-    items_met = join_lookup(matches, windows, ["phrase"], "id").drop("phrase", "start", "end")
+    items_met = join_lookup(matches, windows.select("phrase_id", "item_id"), ["phrase_id"], "id")
 
     items = F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item_id"))))
     findings = (
@@ -157,9 +157,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _terms_of_phrase() -> Column:
-    terms = F.transform(F.split("phrase", " "), lambda word: F.xxhash64(word))
-    return F.posexplode(terms).alias("offset", "term")
+def _terms(windows: DataFrame) -> DataFrame:
+    """Each ``term`` of each distinct phrase, with its ``offset`` and the phrase's ``length``."""
+    words = F.split("phrase", " ")
+    terms = F.posexplode(F.transform(words, lambda word: F.xxhash64(word))).alias("offset", "term")
+    phrases = windows.select("phrase_id", "phrase").distinct()
+    return phrases.select("phrase_id", F.size(words).alias("length"), terms)
 
 
 def _row_key() -> Column:
@@ -171,13 +174,13 @@ def _rarest_two(terms: DataFrame, postings: DataFrame) -> DataFrame:
 
     A phrase of one term names it twice. One with a term that the corpus lacks is left out.
     """
-    counted = join_lookup(terms, postings.groupBy("term").count(), ["term"], "phrase", "left")
+    counted = join_lookup(terms, postings.groupBy("term").count(), ["term"], "phrase_id", "left")
     by_rarity = F.array_sort(F.collect_list(F.struct("count", "term", "offset")))
-    ranked = counted.groupBy("phrase").agg(by_rarity.alias("ranked"))
+    ranked = counted.groupBy("phrase_id").agg(by_rarity.alias("ranked"))
     first = F.col("ranked")[0]
     second = F.coalesce(F.get("ranked", 1), first)
     return ranked.where(first["count"].isNotNull()).select(
-        "phrase",
+        "phrase_id",
         first["offset"].alias("offset"),
         first["term"].alias("rarest"),
         second["term"].alias("term"),
@@ -196,7 +199,7 @@ def _candidates(postings: DataFrame, rarest_two: DataFrame, slop: int) -> DataFr
     anchors = join_lookup(rarest, plans.select(pair).distinct(), ["rarest"], "id")
     both = _near(anchors, F.col("anchor") + F.col("distance"), rare, slop)
     start = (F.col("anchor") - F.col("offset")).alias("start")
-    return join_lookup(both, plans, pair, "id").select(*_DOCUMENT, "phrase", start).distinct()
+    return join_lookup(both, plans, pair, "id").select(*_DOCUMENT, "phrase_id", start).distinct()
 
 
 def _near(wanted: DataFrame, place: Column, postings: DataFrame, slop: int) -> DataFrame:
@@ -204,9 +207,10 @@ def _near(wanted: DataFrame, place: Column, postings: DataFrame, slop: int) -> D
     stretches = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
     stretch = F.floor(F.col("position") / _STRETCH).alias("stretch")
     held = postings.select(_row_key(), "term", stretch, "position")
+    # Both sides grow with the corpus, so neither is ever broadcast.
     return (
         wanted.select("*", _row_key(), F.explode(stretches).alias("stretch"))
-        .join(held, ["row_key", "term", "stretch"])
+        .join(held.hint("merge"), ["row_key", "term", "stretch"])
         .withColumn("shift", F.col("position") - place)
         .where(F.abs("shift") <= slop)
         .select(*wanted.columns, "shift")
