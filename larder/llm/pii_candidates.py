@@ -23,6 +23,8 @@ CUES = {
     "secret": "token|secret|passw(?:or)?d|key|apikey|bearer",
 }
 KINDS = tuple(CUES)
+# The published beginnings of common access keys, which announce themselves.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|sk[-_]|xox[abps]-"
 # Words that announce a number or code which is nobody's personal data.
 COUNTER_CUES = "version|build|order|invoice|isbn|serial|sku|tracking|commit|checksum|sha|md5"
 
@@ -57,6 +59,7 @@ _TRIGGER = r"[0-9@\[(]"
 FEATURES = (
     "passes_check",
     "has_cue",
+    "has_key_prefix",
     "has_counter_cue",
     "is_fragment",
     "is_assigned",
@@ -99,7 +102,7 @@ def weak_label(span: Column, features: Column) -> Column:
     return (
         F.when(span["is_certain"], True)
         .when(is_doubtful, False)
-        .when(named["has_cue"] == 1, True)
+        .when(named["has_cue"] + named["has_key_prefix"] > 0, True)
         .when(is_bare | (span["kind"] == KINDS.index("secret")), False)
     )
 
@@ -143,6 +146,7 @@ def _features(match: Column, before: Column, after: Column) -> Column:
     by_name = {
         "passes_check": _passes_check(kind, value),
         "has_cue": F.regexp_like(before, cues[kind]),
+        "has_key_prefix": value.rlike(rf"\A(?:{KEY_PREFIXES})"),
         "has_counter_cue": before.rlike(_any_word(COUNTER_CUES)),
         "is_fragment": before.rlike(r"(?:\w|\d[.,-])\z") | after.rlike(r"\A(?:\w|[.,-]\d)"),
         "is_assigned": before.rlike(r"""[:=]\s*["']?\z"""),

@@ -77,6 +77,7 @@ def test_redaction_adds_what_strict_patterns_miss_and_leaves_clean_text(spark, m
     cases = {
         "😀 mail ann@example.com or 10.0.0.1.": "😀 mail [EMAIL] or [IP].",
         'token = "0123456789abcdef0123456789abcdef01234567" ok': 'token = "[SECRET]" ok',
+        f"use AKIA{'X0' * 8} here": "use [SECRET] here",
         "pay 4111111111111111 5500005555555559 now": "pay [CARD] [CARD] now",
         "+1 (826) 555-4081 190.137.223.204": "[PHONE] [IP]",
         "to root@10.0.0.1 then": "to [EMAIL] then",
