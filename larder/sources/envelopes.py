@@ -32,30 +32,8 @@ def open_envelopes(objects: DataFrame) -> DataFrame:
     Adds ``verdict`` and, where that is ``ok``: ``results``, the JSON text of each element, ``meta``
     as JSON text, and ``skip``. So no element, whatever its shape, can harm its neighbours.
     """
-    parts, body = F.col("parts"), F.col("body")
-    is_ok, is_object = parts["results"].isNotNull(), _whole_object(body).isNotNull()
-    verdict = F.when(is_ok, OK).when(is_object, NO_RESULTS).otherwise(MALFORMED)
-
-    # Only a body in which some part could be a JSON string pays for the parse that tells.
-    texts = F.array_append(parts["results"], parts["meta"])
-    may_hold_strings = F.exists(texts, lambda text: ~text.startswith("{"))
-    for lookalike in _LOOKALIKES:
-        may_hold_strings |= body.contains(lookalike)
-    told = F.col("told")
-    results = F.coalesce(F.zip_with(parts["results"], told[" results"], as_json), parts["results"])
-    return (
-        objects.withColumn("parts", _whole_object(body, _PARTS))
-        .withColumn("told", F.when(is_ok & may_hold_strings, parse(marked(body), _MARKED_PARTS)))
-        .withColumns(
-            {
-                "verdict": verdict,
-                "results": results,
-                "meta": F.when(is_ok, as_json(parts["meta"], told[" meta"])),
-                "skip": F.when(is_ok, parts["skip"].try_cast("bigint")),
-            }
-        )
-        .drop("parts", "told")
-    )
+    opened = objects.withColumn("opened", _opened(F.col("body")))
+    return opened.select("*", "opened.*").drop("opened")
 
 
 def read_record(element: Column, schema: str) -> Column:
@@ -82,20 +60,25 @@ def unpack_records(bodies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     A body without records leaves one row with a null ``pos``, so that it can be accounted for.
     If it was unreadable, that row's ``verdict`` says why and ``unreadable_body`` holds its text.
     """
-    # Most bodies fit the schema throughout, and are read in one go. Only the others are opened.
-    schema, fitting = record_type(fields), F.col("fitting")
-    fits = fitting["results"].isNotNull()
-    in_one_go = _whole_object(F.col("body"), f"skip bigint, results array<{schema}>")
-    odd = bodies.withColumn("fitting", in_one_go).withColumn("body", F.when(~fits, F.col("body")))
-    one_by_one = F.transform("results", lambda element: read_record(element, schema))
-    opened = open_envelopes(odd).select(
-        "batch_key",
-        "landing",
-        _first_position(F.coalesce(fitting["skip"], "skip")).alias("skip"),
-        F.when(fits, OK).otherwise(F.col("verdict")).alias("verdict"),
-        F.coalesce(fitting["results"], one_by_one).alias("records"),
-        F.when(F.col("verdict") != OK, F.col("body")).alias("unreadable_body"),
-    )
+    body, schema = F.col("body"), record_type(fields)
+
+    def contents(verdict: Column, skip: Column, records: Column) -> Column:
+        unreadable_body = F.when(verdict != OK, body).alias("unreadable_body")
+        skip = _first_position(skip).alias("skip")
+        return F.struct(verdict.alias("verdict"), skip, records.alias("records"), unreadable_body)
+
+    def in_one_go(parts: Column) -> Column:
+        fits = parts["results"].isNotNull()
+        return F.when(fits, contents(F.lit(OK), parts["skip"], parts["results"]))
+
+    def one_by_one(opened: Column) -> Column:
+        records = F.transform(opened["results"], lambda element: read_record(element, schema))
+        return contents(opened["verdict"], opened["skip"], records)
+
+    # Most bodies fit the schema throughout. Only the others are opened element by element.
+    fitting = _whole_object(body, f"skip bigint, results array<{schema}>")
+    read = F.coalesce(let(fitting, in_one_go), let(_opened(body), one_by_one))
+    opened = bodies.withColumn("read", read).select("batch_key", "landing", "read.*")
     return opened.select("*", F.posexplode_outer("records").alias("index", "record")).select(
         "batch_key",
         "landing",
@@ -127,6 +110,30 @@ def as_unpacked(copies: DataFrame) -> DataFrame:
     return copies.withColumns({name: F.lit(value).cast("string") for name, value in added.items()})
 
 
+def _opened(body: Column) -> Column:
+    def described(parts: Column, told: Column) -> Column:
+        is_ok, is_object = parts["results"].isNotNull(), _whole_object(body).isNotNull()
+        with_strings = F.zip_with(parts["results"], told[" results"], as_json)
+        return F.struct(
+            F.when(is_ok, OK).when(is_object, NO_RESULTS).otherwise(MALFORMED).alias("verdict"),
+            F.coalesce(with_strings, parts["results"]).alias("results"),
+            F.when(is_ok, as_json(parts["meta"], told[" meta"])).alias("meta"),
+            F.when(is_ok, parts["skip"].try_cast("bigint")).alias("skip"),
+        )
+
+    def from_parts(parts: Column) -> Column:
+        # Only a body in which some part could be a JSON string pays for the parse that tells.
+        texts = F.array_append(parts["results"], parts["meta"])
+        may_hold_strings = F.exists(texts, lambda text: ~text.startswith("{"))
+        for lookalike in _LOOKALIKES:
+            may_hold_strings |= body.contains(lookalike)
+        is_unclear = parts["results"].isNotNull() & may_hold_strings
+        told = F.when(is_unclear, parse(marked(body), _MARKED_PARTS))
+        return let(told, lambda marked_parts: described(parts, marked_parts))
+
+    return let(_whole_object(body, _PARTS), from_parts)
+
+
 def _first_position(skip: Column) -> Column:
     """A delivered file, which has no ``landing``, starts at 0 whatever it says."""
     return F.when(F.col("landing") == "", 0).otherwise(skip)
