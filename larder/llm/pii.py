@@ -5,6 +5,9 @@ threshold per kind selects among them. A span that matches a strict pattern and
 always selected. Finding and redacting are built-in expressions of one text, so they need no shuffle
 and no Python in the tasks. Repeated rows agree, other columns play no part, an empty table stays
 empty, and a text of any length is searched whole.
+
+Spark 4.1 cannot run a Python function that takes one of these expressions as its argument. Store
+the result first, or use ``with_redactions``.
 """
 
 from collections.abc import Callable
@@ -132,6 +135,12 @@ def redact(text: Column, model: PiiModel) -> Column:
     return let(find_spans(text, model), with_spans)
 
 
+def with_redactions(docs: DataFrame, model: PiiModel, text_column: str = "text") -> DataFrame:
+    """``redact`` a column in place, in a step of its own that Python functions may follow."""
+    # Spark merges no projection across a generator.
+    return docs.withColumn(text_column, F.explode_outer(F.array(redact(docs[text_column], model))))
+
+
 def _labelled(
     docs: DataFrame, annotations: DataFrame | None, id_column: str, text_column: str
 ) -> DataFrame:

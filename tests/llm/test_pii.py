@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import queries
+from larder.llm import bpe, queries
 from larder.llm.boosting import Boosting, fit_calibration, fit_trees, margin
 from larder.llm.corpus import read_corpus_table
-from larder.llm.pii import find_spans, fit_pii, redact
+from larder.llm.pii import find_spans, fit_pii, redact, with_redactions
 from tests.llm.corpora import frame, odd_documents, prose, sha256, stored_rows, write_corpus
 from tests.support import in_order, plan_of, rows_of
 
@@ -88,6 +88,12 @@ def test_redaction_adds_what_strict_patterns_miss_and_leaves_clean_text(spark, m
     assert dict(docs.select("text", redact(docs["text"], model)).collect()) == cases
 
 
+def test_redacted_texts_can_be_encoded_in_the_same_plan(spark, model):
+    safe = with_redactions(frame(spark, "documents", [(1, "to a@b.cd"), (2, None)], "col"), model)
+    decoded = bpe.round_trip("text", queries.default_vocabulary())["decoded"].alias("decoded")
+    assert rows_of(safe.select("text", decoded)) == [(None, b""), ("to [EMAIL]", b"to [EMAIL]")]
+
+
 def test_long_hostile_texts_are_searched_whole(spark, model):
     fillers = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000]
     texts = [f"{filler} é a@b.cd" for filler in fillers]
