@@ -14,6 +14,7 @@ from larder.operators.latest import newest_copies
 from larder.operators.merge import narrowed_to, newer_than_stored
 from larder.runtime import staged, staged_scan
 from larder.schema import KEY, LINEAGE, REASON
+from larder.sources.announcements import Announcements
 from larder.sources.bronze import BronzeFolder
 from larder.sources.versioned import KeyedTable
 from larder.sources.warehouse import Warehouse
@@ -25,11 +26,17 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
 
     A late old file never undoes a newer one. What is taken back, by overwriting a file or landing
     a batch again without it, takes a full refresh; that may be run between runs of the stream.
-    Empty and hidden files, which no file stream sees, are found by the table's ``sweep``.
+    Empty and hidden files, which may be unfinished, are read anew by each ``sweep`` of the table.
     """
+    bronze.require_root()
+    folder = f"{warehouse.root}/stream"
+    announcements = Announcements(bronze.spark, f"{folder}/announced")
 
-    def store(arrived: DataFrame, _: int | None = None) -> None:
-        with staged_scan(bronze.scan_arrived(arrived)) as unpacked:
+    def announce() -> None:
+        announcements.add(bronze.arrivals())
+
+    def store(announced: DataFrame, _: int | None = None) -> None:
+        with staged_scan(bronze.scan_announced(announced)) as unpacked:
             merge_arrival(unpacked, warehouse)
 
     def sweep() -> None:
@@ -37,8 +44,8 @@ def live_silver(bronze: BronzeFolder, warehouse: Warehouse) -> LiveTable:
             if not unpacked.isEmpty():
                 merge_arrival(unpacked, warehouse)
 
-    checkpoint = f"{warehouse.root}/stream_checkpoint"
-    return LiveTable(bronze.arrivals(), store, warehouse.silver.read, checkpoint, sweep)
+    updates, checkpoint = announcements.stream(), f"{folder}/checkpoint"
+    return LiveTable(updates, store, warehouse.silver.read, checkpoint, sweep, announce)
 
 
 def live_group_counts(copies: DataFrame, folder: str) -> LiveTable:

@@ -1,19 +1,23 @@
 """The shape that all streaming jobs share."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
+from time import monotonic
 
 from pyspark.sql import DataFrame
 
 from larder.operators.skew import lookup_join
-from larder.runtime import staged, tuned_for_small_files
+from larder.runtime import staged, trigger_seconds, tuned_for_small_files
 from larder.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
 SWEEP_SECONDS = 3600
+# A stream takes up announced input within this time, rather than a second interval later.
+PICK_UP_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,8 @@ class LiveTable:
     Progress is kept in ``checkpoint``. Started again with the same folders, a table goes on with
     the input that it has not finished; the arrival that was cut short is stored once more.
     ``sweep`` stores input that the stream cannot see. It runs at the start and then once an hour,
-    never during an arrival.
+    never during an arrival. ``announce`` finds new input for a stream that does not look for it
+    itself. It runs at the start and then at every interval.
     """
 
     updates: DataFrame
@@ -31,17 +36,22 @@ class LiveTable:
     read: Callable[[], DataFrame]
     checkpoint: str
     sweep: Callable[[], object] = lambda: None
+    announce: Callable[[], object] | None = None
 
     def keep_current(self, every: str = "1 minute") -> None:
         """Look for new input at an interval, until the query is stopped or fails."""
-        self._run(processingTime=every)
+        if self.announce:
+            seconds = trigger_seconds(self.updates.sparkSession, every)
+            self._run(seconds, processingTime=f"{min(seconds, PICK_UP_SECONDS)} seconds")
+        else:
+            self._run(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""
         self._run(availableNow=True)
         return self.read()
 
-    def _run(self, **trigger: object) -> None:
+    def _run(self, announce_seconds: float = math.inf, **trigger: object) -> None:
         one_writer = Lock()
 
         def store(rows: DataFrame, arrival: int) -> None:
@@ -50,13 +60,21 @@ class LiveTable:
             log.info("Stored arrival %d of %s", arrival, self.checkpoint)
 
         self.sweep()
+        if self.announce:
+            self.announce()
         writer = self.updates.writeStream.outputMode("update").foreachBatch(store)
         with tuned_for_small_files(self.updates.sparkSession):
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            sweep_at, announce_at = monotonic() + SWEEP_SECONDS, monotonic() + announce_seconds
             try:
-                while not query.awaitTermination(SWEEP_SECONDS):
-                    with one_writer:
-                        self.sweep()
+                while not query.awaitTermination(max(min(sweep_at, announce_at) - monotonic(), 1)):
+                    if monotonic() >= announce_at:
+                        announce_at = monotonic() + announce_seconds
+                        self.announce()
+                    if monotonic() >= sweep_at:
+                        with one_writer:
+                            self.sweep()
+                        sweep_at = monotonic() + SWEEP_SECONDS
             finally:
                 query.stop()
 

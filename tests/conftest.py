@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from larder.operators import components, labelling, numbering, skew
-from larder.sources import versioned
+from larder.sources import objects, versioned
 from larder.sources.bronze import BronzeFolder
 from larder.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -61,6 +61,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(labelling, "MAX_INLINE_RULES", 1)
     monkeypatch.setattr(versioned, "BUCKET_BYTES", 4_000)
+    monkeypatch.setattr(objects, "MAX_DRIVER_FILES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
