Stop bronze_compaction from rereading what it has just written

Symptom: bronze_compaction read eleven rows for every raw file, and each read of a compacted folder scanned its pack twice.
Evidence: on 20,000 objects it read 220,823 rows in 17 exchanges; the pack was scanned for its keys and joined to itself (5 MB broadcast), the stored listing and records were read again only to count them, and two missing folders were listed in full.
Fix: leave out the passes that add nothing: the oldest pack is searched for keys only if there are delivered files to replace, files and records are counted as they are stored, and a missing folder lists as empty at once; the pack is still read back and compared per batch before it is published.
Effect: at 1 GB of input CPU 499 -> 569 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.07 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1945 -> 1803 s, shuffle 2.19 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 37.57 -> 24.79 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 336 -> 151 MB; with hot keys, at 1 GB of input CPU 620 -> 558 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -32,7 +32,7 @@ def compact(source: BronzeFolder, target: BronzeFolder) -> None:
     is_readable = F.col("verdict") == OK
     opened = open_pages(bodies).withColumn("body", F.when(~is_readable, F.col("body")))
 
-    with staged_scan(opened) as envelopes:
+    with staged_scan(_with_record_count(opened)) as envelopes:
         no_position = F.lit(None).cast("bigint")
         rejected = envelopes.where(~is_readable).select("batch_key", no_position, "verdict", "body")
         quarantine = unreadable_files(target)
@@ -43,7 +43,8 @@ def compact(source: BronzeFolder, target: BronzeFolder) -> None:
             return
         path = target.pack_path(pack)
         _page_lines(readable).hint("rebalance").write.text(path)
-        _require_equal_counts(readable, open_pages(read_packs(target.spark, [path])))
+        written = _with_record_count(open_pages(read_packs(target.spark, [path])))
+        _require_equal_counts(readable, written)
     target.publish_pack(pack)
     log.info("Packed the batches of %s into %s", source.root.path, path)
 
@@ -62,9 +63,14 @@ def _page_lines(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(F.explode(F.transform(starts, page_at)))
 
 
+def _with_record_count(envelopes: DataFrame) -> DataFrame:
+    """Add the number of ``records``, so that a stored table is counted without reading them."""
+    return envelopes.withColumn("records", F.array_size("results"))
+
+
 def _require_equal_counts(read: DataFrame, written: DataFrame) -> None:
     def counted(envelopes: DataFrame, name: str) -> DataFrame:
-        return envelopes.groupBy("batch_key").agg(F.sum(F.array_size("results")).alias(name))
+        return envelopes.groupBy("batch_key").agg(F.sum("records").alias(name))
 
     both = counted(read, "read").join(counted(written, "written"), "batch_key", "full")
     if odd := both.where(~F.col("read").eqNullSafe(F.col("written"))).first():

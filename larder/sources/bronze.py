@@ -278,9 +278,13 @@ class BronzeFolder:
         if packs:
             pages = read_packs(self.spark, [self.pack_path(pack) for pack in packs])
             rows = rows.unionByName(pages.withColumn("size_bytes", F.octet_length("body") + 1))
+        # Finding a pack's keys takes a scan, and the oldest pack can replace only delivered files.
+        replacing = sorted(packs)[1:] if packs and files.isEmpty() else packs
+        if replacing:
+            pages = read_packs(self.spark, [self.pack_path(pack) for pack in replacing])
             written = written.unionByName(pages.drop("body"))
         latest = written.groupBy("batch_key").agg(F.max("landing").alias("latest"))
-        latest = materialize(latest) if packs else latest
+        latest = materialize(latest) if replacing else latest
         marked = lookup_join(rows, latest, ["batch_key"], "size_bytes", "left")
         return marked.where(F.col("landing") >= F.coalesce("latest", F.lit(""))).drop("latest")
 

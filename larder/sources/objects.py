@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.runtime import bytes_per_task, file_tasks, materialize, tuned_for_small_files
@@ -47,7 +47,9 @@ def listed_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
     for levels in _DEAL_OUT_AFTER:
         entries = entries.mapInArrow(partial(descend, levels), LISTING_SCHEMA)
         entries = entries.repartition(file_tasks(bucket.spark), "object_key")
-    return entries.mapInArrow(partial(descend, None), LISTING_SCHEMA)
+    listed = entries.mapInArrow(partial(descend, None), LISTING_SCHEMA)
+    # A folder that is not there lists as empty without running any of these stages.
+    return listed if bucket.exists(prefix) else listed.limit(0)
 
 
 def is_regular() -> Column:
@@ -72,8 +74,9 @@ def read_objects(listed: DataFrame, bucket: Folder, missing_ok: bool = False) ->
 
 def all_objects(bucket: Folder, prefix: str, suffix: str) -> DataFrame:
     """The ``listed_objects`` that are there now, with their ``body``."""
-    listed = materialize(listed_objects(bucket, prefix, suffix))
-    if listed.count() > MAX_DRIVER_FILES:
+    observation, files = Observation(), F.count("*").alias("files")
+    listed = materialize(listed_objects(bucket, prefix, suffix).observe(observation, files))
+    if observation.get["files"] > MAX_DRIVER_FILES:
         return read_objects(listed, bucket)
     irregular = read_objects(listed.where(~is_regular()), bucket, missing_ok=True)
     return regular_objects(bucket, prefix, suffix).unionByName(irregular)

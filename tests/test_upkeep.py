@@ -1,6 +1,7 @@
 """Audits, compaction, rechecks and retractions. The damaged files are made up for the tests."""
 
 import json
+import re
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from larder.sources.bronze import BronzeFolder
 from larder.sources.warehouse import Warehouse
 from larder.streaming.ingest import live_silver
 from tests.odd_tables import NOON, odd_tables
-from tests.support import envelope, in_order, key_of, rows_of, table, write_files
+from tests.support import envelope, in_order, key_of, plan_of, rows_of, table, write_files
 from tests.test_loads import TODAY, recall, silver_of
 
 SOUND, FAULTY = key_of("2026/09/23", "0900"), key_of("2026/09/24", "0900")
@@ -101,6 +102,20 @@ def test_a_pack_that_lost_records_is_never_shown(spark, tmp_path, bronze, monkey
     assert packed.listing().isEmpty()
 
 
+def test_the_count_check_reads_the_records_of_the_pack_only(spark, tmp_path, bronze, monkeypatch):
+    write_files(tmp_path / "bucket", DELIVERIES)
+    frame, plans = type(spark.range(0)), []
+
+    def first(rows):
+        plans.append(plan_of(rows))
+        return rows.head()
+
+    monkeypatch.setattr(frame, "first", first)
+    compact(bronze, BronzeFolder(spark, str(tmp_path / "packed")))
+    (check,) = (plan for plan in plans if "FileScan text" in plan)
+    assert "FileScan parquet" in check and not re.search("ReadSchema: .*results", check)
+
+
 def test_a_recheck_lands_and_merges_only_the_old_open_recalls(spark, bronze, warehouse):
     old = partial(recall, reported="20260101", status="Ongoing")
     stored = [*map(old, ["moved", "same", "gone"]), old("shut", status="Terminated"), recall("new")]
