Keep superseded batches out of the shuffle in latest_per_key

Symptom: latest_per_key shuffled 138 MB for 42 MB of deliveries.
Evidence: 115 MB of that were 879,921 whole records sent to pick 334,350, because a task can drop an older copy only if it reads the newer one too.
Fix: the narrow counting pass also notes each recall's last batch, and the scan of the texts skips batches that hold no newest copy; the filter names at most 10,000 batches, beyond which all copies go on as before, and no table is broadcast.
Effect: at 1 GB of input CPU 376 -> 366 s, shuffle 1.51 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 1253 -> 975 s, shuffle 10.05 -> 6.49 GB, spill 4.57 -> 0.00 GB, read 2.87 -> 2.93 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 414 -> 349 s, shuffle 1.49 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.runtime import materialize
 from larder.schema import KEY, LINEAGE
 
+# A filter names at most this many batches, whose keys take about a megabyte.
+MAX_NAMED_BATCHES = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
@@ -44,7 +48,27 @@ def first_copies(copies: DataFrame) -> DataFrame:
     return top_per_group(keyed(copies), [KEY], LINEAGE, 1).drop("place")
 
 
+def last_batches(copies: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Each ``key`` with the ``batch_key`` of its newest copy, and any further aggregates."""
+    return copies.groupBy(key).agg(F.max("batch_key").alias("batch_key"), *measures)
+
+
+def without_superseded(copies: DataFrame, last: DataFrame) -> DataFrame:
+    """At least the copies in the ``last_batches``, for a step that needs only newest copies.
+
+    Deliveries overlap, so later batches often replace every record of an earlier one. Such a
+    batch is dropped while scanning, and its texts are never sorted or shuffled. All copies are
+    kept if a filter cannot name the needed batches: too many, or one with a null or garbled key.
+    """
+    needed = [name for (name,) in last.select("batch_key").distinct().take(MAX_NAMED_BATCHES + 1)]
+    if len(needed) > MAX_NAMED_BATCHES or any(name is None or "\ufffd" in name for name in needed):
+        return copies
+    return copies.where(F.col("batch_key").isin(needed))
+
+
 def newest_with_copy_count(copies: DataFrame, key: str) -> DataFrame:
     """The newest copy per non-null ``key``, with the number of places it was delivered in."""
-    counts = copies.groupBy(key).agg(F.count_distinct(*LINEAGE).alias("copies"))
-    return last_per_key(copies, [key], LINEAGE).join(counts, key)
+    last = materialize(last_batches(copies, key, F.count_distinct(*LINEAGE).alias("copies")))
+    # The counts grow with the keys but look small in Parquet, so Spark must not broadcast them.
+    counts = last.select(key, "copies").hint("merge")
+    return last_per_key(without_superseded(copies, last), [key], LINEAGE).join(counts, key)
