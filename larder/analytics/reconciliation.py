Keep superseded batches out of the shuffle in merge_change_feed

Symptom: merge_change_feed shuffled 154 MB for 53 MB of input.
Evidence: 115 MB of that were 879,921 delivered records with their texts, most of them older copies that were dropped right after the shuffle; the stored recalls took 39 MB.
Fix: a pass over recall numbers and batch keys finds the batches that hold a newest copy, and only those go on to be compared with the stored recalls; no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 251 -> 250 s, shuffle 1.64 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 604 -> 218 MB; at 6 GB of input CPU 973 -> 755 s, shuffle 10.68 -> 6.65 GB, spill 4.44 -> 0.00 GB, read 3.26 -> 3.42 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 297 -> 310 s, shuffle 1.63 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 570 -> 218 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import ReportWindow
 from larder.functions.values import digest
 from larder.operators.cleaning import current_recalls, with_dates
-from larder.operators.latest import newest_copies
+from larder.operators.latest import keyed, last_batches, newest_copies, without_superseded
 from larder.operators.merge import merge_actions, without_keys
 from larder.schema import KEY, VALUE_FIELDS
 
@@ -34,7 +34,8 @@ def stage_counts(copies: DataFrame, silver: DataFrame) -> DataFrame:
 
 def field_changes(copies: DataFrame, silver: DataFrame) -> DataFrame:
     """Each field of a stored recall that merging the deliveries would change, old and new."""
-    pairs = silver.alias("old").join(with_dates(newest_copies(copies)).alias("new"), KEY)
+    candidates = without_superseded(copies, last_batches(keyed(copies), KEY))
+    pairs = silver.alias("old").join(with_dates(newest_copies(candidates)).alias("new"), KEY)
 
     def change(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import latest
 from larder.operators.latest import last_batches, newest_with_copy_count, without_superseded
+from larder.plans.quality import merge_change_feed
 from larder.plans.silver import latest_per_key
 from larder.schema import KEY
 from tests.support import plan_of, rows_of, table, write_tables
@@ -39,8 +40,12 @@ def records(copies):
 
 @pytest.fixture
 def folder_of(spark, tmp_path):
+    def write(copies, stored=()):
+        silver = [{KEY: number, "state": state} for number, state in stored]
+        return write_tables(tmp_path, {"bronze_records": records(copies), "silver_recalls": silver})
+
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield lambda copies: write_tables(tmp_path, {"bronze_records": records(copies)})
+    yield write
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
@@ -84,3 +89,26 @@ def test_a_batch_whose_key_is_not_valid_text_is_kept(spark):
     copies = table(spark, "bronze_records", records(OVERLAPPING)).withColumn("batch_key", garbled)
     newest = newest_with_copy_count(copies, KEY)
     assert rows_of(newest, *COLUMNS[1:], "copies") == [row[1:] for row in NEWEST]
+
+
+def test_the_change_feed_does_not_shuffle_superseded_or_keyless_batches(spark, folder_of):
+    stored = [("A", "OH"), ("B", "NY"), ("C", "WA"), ("D", "OH")]
+    changes = merge_change_feed(spark, folder_of([*OVERLAPPING, ("b4", 0, None, "ME")], stored))
+    assert rows_of(changes) == [("A", "state", "OH", "CA"), ("B", "state", "NY", None)]
+    assert re.search(r"PushedFilters: .*In\(batch_key, \[b1,b3\]", plan_of(changes))
+
+
+@pytest.mark.parametrize("batchless", [[], [(None, 1, "batchless", "ME")]])
+def test_the_change_feed_of_null_empty_and_repeated_rows(spark, folder_of, batchless):
+    numbers = ["", None, "batchless", "twice", "twice", "unplaced"]
+    folder = folder_of(ODD + batchless, [(number, "OH") for number in numbers])
+    assert rows_of(merge_change_feed(spark, folder), KEY, "new_value") == [
+        ("", None),
+        *(copy[2:] for copy in batchless),
+        *[("twice", "CA")] * 2,
+        ("unplaced", "TX"),
+    ]
+
+
+def test_no_deliveries_change_nothing(spark, folder_of):
+    assert merge_change_feed(spark, folder_of([], [("A", "OH")])).isEmpty()
